@@ -1,7 +1,8 @@
 """Keeping one whole row per key.
 
 Both operators are aggregations, so each task reduces its own copies of a key to one row before
-the shuffle and a key with very many copies costs no more than any other.
+the shuffle and a key with very many copies costs no more than any other. Rows that tie on ``order``
+are told apart by their other columns, so the result never depends on row order.
 """
 
 from __future__ import annotations
@@ -11,33 +12,36 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.functions import as_column
 
-def nulls_last(*columns: str) -> list[Column]:
-    """Ordering terms for ``first_per_key`` that compare the columns in turn, ascending, with nulls last."""
-    return [term for name in columns for term in (F.col(name).isNull(), F.col(name))]
+Order = Sequence[Column | str]
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *extras: Column) -> DataFrame:
+def nulls_last(*columns: str) -> list[Column | str]:
+    """Ordering terms that compare the columns in turn, ascending, with nulls last."""
+    return [term for name in columns for term in (F.isnull(name), name)]
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Order, *extras: Column) -> DataFrame:
     """Keep each key's row with the lowest ``order``; null keys equal each other.
 
     ``extras`` are further aggregates over all the key's rows, appended as columns.
     """
-    return _one_per_key(df, keys, F.min_by, order, extras)
+    return _one_per_key(df, keys, F.min, order, extras)
 
 
-def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *extras: Column) -> DataFrame:
+def last_per_key(df: DataFrame, keys: Sequence[str], order: Order, *extras: Column) -> DataFrame:
     """Keep each key's row with the highest ``order``, in which null ranks below every value."""
-    return _one_per_key(df, keys, F.max_by, order, extras)
+    return _one_per_key(df, keys, F.max, order, extras)
 
 
 def _one_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-    order: Sequence[Column | str],
-    extras: Sequence[Column],
+    df: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column], order: Order, extras: Sequence[Column]
 ) -> DataFrame:
-    values = [name for name in df.columns if name not in keys]
-    picked = df.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_row"), *extras)
-    row = [F.col(name) if name in keys else F.col("_row")[name].alias(name) for name in df.columns]
-    return picked.select(*row, *picked.columns[len(keys) + 1 :])
+    # One struct is both what is compared and what is kept, so no column is shuffled twice.
+    ordering = {term if isinstance(term, str) else f"_order_{index}": term for index, term in enumerate(order)}
+    others = [name for name in df.columns if name not in (*keys, *ordering)]
+    row = F.struct(*[as_column(term).alias(name) for name, term in ordering.items()], *others)
+    picked = df.groupBy(*keys).agg(pick(row).alias("_row"), *extras)
+    extra_names = picked.columns[len(keys) + 1 :]
+    return picked.select(*keys, "_row.*", *extra_names).select(*df.columns, *extra_names)

@@ -16,63 +16,63 @@ from pyspark.sql import functions as F
 SETTLED_SHARE = 0.02
 MAX_PASSES = 200
 
-# Averages are rounded to this many decimals, so the order of addition cannot move a point.
+# Averages are rounded to this many decimals, so that the order of addition does not move a point.
 _DECIMALS = 10
 
 Point = tuple[float, ...]
 
 
-def standardized(df: DataFrame, features: Sequence[str]) -> list[Column]:
-    """The features centred and scaled to unit variance. A constant feature becomes 0."""
+def standardized(df: DataFrame, features: Sequence[str]) -> dict[str, Column]:
+    """Columns named ``scaled_<feature>``, centred and of unit variance. A constant feature becomes 0."""
     moments = [F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in features]
-    return [
-        (F.col(name) - mean) / deviation if varies else F.lit(0.0)
+    return {
+        f"scaled_{name}": (F.col(name) - mean) / deviation if varies else F.lit(0.0)
         for name, (mean, deviation, varies) in zip(features, df.agg(*moments).first())
-    ]
+    }
 
 
-def fit_clusters(points: DataFrame, axes: Sequence[Column], start: Sequence[Point], count: int) -> Column:
+def group_averages(points: DataFrame, axes: Sequence[str], group: Column) -> list[Point]:
+    """The average point of each of a few groups, in the order of the groups."""
+    return [tuple(average) for _, average in sorted(points.groupBy(group).agg(_average(axes)).collect())]
+
+
+def fit_clusters(points: DataFrame, axes: Sequence[str], start: Sequence[Point], count: int) -> Column:
     """Refine the centres in ``start`` and return each point's cluster, numbered from 1 along the first axis.
 
     All ``count`` clusters are used whenever there are that many distinct points.
     """
     centres, previous = list(start), None
+    figures = [_average(axes).alias("average"), F.count("*").alias("size")]
     for _ in range(MAX_PASSES):
-        moved = _nearest(axes, centres) != _nearest(axes, previous) if previous else F.lit(True)
-        clusters = sorted(
-            points.groupBy(_nearest(axes, centres).alias("cluster"))
-            .agg(_average(axes).alias("average"), F.count("*").alias("size"), F.count_if(moved).alias("moved"))
-            .collect()
-        )
+        # Here ``centres`` are the averages of the clusters that ``previous`` assigns.
+        nearest = _nearest(axes, centres)
+        moved = F.count("*") if previous is None else F.count_if(F.col("cluster") != previous)
+        assigned = points.withColumn("cluster", nearest)
+        clusters = sorted(assigned.groupBy("cluster").agg(*figures, moved.alias("moved")).collect())
         if sum(cluster.moved for cluster in clusters) <= SETTLED_SHARE * sum(cluster.size for cluster in clusters):
-            numbers = [sorted(centres).index(centre) + 1 for centre in centres]
-            return F.get(F.lit(numbers), _nearest(axes, previous))
-        previous = centres if len(clusters) == len(centres) else None
+            return F.get(F.lit([sorted(centres).index(centre) + 1 for centre in centres]), previous)
+        previous = nearest if len(clusters) == len(centres) else None
         centres = [tuple(cluster.average) for cluster in clusters]
         if len(centres) < count and (outlier := _farthest_point(points, axes, centres)):
             centres, previous = [*centres, outlier], None
     raise ArithmeticError(f"The clusters did not settle in {MAX_PASSES} passes.")
 
 
-def group_averages(points: DataFrame, axes: Sequence[Column], group: Column) -> list[Point]:
-    """The average point of each of a few groups, in the order of the groups."""
-    return [tuple(average) for _, average in sorted(points.groupBy(group).agg(_average(axes)).collect())]
-
-
-def _average(axes: Sequence[Column]) -> Column:
+def _average(axes: Sequence[str]) -> Column:
     return F.array(*[F.round(F.avg(axis), _DECIMALS) for axis in axes])
 
 
-def _distances(axes: Sequence[Column], centres: Sequence[Point]) -> Column:
-    return F.array(*[sum(F.pow(axis - at, 2) for axis, at in zip(axes, centre)) for centre in centres])
+def _distances(axes: Sequence[str], centres: Sequence[Point]) -> Column:
+    squared = [" + ".join(f"pow(`{axis}` - ({at!r}D), 2)" for axis, at in zip(axes, centre)) for centre in centres]
+    return F.expr(f"array({', '.join(squared)})")
 
 
-def _nearest(axes: Sequence[Column], centres: Sequence[Point]) -> Column:
+def _nearest(axes: Sequence[str], centres: Sequence[Point]) -> Column:
     distances = _distances(axes, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _farthest_point(points: DataFrame, axes: Sequence[Column], centres: Sequence[Point]) -> Point | None:
+def _farthest_point(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> Point | None:
     """The point that the centres serve worst, to seed an empty cluster; none if every point is on a centre."""
     distance, point = points.agg(F.max(F.struct(F.array_min(_distances(axes, centres)), F.array(*axes)))).first()[0]
     return tuple(point) if distance > len(axes) * 100.0**-_DECIMALS else None

@@ -1,9 +1,9 @@
 """Ranks and running sums within groups of any size.
 
-A plain window sends a whole group to one task. Here the rows are first cut into *blocks* of
-neighbouring values at a fixed number of randomly drawn rows, as in a sample sort: a large group
-draws many cuts and a small one none. Each block gets its own window, and the totals of the blocks
-before it are added afterwards. The draw decides only how the work is divided, never the result.
+A plain window sends a whole group to one task. Here a large group is first cut into *blocks* of
+neighbouring values at randomly drawn rows, as in a sample sort. Each block gets its own window, and the
+totals of the blocks before it are added afterwards. The draw decides only how the work is divided,
+never the result, and when it shows that no group is large, plain windows are all that runs.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartilha.functions import as_column
-from cartilha.scratch import materialize
 
-CUTS_PER_PARTITION = 4
-MAX_CUTS = 16_383
+# One row in this many is drawn as a cut, until there are MAX_CUTS; beyond that the blocks grow instead.
+ROWS_PER_BLOCK = 25_000
+MAX_CUTS = 32_767
 
-_VALUE, _CUTS, _BLOCK, _LANE = "_value", "_cuts", "_block", "_lane"
+# A group that draws fewer cuts than this is small enough for one task.
+MIN_CUTS = 6
+
+_VALUE, _CUTS, _BLOCK, _LANE, _GROUP_ROWS = "_value", "_cuts", "_block", "_lane", "_group_rows"
 
 
 def with_rank(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -27,29 +30,18 @@ def with_rank(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataFr
 
     ``order`` must not be null. With no ``keys`` the whole table is one group. A value shared by very
     many rows is all but certain to be drawn as a cut. The rows equal to a cut form a block of their
-    own which needs no sorting, so they stay spread over as many tasks as they came from.
+    own in which all rank the same, so they stay spread over as many tasks as they came from.
     """
-    blocks, cut_groups = _cut_into_blocks(df, keys, order)
-    group = Window.partitionBy(*keys)
-    offsets = (
-        cut_groups.groupBy(*keys, _BLOCK)
-        .count()
-        .select(
-            *keys,
-            _BLOCK,
-            F.sum("count").over(_preceding(group, _BLOCK)).alias("_offset"),
-            F.sum("count").over(group).alias("_group_rows"),
-        )
-    )
     equals_cut = F.col(_BLOCK) % 2 == 1
-    block = Window.partitionBy(*keys, _BLOCK, _LANE)
+    block = Window.partitionBy(*keys, _BLOCK, _LANE).orderBy(_VALUE)
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        _join_offsets(blocks, offsets, keys)
+        _in_blocks(df, keys, order, {"_offset": F.count("*")})
         .withColumn(_LANE, F.when(equals_cut, F.spark_partition_id()).otherwise(0))
         .select(
             *df.columns,
-            (F.zeroifnull("_offset") + F.rank().over(block.orderBy(_VALUE)) - 1).alias("rows_before"),
-            F.coalesce("_group_rows", F.count("*").over(block)).alias("group_rows"),
+            (F.zeroifnull("_offset").cast("long") + F.rank().over(block) - 1).alias("rows_before"),
+            F.coalesce(_GROUP_ROWS, F.count("*").over(whole_block)).alias("group_rows"),
         )
     )
 
@@ -59,13 +51,6 @@ def with_sums_before(df: DataFrame, keys: Sequence[str], order: Column | str, su
 
     ``order`` must be non-null and unique within a group. Each sum has the type of its column.
     """
-    blocks, cut_groups = _cut_into_blocks(df, keys, order)
-    earlier_blocks = _preceding(Window.partitionBy(*keys), _BLOCK)
-    offsets = (
-        cut_groups.groupBy(*keys, _BLOCK)
-        .agg(*[F.sum(column).alias(name) for name, column in sums.items()])
-        .withColumns({name: F.sum(name).over(earlier_blocks) for name in sums})
-    )
     earlier_rows = _preceding(Window.partitionBy(*keys, _BLOCK), _VALUE)
 
     def sum_before(name: str, column: str) -> Column:
@@ -73,7 +58,8 @@ def with_sums_before(df: DataFrame, keys: Sequence[str], order: Column | str, su
         offset, within_block = F.zeroifnull(name), F.zeroifnull(F.sum(column).over(earlier_rows))
         return (offset.cast(kind) + within_block.cast(kind)).cast(kind).alias(name)
 
-    return _join_offsets(blocks, offsets, keys).select(*df.columns, *[sum_before(*pair) for pair in sums.items()])
+    blocks = _in_blocks(df, keys, order, {name: F.sum(column) for name, column in sums.items()})
+    return blocks.select(*df.columns, *[sum_before(name, column) for name, column in sums.items()])
 
 
 def with_position(summary: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
@@ -91,38 +77,60 @@ def top_rows(df: DataFrame, order: Sequence[Column | str], count: int, by: Seque
     return with_position(df.orderBy(*order).limit(count), order)
 
 
-def _cut_into_blocks(df: DataFrame, keys: Sequence[str], order: Column | str) -> tuple[DataFrame, DataFrame]:
-    """All rows with their block number, and the rows of only those groups that were cut."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut_count = min(CUTS_PER_PARTITION * partitions, MAX_CUTS)
+def _in_blocks(df: DataFrame, keys: Sequence[str], order: Column | str, totals: Mapping[str, Column]) -> DataFrame:
+    """The rows with their block, each of ``totals`` over the group's earlier blocks, and the group's size.
+
+    The totals and the size are null in a group that was not cut.
+    """
     rows = df.withColumn(_VALUE, as_column(order))
-    drawn = rows.select(*keys, _VALUE, F.rand(0).alias("_draw")).orderBy("_draw").limit(cut_count)
-    # Stored, so that both results and any retried task see the same draw.
-    cuts = materialize(drawn.groupBy(*keys).agg(F.sort_array(F.collect_set(_VALUE)).alias(_CUTS)), "cuts")
-    if not keys:
-        blocks = _number_blocks(rows.withColumn(_CUTS, cuts.scalar()), cut_count)
-        return blocks, blocks
-    return (
-        _number_blocks(rows.join(F.broadcast(cuts), list(keys), "left"), cut_count),
-        _number_blocks(rows.join(F.broadcast(cuts), list(keys), "inner"), cut_count),
+    cuts, most_cuts = _draw_cuts(rows, keys)
+    if not most_cuts:
+        return rows.withColumns({_BLOCK: F.lit(0), **dict.fromkeys([*totals, _GROUP_ROWS], F.lit(None))})
+
+    def numbered(how: str) -> DataFrame:
+        with_cuts = rows.join(F.broadcast(cuts), list(keys), how) if keys else rows.withColumn(_CUTS, cuts.scalar())
+        return _number_blocks(with_cuts, most_cuts)
+
+    group = Window.partitionBy(*keys)
+    offsets = (
+        numbered("inner")
+        .groupBy(*keys, _BLOCK)
+        .agg(F.count("*").alias(_GROUP_ROWS), *[figure.alias(name) for name, figure in totals.items()])
+        .withColumns({name: F.sum(name).over(_preceding(group, _BLOCK)) for name in totals})
+        .withColumn(_GROUP_ROWS, F.sum(_GROUP_ROWS).over(group))
+    )
+    # A cut makes at most three blocks, so there are never more than 3 × MAX_CUTS offsets to broadcast.
+    return numbered("left").join(F.broadcast(offsets), [*keys, _BLOCK], "left")
+
+
+def _draw_cuts(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+    """The sorted cuts of each large group, and the length of the longest such list.
+
+    These at most ``MAX_CUTS`` values are fixed here, so that every later stage and retried task sees the same draw.
+    """
+    drawn = rows.select(*keys, _VALUE, F.rand(0).alias("draw")).where(F.col("draw") < 1 / ROWS_PER_BLOCK)
+    cuts = (
+        drawn.orderBy("draw")
+        .limit(MAX_CUTS)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("draws"), F.sort_array(F.collect_set(_VALUE)).alias(_CUTS))
+        .where(F.col("draws") >= MIN_CUTS)
+        .drop("draws")
     )
+    fixed = cuts.toArrow()
+    return rows.sparkSession.createDataFrame(fixed, cuts.schema), max(map(len, fixed[_CUTS]), default=0)
 
 
-def _number_blocks(rows: DataFrame, cut_count: int) -> DataFrame:
+def _number_blocks(rows: DataFrame, most_cuts: int) -> DataFrame:
     """Binary-search each row's cuts. Block ``2i`` lies just below cut ``i`` and block ``2i + 1`` equals it."""
     value, cuts_below = F.col(_VALUE), F.col(_BLOCK)
     rows = rows.withColumn(_BLOCK, F.lit(0))
-    for bit in reversed(range(cut_count.bit_length())):
+    for bit in reversed(range(most_cuts.bit_length())):
         further = cuts_below + (1 << bit)
         rows = rows.withColumn(_BLOCK, F.when(F.get(_CUTS, further - 1) < value, further).otherwise(cuts_below))
     on_cut = F.when(F.get(_CUTS, cuts_below) == value, 1).otherwise(0)
     return rows.withColumn(_BLOCK, 2 * cuts_below + on_cut).drop(_CUTS)
 
 
-def _join_offsets(blocks: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # A cut makes at most three blocks, so there are never more than 3 × MAX_CUTS offsets to broadcast.
-    return blocks.join(F.broadcast(offsets), [*keys, _BLOCK], "left")
-
-
 def _preceding(partition: WindowSpec, order: str) -> WindowSpec:
     return partition.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,5 +1,6 @@
 WITH students AS (
-    SELECT * EXCLUDE bronze_ts REPLACE (nullif(vl_proficiencia_lp, 'NaN') AS vl_proficiencia_lp) FROM ts_aluno
+    SELECT * EXCLUDE bronze_ts REPLACE (if(isnan(vl_proficiencia_lp), NULL, vl_proficiencia_lp) AS vl_proficiencia_lp)
+    FROM ts_aluno
 )
 SELECT *, count(*) OVER (PARTITION BY ano, id_aluno) AS versions FROM students
 WHERE ano IS NOT NULL AND id_aluno IS NOT NULL

@@ -9,6 +9,7 @@ from cartilha.functions import all_not_null
 from cartilha.functions.text import match_key
 from cartilha.operators.dedup import first_per_key
 from cartilha.operators.joins import lookup
+from cartilha.operators.layout import stack_tables
 from cartilha.operators.similarity import within_two_edits
 from cartilha.plans.register import CODE
 from cartilha.scratch import materialize
@@ -53,6 +54,20 @@ def suggest_names(targets: DataFrame, municipalities: DataFrame) -> DataFrame:
     )
 
 
+def fill_codes(targets: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Every target row, with a missing code filled in where its name points to exactly one municipality.
+
+    ``code_from`` is ``source``, ``name`` (an exact match), ``spelling`` (a close one), or null if still unknown.
+    """
+    by_name = match_names(targets, municipalities).withColumn("code_from", F.lit("name"))
+    by_spelling = suggest_names(targets, municipalities).withColumn("code_from", F.lit("spelling"))
+    found = stack_tables([by_name, by_spelling]).where(F.col("candidates") == 1)
+    has_code = F.col("id_municipio").isNotNull()
+    filled = lookup(targets.where(~has_code).drop("id_municipio"), found, _AS_TYPED)
+    given = targets.where(has_code).withColumn("code_from", F.lit("source"))
+    return given.unionByName(filled.select(*given.columns))
+
+
 def targets_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipality code for each name and state that stands in the targets without one."""
     return match_names(MUNICIPAL_TARGETS.read(spark, data_dir), MUNICIPALITIES.read(spark, data_dir))
@@ -63,6 +78,11 @@ def targets_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_names(MUNICIPAL_TARGETS.read(spark, data_dir), MUNICIPALITIES.read(spark, data_dir))
 
 
+def targets_with_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipal targets with their missing codes recovered, ready to be joined to results."""
+    return fill_codes(MUNICIPAL_TARGETS.read(spark, data_dir), MUNICIPALITIES.read(spark, data_dir))
+
+
 def _typed_names(targets: DataFrame) -> DataFrame:
     pairs = targets.where(F.col("id_municipio").isNull()).groupBy(*_AS_TYPED).agg(F.count("*").alias("target_rows"))
     return pairs.withColumns({"name_key": match_key("nome_municipio"), "state_key": match_key("sigla_uf")})

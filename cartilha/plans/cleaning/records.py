@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from cartilha.functions import all_not_null
 from cartilha.functions.numbers import nan_to_null
-from cartilha.operators.dedup import first_per_key, nulls_last
+from cartilha.operators.dedup import last_per_key
 from cartilha.operators.layout import without_nan
-from cartilha.plans.students import SCORE, STUDENT_KEY
+from cartilha.plans.students import LOAD, LOAD_STAMP, SCORE, STUDENT_KEY
 from cartilha.sources.tables import STUDENTS
 
-LOAD_STAMP = "bronze_ts"
 CRITICAL_COLUMNS = ("id_aluno", "ano", "co_municipio", SCORE)
 
 
@@ -28,14 +27,21 @@ def complete_rows(df: DataFrame, columns: Sequence[str] = CRITICAL_COLUMNS) -> D
     return df.where(all_not_null(*columns)).dropna(subset=list(columns))
 
 
-def latest_per_student(students: DataFrame, *extras: Column) -> DataFrame:
+def latest_per_student(students: DataFrame, *extras: Column, per_load: bool = False) -> DataFrame:
     """One whole row per identifiable student, from their latest load, with NaN as null and no load stamp.
 
-    Within one load the smallest row wins, column by column, so the choice never depends on row order.
+    Within one load the smallest row wins, number by number, so the choice never depends on row order.
+    With ``per_load``, a student keeps one row in every load that has them.
     """
     rows = without_nan(students.drop(LOAD_STAMP).where(all_not_null(*STUDENT_KEY)))
-    values = [name for name in rows.columns if name not in (*STUDENT_KEY, "nu_carga")]
-    return first_per_key(rows, STUDENT_KEY, [-F.col("nu_carga").cast("long"), *nulls_last(*values)], *extras)
+    # Mirrored numbers turn "smallest, nulls last" into plain "largest", which halves the struct that is compared.
+    mirror = {
+        name: -F.col(name) if kind == "double" else F.bitwise_not(name)
+        for name, kind in rows.drop(*STUDENT_KEY, LOAD).dtypes
+        if kind in ("int", "bigint", "double")
+    }
+    keys, order = ([*STUDENT_KEY, LOAD], [*mirror]) if per_load else (STUDENT_KEY, [LOAD, *mirror])
+    return last_per_key(rows.withColumns(mirror), keys, order, *extras).withColumns(mirror)
 
 
 def deduplicate(students: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH gold AS (
-    SELECT * REPLACE (nullif(proficiencia_media, 'NaN') AS proficiencia_media) FROM indicador_historico
+    SELECT * REPLACE (if(isnan(proficiencia_media), NULL, proficiencia_media) AS proficiencia_media)
+    FROM indicador_historico
 )
 SELECT ano, sigla_uf, status_alfabetizacao, count(DISTINCT id_municipio) AS municipalities,
        coalesce(sum(qtd_alunos_avaliados), 0)::BIGINT AS assessed,

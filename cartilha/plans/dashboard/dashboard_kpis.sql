@@ -1,5 +1,6 @@
 WITH shown AS (
-    SELECT * REPLACE (nullif(proficiencia_media, 'NaN') AS proficiencia_media) FROM indicador_historico
+    SELECT * REPLACE (if(isnan(proficiencia_media), NULL, proficiencia_media) AS proficiencia_media)
+    FROM indicador_historico
     WHERE ano = (SELECT max(ano) FROM indicador_historico) AND sigla_uf IS NOT NULL AND status_alfabetizacao IS NOT NULL
 )
 SELECT (SELECT max(ano) FROM indicador_historico) AS ano, count(DISTINCT id_municipio) AS municipalities,

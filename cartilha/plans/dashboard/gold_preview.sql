@@ -1,5 +1,6 @@
 WITH gold AS (
-    SELECT * REPLACE (nullif(proficiencia_media, 'NaN') AS proficiencia_media) FROM indicador_historico
+    SELECT * REPLACE (if(isnan(proficiencia_media), NULL, proficiencia_media) AS proficiencia_media)
+    FROM indicador_historico
 )
 SELECT (row_number() OVER (
            ORDER BY id_municipio, nome_municipio, sigla_uf, qtd_alunos_avaliados, proficiencia_media,

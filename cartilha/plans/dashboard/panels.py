@@ -39,7 +39,8 @@ def headline_cube(gold: DataFrame) -> DataFrame:
     """The headline figures for each year and every choice of one state or all, and one status or all (null)."""
     year, state, status = SELECTOR_COLUMNS
     choices = [[year, state, status], [year, state], [year, status], [year]]
-    return gold.where(all_not_null(*SELECTOR_COLUMNS)).groupingSets(choices, *SELECTOR_COLUMNS).agg(*_headline_figures(gold))
+    selectable = gold.where(all_not_null(*SELECTOR_COLUMNS))
+    return selectable.groupingSets(choices, *SELECTOR_COLUMNS).agg(*_headline_figures(gold))
 
 
 def state_ranking(gold: DataFrame, selection: Selection = DEFAULT_VIEW) -> DataFrame:

@@ -62,13 +62,16 @@ def selector_options(gold: DataFrame) -> DataFrame:
         .distinct()
     )
     year = F.when(F.col("filter_name") == "ano", F.col("option_value").try_cast("double"))
-    return with_position(options, [year.desc(), "option_value"], by=["filter_name"]).select(*options.columns, "position")
+    numbered = with_position(options, [year.desc(), "option_value"], by=["filter_name"])
+    return numbered.select(*options.columns, "position")
 
 
 def dashboard_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived gold rows that each of the ``SAVED_VIEWS`` shows."""
     gold = GOLD_EDITIONS.read(spark, data_dir)
-    return stack_tables(view.apply(gold).select(F.lit(name).alias("selection"), "*") for name, view in SAVED_VIEWS.items())
+    return stack_tables(
+        view.apply(gold).select(F.lit(name).alias("selection"), "*") for name, view in SAVED_VIEWS.items()
+    )
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

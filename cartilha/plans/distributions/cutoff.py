@@ -21,7 +21,10 @@ CONFIDENCE_Z = 1.96
 
 
 def score_bands(students: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Per year and state, the children in each band and their share. Band 0 starts at the cut-off; the ends are open."""
+    """Per year and state, the children in each band and their share.
+
+    Band 0 starts at the cut-off, and the lowest and highest bands also take everything beyond them.
+    """
     band = _floor_within((F.col(SCORE) - CUTOFF) / BAND_WIDTH, LOWEST_BAND, HIGHEST_BAND)
     per_municipality = scored(students, ["ano"]).groupBy(*MUNICIPALITY_YEAR, band.alias("band")).count()
     state = Window.partitionBy("ano", "sigla_uf")
@@ -30,7 +33,8 @@ def score_bands(students: DataFrame, municipalities: DataFrame) -> DataFrame:
         with_state(per_municipality, municipalities)
         .groupBy("ano", "sigla_uf", "band")
         .agg(F.sum("count").alias("students"))
-        .withColumns({"share_pct": percentage("students", in_state), "cumulative_pct": percentage(up_to_band, in_state)})
+        .withColumn("share_pct", percentage("students", in_state))
+        .withColumn("cumulative_pct", percentage(up_to_band, in_state))
     )
 
 

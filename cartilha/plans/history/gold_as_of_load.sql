@@ -2,7 +2,7 @@ WITH present AS (
     SELECT * FROM ts_aluno WHERE in_presenca_lp = 1 AND co_municipio IS NOT NULL AND ano IS NOT NULL
 ), standing AS (
     SELECT co_municipio AS id_municipio, ano, loads.nu_carga, count(id_aluno) AS qtd_alunos_avaliados,
-           avg(nullif(vl_proficiencia_lp, 'NaN')) AS mean_score,
+           avg(if(isnan(vl_proficiencia_lp), NULL, vl_proficiencia_lp)) AS mean_score,
            CASE WHEN mean_score >= 743 THEN 'Meta Atingida (≥ 743 pts)'
                 WHEN mean_score < 743 THEN 'Atenção (< 743 pts)'
                 ELSE 'Sem Dados' END AS status_alfabetizacao

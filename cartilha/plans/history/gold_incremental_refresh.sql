@@ -1,5 +1,8 @@
 WITH loaded AS (
-    SELECT * FROM (SELECT * REPLACE (nullif(vl_proficiencia_lp, 'NaN') AS vl_proficiencia_lp) FROM ts_aluno)
+    SELECT * FROM (
+        SELECT * REPLACE (if(isnan(vl_proficiencia_lp), NULL, vl_proficiencia_lp) AS vl_proficiencia_lp)
+        FROM ts_aluno
+    )
     WHERE ano IS NOT NULL AND id_aluno IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY ano, id_aluno

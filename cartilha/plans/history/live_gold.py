@@ -1,7 +1,7 @@
 """Yearly gold that follows the student table, counting each student once by their current row.
 
-Gold keeps running totals beside its figures. After a merge, only the students whose row changed are
-regrouped: their old result is taken back and their new one added.
+Gold keeps running totals beside its figures. After a merge, the merged results are added to those totals
+and the results they replaced are taken back, so the other students are never regrouped.
 """
 
 from __future__ import annotations
@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import exact_part, is_finite, outsized_part, total
-from cartilha.operators.slices import distinct_values
-from cartilha.plans.history.loads import LOAD
 from cartilha.plans.history.student_table import open_student_table, results_from_loads
-from cartilha.plans.students import SCORE, gold_result, municipality_id, present
+from cartilha.plans.students import LOAD, SCORE, gold_result, municipality_id, present
 from cartilha.scratch import scratch_folder
 from cartilha.sinks.versioned import VersionedTable
 from cartilha.sources.tables import STUDENTS
@@ -26,11 +24,15 @@ _TOTALS = "_totals"
 
 
 class LiveGold:
-    """A student table and the gold table kept from it. Either can be reopened after a stop at any point."""
+    """A student table and the gold table kept from it. Both can be reopened after a stop at any point."""
 
     def __init__(self, spark: SparkSession, students: str, gold: str):
         self.students = open_student_table(spark, students)
         self.gold = VersionedTable(spark, gold)
+        terms = _terms()
+        self._terms = [term.alias(name) for name, term in terms.items()]
+        self._sums = [total(name).alias(name) for name in terms]
+        self._figures = _figures(list(terms))
 
     def apply(self, results: DataFrame, kind: str, number: int) -> None:
         """Merge the numbered load or micro-batch, unless that was done before, and bring gold up to date."""
@@ -40,78 +42,82 @@ class LiveGold:
             self._catch_up()
 
     def apply_loads(self, bronze: DataFrame) -> None:
-        """Apply bronze's loads one by one in ascending order, starting from the first unfinished one."""
-        for load in distinct_values(bronze, LOAD):
-            self.apply(results_from_loads(bronze.where(F.col(LOAD) == load)), "load", load)
+        """Apply bronze's loads one by one in ascending order, starting from the first unfinished one.
+
+        Bronze is read once, to stage all pending loads; each is then committed and carried into gold in turn.
+        """
+        self._catch_up()
+        done = self.students.versions.progress("load")
+        pending = results_from_loads(bronze if done is None else bronze.where(F.col(LOAD) > done), per_load=True)
+        for load, folder in self.students.versions.stage_each(pending, F.col(LOAD)).items():
+            self.students.merge_staged(folder, pending.schema, load=load)
+            self._catch_up()
+        if not self.gold.exists():
+            # Bronze was empty: leave empty tables rather than none.
+            self.students.merge(pending)
+            self._catch_up()
 
     def apply_history(self, bronze: DataFrame) -> None:
-        """Apply all of bronze's loads in a single step."""
+        """Apply all of bronze's loads as a single step, when the states in between are of no interest."""
         (last_load,) = bronze.select(F.max(LOAD)).first()
-        self.apply(results_from_loads(bronze), "load", -1 if last_load is None else last_load)
+        if last_load is not None:
+            self.apply(results_from_loads(bronze), "load", last_load)
 
     def read(self) -> DataFrame:
         """Gold as it stands. ``from_stream`` counts the students whose current row came from an event."""
         return self.gold.read().drop(_TOTALS)
 
     def _catch_up(self) -> None:
-        """Gold records the version of the student table that it reflects, and is never more than one behind."""
+        """Gold records the version of the student table it reflects. One merge behind, it is adjusted; else rebuilt."""
         version = self.students.versions.current
         if version is None or self.gold.has_applied("students", version.number):
             return
         if self.gold.progress("students") == version.number - 1:
-            stored = self.gold.read().select(*_GROUP, *_COUNTS, f"{_TOTALS}.*")
-            terms = stored.unionByName(_terms(_signed_results(self.students.last_changes())))
+            changes = _signed(self.students.last_batch(), 1).unionByName(_signed(self.students.last_losers(), -1))
+            terms = self._terms_of(changes).unionByName(self.gold.read().select(*_GROUP, f"{_TOTALS}.*"))
         else:
-            terms = _terms(self.students.read().withColumn("sign", F.lit(1)))
-        self.gold.replace(_add_up(terms), students=version.number)
+            terms = self._terms_of(_signed(self.students.read(), 1))
+        groups = terms.groupBy(*_GROUP).agg(*self._sums).where(F.col("qtd_alunos_avaliados") > 0)
+        self.gold.replace(groups.select(*_GROUP, *self._figures), students=version.number)
+
+    def _terms_of(self, signed_results: DataFrame) -> DataFrame:
+        return present(signed_results, ["co_municipio"]).select(municipality_id(), "ano", *self._terms)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep yearly gold current load by load, adding late schools and letting corrections replace earlier rows."""
     live = LiveGold(spark, scratch_folder(spark, "students"), scratch_folder(spark, "gold"))
-    bronze = STUDENTS.read(spark, data_dir)
-    live.apply_loads(bronze)
-    if not live.gold.exists():
-        live.apply_history(bronze)
+    live.apply_loads(STUDENTS.read(spark, data_dir))
     return live.read().drop("from_stream")
 
 
-def _signed_results(changes: DataFrame) -> DataFrame:
-    """Each changed student twice: their new result with ``sign`` 1 and their old one, if any, with -1."""
-    both = F.array(F.col("after").withField("sign", F.lit(1)), F.col("before").withField("sign", F.lit(-1)))
-    return changes.select("ano", F.inline(both))
+def _signed(results: DataFrame, sign: int) -> DataFrame:
+    return results.withColumn("sign", F.lit(sign).cast("long"))
 
 
-def _terms(results: DataFrame) -> DataFrame:
-    """What each signed result adds to its group. Infinite scores are counted, as a sum could not give them back."""
-    sign, score = F.col("sign").cast("long"), F.col(SCORE)
+def _terms() -> dict[str, Column]:
+    """What a result adds to its group's totals, or takes from them. Infinite scores can only be counted."""
+    sign, score = F.col("sign"), F.col(SCORE)
     outsized = F.when(is_finite(score), outsized_part(score))
-    return present(results, ["co_municipio"]).select(
-        municipality_id(),
-        "ano",
-        sign.alias("qtd_alunos_avaliados"),
-        F.when(F.col("id_evento").isNotNull(), sign).alias("from_stream"),
-        F.when(score.isNotNull(), sign).alias("scores"),
-        exact_part(score * sign).alias("exact_sum"),
-        F.when(outsized.isNotNull(), sign).alias("outsized"),
-        (outsized * sign).alias("outsized_sum"),
-        F.when(score == math.inf, sign).alias("infinitely_high"),
-        F.when(score == -math.inf, sign).alias("infinitely_low"),
-    )
-
-
-def _add_up(terms: DataFrame) -> DataFrame:
+    return {
+        "qtd_alunos_avaliados": sign,
+        "from_stream": F.when(F.col("id_evento").isNotNull(), sign),
+        "scores": F.when(score.isNotNull(), sign),
+        "exact_sum": exact_part(score * sign),
+        "outsized": F.when(outsized.isNotNull(), sign),
+        "outsized_sum": outsized * sign,
+        "infinitely_high": F.when(score == math.inf, sign),
+        "infinitely_low": F.when(score == -math.inf, sign),
+    }
+
+
+def _figures(totals: list[str]) -> list[Column | str]:
+    """Gold's columns, from a group's totals."""
+
     def if_any(counter: str, value: Column | float) -> Column:
         return F.when(F.col(counter) > 0, value).otherwise(0.0)
 
-    figures = terms.drop(*_GROUP).columns
+    outsized_sum = if_any("outsized", F.col("outsized_sum"))
     infinite = if_any("infinitely_high", math.inf) + if_any("infinitely_low", -math.inf)
-    mean = F.try_divide(F.col("exact_sum").cast("double") + F.col("outsized_sum") + infinite, "scores")
-    totals = F.struct(*[name for name in figures if name not in _COUNTS])
-    return (
-        terms.groupBy(*_GROUP)
-        .agg(*[total(name).alias(name) for name in figures])
-        .where(F.col("qtd_alunos_avaliados") > 0)
-        .withColumn("outsized_sum", if_any("outsized", F.col("outsized_sum")))
-        .select(*_GROUP, *_COUNTS, *gold_result(mean), totals.alias(_TOTALS))
-    )
+    mean = F.try_divide(F.col("exact_sum").cast("double") + outsized_sum + infinite, "scores")
+    return [*_COUNTS, *gold_result(mean), F.struct(*totals).withField("outsized_sum", outsized_sum).alias(_TOTALS)]

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from cartilha.functions import all_not_null
 from cartilha.operators.layout import stack_tables
-from cartilha.plans.students import MUNICIPALITY_YEAR, STUDENT_KEY, municipality_id, score_totals
+from cartilha.plans.students import LOAD, MUNICIPALITY_YEAR, STUDENT_KEY, municipality_id, score_totals
 from cartilha.rules import COMPUTED_STATUS, StatusRule
 from cartilha.sinks.parquet import replace_partitions
 from cartilha.sources.parquet import read_table
 from cartilha.sources.tables import STUDENTS
 
-LOAD = "nu_carga"
-
 
 def store_loads(students: DataFrame, history: str) -> None:
     """Add the delivered loads to the table at ``history``, each unchanged in a folder of its own.

@@ -26,9 +26,9 @@ def open_student_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, STUDENT_KEY, PRECEDENCE)
 
 
-def results_from_loads(students: DataFrame) -> DataFrame:
-    """Bronze rows as a batch for the student table: one row per identifiable student."""
-    return _table_layout(latest_per_student(students))
+def results_from_loads(students: DataFrame, per_load: bool = False) -> DataFrame:
+    """Bronze rows as a batch for the student table: one row per identifiable student, in all or ``per_load``."""
+    return _table_layout(latest_per_student(students, per_load=per_load))
 
 
 def results_from_events(events: DataFrame) -> DataFrame:
@@ -40,10 +40,7 @@ def results_from_events(events: DataFrame) -> DataFrame:
 def merge_corrections(table: UpsertTable, events: DataFrame) -> DataFrame:
     """Merge a batch of events and return every student, with the ``merge_action`` that the batch took on them."""
     table.merge(results_from_events(events))
-    action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
-    changed = table.last_changes().select(*STUDENT_KEY, "after.*", action.alias("merge_action"))
-    kept = table.untouched_by_last_merge().withColumn("merge_action", F.lit("kept"))
-    return kept.unionByName(changed).select("ano", "id_aluno", *RESULT_COLUMNS, "merge_action")
+    return table.read_with_action().select("ano", "id_aluno", *RESULT_COLUMNS, "merge_action")
 
 
 def student_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:

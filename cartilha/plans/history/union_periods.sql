@@ -1,5 +1,6 @@
 WITH summary AS (
-    SELECT co_municipio, ano, avg(nullif(vl_proficiencia_lp, 'NaN')) AS mean, count(id_aluno) AS students
+    SELECT co_municipio, ano, avg(if(isnan(vl_proficiencia_lp), NULL, vl_proficiencia_lp)) AS mean,
+           count(id_aluno) AS students
     FROM ts_aluno WHERE in_presenca_lp = 1 AND co_municipio IS NOT NULL AND ano IS NOT NULL GROUP BY ALL
 )
 SELECT * FROM indicador_historico

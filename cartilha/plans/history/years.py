@@ -23,7 +23,7 @@ from cartilha.sources.tables import GOLD_EDITIONS, STUDENTS
 
 
 def replace_year(rows: DataFrame, table: str, year: int) -> None:
-    """Make that year's ``rows`` its whole partition in a table stored by ``ano``; other years' files stay as they are."""
+    """Make that year's ``rows`` its whole partition in a table stored by ``ano``; other years are not touched."""
     replace_partition(rows.where(F.col("ano") == year), table, "ano", year)
 
 
@@ -37,7 +37,7 @@ def describe_years(students: DataFrame) -> DataFrame:
 
 
 def extend_series(editions: DataFrame, students: DataFrame) -> DataFrame:
-    """The archived editions followed by the students' yearly results, which have no name or state. Nothing is merged."""
+    """The archived editions followed by the students' yearly results, which have no name or state."""
     results = score_summary(students, MUNICIPALITY_YEAR).select(
         municipality_id(), "ano", "qtd_alunos_avaliados", *gold_result("proficiencia_media_alunos")
     )

@@ -1,7 +1,7 @@
 WITH register AS (
     SELECT * FROM ts_municipio QUALIFY row_number() OVER (PARTITION BY co_municipio ORDER BY src_order) = 1
 ), present AS (
-    SELECT ano, sg_uf, co_municipio, id_aluno, nullif(vl_proficiencia_lp, 'NaN') AS score
+    SELECT ano, sg_uf, co_municipio, id_aluno, if(isnan(vl_proficiencia_lp), NULL, vl_proficiencia_lp) AS score
     FROM ts_aluno LEFT JOIN register USING (co_municipio)
     WHERE in_presenca_lp = 1 AND co_municipio IS NOT NULL AND ano IS NOT NULL
 ), levels(ano, level, sigla_uf, id_municipio, qtd_alunos_avaliados, mean) AS (

@@ -5,7 +5,7 @@ WITH register AS (
     FROM ts_aluno JOIN register USING (co_municipio)
     WHERE in_presenca_lp = 1 AND isfinite(vl_proficiencia_lp) AND ano IS NOT NULL AND sg_uf IS NOT NULL GROUP BY ALL
 ), targets AS (
-    SELECT sigla_uf, ano, max(nullif(meta, 'NaN')) AS meta FROM metas_ufs GROUP BY ALL
+    SELECT sigla_uf, ano, max(if(isnan(meta), NULL, meta)) AS meta FROM metas_ufs GROUP BY ALL
 )
 SELECT counts.*, 100 * literate / scored AS literacy_rate, meta, literacy_rate - meta AS gap, gap >= 0 AS target_met
 FROM counts LEFT JOIN targets USING (sigla_uf, ano)

@@ -36,7 +36,8 @@ SCHOOLS_PER_STATE = 20
 def results_by_level(students: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Yearly gold for each municipality, each state and the country. Means are per student at every level."""
     levels = [["ano", "sigla_uf", CODE], ["ano", "sigla_uf"], ["ano"]]
-    level = F.when(F.grouping("sigla_uf") == 1, "country").when(F.grouping(CODE) == 1, "state").otherwise("municipality")
+    over_states, over_codes = F.grouping("sigla_uf") == 1, F.grouping(CODE) == 1
+    level = F.when(over_states, "country").when(over_codes, "state").otherwise("municipality")
     return (
         with_state(score_totals(students, MUNICIPALITY_YEAR), municipalities)
         .groupingSets(levels, *levels[0])
@@ -91,7 +92,11 @@ def neediest_schools(students: DataFrame, municipalities: DataFrame, count: int
     below_cutoff = (
         scored(students, [*school, "ano"])
         .groupBy(*school, "ano")
-        .agg(F.count("*").alias("scored"), F.count_if(~is_literate()).alias("not_literate"), F.avg(SCORE).alias("mean_score"))
+        .agg(
+            F.count("*").alias("scored"),
+            F.count_if(~is_literate()).alias("not_literate"),
+            F.avg(SCORE).alias("mean_score"),
+        )
         .where(F.col("mean_score") < CUTOFF)
     )
     by_need = [F.desc("not_literate"), "mean_score", *school]

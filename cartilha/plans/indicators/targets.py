@@ -33,6 +33,37 @@ def state_progress(students: DataFrame, municipalities: DataFrame, targets: Data
     return _against_targets(counts, targets, "sigla_uf")
 
 
+def final_target_outlook(students: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per municipality, the pace needed to reach its last target beside the pace it has kept so far.
+
+    ``yearly_gain`` is the least-squares slope of its literacy rates, in points a year; null with a single year.
+    ``needed_gain`` spreads what is left from its latest rate over the years left; null without a later target.
+    """
+    rates = (
+        scored(students, MUNICIPALITY_YEAR)
+        .groupBy(municipality_id(), "ano")
+        .agg(*literacy_counts())
+        .groupBy("id_municipio")
+        .agg(
+            F.max("ano").alias("latest_year"),
+            F.max_by(literacy_rate(), "ano").alias("literacy_rate"),
+            F.regr_slope(literacy_rate(), "ano").alias("yearly_gain"),
+        )
+    )
+    last_targets = (
+        highest_targets(targets, "id_municipio")
+        .dropna()
+        .groupBy("id_municipio")
+        .agg(F.max("ano").alias("target_year"), F.max_by("meta", "ano").alias("meta"))
+    )
+    years_left = F.col("target_year") - F.col("latest_year")
+    return (
+        rates.join(last_targets, "id_municipio", "left")
+        .withColumn("needed_gain", F.when(years_left > 0, (F.col("meta") - F.col("literacy_rate")) / years_left))
+        .withColumn("on_track", F.round(F.col("yearly_gain") - F.col("needed_gain"), 9) >= 0)
+    )
+
+
 def join_targets_municipal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's yearly literacy rate compared with its target."""
     return municipal_progress(STUDENTS.read(spark, data_dir), MUNICIPAL_TARGETS.read(spark, data_dir))
@@ -43,6 +74,11 @@ def join_targets_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_progress(*[table.read(spark, data_dir) for table in (STUDENTS, MUNICIPALITIES, STATE_TARGETS)])
 
 
+def target_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which municipalities will reach their final target if they keep improving as they have."""
+    return final_target_outlook(STUDENTS.read(spark, data_dir), MUNICIPAL_TARGETS.read(spark, data_dir))
+
+
 def _against_targets(counts: DataFrame, targets: DataFrame, place: str) -> DataFrame:
     return (
         counts.withColumn("literacy_rate", literacy_rate())

@@ -1,6 +1,7 @@
 WITH means AS (
     SELECT co_municipio AS id_municipio, ano, avg(vl_proficiencia_lp) AS mean_score
-    FROM ts_aluno WHERE in_presenca_lp = 1 AND isfinite(vl_proficiencia_lp) AND co_municipio IS NOT NULL AND ano IS NOT NULL
+    FROM ts_aluno
+    WHERE in_presenca_lp = 1 AND isfinite(vl_proficiencia_lp) AND co_municipio IS NOT NULL AND ano IS NOT NULL
     GROUP BY ALL
 )
 SELECT this.*, previous.mean_score AS previous_mean, this.mean_score - previous_mean AS score_change,

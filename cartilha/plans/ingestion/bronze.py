@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.concurrency import run_together
-from cartilha.operators.layout import stack_tables
+from cartilha.functions.numbers import total
+from cartilha.operators.layout import stack_tables, with_defaults
 from cartilha.plans.ingestion.archive import unpack_raw_folder
-from cartilha.scratch import scratch_folder
+from cartilha.scratch import materialize, scratch_folder
 from cartilha.sinks.parquet import replace_table
 from cartilha.sources.delimited import read_delimited
 from cartilha.sources.inference import with_inferred_types
@@ -33,7 +34,19 @@ def ingest(spark: SparkSession, raw: str, bronze: str, sources: Sequence[RawSour
 
     The report has ``fonte``, ``caminho``, ``status``, ``row_count`` (as stored), ``size_bytes`` and ``problem``.
     """
-    return stack_tables(run_together(spark, lambda source: _ingest_source(spark, raw, bronze, source), sources))
+    listed = materialize(_list_sources(spark, raw, sources), "listing")
+    entries = dict(listed.groupBy("fonte").agg(F.min("entry")).collect())
+
+    def convert(source: RawSource) -> DataFrame:
+        """Write the source's table; return its files' verdicts and their stored rows."""
+        if source.name not in entries:
+            return spark.range(0, 1, 1, 1).select(F.lit(source.name).alias("fonte"))
+        delivery = _READERS[source.file_format](spark, join_path(raw, entries[source.name]), source)
+        stored = replace_table(with_inferred_types(delivery.records, source.columns), bronze_path(bronze, source))
+        facts = [delivery.files.withColumn("was_read", F.lit(True)), stored.rows.groupBy("caminho").count()]
+        return stack_tables(facts).withColumn("fonte", F.lit(source.name))
+
+    return _report(stack_tables([listed, *run_together(spark, convert, sources)]))
 
 
 def bronze_path(bronze: str, source: RawSource) -> str:
@@ -64,42 +77,35 @@ def storage_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ingest_source(spark: SparkSession, raw: str, bronze: str, source: RawSource) -> DataFrame:
-    candidates = [join_path(raw, name) for name in (source.name, f"{source.name}.{source.file_format}")]
-    root = next((path for path in candidates if Location(spark, path).exists()), None)
-    if root is None:
-        return _skipped(spark, source)
-    delivery = _READERS[source.file_format](spark, root, source)
-    listed = list_files(spark, root, spread_levels=1)
-    if delivery.files.isEmpty() and listed.isEmpty():
-        return _skipped(spark, source)
-    stored = replace_table(with_inferred_types(delivery.records, source.columns), bronze_path(bronze, source))
-    return _file_report(source, listed, delivery.files, stored.rows)
+def _list_sources(spark: SparkSession, raw: str, sources: Sequence[RawSource]) -> DataFrame:
+    """Every file of the sources, with the ``entry`` of the raw folder that it is, or is in."""
+    entries = [name for source in sources for name in (source.name, f"{source.name}.{source.file_format}")]
+    entry = F.substring_index("caminho", "/", 1)
+    return list_files(spark, raw, only=entries).select(
+        F.substring_index(entry, ".", 1).alias("fonte"),
+        entry.alias("entry"),
+        F.regexp_replace("caminho", r"\A[^/]*/", "").alias("caminho"),
+        "size_bytes",
+    )
 
 
-def _file_report(source: RawSource, listed: DataFrame, verdicts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Readers never see an empty file or one that cannot be opened, so the report starts from the listing."""
-    problem = F.when(F.col("was_read"), F.col("problem")).when(F.col("size_bytes") == 0, EMPTY).otherwise(UNREADABLE)
+def _report(facts: DataFrame) -> DataFrame:
+    """Gather what is known of each file. Readers never see one that is empty or cannot be opened; the listing does."""
+    unknown = {"was_read": F.lit(False), "problem": F.lit(None).cast("string"), "count": F.lit(0)}
+    problem = (
+        F.when(F.col("caminho").isNull(), "no files")
+        .when(F.max("was_read"), F.max("problem"))
+        .when(F.max("size_bytes") == 0, EMPTY)
+        .otherwise(UNREADABLE)
+    )
+    status = F.when(F.col("caminho").isNull(), SKIPPED).when(problem.isNull(), LOADED).otherwise(FAILED)
     return (
-        listed.join(verdicts.select("caminho", "problem", F.lit(True).alias("was_read")), "caminho", "left")
-        .join(stored.groupBy("caminho").count(), "caminho", "left")
-        .select(
-            F.lit(source.name).alias("fonte"),
-            "caminho",
-            F.when(problem.isNull(), LOADED).otherwise(FAILED).alias("status"),
-            F.zeroifnull("count").alias("row_count"),
-            "size_bytes",
+        with_defaults(facts, unknown)
+        .groupBy("fonte", "caminho")
+        .agg(
+            status.alias("status"),
+            total("count").alias("row_count"),
+            F.max("size_bytes").alias("size_bytes"),
             problem.alias("problem"),
         )
     )
-
-
-def _skipped(spark: SparkSession, source: RawSource) -> DataFrame:
-    return spark.range(0, 1, 1, 1).select(
-        F.lit(source.name).alias("fonte"),
-        F.lit(None).cast("string").alias("caminho"),
-        F.lit(SKIPPED).alias("status"),
-        F.lit(0).cast("long").alias("row_count"),
-        F.lit(0).cast("long").alias("size_bytes"),
-        F.lit("no files").alias("problem"),
-    )

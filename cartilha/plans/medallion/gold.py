@@ -13,7 +13,8 @@ official-nullaware  the published mean score   code                          no
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +100,23 @@ def build_official_nullaware_gold(spark: SparkSession, bronze: str, gold: str) -
     return replace_table(official_nullaware_gold(integrate(students, municipalities)), gold)
 
 
+@dataclass(frozen=True)
+class GoldVariant:
+    """How one variant is built, the rule that labels it, and the columns that identify a row."""
+
+    build: Callable[[SparkSession, str, str], StoredTable]
+    rule: StatusRule
+    key: tuple[str, ...] = ("id_municipio",)
+
+
+GOLD_VARIANTS = {
+    "computed": GoldVariant(build_computed_gold, COMPUTED_STATUS),
+    "yearly": GoldVariant(build_yearly_gold, COMPUTED_STATUS, ("id_municipio", "ano")),
+    "official": GoldVariant(build_official_gold, PUBLISHED_STATUS),
+    "official-nullaware": GoldVariant(build_official_nullaware_gold, PUBLISHED_STATUS_NULL_AWARE),
+}
+
+
 def gold_computed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which municipalities reach the cut-off by their students' own scores, and on how many students."""
     return build_computed_gold(spark, data_dir, scratch_folder(spark, "gold")).rows

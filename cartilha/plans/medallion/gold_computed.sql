@@ -1,5 +1,6 @@
 WITH summary AS (
-    SELECT co_municipio, avg(nullif(vl_proficiencia_lp, 'NaN')) AS mean, count(id_aluno) AS students
+    SELECT co_municipio, avg(if(isnan(vl_proficiencia_lp), NULL, vl_proficiencia_lp)) AS mean,
+           count(id_aluno) AS students
     FROM ts_aluno WHERE in_presenca_lp = 1 GROUP BY ALL
 )
 SELECT co_municipio AS id_municipio, no_municipio AS nome_municipio, sg_uf AS sigla_uf,

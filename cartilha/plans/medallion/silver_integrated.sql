@@ -1,6 +1,7 @@
 -- Every column but the load stamp, which differs from run to run.
 WITH summary AS (
-    SELECT co_municipio, avg(nullif(vl_proficiencia_lp, 'NaN')) AS mean, count(id_aluno) AS students
+    SELECT co_municipio, avg(if(isnan(vl_proficiencia_lp), NULL, vl_proficiencia_lp)) AS mean,
+           count(id_aluno) AS students
     FROM ts_aluno WHERE in_presenca_lp = 1 GROUP BY ALL
 )
 SELECT m.*, mean AS proficiencia_media_alunos, students AS qtd_alunos_avaliados

@@ -36,11 +36,13 @@ def assign_profiles(features: DataFrame, count: int = PROFILE_COUNT) -> DataFram
 
     The search starts from equal bands of mean score, so the profiles are at least as tight as those bands.
     """
-    points = materialize(features, "features")
-    axes = standardized(points, FEATURES)
+    stored = materialize(features, "features")
+    scaled = standardized(stored, FEATURES)
+    points, axes = stored.withColumns(scaled), list(scaled)
     by_score = with_rank(points, [], F.struct("mean_score", "id_municipio"))
     start = group_averages(by_score, axes, _equal_band(count))
-    return points.withColumn("cluster_id", fit_clusters(points, axes, start, count) if start else F.lit(1))
+    cluster = fit_clusters(points, axes, start, count) if start else F.lit(1)
+    return points.select(*features.columns, cluster.alias("cluster_id"))
 
 
 def municipality_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

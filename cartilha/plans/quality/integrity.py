@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import nan_to_null, total
 from cartilha.operators.layout import stack_tables, without_nan
-from cartilha.plans.register import CODE, first_rows, with_is_known
+from cartilha.plans.register import CODE, first_rows, in_a_state, with_is_known
 from cartilha.plans.students import (
     SCORE,
     in_latest_year,
@@ -20,7 +20,7 @@ from cartilha.plans.students import (
     scored,
 )
 from cartilha.rules import CUTOFF
-from cartilha.sources.tables import EVENTS, GOLD_EDITIONS, MUNICIPAL_TARGETS, MUNICIPALITIES, STUDENTS
+from cartilha.sources.tables import EVENTS, GOLD_EDITIONS, MUNICIPAL_TARGETS, MUNICIPALITIES, STATES, STUDENTS
 
 
 def unknown_codes(tables: Mapping[str, DataFrame], municipalities: DataFrame) -> DataFrame:
@@ -81,20 +81,17 @@ def funnel(students: DataFrame, municipalities: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(students: DataFrame, municipalities: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
+def reconcile_municipalities(students: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Each code's published mean and rate beside those of the given students, and whether the statuses agree."""
     published = first_rows(municipalities.where(F.col(CODE).isNotNull()), "vl_media_lp", "pc_aluno_alfabetizado")
-    computed = scored(students, [CODE]).groupBy(CODE).agg(*literacy_counts(cutoff), F.avg(SCORE).alias("computed_mean"))
-    same_side = (nan_to_null("vl_media_lp") >= cutoff) == (F.col("computed_mean") >= cutoff)
-    return published.join(computed, CODE, "full").select(
-        municipality_id(),
-        nan_to_null("vl_media_lp").alias("published_mean"),
-        nan_to_null("pc_aluno_alfabetizado").alias("published_rate"),
-        F.zeroifnull("scored").alias("scored"),
-        "computed_mean",
-        literacy_rate().alias("computed_rate"),
-        F.when(same_side, "agree").when(~same_side, "disagree").otherwise("incomplete").alias("agreement"),
-    )
+    return _reconcile(published, _totals_by_code(students), CODE).withColumnRenamed(CODE, "id_municipio")
+
+
+def reconcile_states(students: DataFrame, municipalities: DataFrame, states: DataFrame) -> DataFrame:
+    """``reconcile_municipalities`` for the states' published figures, with each child counted in their state."""
+    sums = [F.sum(name).alias(name) for name in ("scored", "literate", "score_sum")]
+    totals = in_a_state(_totals_by_code(students), municipalities).groupBy("sigla_uf").agg(*sums)
+    return _reconcile(states.withColumnRenamed("sg_uf", "sigla_uf"), totals, "sigla_uf")
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +112,29 @@ def row_count_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_vs_computed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's published figures against those of its students in the latest year."""
-    return reconcile(in_latest_year(STUDENTS.read(spark, data_dir)), MUNICIPALITIES.read(spark, data_dir))
+    students = in_latest_year(STUDENTS.read(spark, data_dir))
+    return reconcile_municipalities(students, MUNICIPALITIES.read(spark, data_dir))
+
+
+def published_vs_computed_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's published figures against those of its students in the latest year."""
+    students = in_latest_year(STUDENTS.read(spark, data_dir))
+    return reconcile_states(students, MUNICIPALITIES.read(spark, data_dir), STATES.read(spark, data_dir))
+
+
+def _totals_by_code(students: DataFrame) -> DataFrame:
+    return scored(students, [CODE]).groupBy(CODE).agg(*literacy_counts(), F.sum(SCORE).alias("score_sum"))
+
+
+def _reconcile(published: DataFrame, totals: DataFrame, place: str) -> DataFrame:
+    published_mean, computed_mean = nan_to_null("vl_media_lp"), F.col("score_sum") / F.col("scored")
+    same_side = (published_mean >= CUTOFF) == (computed_mean >= CUTOFF)
+    return published.join(totals, place, "full").select(
+        place,
+        published_mean.alias("published_mean"),
+        nan_to_null("pc_aluno_alfabetizado").alias("published_rate"),
+        F.zeroifnull("scored").alias("scored"),
+        computed_mean.alias("computed_mean"),
+        literacy_rate().alias("computed_rate"),
+        F.when(same_side, "agree").when(~same_side, "disagree").otherwise("incomplete").alias("agreement"),
+    )

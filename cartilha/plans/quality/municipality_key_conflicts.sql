@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT *, nullif(vl_media_lp, 'NaN') AS mean, nullif(pc_aluno_alfabetizado, 'NaN') AS rate FROM ts_municipio
+    SELECT *, if(isnan(vl_media_lp), NULL, vl_media_lp) AS mean,
+           if(isnan(pc_aluno_alfabetizado), NULL, pc_aluno_alfabetizado) AS rate FROM ts_municipio
 )
 SELECT co_municipio AS id_municipio, count(*) AS row_count, min(src_order) AS kept_src_order,
        count(DISTINCT (no_municipio, sg_uf, mean, rate)) AS variants,

@@ -11,9 +11,9 @@ from pyspark.sql.types import IntegralType
 from cartilha.functions.numbers import nan_to_null, total
 from cartilha.operators.checks import Limits, check_limits
 from cartilha.operators.layout import stack_tables
-from cartilha.plans.students import SCORE
+from cartilha.plans.students import LOAD, LOAD_STAMP, SCORE
 from cartilha.rules import HIGHEST_SCORE, LOWEST_SCORE
-from cartilha.sources.tables import GOLD_EDITIONS, MUNICIPAL_TARGETS, MUNICIPALITIES, STUDENTS
+from cartilha.sources.tables import GOLD_EDITIONS, MUNICIPAL_TARGETS, MUNICIPALITIES, STUDENTS, TABLES
 
 LIMITS = {
     STUDENTS: (Limits(SCORE, LOWEST_SCORE, HIGHEST_SCORE), Limits("in_presenca_lp", 0, 1, allow_missing=False)),
@@ -58,6 +58,15 @@ def profile_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     )
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every table in the data folder, and whether it is empty: the first thing to look at after a load."""
+    counts = stack_tables(
+        table.read(spark, data_dir).select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        for table in TABLES
+    )
+    return counts.withColumn("is_empty", F.col("row_count") == 0)
+
+
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the scores, percentages, flags and counts of each layer lie within their limits."""
     return stack_tables(
@@ -69,4 +78,4 @@ def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column in each load of student data, to spot a load that differs from the others."""
     students = STUDENTS.read(spark, data_dir)
-    return profile_columns(students, students.drop("nu_carga", "bronze_ts").columns, by=["nu_carga"])
+    return profile_columns(students, students.drop(LOAD, LOAD_STAMP).columns, by=[LOAD])

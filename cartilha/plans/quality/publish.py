@@ -39,13 +39,13 @@ def publish_editions(gold: DataFrame, served: str, checks: Sequence[Check] | Non
     any point leaves a whole approved edition in place, and a refused one changes nothing.
     """
     table = VersionedTable(gold.sparkSession, served)
-    offered = gold.withColumn("edition", F.col("ano") if "ano" in gold.columns else F.lit(0))
-    folder = table.stage(offered.where(F.col("edition").isNotNull()), partition_by=["edition"])
-    staged = gold.sparkSession.read.schema(offered.schema).parquet(table.folder_path(folder))
-    verdicts = _judge(staged, gold_checks() if checks is None else checks)
+    edition = F.col("ano") if "ano" in gold.columns else F.lit(0)
+    folders = table.stage_each(gold, edition)
+    staged = gold.sparkSession.read.schema(gold.schema).parquet(*map(table.folder_path, folders.values()))
+    verdicts = _judge(staged.withColumn("edition", edition), gold_checks() if checks is None else checks)
     for verdict in verdicts:
         if verdict.approved:
-            table.commit([f"{folder}/edition={verdict.edition}"], gold.schema, edition=verdict.edition)
+            table.commit([folders[verdict.edition]], gold.schema, edition=verdict.edition)
             log.info("Edition %d approved and published", verdict.edition)
         else:
             log.warning("Edition %d refused: %s", verdict.edition, ", ".join(verdict.failed_checks))

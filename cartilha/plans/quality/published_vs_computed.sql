@@ -6,8 +6,8 @@ WITH register AS (
     FROM ts_aluno WHERE in_presenca_lp = 1 AND isfinite(vl_proficiencia_lp) AND ano = (SELECT max(ano) FROM ts_aluno)
     GROUP BY ALL
 )
-SELECT co_municipio AS id_municipio, nullif(vl_media_lp, 'NaN') AS published_mean,
-       nullif(pc_aluno_alfabetizado, 'NaN') AS published_rate, coalesce(scored, 0) AS scored,
+SELECT co_municipio AS id_municipio, if(isnan(vl_media_lp), NULL, vl_media_lp) AS published_mean,
+       if(isnan(pc_aluno_alfabetizado), NULL, pc_aluno_alfabetizado) AS published_rate, coalesce(scored, 0) AS scored,
        computed_mean, computed_rate,
        CASE WHEN published_mean IS NULL OR computed_mean IS NULL THEN 'incomplete'
             WHEN (published_mean >= 743) = (computed_mean >= 743) THEN 'agree'

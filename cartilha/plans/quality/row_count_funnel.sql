@@ -11,5 +11,5 @@ SELECT ano, count(*) AS bronze_rows,
        count(*) FILTER (fate = 'unknown_code') AS unknown_code,
        count(*) FILTER (fate = 'reached_gold') AS reached_gold,
        count(id_aluno) FILTER (fate = 'reached_gold') AS counted,
-       count(nullif(vl_proficiencia_lp, 'NaN')) FILTER (fate = 'reached_gold') AS averaged
+       count(if(isnan(vl_proficiencia_lp), NULL, vl_proficiencia_lp)) FILTER (fate = 'reached_gold') AS averaged
 FROM classed GROUP BY ano

@@ -1,0 +1,12 @@
+SELECT *, row_count = 0 AS is_empty FROM (
+    SELECT 'ts_aluno' AS table_name, count(*) AS row_count FROM ts_aluno
+    UNION ALL SELECT 'ts_municipio', count(*) FROM ts_municipio
+    UNION ALL SELECT 'ts_estado', count(*) FROM ts_estado
+    UNION ALL SELECT 'metas_municipios', count(*) FROM metas_municipios
+    UNION ALL SELECT 'metas_ufs', count(*) FROM metas_ufs
+    UNION ALL SELECT 'avaliacao_eventos', count(*) FROM avaliacao_eventos
+    UNION ALL SELECT 'aluno_texto', count(*) FROM aluno_texto
+    UNION ALL SELECT 'arquivos_brutos', count(*) FROM arquivos_brutos
+    UNION ALL SELECT 'indicador_historico', count(*) FROM indicador_historico
+    UNION ALL SELECT 'indicador_externo', count(*) FROM indicador_externo
+)

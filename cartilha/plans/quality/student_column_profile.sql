@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT nu_carga, column_name, nullif(value, 'NaN') AS value
+    SELECT nu_carga, column_name, if(isnan(value), NULL, value) AS value
     FROM (SELECT nu_carga, COLUMNS(* EXCLUDE (nu_carga, bronze_ts))::DOUBLE FROM ts_aluno)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE nu_carga)))
 )

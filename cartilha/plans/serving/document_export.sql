@@ -1 +1,2 @@
-SELECT * REPLACE (nullif(proficiencia_media, 'NaN') AS proficiencia_media) FROM indicador_historico
+SELECT * REPLACE (if(isnan(proficiencia_media), NULL, proficiencia_media) AS proficiencia_media)
+FROM indicador_historico

@@ -1,5 +1,6 @@
 WITH gold AS (
-    SELECT * REPLACE (nullif(proficiencia_media, 'NaN') AS proficiencia_media) FROM indicador_historico
+    SELECT * REPLACE (if(isnan(proficiencia_media), NULL, proficiencia_media) AS proficiencia_media)
+    FROM indicador_historico
 )
 SELECT * FROM gold WHERE ano IS NOT NULL AND id_municipio IS NOT NULL
 QUALIFY row_number() OVER (

@@ -16,6 +16,8 @@ from cartilha.functions.numbers import is_finite, nan_to_null, percentage, round
 from cartilha.rules import COMPUTED_STATUS, CUTOFF, HIGHEST_SCORE, LOWEST_SCORE, StatusRule
 
 SCORE = "vl_proficiencia_lp"
+LOAD = "nu_carga"
+LOAD_STAMP = "bronze_ts"
 MUNICIPALITY_YEAR = ("co_municipio", "ano")
 
 # Student numbers restart each year. The number comes first because Spark sorts fastest on a selective first key.
@@ -98,7 +100,8 @@ def score_totals(students: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def gold_result(mean: Column | str, rule: StatusRule = COMPUTED_STATUS) -> list[Column]:
     """A mean as gold shows it: at two decimals, with the status of the *unrounded* value."""
-    return [round_half_even(mean, 2).alias("proficiencia_media"), rule.classify(mean).alias("status_alfabetizacao")]
+    shown = round_half_even(nan_to_null(mean), 2)
+    return [shown.alias("proficiencia_media"), rule.classify(mean).alias("status_alfabetizacao")]
 
 
 def literacy_counts(cutoff: float = CUTOFF) -> list[Column]:

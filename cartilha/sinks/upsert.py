@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartilha.operators.dedup import last_per_key
 from cartilha.sinks.versioned import VersionedTable
@@ -29,36 +30,51 @@ class UpsertTable:
 
     def merge(self, rows: DataFrame, **progress: int) -> None:
         """Merge a batch that has at most one row per key."""
+        self.merge_staged(self.versions.stage(rows), rows.schema, **progress)
+
+    def merge_staged(self, folder: str, schema: StructType, **progress: int) -> None:
+        """Merge a batch that was already staged in the table."""
         earlier = self.versions.folders
         if len(earlier) >= MAX_FOLDERS:
             earlier = self._fold(earlier)
-        self.versions.commit([*earlier, self.versions.stage(rows)], rows.schema, **progress)
+        self.versions.commit([*earlier, folder], schema, **progress)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._settle(self.versions.folders)
 
-    def last_changes(self) -> DataFrame:
-        """For each key of the last merge, its values ``before`` (null if it was new) and ``after``, as structs."""
-        *earlier, last = self.versions.folders
-        merged = self.versions.read([last])
-        stored = self.versions.read(earlier).join(merged, self.keys, "left_semi")
-        values = F.struct(*[name for name in merged.columns if name not in self.keys])
-        rank = F.struct(*self.precedence)
+    def read_with_action(self) -> DataFrame:
+        """``read`` with the ``merge_action`` that the last merge took: ``inserted``, ``updated`` or ``kept``."""
+        stored, merged = F.col("stored"), F.col("merged")
+        action = F.when(stored.isNull(), "inserted").when(merged.isNull(), "kept").otherwise("updated")
+        return (
+            self._packed(self._settle(self.versions.folders[:-1]), "stored")
+            .join(self._packed(self.last_batch(), "merged"), self.keys, "full")
+            .select(*self.keys, F.greatest(stored, merged).alias("row"), action.alias("merge_action"))
+            .select(*self.keys, "row.*", "merge_action")
+        )
+
+    def last_batch(self) -> DataFrame:
+        """The rows of the last merge, as they were offered."""
+        return self.versions.read(self.versions.folders[-1:])
+
+    def last_losers(self) -> DataFrame:
+        """For each key that the last merge found in the table, the row that gave way: the stored or the offered one.
+
+        The table now equals the table before, plus ``last_batch``, minus these.
+        """
         return (
-            stored.withColumn("_stored", F.lit(True))
-            .unionByName(merged.withColumn("_stored", F.lit(False)))
+            self._packed(self.versions.read(self.versions.folders[:-1]), "stored")
+            .join(self._packed(self.last_batch(), "merged"), self.keys)
             .groupBy(*self.keys)
-            .agg(
-                F.max_by(values, F.when(F.col("_stored"), rank)).alias("before"),
-                F.max_by(values, rank).alias("after"),
-            )
+            .agg(F.max(F.least("stored", "merged")).alias("row"))
+            .select(*self.keys, "row.*")
         )
 
-    def untouched_by_last_merge(self) -> DataFrame:
-        """The current row of every key that the last merge did not mention."""
-        *earlier, last = self.versions.folders
-        return self._settle(earlier).join(self.versions.read([last]), self.keys, "left_anti")
+    def _packed(self, rows: DataFrame, name: str) -> DataFrame:
+        """The keys, and all else as one struct that compares by precedence."""
+        values = [column for column in rows.columns if column not in (*self.keys, *self.precedence)]
+        return rows.select(*self.keys, F.struct(*self.precedence, *values).alias(name))
 
     def _settle(self, folders: Sequence[str]) -> DataFrame:
         """One row per key. Rows of the oldest, largest folder are compared only if their key came again."""

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartilha.errors import MissingTableError
@@ -22,6 +22,8 @@ from cartilha.storage import Location, OwnFolder, join_path
 # A writer keeps this many of its versions readable, so that queries begun on one of them can finish.
 KEPT_VERSIONS = 20
 
+STAGED_NUMBER = "number"
+
 _WRITE_OPTIONS = {"json": {"ignoreNullFields": "false"}}
 
 
@@ -92,6 +94,12 @@ class VersionedTable:
         self._own_folders[folder.name] = folder
         return folder.name
 
+    def stage_each(self, df: DataFrame, number: Column) -> dict[int, str]:
+        """Stage many loads or editions in one pass: a data folder for each non-null ``number``, in ascending order."""
+        folder = self.stage(df.withColumn(STAGED_NUMBER, number).where(number.isNotNull()), [STAGED_NUMBER])
+        names = [name for name in Location(self.spark, self.folder_path(folder)).names() if "=" in name]
+        return dict(sorted((int(name.partition("=")[2]), join_path(folder, name)) for name in names))
+
     def commit(self, folders: Sequence[str], schema: StructType, **progress: int) -> None:
         """Make ``folders`` the table's content and record ``progress``, both in one step."""
         number, before = (self.current.number + 1, self.current.progress) if self.current else (0, {})

@@ -7,6 +7,9 @@ fields once, in the JVM. A small table of verdicts then decides which lines beco
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -16,13 +19,18 @@ from cartilha.functions.text import marker_to_null
 from cartilha.scratch import materialize
 from cartilha.sources.files import name_under
 from cartilha.sources.raw import SURPLUS_FIELDS, UNREADABLE, WRONG_HEADER, RawDelivery, RawSource
+from cartilha.storage import Location
 
 ENCODING = "ISO-8859-1"
 SEPARATOR = ";"
 
+# Spark gives small files to tasks by number rather than by size. A delivery whose files average less than
+# this is evened out once, so that later passes are balanced and bronze does not inherit the small files.
+SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 # A field may open with a quoted part, in which separators are text and a quote is written twice.
 _QUOTED = '"((?:[^"]++|"")*+)"?'
-_FIELD = f"((?:{_QUOTED})?+[^{SEPARATOR}]*+){SEPARATOR}"
+_FIELD = f"{SEPARATOR}((?:{_QUOTED})?+[^{SEPARATOR}]*+)"
 
 
 def read_delimited(spark: SparkSession, root: str, source: RawSource) -> RawDelivery:
@@ -47,7 +55,10 @@ def parse_lines(lines: DataFrame, root: str, source: RawSource) -> RawDelivery:
     A file is sound if it starts with the source's header and no line has more fields than that. Every
     non-empty line after the header is then a record; absent fields and missing-value markers are null.
     """
-    fields = materialize(_split_lines(lines, source), "fields")
+    fields = _split_lines(lines, source)
+    if Location(lines.sparkSession, root).mean_file_size() < SMALL_FILE_BYTES:
+        fields = fields.hint("rebalance")
+    fields = materialize(fields, "fields")
     blocks = materialize(_judge_blocks(fields, root, source), "blocks")
     line_number = F.col("lines_before") + F.col("line_id") - F.col("first_line_id") + 1
     records = (
@@ -73,7 +84,7 @@ def with_declared_types(records: DataFrame, source: RawSource) -> DataFrame:
 def _split_lines(lines: DataFrame, source: RawSource) -> DataFrame:
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    quote_aware = F.regexp_extract_all(F.concat(text, F.lit(SEPARATOR)), F.lit(_FIELD), 1)
+    quote_aware = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), text), F.lit(_FIELD), 1)
     return (
         lines.withColumn("text", F.decode("line", ENCODING))
         .withColumn("text", without_return)
@@ -88,6 +99,7 @@ def _split_lines(lines: DataFrame, source: RawSource) -> DataFrame:
             F.when(text == "", 0).otherwise(F.size("fields")).alias("field_count"),
             *[_unquote(F.get("fields", index)).alias(name) for index, name in enumerate(source.columns)],
         )
+        .withColumn("is_header", reduce(and_, [F.col(name.lower()) == name for name in source.header]))
     )
 
 
@@ -98,11 +110,10 @@ def _unquote(field: Column) -> Column:
 
 def _judge_blocks(fields: DataFrame, root: str, source: RawSource) -> DataFrame:
     """One row per file block, with the lines that precede it and the problem of its file."""
-    is_header = F.array(*source.columns) == F.lit(source.header)
     blocks = fields.groupBy("file", "size_bytes", "block").agg(
         F.count("*").alias("lines"),
         F.min("line_id").alias("first_line_id"),
-        F.min(F.when(is_header, F.col("line_id"))).alias("first_header_id"),
+        F.min(F.when(F.col("is_header"), F.col("line_id"))).alias("first_header_id"),
         F.sum("line_bytes").alias("bytes_read"),
         F.max("field_count").alias("most_fields"),
     )

@@ -7,7 +7,7 @@ the cluster, and everything below them in full.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -16,30 +16,39 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import total
 from cartilha.sources.files import delivered_name, task_filesystem
+from cartilha.storage import Location
+
+# How many levels of subfolders are shared out among tasks: the layers of a lake, and their tables.
+SPREAD_LEVELS = 2
 
 _ENTRY_SCHEMA = "path string, size_bytes bigint"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def list_files(spark: SparkSession, root: str, spread_levels: int = 2) -> DataFrame:
+def list_files(spark: SparkSession, root: str, only: Collection[str] | None = None) -> DataFrame:
     """``caminho`` (relative to ``root``) and ``size_bytes`` of every file at any depth, empty ones included.
 
-    Names that start with ``_`` or ``.`` are the storage's own bookkeeping and are left out, as in Spark.
-    ``spread_levels`` is how many levels of subfolders are shared out among tasks.
+    ``only`` limits the listing to those entries of ``root``. Names that start with ``_`` or ``.`` are the
+    storage's own bookkeeping and are left out, as in Spark.
     """
-    filesystem, path = task_filesystem(spark, root)
-    top = filesystem.get_file_info(path)
-    if top.type == FileType.NotFound:
+    if not Location(spark, root).exists():
         raise FileNotFoundError(root)
+    filesystem, path = task_filesystem(spark, root)
+    relative = F.substr("path", F.lit(len(path.rstrip("/")) + 2))
+
+    def open_folders(entries: DataFrame, to_the_bottom: bool) -> DataFrame:
+        return entries.mapInArrow(_folder_opener(filesystem, to_the_bottom), _ENTRY_SCHEMA)
+
     # An entry without a size is a folder that is still to be opened.
-    entries = spark.range(0, 1, 1, 1).select(F.lit(path).alias("path"), F.lit(top.size).cast("long").alias("size_bytes"))
-    for _ in range(spread_levels):
-        opened = entries.mapInArrow(_folder_opener(filesystem, to_the_bottom=False), _ENTRY_SCHEMA)
-        entries = opened.repartition(spark.sparkContext.defaultParallelism, "path")
-    found = entries.mapInArrow(_folder_opener(filesystem, to_the_bottom=True), _ENTRY_SCHEMA)
-    folder = path.rpartition("/")[0] if top.is_file else path.rstrip("/")
-    return found.select(delivered_name(F.substr("path", F.lit(len(folder) + 2))).alias("caminho"), "size_bytes")
+    top = spark.range(0, 1, 1, 1).select(F.lit(path).alias("path"), F.lit(None).cast("long").alias("size_bytes"))
+    entries = open_folders(top, to_the_bottom=False)
+    if only is not None:
+        entries = entries.where(relative.isin(list(only)))
+    for level in range(1, SPREAD_LEVELS + 1):
+        spread = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = open_folders(spread, to_the_bottom=level == SPREAD_LEVELS)
+    return entries.select(delivered_name(relative).alias("caminho"), "size_bytes")
 
 
 def data_bytes(spark: SparkSession, table: str) -> Column:

@@ -23,15 +23,24 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
 def stream_table(
     spark: SparkSession, path: str, schema: StructType | str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Emit each row of a Parquet file or folder once, including those of files that are added later."""
-    location = Location(spark, path)
+    """Emit each row of a Parquet file or folder once, including those of files that are added later.
+
+    A versioned table is streamed as its current version stands.
+    """
+    location, versioned = Location(spark, path), VersionedTable(spark, path)
     if not location.exists():
         raise MissingTableError(path)
-    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(schema or read_table(spark, path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if location.is_file():
-        # A file stream takes a folder or a pattern, so name the file by a pattern with one alternative.
+    if versioned.exists():
+        path = versioned.folder_path(_one_of(versioned.folders))
+    elif location.is_file():
         folder, name = location.qualified().rsplit("/", 1)
-        path = join_path(folder, "{" + name + "}")
+        path = join_path(folder, _one_of([name]))
     return reader.parquet(path)
+
+
+def _one_of(names: list[str]) -> str:
+    """A file stream takes one folder or one pattern, so anything else has to be spelt as a pattern."""
+    return "{" + ",".join(names) + "}"

@@ -25,7 +25,8 @@ from cartilha.sources.raw import SURPLUS_FIELDS, UNREADABLE, WRONG_HEADER, RawDe
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROW_SCHEMA = "caminho string, size_bytes bigint, problem string, sheet_row int, cells array<string>, numeric array<int>"
+# ``numeric`` lists the positions of a row's numeric cells.
+_ROW_SCHEMA = "caminho string, size_bytes long, problem string, sheet_row int, cells array<string>, numeric array<int>"
 
 
 def read_workbooks(spark: SparkSession, root: str, source: RawSource) -> RawDelivery:

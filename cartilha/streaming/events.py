@@ -63,8 +63,9 @@ def events_to_silver(
         landed = read_table(spark, bronze, f"{EVENTS.schema}, {BATCH} bigint")
         fresh = first_deliveries(landed.where(F.col(BATCH) == number).drop(BATCH), landed.where(F.col(BATCH) < number))
         judged = materialize(with_ingestion_stamp(validate_events(fresh, municipalities)), "events")
-        routes = {silver: F.col("outcome") == ACCEPTED, rejected: F.col("outcome") != ACCEPTED}
-        run_together(spark, lambda path: replace_partition(judged.where(routes[path]), path, BATCH, number), list(routes))
+        is_accepted = F.col("outcome") == ACCEPTED
+        routes = [(judged.where(is_accepted), silver), (judged.where(~is_accepted), rejected)]
+        run_together(spark, lambda route: replace_partition(*route, BATCH, number), routes)
 
     return for_each_batch(events, route_batch, bronze)
 
@@ -73,7 +74,8 @@ def stream_events_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries into bronze and silver, and return every event once, accepted or rejected."""
     municipalities = MUNICIPALITIES.read(spark, data_dir)
     bronze, silver, rejected = (scratch_folder(spark, name) for name in ("bronze", "silver", "rejected"))
-    backfill(EVENTS.read(spark, data_dir), lambda events: events_to_silver(events, municipalities, bronze, silver, rejected))
+    deliveries = EVENTS.read(spark, data_dir)
+    backfill(deliveries, lambda events: events_to_silver(events, municipalities, bronze, silver, rejected))
     accepted = read_table(spark, silver)
     return accepted.unionByName(read_table(spark, rejected, accepted.schema)).select(
         "id_evento", "id_entrega", "id_aluno", "ano", CODE, "sigla_uf", SCORE, "outcome", "tipo_ingestao"

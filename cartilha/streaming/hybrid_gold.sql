@@ -1,5 +1,8 @@
 WITH loaded AS (
-    SELECT * FROM (SELECT * REPLACE (nullif(vl_proficiencia_lp, 'NaN') AS vl_proficiencia_lp) FROM ts_aluno)
+    SELECT * FROM (
+        SELECT * REPLACE (if(isnan(vl_proficiencia_lp), NULL, vl_proficiencia_lp) AS vl_proficiencia_lp)
+        FROM ts_aluno
+    )
     WHERE ano IS NOT NULL AND id_aluno IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY ano, id_aluno
@@ -7,7 +10,8 @@ WITH loaded AS (
                  vl_proficiencia_lp
     ) = 1
 ), delivered AS (
-    SELECT * REPLACE (nullif(vl_proficiencia_lp, 'NaN') AS vl_proficiencia_lp) FROM avaliacao_eventos
+    SELECT * REPLACE (if(isnan(vl_proficiencia_lp), NULL, vl_proficiencia_lp) AS vl_proficiencia_lp)
+    FROM avaliacao_eventos
     WHERE ano IS NOT NULL AND id_aluno IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY ano, id_aluno ORDER BY ts_evento DESC NULLS LAST, id_evento DESC, id_entrega DESC
@@ -18,8 +22,8 @@ WITH loaded AS (
     WHERE in_presenca_lp = 1 AND co_municipio IS NOT NULL GROUP BY ALL
 )
 SELECT co_municipio AS id_municipio, ano, students AS qtd_alunos_avaliados, from_stream,
-       round_even(mean * 100, 0) / 100 AS proficiencia_media,
-       CASE WHEN mean >= 743 THEN 'Meta Atingida (≥ 743 pts)'
+       if(isnan(mean), NULL, round_even(mean * 100, 0) / 100) AS proficiencia_media,
+       CASE WHEN mean >= 743 AND NOT isnan(mean) THEN 'Meta Atingida (≥ 743 pts)'
             WHEN mean < 743 THEN 'Atenção (< 743 pts)'
             ELSE 'Sem Dados' END AS status_alfabetizacao
 FROM summary

@@ -44,7 +44,7 @@ def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
         unpack_files(arrivals, folder)
         drain(files_to_bronze(spark, folder, bronze))
     return (
-        read_table(spark, bronze)
+        read_table(spark, bronze, "caminho string, co_municipio bigint, in_presenca_lp int")
         .groupBy("caminho", "co_municipio")
         .agg(F.count("*").alias("row_count"), F.count_if(is_present()).alias("present"))
     )

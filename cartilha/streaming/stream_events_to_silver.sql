@@ -1,7 +1,8 @@
 WITH register AS (
     SELECT * FROM ts_municipio QUALIFY row_number() OVER (PARTITION BY co_municipio ORDER BY src_order) = 1
 ), firsts AS (
-    SELECT * REPLACE (nullif(vl_proficiencia_lp, 'NaN') AS vl_proficiencia_lp) FROM avaliacao_eventos
+    SELECT * REPLACE (if(isnan(vl_proficiencia_lp), NULL, vl_proficiencia_lp) AS vl_proficiencia_lp)
+    FROM avaliacao_eventos
     QUALIFY row_number() OVER (PARTITION BY id_evento ORDER BY id_entrega) = 1
 )
 SELECT id_evento, id_entrega, id_aluno, ano, co_municipio, sg_uf AS sigla_uf, vl_proficiencia_lp,

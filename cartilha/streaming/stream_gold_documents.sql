@@ -1,3 +1,4 @@
 -- Every column but the ingestion time, which differs from run to run.
-SELECT * REPLACE (nullif(proficiencia_media, 'NaN') AS proficiencia_media), 'STREAMING' AS tipo_ingestao
+SELECT * REPLACE (if(isnan(proficiencia_media), NULL, proficiencia_media) AS proficiencia_media),
+       'STREAMING' AS tipo_ingestao
 FROM indicador_historico

@@ -1,5 +1,6 @@
 WITH delivered AS (
-    SELECT * REPLACE (nullif(vl_proficiencia_lp, 'NaN') AS vl_proficiencia_lp) FROM avaliacao_eventos
+    SELECT * REPLACE (if(isnan(vl_proficiencia_lp), NULL, vl_proficiencia_lp) AS vl_proficiencia_lp)
+    FROM avaliacao_eventos
     WHERE ano IS NOT NULL AND id_aluno IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY ano, id_aluno ORDER BY ts_evento DESC NULLS LAST, id_evento DESC, id_entrega DESC

@@ -14,7 +14,7 @@ from cartilha.streaming.replay import BATCH, backfill, for_each_batch
 
 
 def events_to_students(events: DataFrame, table: UpsertTable) -> DataStreamWriter:
-    """Upsert each micro-batch into the student table. An old event that arrives after its correction changes nothing."""
+    """Upsert each micro-batch into the student table. An event that arrives after its correction changes nothing."""
 
     def merge_batch(batch: DataFrame, number: int) -> None:
         if not table.versions.has_applied(BATCH, number):
