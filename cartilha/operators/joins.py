@@ -1,16 +1,51 @@
-"""Joining a large table to a lookup table when one key may hold a large share of the rows."""
+"""Joining a large table to a smaller one when one key may hold a large share of the rows.
+
+The smaller table is broadcast only once its size is known to allow it, and then the large one is not
+shuffled at all. Beyond that size both are shuffled, and adaptive execution splits hot keys over many tasks.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartilha.functions.numbers import total
+from cartilha.scratch import materialize
+
+# The most that is broadcast on a measured size. Spark's own threshold is lower because it works on estimates.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+_WORD_BYTES = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key.
+    """Join ``rows`` to a computed ``table`` that has at most one row per key.
+
+    Unless the table is plainly small, it is stored first. That reveals its size before any row is shuffled, and
+    it lets adaptive execution split hot keys, which it cannot do in a join that sits right on an aggregation.
+    """
+    if not _is_plainly_small(table):
+        table = broadcast_if_small(materialize(table, "lookup"))
+    return rows.join(table, keys, how)
 
-    Nothing is forced: Spark broadcasts the table only while its size is under the session's threshold.
-    Beyond that both sides are shuffled and adaptive execution splits the hot keys over many tasks.
-    It can only do so when the join reads straight from two shuffles, which is not the case when the
-    table was just aggregated on the join key; rebalancing the table restores that shape.
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a flat, stored table for broadcast if its rows measure no more than ``MAX_BROADCAST_BYTES``.
+
+    A session that has switched broadcasting off is obeyed.
     """
-    return rows.join(table.hint("rebalance"), keys, how)
+    if _spark_threshold(stored) < 0 or _is_plainly_small(stored):
+        return stored
+    text_bytes = [F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(text_bytes, F.lit(_WORD_BYTES * (len(stored.columns) + 1)))
+    (size,) = stored.agg(total(row_bytes)).first()
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
+def _is_plainly_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate from file sizes is already low enough for it to broadcast the table unasked."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _spark_threshold(table)
+
+
+def _spark_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartilha.functions import as_column
 
 # One row in this many is drawn as a cut, until there are MAX_CUTS; beyond that the blocks grow instead.
-ROWS_PER_BLOCK = 25_000
+ROWS_PER_BLOCK = 10_000
 MAX_CUTS = 32_767
 
 # A group that draws fewer cuts than this is small enough for one task.

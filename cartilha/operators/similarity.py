@@ -34,8 +34,9 @@ def within_two_edits(
     """
     probes = _signatures(typed, typed_name, same, _GROWTH)
     index = _signatures(known, known_name, same, growth=(0,))
+    # Spark's size estimate misses that each name becomes many rows, so it must not be left to pick a broadcast.
     return (
-        probes.join(index, ["signature", *same])
+        probes.join(index.hint("merge"), ["signature", *same])
         .select(*same, typed_name, known_name, F.levenshtein(typed_name, known_name, MAX_EDITS).alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()

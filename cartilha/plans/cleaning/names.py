@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions import all_not_null
+from cartilha.functions.numbers import total
 from cartilha.functions.text import match_key
 from cartilha.operators.dedup import first_per_key
 from cartilha.operators.joins import lookup
@@ -43,11 +44,15 @@ def suggest_names(targets: DataFrame, municipalities: DataFrame) -> DataFrame:
     typed = _typed_names(targets.where(all_not_null(*_AS_TYPED)))
     unmatched = materialize(typed.join(known, _MATCH_KEYS, "left_anti"), "names")
     spellings = known.withColumnRenamed("name_key", "known_key")
+    own_codes = total(F.when(F.isnull("shared_code"), F.col("candidates")))
     by_distance = (
         within_two_edits(_usable(unmatched), "name_key", spellings, "known_key", same=["state_key"])
-        .join(spellings, ["known_key", "state_key"])
+        .join(_codes_per_spelling(spellings), ["known_key", "state_key"])
         .groupBy(*_MATCH_KEYS, "distance")
-        .agg(*_candidate_figures())
+        .agg(
+            (own_codes + F.count_distinct("shared_code")).alias("candidates"),
+            F.min("id_municipio").alias("id_municipio"),
+        )
     )
     return lookup(unmatched, first_per_key(by_distance, _MATCH_KEYS, ["distance"]), _MATCH_KEYS).select(
         *_AS_TYPED, "distance", F.zeroifnull("candidates").alias("candidates"), "id_municipio"
@@ -93,6 +98,17 @@ def _known_names(municipalities: DataFrame) -> DataFrame:
     return _usable(municipalities.where(F.col(CODE).isNotNull()).select(*keys, CODE))
 
 
+def _codes_per_spelling(spellings: DataFrame) -> DataFrame:
+    """Count each name's codes ahead of the join, so that many namesakes never multiply the matches.
+
+    A code listed under several names could then be counted twice, so it keeps a row of its own, as ``shared_code``.
+    """
+    names_per_code = spellings.groupBy(CODE).count()
+    shared_code = F.when(F.col("count") > 1, F.col(CODE)).alias("shared_code")
+    counted = lookup(spellings, names_per_code, CODE)
+    return counted.groupBy("known_key", "state_key", shared_code).agg(*_candidate_figures())
+
+
 def _usable(names: DataFrame) -> DataFrame:
     """A name or state with nothing left after normalising matches nothing."""
     return names.where((F.col("name_key") != "") & (F.col("state_key") != ""))

@@ -13,7 +13,6 @@ from cartilha.operators.layout import stack_tables
 from cartilha.operators.ordering import with_rank
 from cartilha.operators.percentiles import percentiles_of_ranked, ranked_values
 from cartilha.plans.students import MUNICIPALITY_YEAR, SCORE, municipality_id, scored
-from cartilha.scratch import materialize
 from cartilha.sources.tables import STUDENTS
 
 PERCENTS = (10, 25, 50, 75, 90)
@@ -36,7 +35,7 @@ def rank_students(students: DataFrame) -> DataFrame:
         SCORE, "ano", percentage("rows_before", "group_rows").alias("national_percentile")
     )
     municipal = with_rank(rows, MUNICIPALITY_YEAR, -F.col(SCORE))
-    return lookup(municipal, materialize(national, "percentiles"), [SCORE, "ano"]).select(
+    return lookup(municipal, national, [SCORE, "ano"]).select(
         *rows.columns, (F.col("rows_before") + 1).alias("municipal_rank"), "national_percentile"
     )
 

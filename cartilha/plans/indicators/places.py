@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from cartilha.functions import all_not_null
 from cartilha.functions.formats import format_count, format_percent
 from cartilha.functions.numbers import percentage, total
-from cartilha.operators.joins import lookup
 from cartilha.operators.ordering import top_rows
 from cartilha.plans.medallion.silver import read_bronze
-from cartilha.plans.register import CODE, in_a_state, places, with_state
+from cartilha.plans.register import CODE, in_a_state, with_region, with_state
 from cartilha.plans.students import (
     MUNICIPALITY_YEAR,
     SCORE,
@@ -71,7 +70,7 @@ def literacy_cube(students: DataFrame, municipalities: DataFrame, states: DataFr
         .agg(*literacy_counts(), F.sum(SCORE).alias("score_sum"))
     )
     return (
-        lookup(cells, places(municipalities, states), CODE)
+        with_region(with_state(cells, municipalities), states)
         .groupingSets(subsets, "ano", *dimensions)
         .agg(F.grouping_id().cast("int").alias("totals_mask"), *sums)
         .select(

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.concurrency import run_together
 from cartilha.functions.numbers import nan_to_null
 from cartilha.plans.medallion.silver import build_silver, integrate, read_bronze
 from cartilha.plans.register import CODE, first_rows
@@ -31,6 +32,14 @@ from cartilha.sources.parquet import read_table
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class CountedGold(StoredTable):
+    """Stored gold, with the numbers of bronze rows that were read to build it."""
+
+    students_read: int
+    municipalities_read: int
+
+
 def computed_gold(silver: DataFrame, rule: StatusRule = COMPUTED_STATUS, also: Sequence[str] = ()) -> DataFrame:
     """Label each silver row by its students' own mean score; ``also`` names further columns to carry along."""
     return silver.select(
@@ -89,15 +98,13 @@ def build_official_gold(spark: SparkSession, silver: str, gold: str) -> StoredTa
     return replace_table(official_gold(read_table(spark, silver)), gold)
 
 
-def build_official_nullaware_gold(spark: SparkSession, bronze: str, gold: str) -> StoredTable:
-    """Replace the table at ``gold`` with the null-aware official variant, from a bronze folder.
-
-    The numbers of rows read and written are logged.
-    """
-    students, municipalities = read_bronze(spark, bronze)
-    if log.isEnabledFor(logging.INFO):
-        log.info("Read %d student rows and %d municipality rows", students.count(), municipalities.count())
-    return replace_table(official_nullaware_gold(integrate(students, municipalities)), gold)
+def build_official_nullaware_gold(spark: SparkSession, bronze: str, gold: str) -> CountedGold:
+    """Replace the table at ``gold`` with the null-aware official variant, from a bronze folder."""
+    inputs = read_bronze(spark, bronze)
+    rows_read = run_together(spark, lambda table: table.count(), inputs)
+    log.info("Read %d student rows and %d municipality rows", *rows_read)
+    stored = replace_table(official_nullaware_gold(integrate(*inputs)), gold)
+    return CountedGold(stored.path, stored.row_count, stored.rows, *rows_read)
 
 
 @dataclass(frozen=True)

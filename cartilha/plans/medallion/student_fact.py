@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha.operators.joins import lookup
 from cartilha.plans.cleaning.records import latest_per_student
 from cartilha.plans.indicators.targets import highest_targets
-from cartilha.plans.register import CODE, places
+from cartilha.plans.register import CODE, first_rows, with_region
 from cartilha.plans.students import SCORE, is_literate, is_on_scale, municipality_id, present
 from cartilha.scratch import scratch_folder
 from cartilha.sinks.parquet import StoredTable, replace_table
@@ -20,7 +20,8 @@ def student_fact(students: DataFrame, municipalities: DataFrame, states: DataFra
     Validation comes after deduplication, so an older valid row never stands in for a rejected newer one.
     """
     valid = present(latest_per_student(students)).where(is_on_scale())
-    placed = lookup(valid, places(municipalities, states), CODE, "inner")
+    names = first_rows(municipalities, "no_municipio", "sg_uf").toDF(CODE, "nome_municipio", "sigla_uf")
+    placed = with_region(lookup(valid, names, CODE, "inner"), states)
     yearly_targets = highest_targets(targets.withColumnRenamed("id_municipio", CODE), CODE)
     return lookup(placed, yearly_targets, [CODE, "ano"]).select(
         "ano",

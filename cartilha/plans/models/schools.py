@@ -44,11 +44,12 @@ def adjusted_means(students: DataFrame, penalty: float = EFFECT_PENALTY) -> Data
     """
     school = [*MUNICIPALITY_YEAR, "id_escola"]
     size, mean, trust = F.col("scored"), F.col("raw_mean"), F.col("scored") / (F.col("scored") + penalty)
-    schools = (
+    schools = materialize(
         present(students, school)
         .where(is_on_scale())
         .groupBy(*school)
-        .agg(F.count("*").alias("scored"), F.avg(SCORE).alias("raw_mean"))
+        .agg(F.count("*").alias("scored"), F.avg(SCORE).alias("raw_mean")),
+        "schools",
     )
     years = schools.groupBy("ano").agg((F.sum(size * mean) / F.sum(size)).alias("year_mean"))
     towns = schools.groupBy(*MUNICIPALITY_YEAR).agg(F.sum(trust).alias("trust"), F.sum(trust * mean).alias("trusted"))
@@ -101,8 +102,8 @@ def _risk() -> Column:
 
 
 def _add_effects(model: DataFrame, features: Sequence[str], variance: float) -> DataFrame:
-    # A struct makes null a feature value like any other.
-    grouped = model.withColumn("group", F.struct(*features))
+    # Spelt out as text, null is a feature value like any other.
+    grouped = model.withColumn("group", F.struct(*features).cast("string"))
     unexplained = _repeatable_sum(F.col("seen_not_literate") - F.col("seen") * _risk())
     information = _repeatable_sum(F.col("seen") * _risk() * (1 - _risk()))
     effects = grouped.groupBy("group").agg((unexplained / (information + 1 / variance)).alias("effect"))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from cartilha.functions.numbers import nan_to_null, total
+from cartilha.functions.numbers import total
 from cartilha.operators.checks import Limits, check_limits
-from cartilha.operators.layout import stack_tables
+from cartilha.operators.layout import stack_tables, without_nan
 from cartilha.plans.students import LOAD, LOAD_STAMP, SCORE
 from cartilha.rules import HIGHEST_SCORE, LOWEST_SCORE
 from cartilha.sources.tables import GOLD_EDITIONS, MUNICIPAL_TARGETS, MUNICIPALITIES, STUDENTS, TABLES
@@ -31,30 +31,24 @@ def profile_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
     Equal values are counted together before anything is shuffled, and the rest spread by value.
     """
-
-    def cell(name: str) -> Column:
-        # Whole numbers are kept apart from fractions, because large ones would merge if compared as doubles.
-        is_whole = isinstance(df.schema[name].dataType, IntegralType)
-        whole, fraction = (F.col(name), F.lit(None)) if is_whole else (F.lit(None), nan_to_null(name))
-        return F.struct(
-            F.lit(columns.index(name)).alias("column"),
-            whole.cast("long").alias("whole"),
-            fraction.cast("double").alias("fraction"),
-        )
-
-    value = F.coalesce("fraction", F.col("whole").cast("double"))
-    return (
-        df.select(*by, F.inline(F.array(*map(cell, columns))))
-        .groupBy(*by, "column", "whole", "fraction")
+    # Whole numbers are kept apart from fractions, because large ones would merge if compared as doubles.
+    whole = [name for name in columns if isinstance(df.schema[name].dataType, IntegralType)]
+    fractional = [name for name in columns if name not in whole]
+    counts = stack_tables(
+        without_nan(df)
+        .unpivot(list(by), names, "column_name", "value")
+        .groupBy(*by, "column_name", "value")
         .count()
-        .groupBy(*by, F.get(F.lit(list(columns)), "column").alias("column_name"))
-        .agg(
-            F.sum("count").alias("row_count"),
-            total(F.when(value.isNull(), F.col("count"))).alias("missing"),
-            F.count(value).alias("distinct_values"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        )
+        .withColumn("value", F.col("value").cast("double"))
+        for names in (whole, fractional)
+        if names
+    )
+    return counts.groupBy(*by, "column_name").agg(
+        F.sum("count").alias("row_count"),
+        total(F.when(F.isnull("value"), F.col("count"))).alias("missing"),
+        F.count("value").alias("distinct_values"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
 
 

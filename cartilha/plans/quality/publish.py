@@ -27,7 +27,7 @@ class Verdict:
 
     @property
     def approved(self) -> bool:
-        """Whether the edition was published."""
+        """Whether the edition passed every check."""
         return not self.failed_checks
 
 
@@ -36,7 +36,7 @@ def publish_editions(gold: DataFrame, served: str, checks: Sequence[Check] | Non
 
     Gold without a year column is a single edition, numbered 0. The editions are written where no reader
     looks and checked as written, all in one pass. Publishing one then takes a single commit, so a stop at
-    any point leaves a whole approved edition in place, and a refused one changes nothing.
+    any point leaves a whole approved edition in place, and a refused or outdated one changes nothing.
     """
     table = VersionedTable(gold.sparkSession, served)
     edition = F.col("ano") if "ano" in gold.columns else F.lit(0)
@@ -44,11 +44,13 @@ def publish_editions(gold: DataFrame, served: str, checks: Sequence[Check] | Non
     staged = gold.sparkSession.read.schema(gold.schema).parquet(*map(table.folder_path, folders.values()))
     verdicts = _judge(staged.withColumn("edition", edition), gold_checks() if checks is None else checks)
     for verdict in verdicts:
-        if verdict.approved:
+        if not verdict.approved:
+            log.warning("Edition %d refused: %s", verdict.edition, ", ".join(verdict.failed_checks))
+        elif table.has_applied("edition", verdict.edition + 1):
+            log.info("Edition %d approved, but a later one is already being served", verdict.edition)
+        else:
             table.commit([folders[verdict.edition]], gold.schema, edition=verdict.edition)
             log.info("Edition %d approved and published", verdict.edition)
-        else:
-            log.warning("Edition %d refused: %s", verdict.edition, ", ".join(verdict.failed_checks))
     return verdicts
 
 

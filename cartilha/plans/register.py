@@ -36,12 +36,9 @@ def with_is_known(df: DataFrame, municipalities: DataFrame) -> DataFrame:
     return lookup(df, codes, CODE).fillna({"is_known": False})
 
 
-def places(municipalities: DataFrame, states: DataFrame) -> DataFrame:
-    """One row per code with ``nome_municipio``, ``sigla_uf`` and the state's ``no_regiao``."""
-    named = first_rows(municipalities, "no_municipio", "sg_uf")
-    return named.join(states.select("sg_uf", "no_regiao"), "sg_uf", "left").select(
-        CODE, F.col("no_municipio").alias("nome_municipio"), F.col("sg_uf").alias("sigla_uf"), "no_regiao"
-    )
+def with_region(df: DataFrame, states: DataFrame) -> DataFrame:
+    """Add the ``no_regiao`` of exactly the row's ``sigla_uf``; null if there is no such state."""
+    return lookup(df, states.select(F.col("sg_uf").alias("sigla_uf"), "no_regiao"), "sigla_uf")
 
 
 def _source_order(municipalities: DataFrame) -> list[Column | str]:

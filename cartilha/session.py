@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. Library functions work with any session."""
+"""Making Spark sessions. Library functions work with any session and never change its settings."""
 
 from __future__ import annotations
 
@@ -20,3 +20,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session with adaptive execution on; sizing and the master are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("cartilha").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that one job can be tuned without affecting the others."""
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    return session

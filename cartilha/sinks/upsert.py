@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartilha.operators.dedup import last_per_key
+from cartilha.operators.joins import broadcast_if_small
 from cartilha.sinks.versioned import VersionedTable
 from cartilha.storage import Location
 
@@ -61,11 +62,12 @@ class UpsertTable:
     def last_losers(self) -> DataFrame:
         """For each key that the last merge found in the table, the row that gave way: the stored or the offered one.
 
-        The table now equals the table before, plus ``last_batch``, minus these.
+        The table now equals the table before, plus ``last_batch``, minus these. While the batch is small enough to
+        broadcast, the stored rows are only scanned to find them.
         """
         return (
             self._packed(self.versions.read(self.versions.folders[:-1]), "stored")
-            .join(self._packed(self.last_batch(), "merged"), self.keys)
+            .join(self._packed(broadcast_if_small(self.last_batch()), "merged"), self.keys)
             .groupBy(*self.keys)
             .agg(F.max(F.least("stored", "merged")).alias("row"))
             .select(*self.keys, "row.*")
@@ -82,8 +84,10 @@ class UpsertTable:
         if len(folders) <= 1:
             return base
         later = self.versions.read(folders[1:])
-        contested = later.unionByName(base.join(later, self.keys, "left_semi"))
-        return last_per_key(contested, self.keys, self.precedence).unionByName(base.join(later, self.keys, "left_anti"))
+        later_keys = broadcast_if_small(later.select(*self.keys))
+        contested = later.unionByName(base.join(later_keys, self.keys, "left_semi"))
+        uncontested = base.join(later_keys, self.keys, "left_anti")
+        return last_per_key(contested, self.keys, self.precedence).unionByName(uncontested)
 
     def _fold(self, folders: list[str]) -> list[str]:
         """Fold the newer folders into one, leaving alone the old ones that outweigh all that follow them."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -25,6 +26,8 @@ from cartilha.sources.raw import SURPLUS_FIELDS, UNREADABLE, WRONG_HEADER, RawDe
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROWS_PER_BATCH = 10_000
+
 # ``numeric`` lists the positions of a row's numeric cells.
 _ROW_SCHEMA = "caminho string, size_bytes long, problem string, sheet_row int, cells array<string>, numeric array<int>"
 
@@ -65,31 +68,26 @@ def _cell_text(index: int) -> Column:
 
 
 def _sheet_rows(spark: SparkSession, root: str, source: RawSource) -> DataFrame:
-    """The rows of each sound workbook, header included, and only an empty row 1 for each refused one."""
+    """An empty row 1 for every workbook, which carries its verdict, and the records of the sound ones."""
     header = source.header
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["caminho"].to_pylist(), batch["content"]):
-                yield _decode_workbook(name, content.as_py(), header)
+                yield from _decode_workbook(name, content.as_py(), header)
 
-    books = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    books = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, ignoreCorruptFiles=True)
     named = books.select(name_under(spark, root, F.col("_metadata.file_path")).alias("caminho"), "content")
     return named.mapInArrow(decode, _ROW_SCHEMA)
 
 
-def _decode_workbook(name: str, content: bytes, header: list[str]) -> pa.RecordBatch:
-    try:
-        rows = list(xlsx.first_sheet(content))
-        problem = _find_problem(rows, header)
-    except xlsx.DECODING_ERRORS:
-        problem = UNREADABLE
-    if problem:
-        rows = [(1, {})]
-    texts = [[cells[index].text if index in cells else None for index in range(len(header))] for _, cells in rows]
-    numeric = [[index for index, cell in cells.items() if cell.is_number] for _, cells in rows]
-    return pa.record_batch(
-        {
+def _decode_workbook(name: str, content: bytes, header: list[str]) -> list[pa.RecordBatch]:
+    """Records are held back, in compact Arrow form, until the whole sheet is known to be sound."""
+
+    def as_batch(rows: list[xlsx.SheetRow], problem: str | None = None) -> pa.RecordBatch:
+        texts = [[cells[index].text if index in cells else None for index in range(len(header))] for _, cells in rows]
+        numeric = [[index for index, cell in cells.items() if cell.is_number] for _, cells in rows]
+        columns = {
             "caminho": pa.repeat(name, len(rows)),
             "size_bytes": pa.repeat(len(content), len(rows)),
             "problem": pa.repeat(pa.scalar(problem, pa.string()), len(rows)),
@@ -97,13 +95,21 @@ def _decode_workbook(name: str, content: bytes, header: list[str]) -> pa.RecordB
             "cells": pa.array(texts, pa.list_(pa.string())),
             "numeric": pa.array(numeric, pa.list_(pa.int32())),
         }
-    )
+        return pa.record_batch(columns)
 
+    def verdict(problem: str | None) -> list[pa.RecordBatch]:
+        return [as_batch([(1, {})], problem)]
 
-def _find_problem(rows: list[tuple[int, dict[int, xlsx.Cell]]], header: list[str]) -> str | None:
-    number, cells = rows[0] if rows else (0, {})
-    if number != 1 or {index: cell.text for index, cell in cells.items()} != dict(enumerate(header)):
-        return WRONG_HEADER
-    if any(max(cells) >= len(header) for _, cells in rows):
-        return SURPLUS_FIELDS
-    return None
+    try:
+        rows = xlsx.first_sheet(content)
+        number, cells = next(rows, (0, {}))
+        if number != 1 or {index: cell.text for index, cell in cells.items()} != dict(enumerate(header)):
+            return verdict(WRONG_HEADER)
+        batches = verdict(None)
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            if any(max(cells) >= len(header) for _, cells in chunk):
+                return verdict(SURPLUS_FIELDS)
+            batches.append(as_batch(chunk))
+        return batches
+    except xlsx.DECODING_ERRORS:
+        return verdict(UNREADABLE)

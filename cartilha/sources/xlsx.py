@@ -13,7 +13,15 @@ from xml.etree.ElementTree import Element
 
 # The ways in which a damaged, encrypted or foreign file makes the zip and XML readers fail.
 DECODING_ERRORS = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError,
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
 )
 
 
@@ -24,7 +32,10 @@ class Cell(NamedTuple):
     is_number: bool
 
 
-def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
+SheetRow = tuple[int, dict[int, Cell]]
+
+
+def first_sheet(content: bytes) -> Iterator[SheetRow]:
     """The non-empty rows of the first sheet in tab order: the row number, and the cells by column from 0."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         sheet_part, strings_part = _locate_parts(book)

@@ -38,14 +38,16 @@ def validate_events(events: DataFrame, municipalities: DataFrame) -> DataFrame:
 def first_deliveries(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """The earliest delivery of each event in ``batch`` that has none in ``earlier``.
 
-    History is narrowed to the batch's own events before it is subtracted, so it is only scanned, and
-    only in the files whose range of event numbers overlaps the batch's.
+    Only the event numbers of history are read, and only from files whose range overlaps the batch's. They are
+    narrowed to the batch's own events before they are subtracted, so a batch of ordinary size shuffles no history.
     """
     lowest, highest = batch.select(F.min("id_evento"), F.max("id_evento")).first()
-    firsts = first_per_key(batch, ["id_evento"], ["id_entrega"])
     nearby = earlier.select("id_evento").where(F.col("id_evento").between(F.lit(lowest), F.lit(highest)))
-    repeats = nearby.join(batch, "id_evento", "left_semi").distinct()
-    return firsts.join(repeats, "id_evento", "left_anti").select(*batch.columns)
+    repeats = lookup(nearby, batch.select("id_evento").distinct(), "id_evento", "left_semi").distinct()
+    firsts = first_per_key(batch, ["id_evento"], ["id_entrega"])
+    # Spark would move an anti join ahead of the aggregation, and so shuffle every copy of a much-repeated event.
+    marked = firsts.join(repeats.withColumn("seen", F.lit(True)), "id_evento", "left")
+    return marked.where(F.isnull("seen")).select(*batch.columns)
 
 
 def events_to_silver(

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartilha.operators.slices import ordered_slices
 from cartilha.plans.students import is_present
 from cartilha.scratch import scratch_folder
+from cartilha.session import session_with
 from cartilha.sinks.parquet import replace_partition
 from cartilha.sources.delimited import load_lines, parse_lines, with_declared_types
 from cartilha.sources.landing import unpack_files
@@ -33,7 +34,9 @@ def files_to_bronze(
         if refused:
             replace_partition(delivery.files.where(F.col("problem").isNotNull()), refused, BATCH, number)
 
-    return for_each_batch(load_lines(spark.readStream, folder), ingest_batch, bronze)
+    # Left alone, Spark starts one task per new file merely to look up its size.
+    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    return for_each_batch(load_lines(session_with(spark, lookups).readStream, folder), ingest_batch, bronze)
 
 
 def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,11 +44,19 @@ def event_stream(spark: SparkSession, inbox: str) -> DataFrame:
     return stream_table(spark, inbox, EVENTS.schema)
 
 
-def backfill(events: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batches: int = BACKFILL_BATCHES) -> None:
-    """Feed archived deliveries through a streaming job in order of arrival, however they are stored."""
+def backfill(
+    events: DataFrame,
+    job: Callable[[DataFrame], DataStreamWriter],
+    batches: int = BACKFILL_BATCHES,
+    inbox: str | None = None,
+) -> None:
+    """Feed archived deliveries through a streaming job in order of arrival, however they are stored.
+
+    Give the job's real ``inbox`` if it is to carry on with live deliveries afterwards.
+    """
     spark = events.sparkSession
     with scratch_scope(spark):
-        inbox = scratch_folder(spark, "inbox")
+        inbox = inbox or scratch_folder(spark, "inbox")
         for part in ordered_slices(events, "id_entrega", batches):
             part.write.mode("append").parquet(inbox)
             drain(job(event_stream(spark, inbox)))

@@ -1,6 +1,5 @@
 """The layers and the four gold variants, on a handful of rows whose results are worked out by hand."""
 
-import logging
 from datetime import datetime, timezone
 
 import pytest
@@ -111,11 +110,9 @@ def test_a_missing_input_is_reported_before_the_output_is_touched(spark, tmp_pat
     assert (tmp_path / "old").exists()
 
 
-def test_rows_read_and_written_are_logged(spark, bronze, caplog):
-    with caplog.at_level(logging.INFO, "cartilha"):
-        gold.gold_official_nullaware(spark, bronze)
-    assert "Read 12 student rows and 6 municipality rows" in caplog.text
-    assert "Wrote 5 rows" in caplog.text
+def test_rows_read_and_written_are_reported(spark, bronze, tmp_path):
+    built = gold.build_official_nullaware_gold(spark, bronze, str(tmp_path))
+    assert (built.students_read, built.municipalities_read, built.row_count) == (12, 6, 5)
 
 
 def test_silver_has_one_stamp(spark, bronze):

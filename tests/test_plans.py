@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cartilha.operators import joins
+from cartilha.operators.similarity import within_two_edits
 from cartilha.plans.cleaning.records import dedup_records
 from cartilha.plans.cleaning.text_records import clean_and_type
 from cartilha.plans.dashboard.panels import top_municipalities
@@ -54,6 +56,20 @@ def test_cleaning_text_needs_neither_python_nor_a_shuffle(spark, folders, plan_o
     assert not re.search("EvalPython|Exchange", plan_of(clean_and_type(spark, folders["sample"])))
 
 
+def test_name_signatures_meet_in_a_shuffled_equi_join(spark, plan_of):
+    names = spark.range(3).select(F.col("id").cast("string"))
+    plan = plan_of(within_two_edits(names.toDF("typed"), "typed", names.toDF("known"), "known"))
+    assert set(re.findall(r"\w+Join|CartesianProduct", plan)) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize(("name_length", "is_broadcast"), [(10, True), (5000, False)])
+def test_a_lookup_is_broadcast_by_its_measured_size(spark, plan_of, monkeypatch, name_length, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
+    table = spark.range(100).withColumn("name", F.repeat(F.lit("a"), name_length))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert ("BroadcastHashJoin" in plan_of(joins.lookup(spark.range(1000), table, "id"))) == is_broadcast
+
+
 def test_a_hot_municipality_is_split_when_the_register_is_too_large_to_broadcast(spark, plan_of):
     code = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     rows = spark.range(60_000, numPartitions=8).select(F.xxhash64("id").alias("id"), code.alias("co_municipio"))

@@ -137,6 +137,7 @@ def test_readers_only_ever_see_a_whole_approved_edition(spark, tmp_path):
     assert verdicts == [Verdict(2020, []), Verdict(2021, []), Verdict(2022, ["count_non_negative", "unique_id"])]
     with stop_before_commit(tmp_path):
         publish_editions(editions(spark, (2023, 1, 1)), served)
+    assert publish_editions(editions(spark, (2019, 1, 1)), served) == [Verdict(2019, [])]
     assert_same_rows(read_table(spark, served), good)
 
 

@@ -116,6 +116,15 @@ def test_a_mean_exactly_on_the_cut_off_is_not_lost_to_rounding(spark, tmp_path):
     assert_same_rows(raised, [(1, "fell"), (3, "reached"), (4, "fell")])
 
 
+def test_a_backfilled_job_carries_on_with_live_deliveries(spark, tmp_path):
+    inbox, table = str(tmp_path / "inbox"), str(tmp_path / "alerts")
+    archived, live = (1, 1, START, START, 1, 2026, 1, 1, 1, 700.0), (2, 2, START, START, 2, 2026, 1, 1, 1, 800.0)
+    backfill(frame(spark, EVENTS.schema, [archived]), lambda stream: alerts.events_to_alerts(stream, table), 1, inbox)
+    frame(spark, EVENTS.schema, [live]).write.mode("append").parquet(inbox)
+    drain(alerts.events_to_alerts(event_stream(spark, inbox), table))
+    assert_same_rows(read_table(spark, table).drop("batch"), [(2, 1, 2026, 2, 750.0, "reached")])
+
+
 def test_files_are_ingested_once_and_a_bad_one_is_set_aside(spark, tmp_path):
     folder, bronze, refused = tmp_path / "raw", str(tmp_path / "bronze"), str(tmp_path / "refused")
     folder.mkdir()
