@@ -41,7 +41,7 @@ from cartilha.streaming.documents import gold_to_documents
 from cartilha.streaming.events import events_to_silver
 from cartilha.streaming.indicators import events_to_hourly_progress, events_to_yearly_gold
 from cartilha.streaming.raw_files import files_to_bronze
-from cartilha.streaming.replay import drain, event_stream
+from cartilha.streaming.replay import drain, event_stream, sized_for_state
 from cartilha.streaming.students import events_to_live_gold, events_to_students
 
 log = logging.getLogger("cartilha")
@@ -90,11 +90,10 @@ def _parser() -> ArgumentParser:
     report.add_argument("data_dir")
     report.add_argument("--output", help="store the result as Parquet here instead of showing its first rows")
 
-    command("ingest", _ingest, "raw", "bronze")
+    loaders = [command("ingest", _ingest, "raw", "bronze"), command("raw-to-serving", _raw_to_serving, "raw", "root")]
     command("silver", _silver, "bronze", "silver")
     gold = command("gold", _gold, "source", "gold")
     command("medallion", _medallion, "source", "root")
-    command("raw-to-serving", _raw_to_serving, "raw", "root")
     command("refresh", _refresh, "bronze", "students", "gold")
     gates = [command("check", _check, "gold"), command("publish", _publish, "gold", "served")]
     export = command("export", _export, "gold", "collection")
@@ -116,6 +115,8 @@ def _parser() -> ArgumentParser:
     stream("stream-hours", _stream_hours, "inbox", "bronze", "hours")
     stream("stream-alerts", _stream_alerts, "inbox", "alerts")
 
+    for subparser in loaders:
+        subparser.add_argument("--own-headers", action="store_true", help="take each source's header from its files")
     for subparser in (gold, *gates):
         subparser.add_argument("--variant", choices=GOLD_VARIANTS, default="computed")
     for subparser in gates:
@@ -136,7 +137,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Convert a raw folder to bronze tables."""
-    _show_files(ingest(spark, args.raw, args.bronze))
+    _show_files(ingest(spark, args.raw, args.bronze, own_headers=args.own_headers))
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
@@ -158,7 +159,7 @@ def _medallion(spark: SparkSession, args: Namespace) -> None:
 
 def _raw_to_serving(spark: SparkSession, args: Namespace) -> None:
     """Take a raw folder through bronze, silver and official gold to serving documents."""
-    _show_files(run_raw_to_serving(spark, args.raw, args.root).raw_files)
+    _show_files(run_raw_to_serving(spark, args.raw, args.root, args.own_headers).raw_files)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -231,7 +232,8 @@ def _stream_students(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_gold(spark: SparkSession, args: Namespace) -> None:
     """Keep yearly gold over all deliveries."""
-    events, register = event_stream(spark, args.inbox), MUNICIPALITIES.read_as_stored(spark, args.bronze)
+    events = event_stream(sized_for_state(spark), args.inbox)
+    register = MUNICIPALITIES.read_as_stored(spark, args.bronze)
     _run_stream(events_to_yearly_gold(events, register, VersionedTable(spark, args.gold)), args)
 
 

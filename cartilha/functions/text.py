@@ -23,7 +23,8 @@ _NORMALIZER = "com.ibm.icu.text.Normalizer"
 def marker_to_null(text: Column | str) -> Column:
     """Null where the text is exactly a missing-value marker."""
     text = as_column(text)
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    markers = F.expr(f"array{MISSING_MARKERS!r}")
+    return F.when(~F.array_contains(markers, text), text)
 
 
 def clean_text(text: Column | str) -> Column:

@@ -9,39 +9,47 @@ from pyspark.sql import functions as F
 
 from cartilha.concurrency import run_together
 from cartilha.functions.numbers import total
+from cartilha.operators.dedup import last_per_key
 from cartilha.operators.layout import stack_tables, with_defaults
 from cartilha.plans.ingestion.archive import unpack_raw_folder
 from cartilha.scratch import materialize, scratch_folder
 from cartilha.sinks.parquet import replace_table
-from cartilha.sources.delimited import read_delimited
+from cartilha.sources.delimited import delimited_header, read_delimited
 from cartilha.sources.inference import with_inferred_types
 from cartilha.sources.inventory import data_bytes, list_files
 from cartilha.sources.raw import CSV_SOURCES, EMPTY, RAW_SOURCES, UNREADABLE, RawSource
-from cartilha.sources.workbooks import read_workbooks
+from cartilha.sources.workbooks import read_workbooks, workbook_header
 from cartilha.storage import Location, join_path
 
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
 
-_READERS = {"csv": read_delimited, "xlsx": read_workbooks}
+_READERS = {"csv": (read_delimited, delimited_header), "xlsx": (read_workbooks, workbook_header)}
 
 
-def ingest(spark: SparkSession, raw: str, bronze: str, sources: Sequence[RawSource] = RAW_SOURCES) -> DataFrame:
+def ingest(
+    spark: SparkSession, raw: str, bronze: str, sources: Sequence[RawSource] = RAW_SOURCES, own_headers: bool = False
+) -> DataFrame:
     """Replace each source's bronze table with the records of its sound files, and report on every file.
 
     A source is the folder ``<raw>/<source>`` or the single file ``<raw>/<source>.<format>``. Columns whose values
     are all numbers are stored as numbers and mixed ones as text; each row keeps its file and line. A bad file
-    adds nothing and stops nothing, and a source without files keeps the table it had.
+    adds nothing and stops nothing, and a source without files keeps the table it had. With ``own_headers``,
+    files are held to the header of their source's largest file instead of the declared one.
 
     The report has ``fonte``, ``caminho``, ``status``, ``row_count`` (as stored), ``size_bytes`` and ``problem``.
     """
     listed = materialize(_list_sources(spark, raw, sources), "listing")
-    entries = dict(listed.groupBy("fonte").agg(F.min("entry")).collect())
+    largest_files = dict(last_per_key(listed, ["fonte"], ["size_bytes"]).select("fonte", "path").collect())
 
     def convert(source: RawSource) -> DataFrame:
         """Write the source's table; return its files' verdicts and their stored rows."""
-        if source.name not in entries:
+        if source.name not in largest_files:
             return spark.range(0, 1, 1, 1).select(F.lit(source.name).alias("fonte"))
-        delivery = _READERS[source.file_format](spark, join_path(raw, entries[source.name]), source)
+        largest = largest_files[source.name]
+        read, read_header = _READERS[source.file_format]
+        if own_headers:
+            source = source.with_header(read_header(spark, join_path(raw, largest)) or source.header)
+        delivery = read(spark, join_path(raw, largest.partition("/")[0]), source)
         stored = replace_table(with_inferred_types(delivery.records, source.columns), bronze_path(bronze, source))
         facts = [delivery.files.withColumn("was_read", F.lit(True)), stored.rows.groupBy("caminho").count()]
         return stack_tables(facts).withColumn("fonte", F.lit(source.name))
@@ -78,12 +86,11 @@ def storage_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _list_sources(spark: SparkSession, raw: str, sources: Sequence[RawSource]) -> DataFrame:
-    """Every file of the sources, with the ``entry`` of the raw folder that it is, or is in."""
+    """Every file of the sources, with its ``path`` in the raw folder and its ``caminho`` in its source."""
     entries = [name for source in sources for name in (source.name, f"{source.name}.{source.file_format}")]
-    entry = F.substring_index("caminho", "/", 1)
     return list_files(spark, raw, only=entries).select(
-        F.substring_index(entry, ".", 1).alias("fonte"),
-        entry.alias("entry"),
+        F.regexp_extract("caminho", r"\A[^/.]*", 0).alias("fonte"),
+        F.col("caminho").alias("path"),
         F.regexp_replace("caminho", r"\A[^/]*/", "").alias("caminho"),
         "size_bytes",
     )

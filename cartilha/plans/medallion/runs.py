@@ -75,10 +75,10 @@ def run_medallion(
     return MedallionRun(stack_tables(_measure(*item) for item in stored.items()), list_files(spark, root))
 
 
-def run_raw_to_serving(spark: SparkSession, raw: str, root: str) -> ServingRun:
+def run_raw_to_serving(spark: SparkSession, raw: str, root: str, own_headers: bool = False) -> ServingRun:
     """Take the student and municipality files of a raw folder through to official gold and its documents."""
     bronze, serving = join_path(root, "bronze"), join_path(root, SERVING)
-    raw_files = ingest(spark, raw, bronze, _CHAIN_SOURCES)
+    raw_files = ingest(spark, raw, bronze, _CHAIN_SOURCES, own_headers)
     silver = build_silver(spark, bronze, join_path(root, SILVER))
     gold = build_official_gold(spark, silver.path, join_path(root, GOLD))
     log.info("Serving %d documents from %s", replace_documents(gold.rows, serving), serving)

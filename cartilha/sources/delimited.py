@@ -7,6 +7,7 @@ fields once, in the JVM. A small table of verdicts then decides which lines beco
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 from operator import and_
 
@@ -38,6 +39,12 @@ def read_delimited(spark: SparkSession, root: str, source: RawSource) -> RawDeli
     return parse_lines(load_lines(spark.read, root), root, source)
 
 
+def delimited_header(spark: SparkSession, file: str) -> list[str]:
+    """The fields of a file's first line; none if it is empty."""
+    first = load_lines(spark.read, file).where(F.col("block") == 0).first()
+    return next(csv.reader([first.line.decode(ENCODING)], delimiter=SEPARATOR)) if first else []
+
+
 def load_lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     """The undecoded lines of the files under ``root``, in batch or as a stream, with the file block of each."""
     lines = reader.option("ignoreCorruptFiles", True).text(root, lineSep="\n", recursiveFileLookup=True)
@@ -85,6 +92,7 @@ def _split_lines(lines: DataFrame, source: RawSource) -> DataFrame:
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     quote_aware = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), text), F.lit(_FIELD), 1)
+    spells_header = [F.col(column) == name for column, name in zip(source.columns, source.header)]
     return (
         lines.withColumn("text", F.decode("line", ENCODING))
         .withColumn("text", without_return)
@@ -99,7 +107,7 @@ def _split_lines(lines: DataFrame, source: RawSource) -> DataFrame:
             F.when(text == "", 0).otherwise(F.size("fields")).alias("field_count"),
             *[_unquote(F.get("fields", index)).alias(name) for index, name in enumerate(source.columns)],
         )
-        .withColumn("is_header", reduce(and_, [F.col(name.lower()) == name for name in source.header]))
+        .withColumn("is_header", reduce(and_, spells_header))
     )
 
 

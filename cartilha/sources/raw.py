@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -28,8 +30,12 @@ class RawSource:
 
     @property
     def columns(self) -> list[str]:
-        """The column names as tables spell them."""
-        return [name.lower() for name in self.schema]
+        """The column names as tables spell them: their words in lower case, joined by underscores."""
+        return ["_".join(re.findall(r"\w+", name.lower())) or "unnamed" for name in self.schema]
+
+    def with_header(self, header: Sequence[str]) -> RawSource:
+        """This source for files that have another header. New columns are declared as text."""
+        return replace(self, schema={name: self.schema.get(name, "string") for name in header})
 
 
 @dataclass(frozen=True)

@@ -63,6 +63,20 @@ def read_typed_workbooks(spark: SparkSession, root: str, source: RawSource) -> D
     return _sheet_rows(spark, root, source).where(F.col("sheet_row") > 1).select("caminho", "sheet_row", *columns)
 
 
+def workbook_header(spark: SparkSession, file: str) -> list[str]:
+    """The cells of a workbook's first row; none if it cannot be read."""
+
+    @F.udf("array<string>", useArrow=False)
+    def first_row(content: bytes) -> list[str]:
+        try:
+            return [cell.text for _, cells in islice(xlsx.first_sheet(content), 1) for cell in cells.values()]
+        except xlsx.DECODING_ERRORS:
+            return []
+
+    found = spark.read.format("binaryFile").load(file).select(first_row("content")).first()
+    return found[0] if found else []
+
+
 def _cell_text(index: int) -> Column:
     return marker_to_null(F.get("cells", index))
 

@@ -13,7 +13,7 @@ from cartilha.plans.students import MUNICIPALITY_YEAR, SCORE, is_present, is_sco
 from cartilha.scratch import scratch_folder
 from cartilha.sinks.versioned import VersionedTable
 from cartilha.sources.tables import EVENTS, MUNICIPALITIES
-from cartilha.streaming.replay import BATCH, backfill, for_each_batch
+from cartilha.streaming.replay import BATCH, backfill, for_each_batch, sized_for_state
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -25,6 +25,7 @@ def events_to_yearly_gold(events: DataFrame, municipalities: DataFrame, gold: Ve
     """Keep ``gold`` equal to the batch yearly gold of all deliveries so far.
 
     The stream's state is one sum and two counts per municipality and year, so a late row simply updates its group.
+    Read ``events`` through a ``sized_for_state`` session.
     """
 
     def publish(summary: DataFrame, number: int) -> None:
@@ -54,7 +55,8 @@ def events_to_hourly_progress(events: DataFrame, municipalities: DataFrame, hour
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries into yearly gold per municipality and return the final table."""
     municipalities, gold = MUNICIPALITIES.read(spark, data_dir), VersionedTable(spark, scratch_folder(spark, "gold"))
-    backfill(EVENTS.read(spark, data_dir), lambda events: events_to_yearly_gold(events, municipalities, gold))
+    deliveries = EVENTS.read(sized_for_state(spark), data_dir)
+    backfill(deliveries, lambda events: events_to_yearly_gold(events, municipalities, gold))
     return gold.read()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartilha.operators.slices import ordered_slices
 from cartilha.scratch import scratch_folder, scratch_scope
+from cartilha.session import session_with
 from cartilha.sources.parquet import stream_table
 from cartilha.sources.tables import EVENTS
 from cartilha.storage import join_path
@@ -18,6 +19,9 @@ BATCH = "batch"
 # A backfill is fed in this many micro-batches.
 BACKFILL_BATCHES = 3
 
+# A stream keeps its number of state stores for life, and may start before the cluster has grown.
+MIN_STATE_STORES = 8
+
 
 def checkpoint_of(table: str) -> str:
     """Where the stream that feeds ``table`` keeps its progress: inside it, so neither outlives the other."""
@@ -39,6 +43,16 @@ def drain(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
+def sized_for_state(spark: SparkSession) -> SparkSession:
+    """A session for a stream with little state: one state store per core rather than one per shuffle partition.
+
+    Every store writes a file in every micro-batch, and adaptive execution cannot merge them.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stores = min(configured, max(spark.sparkContext.defaultParallelism, MIN_STATE_STORES))
+    return session_with(spark, {"spark.sql.shuffle.partitions": str(stores)})
+
+
 def event_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """The deliveries in the Parquet files that land in ``inbox``."""
     return stream_table(spark, inbox, EVENTS.schema)

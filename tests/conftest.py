@@ -14,6 +14,8 @@ from tests.support.tables import write_data_folder
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
+    # The tests run thousands of tiny jobs, on which the optimising compiler never pays for itself.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "OFF",

@@ -151,6 +151,21 @@ def test_bronze_keeps_mixed_columns_as_text_and_a_rerun_leaves_the_same_tables(s
     )
 
 
+def test_files_with_other_columns_can_bring_their_own_header(spark, tmp_path):
+    files = {
+        "TS_ALUNO/a.csv": b'NU_ANO;"ID.ALUNO"\r\n2025;1\r\n2025;x\r\n',
+        "TS_ALUNO/other.csv": b"NU_ANO\n2025\n",
+        "metas_ufs.xlsx": workbook({1: ["Sigla da UF", "Meta 2030 (%)"], 2: ["JA", 80.5]}),
+    }
+    bronze, sources = str(tmp_path / "bronze"), [STUDENT_FILES, STATE_TARGET_FILES]
+    report = ingest(spark, write_files(tmp_path / "raw", files), bronze, sources, own_headers=True)
+    assert_same_rows(report.select("caminho", "row_count"), [("a.csv", 2), ("other.csv", 0), ("metas_ufs.xlsx", 1)])
+    assert [spark.read.parquet(bronze_path(bronze, source)).dtypes[2:] for source in sources] == [
+        [("nu_ano", "bigint"), ("id_aluno", "string")],
+        [("sigla_da_uf", "string"), ("meta_2030", "double")],
+    ]
+
+
 def test_a_file_divided_among_tasks_is_numbered_and_judged_as_a_whole(spark, tmp_path):
     lines = [f"{number};2026;1;1;1;700;não" for number in range(2, 1500)]
     files = {
