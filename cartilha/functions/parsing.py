@@ -6,11 +6,12 @@ guarded by a pattern.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartilha.functions import as_column
-from cartilha.functions.numbers import is_finite
 
 DIGITS = r"\A[0-9]++\z"
 INTEGER = r"\A[+-]?[0-9]++\z"
@@ -37,7 +38,7 @@ def parse_decimal(text: Column | str) -> Column:
 def parse_local_decimal(text: Column | str) -> Column:
     """A finite number written with either a decimal point or a decimal comma, but no thousands separator."""
     number = parse_decimal(F.replace(as_column(text), F.lit(","), F.lit(".")))
-    return F.when(is_finite(number), number)
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_whole_number(text: Column | str, data_type: str = "bigint") -> Column:

@@ -49,15 +49,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once into working Parquet and read it back.
+def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once into working Parquet and read it back, in its own session or in ``spark``.
 
     This cuts lineage like ``checkpoint()``, but later reads can prune columns and Spark knows the
     table's true size when it decides whether to broadcast it.
     """
     path = scratch_folder(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
 def _parent_folder(spark: SparkSession) -> str:

@@ -18,16 +18,16 @@ from pyspark.sql.streaming import DataStreamReader
 from cartilha.functions.parsing import parse_decimal, parse_integer
 from cartilha.functions.text import marker_to_null
 from cartilha.scratch import materialize
+from cartilha.session import session_with
 from cartilha.sources.files import name_under
 from cartilha.sources.raw import SURPLUS_FIELDS, UNREADABLE, WRONG_HEADER, RawDelivery, RawSource
-from cartilha.storage import Location
 
 ENCODING = "ISO-8859-1"
 SEPARATOR = ";"
 
-# Spark gives small files to tasks by number rather than by size. A delivery whose files average less than
-# this is evened out once, so that later passes are balanced and bronze does not inherit the small files.
-SMALL_FILE_BYTES = 4 * 1024 * 1024
+# What opening a file costs, as bytes parsed in the same time. Spark's default of 4 MB would make thousands of small
+# files look like so much work that a large one among them is left undivided.
+OPEN_COST_BYTES = 16 * 1024
 
 # A field may open with a quoted part, in which separators are text and a quote is written twice.
 _QUOTED = '"((?:[^"]++|"")*+)"?'
@@ -36,7 +36,7 @@ _FIELD = f"{SEPARATOR}((?:{_QUOTED})?+[^{SEPARATOR}]*+)"
 
 def read_delimited(spark: SparkSession, root: str, source: RawSource) -> RawDelivery:
     """Read one file, or every file under a folder."""
-    return parse_lines(load_lines(spark.read, root), root, source)
+    return parse_lines(spark, load_lines(for_many_files(spark).read, root), root, source)
 
 
 def delimited_header(spark: SparkSession, file: str) -> list[str]:
@@ -45,6 +45,16 @@ def delimited_header(spark: SparkSession, file: str) -> list[str]:
     return next(csv.reader([first.line.decode(ENCODING)], delimiter=SEPARATOR)) if first else []
 
 
+def for_many_files(spark: SparkSession) -> SparkSession:
+    """A session tuned for a folder of many files of very uneven size."""
+    settings = {
+        "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+        # Left alone, a stream starts one task per new file merely to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return session_with(spark, settings)
+
+
 def load_lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     """The undecoded lines of the files under ``root``, in batch or as a stream, with the file block of each."""
     lines = reader.option("ignoreCorruptFiles", True).text(root, lineSep="\n", recursiveFileLookup=True)
@@ -56,16 +66,13 @@ def load_lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFra
     )
 
 
-def parse_lines(lines: DataFrame, root: str, source: RawSource) -> RawDelivery:
+def parse_lines(spark: SparkSession, lines: DataFrame, root: str, source: RawSource) -> RawDelivery:
     """Turn the lines of whole files into records and verdicts.
 
     A file is sound if it starts with the source's header and no line has more fields than that. Every
     non-empty line after the header is then a record; absent fields and missing-value markers are null.
     """
-    fields = _split_lines(lines, source)
-    if Location(lines.sparkSession, root).mean_file_size() < SMALL_FILE_BYTES:
-        fields = fields.hint("rebalance")
-    fields = materialize(fields, "fields")
+    fields = materialize(_split_lines(lines, source), "fields", spark)
     blocks = materialize(_judge_blocks(fields, root, source), "blocks")
     line_number = F.col("lines_before") + F.col("line_id") - F.col("first_line_id") + 1
     records = (

@@ -12,7 +12,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.parsing import parse_decimal, parse_digits, parse_whole_number
@@ -35,10 +35,9 @@ _ROW_SCHEMA = "caminho string, size_bytes long, problem string, sheet_row int, c
 def read_workbooks(spark: SparkSession, root: str, source: RawSource) -> RawDelivery:
     """Read one workbook, or every workbook under a folder, as text records and verdicts."""
     rows = materialize(_sheet_rows(spark, root, source), "sheets")
-    cells = [_cell_text(index).alias(name) for index, name in enumerate(source.columns)]
     row_number = F.col("sheet_row")
     return RawDelivery(
-        records=rows.where(row_number > 1).select("caminho", row_number.cast("long").alias("linha"), *cells),
+        records=rows.where(row_number > 1).select("caminho", row_number.cast("long").alias("linha"), *source.columns),
         files=rows.where(row_number == 1).select("caminho", "size_bytes", "problem"),
     )
 
@@ -51,9 +50,9 @@ def read_typed_workbooks(spark: SparkSession, root: str, source: RawSource) -> D
     """
     columns = []
     for index, (name, kind) in enumerate(zip(source.columns, source.schema.values())):
-        text, is_number = _cell_text(index), F.array_contains("numeric", index)
+        text, is_number = F.col(name), F.array_contains("numeric", index)
         if kind == "string":
-            columns.append(text.alias(name))
+            columns.append(text)
         elif kind == "double":
             columns.append(F.when(is_number, parse_decimal(text)).alias(name))
             columns.append(F.when(~is_number, text).alias(f"{name}_text"))
@@ -77,12 +76,8 @@ def workbook_header(spark: SparkSession, file: str) -> list[str]:
     return found[0] if found else []
 
 
-def _cell_text(index: int) -> Column:
-    return marker_to_null(F.get("cells", index))
-
-
 def _sheet_rows(spark: SparkSession, root: str, source: RawSource) -> DataFrame:
-    """An empty row 1 for every workbook, which carries its verdict, and the records of the sound ones."""
+    """An empty row 1 for every workbook, which carries its verdict, and the records of the sound ones as text."""
     header = source.header
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +87,8 @@ def _sheet_rows(spark: SparkSession, root: str, source: RawSource) -> DataFrame:
 
     books = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, ignoreCorruptFiles=True)
     named = books.select(name_under(spark, root, F.col("_metadata.file_path")).alias("caminho"), "content")
-    return named.mapInArrow(decode, _ROW_SCHEMA)
+    texts = {name: marker_to_null(F.get("cells", index)) for index, name in enumerate(source.columns)}
+    return named.mapInArrow(decode, _ROW_SCHEMA).withColumns(texts).drop("cells")
 
 
 def _decode_workbook(name: str, content: bytes, header: list[str]) -> list[pa.RecordBatch]:

@@ -41,11 +41,6 @@ class Location:
         """Bytes stored here, at any depth."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def mean_file_size(self) -> float:
-        """The average length of the files stored here, at any depth; 0 if there are none."""
-        summary = self._fs.getContentSummary(self._path)
-        return summary.getLength() / max(summary.getFileCount(), 1)
-
     def names(self) -> list[str]:
         """Names directly inside this folder. For short listings only; see ``sources.inventory`` for large ones."""
         if not self.exists():
