@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,8 +25,7 @@ _NORMALIZER = "com.ibm.icu.text.Normalizer"
 def marker_to_null(text: Column | str) -> Column:
     """Null where the text is exactly a missing-value marker."""
     text = as_column(text)
-    markers = F.expr(f"array{MISSING_MARKERS!r}")
-    return F.when(~F.array_contains(markers, text), text)
+    return F.when(~text.isin(_marker_literals()), text)
 
 
 def clean_text(text: Column | str) -> Column:
@@ -46,6 +47,11 @@ def match_key(name: Column | str) -> Column:
     return F.lower(F.trim(F.regexp_replace(unaccented, "[^A-Za-z0-9]+", " ")))
 
 
+@cache
+def _marker_literals() -> list[Column]:
+    return [F.lit(marker) for marker in MISSING_MARKERS]
+
+
 def _normalize(text: Column | str, method: str) -> Column:
     text = as_column(text)
     compatibility_form = F.lit(False)

@@ -21,10 +21,10 @@ _WORD_BYTES = 8
 def lookup(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a computed ``table`` that has at most one row per key.
 
-    Unless the table is plainly small, it is stored first. That reveals its size before any row is shuffled, and
-    it lets adaptive execution split hot keys, which it cannot do in a join that sits right on an aggregation.
+    Unless one side is plainly small, the table is stored first. That reveals its size before any row is shuffled,
+    and it lets adaptive execution split hot keys, which it cannot do in a join that sits right on an aggregation.
     """
-    if not _is_plainly_small(table):
+    if not (_is_plainly_small(table) or _is_plainly_small(rows)):
         table = broadcast_if_small(materialize(table, "lookup"))
     return rows.join(table, keys, how)
 

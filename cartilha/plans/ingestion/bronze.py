@@ -50,7 +50,8 @@ def ingest(
         if own_headers:
             source = source.with_header(read_header(spark, join_path(raw, largest)) or source.header)
         delivery = read(spark, join_path(raw, largest.partition("/")[0]), source)
-        stored = replace_table(with_inferred_types(delivery.records, source.columns), bronze_path(bronze, source))
+        records = with_inferred_types(delivery.records, delivery.patterns, source.columns)
+        stored = replace_table(records, bronze_path(bronze, source))
         facts = [delivery.files.withColumn("was_read", F.lit(True)), stored.rows.groupBy("caminho").count()]
         return stack_tables(facts).withColumn("fonte", F.lit(source.name))
 
@@ -97,7 +98,7 @@ def _list_sources(spark: SparkSession, raw: str, sources: Sequence[RawSource]) -
 
 
 def _report(facts: DataFrame) -> DataFrame:
-    """Gather what is known of each file. Readers never see one that is empty or cannot be opened; the listing does."""
+    """Gather what is known of each file. Readers never see one that is empty or compressed; the listing does."""
     unknown = {"was_read": F.lit(False), "problem": F.lit(None).cast("string"), "count": F.lit(0)}
     problem = (
         F.when(F.col("caminho").isNull(), "no files")

@@ -18,7 +18,8 @@ from cartilha.storage import join_path
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every sound student CSV file, typed by the declared schema, each with its file."""
     folder = join_path(unpack_raw_folder(spark, data_dir, [STUDENT_FILES]), STUDENT_FILES.name)
-    return with_declared_types(read_delimited(spark, folder, STUDENT_FILES).records, STUDENT_FILES).drop("linha")
+    delivery = read_delimited(spark, folder, STUDENT_FILES, count_kinds=False)
+    return with_declared_types(delivery.records, STUDENT_FILES).drop("linha")
 
 
 def excel_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +33,7 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = unpack_raw_folder(spark, data_dir, CSV_SOURCES)
 
     def census(source: RawSource) -> DataFrame:
-        records = read_delimited(spark, join_path(raw, source.name), source).records
-        as_in_header = records.select(*source.columns).toDF(*source.header)
-        return type_census(as_in_header, source.header).select(F.lit(source.name).alias("fonte"), "*")
+        patterns = read_delimited(spark, join_path(raw, source.name), source).patterns
+        return type_census(patterns, source.header).select(F.lit(source.name).alias("fonte"), "*")
 
     return stack_tables(run_together(spark, census, CSV_SOURCES))

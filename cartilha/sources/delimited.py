@@ -1,8 +1,8 @@
 """Reading Latin-1, semicolon-separated files, taking or refusing each file as a whole.
 
-Spark's CSV reader judges single lines, and cannot tell a short line from one with a surplus empty
-field. So the files are read as lines, which still divides a large file among tasks, and split into
-fields once, in the JVM. A small table of verdicts then decides which lines become records.
+Spark's CSV reader decides line by line, and cannot tell a short line from one with a surplus empty field.
+So the files are read as lines, which still divides a large file among tasks, and split in the JVM. A first
+scan reduces them to a small table of verdicts; a second joins that table to turn lines into records.
 """
 
 from __future__ import annotations
@@ -11,15 +11,16 @@ import csv
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from cartilha.functions.parsing import parse_decimal, parse_integer
 from cartilha.functions.text import marker_to_null
+from cartilha.operators.joins import broadcast_if_small
 from cartilha.scratch import materialize
 from cartilha.session import session_with
 from cartilha.sources.files import name_under
+from cartilha.sources.inference import kind_pattern
 from cartilha.sources.raw import SURPLUS_FIELDS, UNREADABLE, WRONG_HEADER, RawDelivery, RawSource
 
 ENCODING = "ISO-8859-1"
@@ -33,32 +34,37 @@ OPEN_COST_BYTES = 16 * 1024
 _QUOTED = '"((?:[^"]++|"")*+)"?'
 _FIELD = f"{SEPARATOR}((?:{_QUOTED})?+[^{SEPARATOR}]*+)"
 
+# Spark would try to unpack files with these endings, and a damaged one would stop the job. They are not plain CSV.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
-def read_delimited(spark: SparkSession, root: str, source: RawSource) -> RawDelivery:
-    """Read one file, or every file under a folder."""
-    return parse_lines(spark, load_lines(for_many_files(spark).read, root), root, source)
+
+def read_delimited(spark: SparkSession, root: str, source: RawSource, count_kinds: bool = True) -> RawDelivery:
+    """Read one file, or every file under a folder. ``count_kinds`` is needed only to infer types."""
+    return parse_lines(spark, load_lines(spark, root), root, source, count_kinds)
 
 
 def delimited_header(spark: SparkSession, file: str) -> list[str]:
     """The fields of a file's first line; none if it is empty."""
-    first = load_lines(spark.read, file).where(F.col("block") == 0).first()
+    first = load_lines(spark, file).where(F.col("block") == 0).first()
     return next(csv.reader([first.line.decode(ENCODING)], delimiter=SEPARATOR)) if first else []
 
 
-def for_many_files(spark: SparkSession) -> SparkSession:
-    """A session tuned for a folder of many files of very uneven size."""
+def load_lines(spark: SparkSession, root: str, as_stream: bool = False) -> DataFrame:
+    """The undecoded lines of the files under ``root``, with the file block of each.
+
+    The files are read through a session of their own that fixes how they are divided among tasks. Every scan
+    therefore meets the lines in the same tasks and order, even if executors come or go in between.
+    """
+    tasks = str(spark.sparkContext.defaultParallelism)
     settings = {
+        "spark.sql.files.minPartitionNum": tasks,
         "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
         # Left alone, a stream starts one task per new file merely to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
     }
-    return session_with(spark, settings)
-
-
-def load_lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """The undecoded lines of the files under ``root``, in batch or as a stream, with the file block of each."""
-    lines = reader.option("ignoreCorruptFiles", True).text(root, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(
+    session = session_with(spark, settings)
+    lines = (session.readStream if as_stream else session.read).text(root, lineSep="\n", recursiveFileLookup=True)
+    return lines.where(~F.col("_metadata.file_name").rlike(_COMPRESSED)).select(
         F.col("value").cast("binary").alias("line"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("size_bytes"),
@@ -66,22 +72,26 @@ def load_lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFra
     )
 
 
-def parse_lines(spark: SparkSession, lines: DataFrame, root: str, source: RawSource) -> RawDelivery:
-    """Turn the lines of whole files into records and verdicts.
+def parse_lines(spark: SparkSession, lines: DataFrame, root: str, source: RawSource, count_kinds: bool) -> RawDelivery:
+    """Turn the lines of whole files, as ``load_lines`` gives them, into records and verdicts.
 
     A file is sound if it starts with the source's header and no line has more fields than that. Every
     non-empty line after the header is then a record; absent fields and missing-value markers are null.
     """
-    fields = materialize(_split_lines(lines, source), "fields", spark)
-    blocks = materialize(_judge_blocks(fields, root, source), "blocks")
-    line_number = F.col("lines_before") + F.col("line_id") - F.col("first_line_id") + 1
+    fields = _split_lines(lines, source)
+    pattern = kind_pattern(source.columns) if count_kinds else F.lit("")
+    summary = materialize(_summarize(fields.withColumn("pattern", pattern), root, source), "summary", spark)
+    sound, opens_file = F.col("problem").isNull(), F.col("opens_block") & (F.col("block") == 0)
+    blocks = summary.where(sound & F.col("opens_block")).select("file", "block", "caminho", "id_to_line")
     records = (
-        fields.where(F.col("field_count") > 0)
-        .join(blocks.where(F.col("problem").isNull()), ["file", "block"])
-        .select("caminho", line_number.alias("linha"), *[marker_to_null(name).alias(name) for name in source.columns])
+        broadcast_if_small(blocks)
+        .join(fields.where(F.col("field_count") > 0), ["file", "block"])
+        .select("caminho", (F.col("line_id") + F.col("id_to_line")).alias("linha"), *source.columns)
         .where(F.col("linha") > 1)
     )
-    return RawDelivery(records, blocks.where(F.col("lines_before") == 0).select("caminho", "size_bytes", "problem"))
+    patterns = summary.where(sound).select("pattern", (F.col("filled_lines") - opens_file.cast("int")).alias("count"))
+    files = summary.where(opens_file).select("caminho", "size_bytes", "problem")
+    return RawDelivery(records, files, patterns if count_kinds else None)
 
 
 def with_declared_types(records: DataFrame, source: RawSource) -> DataFrame:
@@ -115,6 +125,7 @@ def _split_lines(lines: DataFrame, source: RawSource) -> DataFrame:
             *[_unquote(F.get("fields", index)).alias(name) for index, name in enumerate(source.columns)],
         )
         .withColumn("is_header", reduce(and_, spells_header))
+        .withColumns({name: marker_to_null(name) for name in source.columns})
     )
 
 
@@ -123,31 +134,36 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), bare).otherwise(field)
 
 
-def _judge_blocks(fields: DataFrame, root: str, source: RawSource) -> DataFrame:
-    """One row per file block, with the lines that precede it and the problem of its file."""
-    blocks = fields.groupBy("file", "size_bytes", "block").agg(
+def _summarize(fields: DataFrame, root: str, source: RawSource) -> DataFrame:
+    """One row per file block and pattern, with the problem of its file.
+
+    The row that ``opens_block`` also has ``id_to_line``, which turns the block's line ids into line numbers.
+    """
+    groups = fields.groupBy("file", "size_bytes", "block", "pattern").agg(
         F.count("*").alias("lines"),
-        F.min("line_id").alias("first_line_id"),
+        F.count_if(F.col("field_count") > 0).alias("filled_lines"),
+        F.min("line_id").alias("first_id"),
         F.min(F.when(F.col("is_header"), F.col("line_id"))).alias("first_header_id"),
         F.sum("line_bytes").alias("bytes_read"),
         F.max("field_count").alias("most_fields"),
     )
     file = Window.partitionBy("file")
-    opens_with_header = (F.col("block") == 0) & F.col("first_line_id").eqNullSafe(F.col("first_header_id"))
-    # Every byte must be accounted for; only the last line end may be absent. This also refuses a file
-    # whose reading broke off, and one with a UTF-8 byte-order mark, which the line reader skips.
+    in_order = file.orderBy("block", "first_id")
+    lines_before = F.sum("lines").over(in_order) - F.col("lines")
+    opens_with_header = F.first(F.col("first_id").eqNullSafe(F.col("first_header_id"))).over(in_order)
+    # Every byte must be accounted for; only the last line end may be absent. This refuses a file
+    # that starts with a UTF-8 byte-order mark, which the line reader would silently skip.
     fully_read = (F.sum("bytes_read").over(file) - F.col("size_bytes")).between(0, 1)
     problem = (
         F.when(~fully_read, UNREADABLE)
-        .when(~F.max(opens_with_header).over(file), WRONG_HEADER)
+        .when(~opens_with_header, WRONG_HEADER)
         .when(F.max("most_fields").over(file) > len(source.header), SURPLUS_FIELDS)
     )
-    return blocks.select(
-        "file",
-        "block",
-        "size_bytes",
-        "first_line_id",
-        name_under(fields.sparkSession, root, F.col("file")).alias("caminho"),
-        (F.sum("lines").over(file.orderBy("block")) - F.col("lines")).alias("lines_before"),
-        problem.alias("problem"),
+    return groups.withColumns(
+        {
+            "caminho": name_under(fields.sparkSession, root, F.col("file")),
+            "opens_block": ~F.lag("block").over(in_order).eqNullSafe(F.col("block")),
+            "id_to_line": lines_before + 1 - F.col("first_id"),
+            "problem": problem,
+        }
     )

@@ -1,4 +1,8 @@
-"""Inferring column types from every value of a text table, never from a sample."""
+"""Inferring column types from every value, never from a sample.
+
+Each record is reduced to a short pattern with one letter per column. Few patterns occur, so a reader can
+count them in a pass that it makes anyway.
+"""
 
 from __future__ import annotations
 
@@ -7,43 +11,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.functions.numbers import total
 from cartilha.functions.parsing import DECIMAL, parse_integer
 
-_KINDS = ("missing", "integer", "decimal", "text")
+_KINDS = {"m": "missing", "i": "integer", "d": "decimal", "t": "text"}
 
 
-def type_census(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, how many values are missing, 64-bit integers, decimals and other text, and its ``inferred_type``.
+def kind_pattern(columns: Sequence[str]) -> Column:
+    """For each text column, the letter of the first kind that fits: missing, 64-bit integer, decimal or text."""
 
-    One piece of text makes a column ``string``; integers alone make it ``bigint``; otherwise it is ``double``.
-    A table without records gives no rows.
-    """
+    def letter(text: Column) -> Column:
+        is_integer = parse_integer(text).isNotNull()
+        return F.when(text.isNull(), "m").when(is_integer, "i").when(text.rlike(DECIMAL), "d").otherwise("t")
 
-    def tally(name: str) -> Column:
-        counts = [F.count_if(F.col(name) == code).alias(f"{kind}_count") for code, kind in enumerate(_KINDS)]
-        return F.struct(F.lit(name).alias("column_name"), *counts)
+    return F.concat(*[letter(F.col(name)) for name in columns])
 
+
+def type_census(patterns: DataFrame, names: Sequence[str]) -> DataFrame:
+    """From each ``pattern`` and its ``count``: per column, the values of each kind and the ``inferred_type``.
+
+    One piece of text makes a column ``string``; integers alone make it ``bigint``; otherwise it is ``double``.
+    Without records there are no rows.
+    """
+    letter = F.substr("pattern", F.col("index") + 1, F.lit(1))
+    counts = [total(F.when(letter == code, F.col("count"))).alias(f"{kind}_count") for code, kind in _KINDS.items()]
     only_integers = (F.col("integer_count") > 0) & (F.col("decimal_count") == 0)
     inferred = F.when(F.col("text_count") > 0, "string").when(only_integers, "bigint").otherwise("double")
     return (
-        records.select(*[_kind_code(F.col(name)).alias(name) for name in columns])
-        .agg(F.count("*").alias("records"), F.array(*map(tally, columns)).alias("tallies"))
-        .where(F.col("records") > 0)
-        .select(F.inline("tallies"))
+        patterns.where(F.col("count") > 0)
+        .select("pattern", "count", F.posexplode(F.lit(list(names))).alias("index", "column_name"))
+        .groupBy("column_name")
+        .agg(*counts)
         .withColumn("inferred_type", inferred)
     )
 
 
-def with_inferred_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_inferred_types(records: DataFrame, patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make the all-numeric columns numbers and leave mixed ones as text, so that no value is lost."""
-    census = type_census(records, columns).collect()
+    census = type_census(patterns, columns).collect()
     return records.withColumns({row.column_name: F.col(row.column_name).cast(row.inferred_type) for row in census})
-
-
-def _kind_code(text: Column) -> Column:
-    return (
-        F.when(text.isNull(), _KINDS.index("missing"))
-        .when(parse_integer(text).isNotNull(), _KINDS.index("integer"))
-        .when(text.rlike(DECIMAL), _KINDS.index("decimal"))
-        .otherwise(_KINDS.index("text"))
-    )

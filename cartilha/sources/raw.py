@@ -44,11 +44,13 @@ class RawDelivery:
 
     ``records`` has ``caminho`` and ``linha`` (the file and the line or sheet row in it) and the source's columns
     as text, from sound files only. ``files`` has the ``caminho``, ``size_bytes`` and ``problem`` of each
-    non-empty file; the problem is null for a sound one.
+    non-empty file; the problem is null for a sound one. ``patterns`` counts the records by the kinds of their
+    values, for ``inference``.
     """
 
     records: DataFrame
     files: DataFrame
+    patterns: DataFrame | None
 
 
 STUDENT_FILES = RawSource(

@@ -20,6 +20,7 @@ from cartilha.functions.text import marker_to_null
 from cartilha.scratch import materialize
 from cartilha.sources import xlsx
 from cartilha.sources.files import name_under
+from cartilha.sources.inference import kind_pattern
 from cartilha.sources.raw import SURPLUS_FIELDS, UNREADABLE, WRONG_HEADER, RawDelivery, RawSource
 
 # Tasks get the decoder with their code, so executors need not have this package installed.
@@ -36,10 +37,9 @@ def read_workbooks(spark: SparkSession, root: str, source: RawSource) -> RawDeli
     """Read one workbook, or every workbook under a folder, as text records and verdicts."""
     rows = materialize(_sheet_rows(spark, root, source), "sheets")
     row_number = F.col("sheet_row")
-    return RawDelivery(
-        records=rows.where(row_number > 1).select("caminho", row_number.cast("long").alias("linha"), *source.columns),
-        files=rows.where(row_number == 1).select("caminho", "size_bytes", "problem"),
-    )
+    records = rows.where(row_number > 1).select("caminho", row_number.cast("long").alias("linha"), *source.columns)
+    files = rows.where(row_number == 1).select("caminho", "size_bytes", "problem")
+    return RawDelivery(records, files, records.groupBy(kind_pattern(source.columns).alias("pattern")).count())
 
 
 def read_typed_workbooks(spark: SparkSession, root: str, source: RawSource) -> DataFrame:
@@ -85,7 +85,7 @@ def _sheet_rows(spark: SparkSession, root: str, source: RawSource) -> DataFrame:
             for name, content in zip(batch["caminho"].to_pylist(), batch["content"]):
                 yield from _decode_workbook(name, content.as_py(), header)
 
-    books = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, ignoreCorruptFiles=True)
+    books = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
     named = books.select(name_under(spark, root, F.col("_metadata.file_path")).alias("caminho"), "content")
     texts = {name: marker_to_null(F.get("cells", index)) for index, name in enumerate(source.columns)}
     return named.mapInArrow(decode, _ROW_SCHEMA).withColumns(texts).drop("cells")

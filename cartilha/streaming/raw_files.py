@@ -10,7 +10,7 @@ from cartilha.operators.slices import ordered_slices
 from cartilha.plans.students import is_present
 from cartilha.scratch import scratch_folder
 from cartilha.sinks.parquet import replace_partition
-from cartilha.sources.delimited import for_many_files, load_lines, parse_lines, with_declared_types
+from cartilha.sources.delimited import load_lines, parse_lines, with_declared_types
 from cartilha.sources.landing import unpack_files
 from cartilha.sources.parquet import read_table
 from cartilha.sources.raw import STUDENT_FILES, RawSource
@@ -28,12 +28,12 @@ def files_to_bronze(
     """
 
     def ingest_batch(lines: DataFrame, number: int) -> None:
-        delivery = parse_lines(spark, lines, folder, source)
+        delivery = parse_lines(spark, lines, folder, source, count_kinds=False)
         replace_partition(with_declared_types(delivery.records, source), bronze, BATCH, number)
         if refused:
             replace_partition(delivery.files.where(F.col("problem").isNotNull()), refused, BATCH, number)
 
-    return for_each_batch(load_lines(for_many_files(spark).readStream, folder), ingest_batch, bronze)
+    return for_each_batch(load_lines(spark, folder, as_stream=True), ingest_batch, bronze)
 
 
 def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

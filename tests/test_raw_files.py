@@ -174,6 +174,8 @@ def test_a_file_divided_among_tasks_is_numbered_and_judged_as_a_whole(spark, tmp
     }
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         delivery = read_delimited(spark, write_files(tmp_path, files), STUDENT_FILES)
+    # The records are read only now, under other settings and with another file in the folder.
+    write_files(tmp_path, {"later.csv": files["sound.csv"] * 2})
     expected = [("sound.csv", number, str(number), "não") for number in range(2, 1500)]
     assert_same_rows(delivery.records.select("caminho", "linha", "id_aluno", "tx_observacao"), expected)
     assert delivery.files.count() == 2
