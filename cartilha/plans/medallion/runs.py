@@ -18,7 +18,7 @@ from cartilha.functions.formats import ISO_TIME, run_time_text
 from cartilha.functions.numbers import total
 from cartilha.operators.layout import stack_tables
 from cartilha.plans.ingestion.archive import unpack_raw_folder
-from cartilha.plans.ingestion.bronze import ingest
+from cartilha.plans.ingestion.bronze import bronze_path, ingest
 from cartilha.plans.medallion.gold import build_official_gold, computed_gold
 from cartilha.plans.medallion.silver import BRONZE_STAMP, build_silver, integrate
 from cartilha.scratch import scratch_folder
@@ -27,7 +27,7 @@ from cartilha.sinks.parquet import StoredTable, replace_table
 from cartilha.sources.inventory import data_bytes, list_files
 from cartilha.sources.raw import MUNICIPALITY_FILES, STUDENT_FILES
 from cartilha.sources.tables import MUNICIPALITIES, STUDENTS
-from cartilha.storage import join_path
+from cartilha.storage import Location, join_path
 
 log = logging.getLogger(__name__)
 
@@ -76,9 +76,17 @@ def run_medallion(
 
 
 def run_raw_to_serving(spark: SparkSession, raw: str, root: str, own_headers: bool = False) -> ServingRun:
-    """Take the student and municipality files of a raw folder through to official gold and its documents."""
+    """Take the student and municipality files of a raw folder through to official gold and its documents.
+
+    A source folder that is still empty counts as a table without rows; a source that is missing fails the run.
+    """
     bronze, serving = join_path(root, "bronze"), join_path(root, SERVING)
     raw_files = ingest(spark, raw, bronze, _CHAIN_SOURCES, own_headers)
+    for source in _CHAIN_SOURCES:
+        table = bronze_path(bronze, source)
+        if Location(spark, join_path(raw, source.name)).exists() and not Location(spark, table).exists():
+            columns = [F.lit(None).cast(kind).alias(name) for name, kind in source.types.items()]
+            replace_table(spark.range(0).select(*columns), table)
     silver = build_silver(spark, bronze, join_path(root, SILVER))
     gold = build_official_gold(spark, silver.path, join_path(root, GOLD))
     log.info("Serving %d documents from %s", replace_documents(gold.rows, serving), serving)

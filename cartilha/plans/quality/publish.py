@@ -42,7 +42,7 @@ def publish_editions(gold: DataFrame, served: str, checks: Sequence[Check] | Non
     edition = F.col("ano") if "ano" in gold.columns else F.lit(0)
     folders = table.stage_each(gold, edition)
     staged = gold.sparkSession.read.schema(gold.schema).parquet(*map(table.folder_path, folders.values()))
-    verdicts = _judge(staged.withColumn("edition", edition), gold_checks() if checks is None else checks)
+    verdicts = _verdicts(staged.withColumn("edition", edition), gold_checks() if checks is None else checks)
     for verdict in verdicts:
         if not verdict.approved:
             log.warning("Edition %d refused: %s", verdict.edition, ", ".join(verdict.failed_checks))
@@ -61,7 +61,7 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return VersionedTable(spark, served).read() if any(verdict.approved for verdict in verdicts) else editions.limit(0)
 
 
-def _judge(staged: DataFrame, checks: Sequence[Check]) -> list[Verdict]:
+def _verdicts(staged: DataFrame, checks: Sequence[Check]) -> list[Verdict]:
     failed = F.sort_array(F.collect_list(F.when(~F.col("passed"), F.col("check_name"))))
     per_edition = run_checks(staged, checks, by=["edition"]).groupBy("edition").agg(failed)
     return [Verdict(*row) for row in sorted(per_edition.collect())]

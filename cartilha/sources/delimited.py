@@ -99,7 +99,7 @@ def with_declared_types(records: DataFrame, source: RawSource) -> DataFrame:
     return records.withColumns(
         {
             name: parse_decimal(name) if kind == "double" else parse_integer(name, kind)
-            for name, kind in zip(source.columns, source.schema.values())
+            for name, kind in source.types.items()
             if kind != "string"
         }
     )

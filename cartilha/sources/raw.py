@@ -33,6 +33,11 @@ class RawSource:
         """The column names as tables spell them: their words in lower case, joined by underscores."""
         return ["_".join(re.findall(r"\w+", name.lower())) or "unnamed" for name in self.schema]
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The declared type of each of ``columns``."""
+        return dict(zip(self.columns, self.schema.values()))
+
     def with_header(self, header: Sequence[str]) -> RawSource:
         """This source for files that have another header. New columns are declared as text."""
         return replace(self, schema={name: self.schema.get(name, "string") for name in header})

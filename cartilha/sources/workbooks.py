@@ -49,7 +49,7 @@ def read_typed_workbooks(spark: SparkSession, root: str, source: RawSource) -> D
     text found there is kept beside it in ``<column>_text``.
     """
     columns = []
-    for index, (name, kind) in enumerate(zip(source.columns, source.schema.values())):
+    for index, (name, kind) in enumerate(source.types.items()):
         text, is_number = F.col(name), F.array_contains("numeric", index)
         if kind == "string":
             columns.append(text)

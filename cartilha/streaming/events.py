@@ -64,9 +64,9 @@ def events_to_silver(
         replace_partition(batch, bronze, BATCH, number)
         landed = read_table(spark, bronze, f"{EVENTS.schema}, {BATCH} bigint")
         fresh = first_deliveries(landed.where(F.col(BATCH) == number).drop(BATCH), landed.where(F.col(BATCH) < number))
-        judged = materialize(with_ingestion_stamp(validate_events(fresh, municipalities)), "events")
+        checked = materialize(with_ingestion_stamp(validate_events(fresh, municipalities)), "events")
         is_accepted = F.col("outcome") == ACCEPTED
-        routes = [(judged.where(is_accepted), silver), (judged.where(~is_accepted), rejected)]
+        routes = [(checked.where(is_accepted), silver), (checked.where(~is_accepted), rejected)]
         run_together(spark, lambda route: replace_partition(*route, BATCH, number), routes)
 
     return for_each_batch(events, route_batch, bronze)

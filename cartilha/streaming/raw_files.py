@@ -23,7 +23,7 @@ def files_to_bronze(
 ) -> DataStreamWriter:
     """Watch ``folder`` and append the records of each new, sound file to the table at ``bronze``, exactly once.
 
-    A micro-batch holds whole files, so they are judged just as in batch. An unsound file adds nothing and
+    A micro-batch holds whole files, so they are checked just as in batch. An unsound file adds nothing and
     never stops the stream; it is listed with its problem in the table at ``refused``, if one is given.
     """
 

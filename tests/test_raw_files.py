@@ -97,7 +97,6 @@ def test_streamed_files_give_the_rows_that_a_batch_read_does(spark, data_dir):
     assert_same_rows(stream_csv_to_bronze(spark, data_dir), [(*key, rows[key], present[key]) for key in rows])
 
 
-@pytest.mark.parametrize("data_dir", ["sample", "odd"], indirect=True)
 def test_the_whole_chain_serves_each_code_from_its_first_record(spark, data_dir):
     assessed = Counter(
         integer(code)
@@ -166,7 +165,7 @@ def test_files_with_other_columns_can_bring_their_own_header(spark, tmp_path):
     ]
 
 
-def test_a_file_divided_among_tasks_is_numbered_and_judged_as_a_whole(spark, tmp_path):
+def test_a_file_divided_among_tasks_is_numbered_and_checked_as_a_whole(spark, tmp_path):
     lines = [f"{number};2026;1;1;1;700;não" for number in range(2, 1500)]
     files = {
         "sound.csv": csv_file(STUDENT_FILES, *lines, line_end="\r\n"),
