@@ -126,10 +126,13 @@ def _number_blocks(rows: DataFrame, most_cuts: int) -> DataFrame:
     value, cuts_below = F.col(_VALUE), F.col(_BLOCK)
     rows = rows.withColumn(_BLOCK, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
-        further = cuts_below + (1 << bit)
-        rows = rows.withColumn(_BLOCK, F.when(F.get(_CUTS, further - 1) < value, further).otherwise(cuts_below))
-    on_cut = F.when(F.get(_CUTS, cuts_below) == value, 1).otherwise(0)
-    return rows.withColumn(_BLOCK, 2 * cuts_below + on_cut).drop(_CUTS)
+        step = 1 << bit
+        goes_further = F.get(_CUTS, cuts_below + (step - 1)) < value
+        rows = rows.withColumn(_BLOCK, cuts_below + F.when(goes_further, step).otherwise(0))
+    block = 2 * cuts_below + F.when(F.get(_CUTS, cuts_below) == value, 1).otherwise(0)
+    # The optimiser expands a join key back to its source columns, at a cost that doubles with every step above.
+    # It stops at a generator, so the result is passed through one.
+    return rows.withColumn(_BLOCK, F.explode(F.array(block))).drop(_CUTS)
 
 
 def _preceding(partition: WindowSpec, order: str) -> WindowSpec:

@@ -52,6 +52,13 @@ def test_neither_a_hot_group_nor_a_hot_value_ends_up_in_one_task(spark):
     assert max(count for _, count in tasks) < 150_000
 
 
+def test_ranks_stay_exact_when_the_draw_reaches_its_limit(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 1)
+    rows = spark.range(2 * ordering.MAX_CUTS).withColumn("group", F.col("id") < 0)
+    ranked = ordering.with_rank(rows, ["group"], "id")
+    assert ranked.where(F.col("rows_before") == F.col("id")).count() == 2 * ordering.MAX_CUTS
+
+
 def test_percentiles_equal_numpy(skewed, block_size):
     rows = skewed.dropna()
     expected = [
