@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Every location is a path or a Hadoop-compatible URI.
 
-The exit status is 0 on success, 1 when a quality gate refuses the data, and 2 when an input is missing.
+The exit status is 0 on success, 1 when a quality gate refuses the data, and 2 when an input is missing
+or an output location holds something else.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ from cartilha.streaming.students import events_to_live_gold, events_to_students
 
 log = logging.getLogger("cartilha")
 
-GATE_FAILED, INPUT_MISSING = 1, 2
+GATE_FAILED, BAD_LOCATION = 1, 2
 SHOWN_ROWS = 50
 
 Command = Callable[[SparkSession, Namespace], int | None]
@@ -63,9 +64,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return args.run(build_session(), args) or 0
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
-        return INPUT_MISSING
+        return BAD_LOCATION
 
 
 def _parser() -> ArgumentParser:
@@ -83,6 +84,7 @@ def _parser() -> ArgumentParser:
     def stream(name: str, run: Command, *locations: str) -> ArgumentParser:
         subparser = command(name, run, *locations)
         subparser.add_argument("--follow", action="store_true", help="keep running instead of stopping when caught up")
+        subparser.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
         return subparser
 
     report = command("report", _report)
@@ -207,45 +209,52 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_documents(spark: SparkSession, args: Namespace) -> None:
     """Stream gold rows into a collection."""
-    _run_stream(gold_to_documents(spark, args.gold, _collection(args), args.checkpoint), args)
+    _run_stream(gold_to_documents(spark, args.gold, _collection(args), args.checkpoint, args.files_per_batch), args)
 
 
 def _stream_files(spark: SparkSession, args: Namespace) -> None:
     """Append raw student files to a bronze table as they land."""
-    _run_stream(files_to_bronze(spark, args.folder, args.table, refused=args.refused), args)
+    job = files_to_bronze(spark, args.folder, args.table, refused=args.refused, files_per_batch=args.files_per_batch)
+    _run_stream(job, args)
 
 
 def _stream_silver(spark: SparkSession, args: Namespace) -> None:
     """Keep every delivery, and pass each event once to silver or to the rejected table."""
-    events, register = event_stream(spark, args.inbox), MUNICIPALITIES.read_as_stored(spark, args.bronze)
-    _run_stream(events_to_silver(events, register, args.deliveries, args.silver, args.rejected), args)
+    tables = (args.deliveries, args.silver, args.rejected)
+    _run_stream(events_to_silver(_events(spark, args), _register(spark, args), *tables), args)
 
 
 def _stream_students(spark: SparkSession, args: Namespace) -> None:
     """Keep each student's current result."""
-    events = event_stream(spark, args.inbox)
     if args.gold:
-        _run_stream(events_to_live_gold(events, LiveGold(spark, args.students, args.gold)), args)
+        _run_stream(events_to_live_gold(_events(spark, args), LiveGold(spark, args.students, args.gold)), args)
     else:
-        _run_stream(events_to_students(events, open_student_table(spark, args.students)), args)
+        _run_stream(events_to_students(_events(spark, args), open_student_table(spark, args.students)), args)
 
 
 def _stream_gold(spark: SparkSession, args: Namespace) -> None:
     """Keep yearly gold over all deliveries."""
-    events = event_stream(sized_for_state(spark), args.inbox)
-    register = MUNICIPALITIES.read_as_stored(spark, args.bronze)
-    _run_stream(events_to_yearly_gold(events, register, VersionedTable(spark, args.gold)), args)
+    events = _events(sized_for_state(spark), args)
+    _run_stream(events_to_yearly_gold(events, _register(spark, args), VersionedTable(spark, args.gold)), args)
 
 
 def _stream_hours(spark: SparkSession, args: Namespace) -> None:
     """Keep the campaign's figures per state and hour."""
-    events, register = event_stream(spark, args.inbox), MUNICIPALITIES.read_as_stored(spark, args.bronze)
-    _run_stream(events_to_hourly_progress(events, register, VersionedTable(spark, args.hours)), args)
+    hours = VersionedTable(spark, args.hours)
+    _run_stream(events_to_hourly_progress(_events(spark, args), _register(spark, args), hours), args)
 
 
 def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert whenever a municipality's running mean crosses the cut-off."""
-    _run_stream(events_to_alerts(event_stream(spark, args.inbox), args.alerts), args)
+    _run_stream(events_to_alerts(_events(spark, args), args.alerts), args)
+
+
+def _events(spark: SparkSession, args: Namespace) -> DataFrame:
+    return event_stream(spark, args.inbox, args.files_per_batch)
+
+
+def _register(spark: SparkSession, args: Namespace) -> DataFrame:
+    return MUNICIPALITIES.read_as_stored(spark, args.bronze)
 
 
 def _checks(args: Namespace) -> list[Check]:

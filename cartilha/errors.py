@@ -6,3 +6,10 @@ class MissingTableError(FileNotFoundError):
 
     def __init__(self, location: str):
         super().__init__(f"No table can be read at {location}. Run the job that writes it first.")
+
+
+class NotATableError(FileExistsError):
+    """An output location holds something other than an earlier output, so it is not replaced."""
+
+    def __init__(self, location: str, found: str):
+        super().__init__(f"Refusing to replace {location}: {found} is not part of a table.")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from cartilha.operators.layout import without_nan
 from cartilha.scratch import scratch_folder, scratch_scope
-from cartilha.sinks.parquet import replace_table
+from cartilha.sinks.parquet import ensure_replaceable, replace_table
 
 DOCUMENT_ID = "_id"
 DOCUMENTS_PER_CALL = 1000
@@ -41,6 +41,7 @@ def replace_documents(df: DataFrame, collection: str | DocumentStore) -> int:
     with scratch_scope(spark):
         staged = replace_table(without_nan(df), scratch_folder(spark, "documents"))
         if isinstance(collection, str):
+            ensure_replaceable(spark, collection)
             staged.rows.write.mode("overwrite").options(**JSON_OPTIONS).json(collection)
         else:
             collection.clear()

@@ -5,14 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.storage import join_path
+from cartilha.errors import NotATableError
+from cartilha.storage import Location, join_path
 
 log = logging.getLogger(__name__)
 
+_ENTRIES_CHECKED = 200
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -23,18 +27,24 @@ class StoredTable:
     rows: DataFrame
 
 
-def counting(df: DataFrame) -> tuple[DataFrame, Observation]:
-    """Count rows as they pass, in the metric ``rows``, at no cost of a second scan."""
-    observation = Observation()
-    return df.observe(observation, F.count("*").alias("rows")), observation
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``NotATableError`` unless ``path`` is free or holds an earlier output, so a slip cannot wipe a lake."""
+    location = Location(spark, path)
+    if location.is_file() and path.endswith(".parquet"):
+        return
+    for name in islice(location.names(), _ENTRIES_CHECKED):
+        if not (name.startswith(("part-", "_", ".")) or "=" in name):
+            raise NotATableError(path, name)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StoredTable:
-    """Write the table in place of the old one.
+    """Write the table in place of the old one, counting its rows on the way.
 
     Rows are not regrouped by partition first, so a year holding most of them is still written by many tasks.
     """
-    rows, written = counting(df)
+    ensure_replaceable(df.sparkSession, path)
+    written = Observation()
+    rows = df.observe(written, F.count("*").alias("rows"))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     row_count = written.get["rows"]
     log.info("Wrote %d rows to %s", row_count, path)

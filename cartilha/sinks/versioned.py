@@ -8,6 +8,7 @@ the previous version whole. Each table has one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -46,15 +47,18 @@ class VersionedTable:
         self.path = path
         self._file_format = file_format
         self._data = join_path(path, "data")
-        self._log = Location(spark, join_path(path, "_versions"))
         self._own_folders: dict[str, OwnFolder] = {}
         self._own_versions: deque[Version] = deque()
 
     @cached_property
     def current(self) -> Version | None:
         """The version that was newest when it was first asked for, or the one this object last committed."""
-        numbers = [int(name) for name in self._log.names() if name.isdigit()]
-        return Version(**json.loads(self._log.child(str(max(numbers))).read_text())) if numbers else None
+        # Versions are numbered without gaps, so even a long log takes a few probes and no listing.
+        bound = 1
+        while self._log_file(bound - 1).exists():
+            bound *= 2
+        count = bisect_left(range(bound - 1), True, key=lambda number: not self._log_file(number).exists())
+        return Version(**json.loads(self._log_file(count - 1).read_text())) if count else None
 
     @property
     def folders(self) -> list[str]:
@@ -104,7 +108,7 @@ class VersionedTable:
         """Make ``folders`` the table's content and record ``progress``, both in one step."""
         number, before = (self.current.number + 1, self.current.progress) if self.current else (0, {})
         version = Version(number, list(folders), self._file_format, schema.jsonValue(), {**before, **progress})
-        self._log.child(str(number)).create_text(json.dumps(asdict(version)))
+        self._log_file(number).create_text(json.dumps(asdict(version)))
         self.current = version
         self._own_versions.append(version)
         if len(self._own_versions) > KEPT_VERSIONS:
@@ -114,6 +118,9 @@ class VersionedTable:
         """Make ``df`` the table's content. It may be computed from the table itself."""
         self.commit([self.stage(df)], df.schema, **progress)
 
+    def _log_file(self, number: int) -> Location:
+        return Location(self.spark, join_path(self.path, "_versions", str(number)))
+
     def _expire(self, version: Version) -> None:
         """Remove the folders that this object wrote and that only ``version`` still used."""
         in_use = {folder for kept in self._own_versions for folder in kept.folders}

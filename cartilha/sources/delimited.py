@@ -11,8 +11,9 @@ import csv
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cartilha.functions.parsing import parse_decimal, parse_integer
 from cartilha.functions.text import marker_to_null
@@ -21,6 +22,7 @@ from cartilha.scratch import materialize
 from cartilha.session import session_with
 from cartilha.sources.files import name_under
 from cartilha.sources.inference import kind_pattern
+from cartilha.sources.parquet import stream_reader
 from cartilha.sources.raw import SURPLUS_FIELDS, UNREADABLE, WRONG_HEADER, RawDelivery, RawSource
 
 ENCODING = "ISO-8859-1"
@@ -49,31 +51,18 @@ def delimited_header(spark: SparkSession, file: str) -> list[str]:
     return next(csv.reader([first.line.decode(ENCODING)], delimiter=SEPARATOR)) if first else []
 
 
-def load_lines(spark: SparkSession, root: str, as_stream: bool = False) -> DataFrame:
-    """The undecoded lines of the files under ``root``, with the file block of each.
+def load_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The undecoded lines of the files under ``root``, with the file block of each."""
+    return _lines(_with_fixed_splits(spark).read, root)
 
-    The files are read through a session of their own that fixes how they are divided among tasks. Every scan
-    therefore meets the lines in the same tasks and order, even if executors come or go in between.
-    """
-    tasks = str(spark.sparkContext.defaultParallelism)
-    settings = {
-        "spark.sql.files.minPartitionNum": tasks,
-        "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
-        # Left alone, a stream starts one task per new file merely to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-    }
-    session = session_with(spark, settings)
-    lines = (session.readStream if as_stream else session.read).text(root, lineSep="\n", recursiveFileLookup=True)
-    return lines.where(~F.col("_metadata.file_name").rlike(_COMPRESSED)).select(
-        F.col("value").cast("binary").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("_metadata.file_block_start").alias("block"),
-    )
+
+def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """``load_lines`` for files as they land. A micro-batch always holds whole files."""
+    return _lines(stream_reader(_with_fixed_splits(spark), files_per_batch), root)
 
 
 def parse_lines(spark: SparkSession, lines: DataFrame, root: str, source: RawSource, count_kinds: bool) -> RawDelivery:
-    """Turn the lines of whole files, as ``load_lines`` gives them, into records and verdicts.
+    """Turn the lines of whole files, from ``load_lines`` or ``stream_lines``, into records and verdicts.
 
     A file is sound if it starts with the source's header and no line has more fields than that. Every
     non-empty line after the header is then a record; absent fields and missing-value markers are null.
@@ -105,6 +94,31 @@ def with_declared_types(records: DataFrame, source: RawSource) -> DataFrame:
     )
 
 
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A session that fixes how files are divided among tasks.
+
+    Both scans therefore meet the lines in the same tasks and order, even if executors come or go in between.
+    """
+    tasks = str(spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+        # Left alone, a stream starts one task per new file merely to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+    }
+    return session_with(spark, settings)
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    lines = reader.text(root, lineSep="\n", recursiveFileLookup=True)
+    return lines.where(~F.col("_metadata.file_name").rlike(_COMPRESSED)).select(
+        F.col("value").cast("binary").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+
+
 def _split_lines(lines: DataFrame, source: RawSource) -> DataFrame:
     text = F.col("text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

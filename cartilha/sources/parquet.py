@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cartilha.errors import MissingTableError
@@ -30,9 +31,7 @@ def stream_table(
     location, versioned = Location(spark, path), VersionedTable(spark, path)
     if not location.exists():
         raise MissingTableError(path)
-    reader = spark.readStream.schema(schema or read_table(spark, path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch).schema(schema or read_table(spark, path).schema)
     if versioned.exists():
         path = versioned.folder_path(_one_of(versioned.folders))
     elif location.is_file():
@@ -41,6 +40,11 @@ def stream_table(
     return reader.parquet(path)
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A file stream reader that takes that many files per micro-batch, or all that have arrived."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def _one_of(names: list[str]) -> str:
     """A file stream takes one folder or one pattern, so anything else has to be spelt as a pattern."""
     return "{" + ",".join(names) + "}"

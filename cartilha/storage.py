@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -41,11 +42,12 @@ class Location:
         """Bytes stored here, at any depth."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """Names directly inside this folder. For short listings only; see ``sources.inventory`` for large ones."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+    def names(self) -> Iterator[str]:
+        """The names directly inside this folder, one by one. For large listings see ``sources.inventory``."""
+        if self.exists():
+            entries = self._fs.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def make_folder(self) -> None:
         """Create this folder and any missing parents."""

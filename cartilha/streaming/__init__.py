@@ -5,5 +5,6 @@ Each job is a function that takes a streaming DataFrame and storage locations an
 arrived and stop. A job's checkpoint lies inside the table it feeds, and every write can be repeated safely, so a
 job may be stopped at any point and started again without losing or doubling anything.
 
-No job drops late data, so none has a watermark.
+No job drops late data, so none has a watermark. A job that uses the municipality table reads the files that
+the table had when the job began, so restart it after replacing that table.
 """

@@ -32,13 +32,17 @@ def with_ingestion_stamp(df: DataFrame, as_of: datetime | None = None) -> DataFr
 
 
 def gold_to_documents(
-    spark: SparkSession, gold: str, collection: str | DocumentStore, checkpoint: str | None = None
+    spark: SparkSession,
+    gold: str,
+    collection: str | DocumentStore,
+    checkpoint: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataStreamWriter:
     """Append one stamped document per row of ``gold`` to a collection folder or a document store.
 
     A store needs a ``checkpoint`` location. It gets each row under a fixed id, so a repeated batch adds nothing.
     """
-    rows = stream_table(spark, gold)
+    rows = stream_table(spark, gold, files_per_batch=files_per_batch)
     if isinstance(collection, str):
         writer = with_ingestion_stamp(without_nan(rows)).writeStream.format("json").options(**JSON_OPTIONS)
         return writer.options(path=collection, checkpointLocation=checkpoint or checkpoint_of(collection))

@@ -10,7 +10,7 @@ from cartilha.operators.slices import ordered_slices
 from cartilha.plans.students import is_present
 from cartilha.scratch import scratch_folder
 from cartilha.sinks.parquet import replace_partition
-from cartilha.sources.delimited import load_lines, parse_lines, with_declared_types
+from cartilha.sources.delimited import parse_lines, stream_lines, with_declared_types
 from cartilha.sources.landing import unpack_files
 from cartilha.sources.parquet import read_table
 from cartilha.sources.raw import STUDENT_FILES, RawSource
@@ -19,7 +19,12 @@ from cartilha.streaming.replay import BACKFILL_BATCHES, BATCH, drain, for_each_b
 
 
 def files_to_bronze(
-    spark: SparkSession, folder: str, bronze: str, source: RawSource = STUDENT_FILES, refused: str | None = None
+    spark: SparkSession,
+    folder: str,
+    bronze: str,
+    source: RawSource = STUDENT_FILES,
+    refused: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataStreamWriter:
     """Watch ``folder`` and append the records of each new, sound file to the table at ``bronze``, exactly once.
 
@@ -33,7 +38,7 @@ def files_to_bronze(
         if refused:
             replace_partition(delivery.files.where(F.col("problem").isNotNull()), refused, BATCH, number)
 
-    return for_each_batch(load_lines(spark, folder, as_stream=True), ingest_batch, bronze)
+    return for_each_batch(stream_lines(spark, folder, files_per_batch), ingest_batch, bronze)
 
 
 def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

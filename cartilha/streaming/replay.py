@@ -53,9 +53,9 @@ def sized_for_state(spark: SparkSession) -> SparkSession:
     return session_with(spark, {"spark.sql.shuffle.partitions": str(stores)})
 
 
-def event_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The deliveries in the Parquet files that land in ``inbox``."""
-    return stream_table(spark, inbox, EVENTS.schema)
+def event_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+    """The deliveries in the Parquet files that land in ``inbox``, oldest files first."""
+    return stream_table(spark, inbox, EVENTS.schema, files_per_batch)
 
 
 def backfill(

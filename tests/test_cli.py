@@ -2,7 +2,7 @@
 
 import pytest
 
-from cartilha.cli import GATE_FAILED, INPUT_MISSING, main
+from cartilha.cli import BAD_LOCATION, GATE_FAILED, main
 from cartilha.sources.parquet import read_table
 from cartilha.sources.raw import MUNICIPALITY_FILES, STUDENT_FILES
 from cartilha.sources.tables import EVENTS
@@ -36,7 +36,7 @@ def test_raw_files_reach_the_dashboard_step_by_step(run, tmp_path):
     assert "41.5%" not in run("dashboard @served --states OR")
     assert "Ipê" in run("preview @served")
     run("export @served @collection")
-    run("stream-documents @served @streamed")
+    run("stream-documents @served @streamed --files-per-batch 1")
     listing = run("inventory @")
     assert "collection/part-" in listing and "streamed/part-" in listing
 
@@ -59,7 +59,14 @@ def test_a_job_writes_its_table(spark, run, tmp_path, line):
 
 
 def test_a_missing_input_gives_its_own_exit_status(run):
-    run("silver @nothing @silver", status=INPUT_MISSING)
+    run("silver @nothing @silver", status=BAD_LOCATION)
+
+
+def test_a_folder_that_is_not_a_table_is_never_replaced(run, tmp_path):
+    (tmp_path / "bronze").mkdir()
+    run("gold DATA @", status=BAD_LOCATION)
+    run("export DATA/indicador_historico.parquet @", status=BAD_LOCATION)
+    assert (tmp_path / "bronze").exists()
 
 
 def test_reports_are_listed_with_their_purpose(run):

@@ -45,6 +45,13 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert read_table(spark, str(tmp_path)).count() == 1
 
 
+def test_a_reader_finds_the_newest_of_any_number_of_versions(spark, tmp_path):
+    writer = VersionedTable(spark, str(tmp_path))
+    for number in range(10):
+        writer.commit([], spark.range(0).schema, batch=number)
+        assert VersionedTable(spark, str(tmp_path)).progress("batch") == number
+
+
 def test_a_writer_expires_only_the_data_that_it_wrote_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
     VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
