@@ -166,7 +166,8 @@ def _raw_to_serving(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply bronze's new loads to the student table and to the yearly gold kept from it."""
-    LiveGold(spark, args.students, args.gold).apply_loads(STUDENTS.read(spark, args.bronze))
+    loads = STUDENTS.read_as_stored(spark, args.bronze, decimal_comma=True)
+    LiveGold(spark, args.students, args.gold).apply_loads(loads)
 
 
 def _check(spark: SparkSession, args: Namespace) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import nan_to_null
-from cartilha.functions.parsing import parse_decimal, parse_whole_number
+from cartilha.functions.parsing import parse_decimal, parse_local_decimal, parse_whole_number
 
 
 def without_nan(df: DataFrame) -> DataFrame:
@@ -24,15 +24,14 @@ def with_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
     return df.withColumns({name: value for name, value in defaults.items() if name not in df.columns})
 
 
-def coerce_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def coerce_types(df: DataFrame, types: Mapping[str, str], decimal_comma: bool = False) -> DataFrame:
     """Give the listed columns their type: ``string``, ``double``, ``int`` or ``bigint``.
 
-    A value that is not such a number becomes null. Absent columns are passed over, and a column that
-    already has its type is not touched, so filters on it still reach the scan.
+    A value that is not such a number becomes null; ``743,5`` is a number only with ``decimal_comma``. Absent columns
+    are passed over, and a column that already has its type is not touched, so filters on it still reach the scan.
     """
-    return df.withColumns(
-        {name: _coerce(F.col(name), types[name]) for name, kind in df.dtypes if types.get(name, kind) != kind}
-    )
+    mistyped = [name for name, kind in df.dtypes if types.get(name, kind) != kind]
+    return df.withColumns({name: _coerce(F.col(name), types[name], decimal_comma) for name in mistyped})
 
 
 def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:
@@ -40,10 +39,10 @@ def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
-def _coerce(value: Column, data_type: str) -> Column:
+def _coerce(value: Column, data_type: str, decimal_comma: bool) -> Column:
     text = value.cast("string")
     if data_type == "string":
         return text
     if data_type == "double":
-        return parse_decimal(F.trim(text))
+        return (parse_local_decimal if decimal_comma else parse_decimal)(F.trim(text))
     return parse_whole_number(F.trim(text), data_type)

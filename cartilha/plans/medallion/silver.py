@@ -19,8 +19,11 @@ SILVER_STAMP = "_data_ingestao_silver"
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> tuple[DataFrame, DataFrame]:
-    """The students and municipalities of a bronze folder; ``MissingTableError`` if either is not there."""
-    return STUDENTS.read_as_stored(spark, bronze), MUNICIPALITIES.read_as_stored(spark, bronze)
+    """The students and municipalities of a bronze folder; ``MissingTableError`` if either is not there.
+
+    Schools write scores with a decimal point or a decimal comma, and both count.
+    """
+    return STUDENTS.read_as_stored(spark, bronze, decimal_comma=True), MUNICIPALITIES.read_as_stored(spark, bronze)
 
 
 def integrate(students: DataFrame, municipalities: DataFrame) -> DataFrame:

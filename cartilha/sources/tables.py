@@ -31,13 +31,13 @@ class Table:
         """Read the table, which is stored with exactly this schema."""
         return read_table(spark, self.path(folder), self.schema)
 
-    def read_as_stored(self, spark: SparkSession, folder: str) -> DataFrame:
+    def read_as_stored(self, spark: SparkSession, folder: str, decimal_comma: bool = False) -> DataFrame:
         """Read whichever columns are stored, in lower case, converting the known ones to their types.
 
         Bronze made from raw files needs this, as it keeps a column as text when any value in it is not a number.
         """
         stored = read_table(spark, self.path(folder))
-        return coerce_types(stored.toDF(*[name.lower() for name in stored.columns]), self.types)
+        return coerce_types(stored.toDF(*[name.lower() for name in stored.columns]), self.types, decimal_comma)
 
 
 STUDENTS = Table(

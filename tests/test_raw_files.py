@@ -9,6 +9,7 @@ import pytest
 from cartilha.errors import MissingTableError
 from cartilha.plans.ingestion.bronze import bronze_ingest, bronze_path, ingest, storage_savings
 from cartilha.plans.ingestion.scans import csv_scan, csv_type_inference, excel_scan
+from cartilha.plans.medallion.gold import gold_computed
 from cartilha.plans.medallion.runs import SERVING, raw_to_serving_run, run_raw_to_serving
 from cartilha.rules import PUBLISHED_STATUS
 from cartilha.sources import raw, xlsx
@@ -117,6 +118,16 @@ def test_a_failed_stage_stops_the_later_ones(spark, tmp_path):
     assert not (tmp_path / "lake" / SERVING).exists()
 
 
+def test_scores_with_a_decimal_comma_count_towards_the_mean(spark, tmp_path):
+    files = {
+        "TS_ALUNO.csv": csv_file(STUDENT_FILES, "1;2026;7;1;1;740.5;", "2;2026;7;1;1;750,5;", "3;2026;7;1;1;ausente;"),
+        "TS_MUNICIPIO.csv": csv_file(MUNICIPALITY_FILES, "7;Ipu;JA;750;50"),
+    }
+    bronze = str(tmp_path / "bronze")
+    ingest(spark, write_files(tmp_path / "raw", files), bronze)
+    assert_same_rows(gold_computed(spark, bronze).select("qtd_alunos_avaliados", "proficiencia_media"), [(3, 745.5)])
+
+
 def test_bronze_keeps_mixed_columns_as_text_and_a_rerun_leaves_the_same_tables(spark, tmp_path):
     # The two damaged files are made up for the test.
     files = {
