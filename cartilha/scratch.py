@@ -21,15 +21,25 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may do without one."""
+    """The session's checkpoint folder. Only a single-process session may lack one, and uses the temp folder."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartilha-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own subfolder of the shared folder, which is removed when the application ends."""
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        folder = OwnFolder(spark, shared, "cartilha")
+        folder.remove_on_exit()
+        _application_folders[key] = folder.qualified()
+    return _application_folders[key]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -61,12 +71,4 @@ def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) ->
 
 
 def _parent_folder(spark: SparkSession) -> str:
-    if scope := _scope_folder.get():
-        return scope
-    shared = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        folder = OwnFolder(spark, shared, "cartilha")
-        folder.remove_on_exit()
-        _application_folders[key] = folder.qualified()
-    return _application_folders[key]
+    return _scope_folder.get() or application_folder(spark)

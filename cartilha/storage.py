@@ -62,13 +62,17 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
+        """Create a small UTF-8 file, as ``create_bytes`` does."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. An existing file is never replaced."""
         if self.exists():
             raise FileExistsError(self.path)
         draft = self._path.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path):
