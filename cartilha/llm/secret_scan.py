@@ -135,7 +135,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         def recounted(count: Column, symbol: Column) -> Column:
             return F.when(symbol == enters, count + 1).when(symbol == leaves, count - 1).otherwise(count)
 
-        weight = before["weight"] + gain_from[counts[enters]] - F.coalesce(gain_from[counts[leaves] - 1], F.lit(0))
+        lost = F.coalesce(F.get(gain_from, F.get(counts, leaves) - 1), F.lit(0))
+        weight = before["weight"] + F.get(gain_from, F.get(counts, enters)) - lost
         # A character leaves only once the window is full, and only full windows count.
         lightest = F.least(before["lightest"], F.when(leaves.isNotNull(), before["weight"]))
         return F.when(enters == leaves, before).otherwise(state(F.transform(counts, recounted), weight, lightest))
