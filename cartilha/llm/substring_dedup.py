@@ -43,7 +43,7 @@ def drop_repeated_passages(
     the column ``report``, which replaces any column of that name.
 
     The hashes are counted in ``passes`` shares, one after the other. Each pass reads the texts again and takes
-    that share of the shuffle space, which is about 24 bytes per word in all. The result is the same.
+    that share of the shuffle space, which is about 27 bytes per word in all. The result is the same.
     """
     if window_words < 1 or passes < 1:
         raise ValueError("window_words and passes must be at least 1")

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import cartilha
-from cartilha.scratch import application_folder, materialize
-from cartilha.storage import Location
+from cartilha.scratch import materialize
+from cartilha.shipping import send_library
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -26,8 +22,6 @@ SLICE_BYTES = 4 << 20
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_applications_with_library: set[str] = set()
-
 
 def map_batches(
     df: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: StructType | str
@@ -84,18 +78,3 @@ def stored(df: DataFrame, label: str) -> DataFrame:
         return materialize(df, label)
     finally:
         settings.set(_DROP_SHUFFLE_FILES, before)
-
-
-def send_library(spark: SparkSession) -> None:
-    """Let executors import this library without having it installed. A zipped library is already on its way."""
-    context, package = spark.sparkContext, Path(cartilha.__file__).parent
-    if context.applicationId in _applications_with_library or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    file = Location(spark, application_folder(spark)).child("cartilha-modules.zip")
-    file.create_bytes(content.getvalue())
-    context.addPyFile(file.qualified())
-    _applications_with_library.add(context.applicationId)

@@ -61,7 +61,8 @@ def test_a_shard_is_searched_tile_by_tile(monkeypatch, k):
 
 
 def test_odd_rows(spark):
-    usable = [(1, [1, 2]), (1, [1, 2]), (2, []), (3, [5]), (4, [2**30 + 1, 1, 9]), (5, [2**30 + 1]), (6, [-(2**62)] * 3)]
+    usable = [(1, [1, 2]), (1, [1, 2]), (2, []), (3, [5])]
+    usable += [(4, [2**30 + 1, 1, 9]), (5, [2**30 + 1]), (6, [-(2**62)] * 3)]
     vectors = table(spark, VECTORS, [*usable, (None, [9, 9]), (7, None), (8, [1, None])])
     vectors = vectors.withColumns({name: F.lit("x") for name in ("row", "shard", "block", "score", "rank")})
     assert_rows(top_k.top_k_search(vectors, vectors, 10), plain_search(usable, usable, 10))
