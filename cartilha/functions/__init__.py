@@ -11,6 +11,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def all_not_null(*columns: Column | str) -> Column:
     """True when none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan as a filter."""
     condition = F.lit(True)

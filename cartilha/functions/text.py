@@ -53,6 +53,8 @@ def _marker_literals() -> list[Column]:
 
 
 def _normalize(text: Column | str, method: str) -> Column:
+    """ASCII text is the same in every form, so only other text pays for the reflective call."""
     text = as_column(text)
     compatibility_form = F.lit(False)
-    return F.when(text.isNotNull(), F.java_method(F.lit(_NORMALIZER), F.lit(method), text, compatibility_form))
+    normalized = F.java_method(F.lit(_NORMALIZER), F.lit(method), text, compatibility_form)
+    return F.when(F.octet_length(text) > F.length(text), normalized).otherwise(text)

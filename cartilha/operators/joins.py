@@ -6,9 +6,11 @@ shuffled at all. Beyond that size both are shuffled, and adaptive execution spli
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from cartilha.functions import named
 from cartilha.functions.numbers import total
 from cartilha.scratch import materialize
 
@@ -16,34 +18,41 @@ from cartilha.scratch import materialize
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _WORD_BYTES = 8
+_OF_ANY_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a computed ``table`` that has at most one row per key.
 
-    Unless one side is plainly small, the table is stored first. That reveals its size before any row is shuffled,
+    Unless it is plainly small, the table is stored first. That reveals its size before any row is shuffled,
     and it lets adaptive execution split hot keys, which it cannot do in a join that sits right on an aggregation.
     """
-    if not (_is_plainly_small(table) or _is_plainly_small(rows)):
-        table = broadcast_if_small(materialize(table, "lookup"))
-    return rows.join(table, keys, how)
+    return rows.join(table if _is_plainly_small(table) else broadcast_if_small(materialize(table, "lookup")), keys, how)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a flat, stored table for broadcast if its rows measure no more than ``MAX_BROADCAST_BYTES``.
+    """Mark a stored table for broadcast if its rows measure at most ``MAX_BROADCAST_BYTES``, and else for a shuffle.
 
     A session that has switched broadcasting off is obeyed.
     """
     if _spark_threshold(stored) < 0 or _is_plainly_small(stored):
         return stored
-    text_bytes = [F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(text_bytes, F.lit(_WORD_BYTES * (len(stored.columns) + 1)))
+    row_bytes = sum((_bytes_of(named(field.name), field.dataType) for field in stored.schema), F.lit(_WORD_BYTES))
     (size,) = stored.agg(total(row_bytes)).first()
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    word = F.lit(_WORD_BYTES).cast("long")
+    if not isinstance(kind, _OF_ANY_SIZE):
+        return word
+    return word + F.zeroifnull(F.octet_length(value if isinstance(kind, StringType | BinaryType) else F.to_json(value)))
 
 
 def _is_plainly_small(table: DataFrame) -> bool:
-    """Whether Spark's estimate from file sizes is already low enough for it to broadcast the table unasked."""
+    """Whether Spark's estimate from file sizes already allows a broadcast. It says nothing of compressed text."""
+    if any(isinstance(field.dataType, _OF_ANY_SIZE) for field in table.schema):
+        return False
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _spark_threshold(table)
 
 

@@ -5,17 +5,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.errors import NotATableError
+from cartilha.functions import named
+from cartilha.scratch import materialize, scratch_scope
 from cartilha.storage import Location, join_path
 
 log = logging.getLogger(__name__)
 
-_ENTRIES_CHECKED = 200
+# The names in a folder that Spark wrote: data files, bookkeeping and partitions.
+_TABLE_ENTRIES = ("part-*", "_*", ".*", "*=*")
 
 
 @dataclass(frozen=True)
@@ -30,25 +33,29 @@ class StoredTable:
 def ensure_replaceable(spark: SparkSession, path: str) -> None:
     """Raise ``NotATableError`` unless ``path`` is free or holds an earlier output, so a slip cannot wipe a lake."""
     location = Location(spark, path)
-    if location.is_file() and path.endswith(".parquet"):
+    if not location.exists() or (location.is_file() and path.endswith(".parquet")):
         return
-    for name in islice(location.names(), _ENTRIES_CHECKED):
-        if not (name.startswith(("part-", "_", ".")) or "=" in name):
-            raise NotATableError(path, name)
+    if not location.holds_only("{" + ",".join(_TABLE_ENTRIES) + "}"):
+        foreign = (name for name in location.names() if not any(fnmatchcase(name, entry) for entry in _TABLE_ENTRIES))
+        raise NotATableError(path, next(foreign, "something"))
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StoredTable:
     """Write the table in place of the old one, counting its rows on the way.
 
-    Rows are not regrouped by partition first, so a year holding most of them is still written by many tasks.
+    If there is an old one, the new rows are first computed in full into working space, so that a failure to compute
+    them leaves it as it was. Rows are not regrouped by partition, so a year holding most of them is still written by
+    many tasks.
     """
-    ensure_replaceable(df.sparkSession, path)
-    written = Observation()
-    rows = df.observe(written, F.count("*").alias("rows"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    spark, written = df.sparkSession, Observation()
+    ensure_replaceable(spark, path)
+    with scratch_scope(spark):
+        rows = materialize(df, "replacement") if Location(spark, path).exists() else df
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     row_count = written.get["rows"]
     log.info("Wrote %d rows to %s", row_count, path)
-    return StoredTable(path, row_count, df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns))
+    return StoredTable(path, row_count, spark.read.schema(df.schema).parquet(path).select(*map(named, df.columns)))
 
 
 def replace_partitions(df: DataFrame, path: str, column: str) -> None:

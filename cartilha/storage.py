@@ -49,6 +49,11 @@ class Location:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
+    def holds_only(self, pattern: str) -> bool:
+        """Whether every name in this folder matches a Hadoop glob pattern. No name leaves the JVM."""
+        matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return len(self._fs.listStatus(self._path, matching)) == len(self._fs.listStatus(self._path))
+
     def make_folder(self) -> None:
         """Create this folder and any missing parents."""
         self._fs.mkdirs(self._path)

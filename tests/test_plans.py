@@ -70,6 +70,12 @@ def test_a_lookup_is_broadcast_by_its_measured_size(spark, plan_of, monkeypatch,
         assert ("BroadcastHashJoin" in plan_of(joins.lookup(spark.range(1000), table, "id"))) == is_broadcast
 
 
+def test_a_gigabyte_of_text_is_not_broadcast_however_well_it_compresses(spark, plan_of, tmp_path):
+    spark.range(100_000).withColumn("name", F.repeat(F.lit("a"), 10_000)).write.parquet(path := str(tmp_path / "names"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 2**20
+    assert "Broadcast" not in plan_of(joins.lookup(spark.range(10), spark.read.parquet(path), "id", "inner"))
+
+
 def test_a_hot_municipality_is_split_when_the_register_is_too_large_to_broadcast(spark, plan_of):
     code = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     rows = spark.range(60_000, numPartitions=8).select(F.xxhash64("id").alias("id"), code.alias("co_municipio"))
