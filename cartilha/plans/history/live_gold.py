@@ -49,7 +49,7 @@ class LiveGold:
         self._catch_up()
         done = self.students.versions.progress("load")
         pending = results_from_loads(bronze if done is None else bronze.where(F.col(LOAD) > done), per_load=True)
-        for load, folder in self.students.versions.stage_each(pending, F.col(LOAD)).items():
+        for load, folder in self.students.versions.stage_each(pending, F.col(LOAD), self.students.keys).items():
             self.students.merge_staged(folder, pending.schema, load=load)
             self._catch_up()
         if not self.gold.exists():
@@ -63,9 +63,12 @@ class LiveGold:
         if last_load is not None:
             self.apply(results_from_loads(bronze), "load", last_load)
 
-    def read(self) -> DataFrame:
-        """Gold as it stands. ``from_stream`` counts the students whose current row came from an event."""
-        return self.gold.read().drop(_TOTALS)
+    def read(self, with_mean: bool = False) -> DataFrame:
+        """Gold as it stands. ``from_stream`` counts the students whose current row came from an event.
+
+        ``with_mean`` adds the unrounded ``mean_score``.
+        """
+        return self.gold.read().drop(_TOTALS, *([] if with_mean else ["mean_score"]))
 
     def _catch_up(self) -> None:
         """Gold records the version of the student table it reflects. One merge behind, it is adjusted; else rebuilt."""
@@ -120,4 +123,5 @@ def _figures(totals: list[str]) -> list[Column | str]:
     outsized_sum = if_any("outsized", F.col("outsized_sum"))
     infinite = if_any("infinitely_high", math.inf) + if_any("infinitely_low", -math.inf)
     mean = F.try_divide(F.col("exact_sum").cast("double") + outsized_sum + infinite, "scores")
-    return [*_COUNTS, *gold_result(mean), F.struct(*totals).withField("outsized_sum", outsized_sum).alias(_TOTALS)]
+    kept_totals = F.struct(*totals).withField("outsized_sum", outsized_sum)
+    return [*_COUNTS, *gold_result(mean), mean.alias("mean_score"), kept_totals.alias(_TOTALS)]

@@ -29,11 +29,11 @@ def read_loads(spark: SparkSession, history: str) -> DataFrame:
 
 def describe_loads(students: DataFrame) -> DataFrame:
     """Per load: its rows, the rows up to it, and how many of its students are new or were sent before."""
-    identified = students.where(all_not_null(*STUDENT_KEY))
+    loads = students.where(all_not_null(*STUDENT_KEY)).groupBy(*STUDENT_KEY).agg(F.collect_set(LOAD).alias("loads"))
+    sendings = loads.select(F.posexplode(F.sort_array("loads")).alias("times_before", LOAD))
+    sent = sendings.groupBy(LOAD).agg(F.count("*").alias("sent"), F.count_if(F.col("times_before") == 0).alias("new"))
     rows = students.groupBy(LOAD).agg(F.count("*").alias("rows"))
-    sent = identified.select(*STUDENT_KEY, LOAD).distinct().groupBy(LOAD).agg(F.count("*").alias("sent"))
-    new = identified.groupBy(*STUDENT_KEY).agg(F.min(LOAD).alias(LOAD)).groupBy(LOAD).agg(F.count("*").alias("new"))
-    per_load = stack_tables([rows, sent, new]).fillna(0).groupBy(LOAD).sum("rows", "sent", "new")
+    per_load = stack_tables([rows, sent]).fillna(0).groupBy(LOAD).sum("rows", "sent", "new")
     return per_load.toDF(LOAD, "row_count", "students", "new_students").select(
         LOAD,
         "row_count",

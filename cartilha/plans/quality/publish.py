@@ -34,8 +34,8 @@ class Verdict:
 def publish_editions(gold: DataFrame, served: str, checks: Sequence[Check] | None = None) -> list[Verdict]:
     """Offer each year of ``gold``, oldest first, as the whole content of the versioned table at ``served``.
 
-    Gold without a year column is a single edition, numbered 0. The editions are written where no reader
-    looks and checked as written, all in one pass. Publishing one then takes a single commit, so a stop at
+    Gold without a year column is a single edition, numbered 0, that is never outdated. The editions are written where
+    no reader looks and checked as written, all in one pass. Publishing one then takes a single commit, so a stop at
     any point leaves a whole approved edition in place, and a refused or outdated one changes nothing.
     """
     table = VersionedTable(gold.sparkSession, served)
@@ -46,7 +46,7 @@ def publish_editions(gold: DataFrame, served: str, checks: Sequence[Check] | Non
     for verdict in verdicts:
         if not verdict.approved:
             log.warning("Edition %d refused: %s", verdict.edition, ", ".join(verdict.failed_checks))
-        elif table.has_applied("edition", verdict.edition + 1):
+        elif "ano" in gold.columns and table.has_applied("edition", verdict.edition + 1):
             log.info("Edition %d approved, but a later one is already being served", verdict.edition)
         else:
             table.commit([folders[verdict.edition]], gold.schema, edition=verdict.edition)

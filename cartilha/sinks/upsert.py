@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cartilha.operators.dedup import last_per_key
 from cartilha.operators.joins import broadcast_if_small
+from cartilha.operators.key_ranges import around_keys, in_key_order
 from cartilha.sinks.versioned import VersionedTable
 from cartilha.storage import Location
 
@@ -19,7 +20,8 @@ MAX_FOLDERS = 16
 class UpsertTable:
     """Holds one row per non-null key: the one with the highest ``precedence``, whenever it was merged.
 
-    A merge writes only its own rows, so its cost follows the size of the batch and not that of the table.
+    A merge writes only its own rows, in key order, and earlier rows are looked up by ranges of keys, so its cost
+    follows the size of the batch and not that of the table. The first key must be a whole number.
     Reads settle the keys that occur in several batches, and folders of similar size are folded together
     from time to time. Merging the same rows again changes no values.
     """
@@ -31,7 +33,7 @@ class UpsertTable:
 
     def merge(self, rows: DataFrame, **progress: int) -> None:
         """Merge a batch that has at most one row per key."""
-        self.merge_staged(self.versions.stage(rows), rows.schema, **progress)
+        self.merge_staged(self.versions.stage(in_key_order(rows, self.keys)), rows.schema, **progress)
 
     def merge_staged(self, folder: str, schema: StructType, **progress: int) -> None:
         """Merge a batch that was already staged in the table."""
@@ -59,14 +61,17 @@ class UpsertTable:
         """The rows of the last merge, as they were offered."""
         return self.versions.read(self.versions.folders[-1:])
 
+    def rows_around(self, batch: DataFrame, folders: Sequence[str] | None = None) -> DataFrame:
+        """At least all merged rows, replaced ones too, that share a key with ``batch``; distant rows are not read."""
+        return self.versions.read(folders).where(around_keys(batch, self.keys))
+
     def last_losers(self) -> DataFrame:
         """For each key that the last merge found in the table, the row that gave way: the stored or the offered one.
 
-        The table now equals the table before, plus ``last_batch``, minus these. While the batch is small enough to
-        broadcast, the stored rows are only scanned to find them.
+        The table now equals the table before, plus ``last_batch``, minus these.
         """
         return (
-            self._packed(self.versions.read(self.versions.folders[:-1]), "stored")
+            self._packed(self.rows_around(self.last_batch(), self.versions.folders[:-1]), "stored")
             .join(self._packed(broadcast_if_small(self.last_batch()), "merged"), self.keys)
             .groupBy(*self.keys)
             .agg(F.max(F.least("stored", "merged")).alias("row"))
@@ -95,4 +100,4 @@ class UpsertTable:
         start = 0
         while start < len(folders) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
-        return [*folders[:start], self.versions.stage(self._settle(folders[start:]))]
+        return [*folders[:start], self.versions.stage(in_key_order(self._settle(folders[start:]), self.keys))]

@@ -11,13 +11,14 @@ import json
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartilha.errors import MissingTableError
+from cartilha.operators.key_ranges import in_key_order
 from cartilha.storage import Location, OwnFolder, join_path
 
 # A writer keeps this many of its versions readable, so that queries begun on one of them can finish.
@@ -25,8 +26,6 @@ KEPT_VERSIONS = 20
 
 STAGED_NUMBER = "number"
 
-_WRITE_OPTIONS = {"json": {"ignoreNullFields": "false"}}
-
 
 @dataclass(frozen=True)
 class Version:
@@ -34,18 +33,16 @@ class Version:
 
     number: int
     folders: list[str]
-    file_format: str
     schema: dict
     progress: dict[str, int]
 
 
 class VersionedTable:
-    """A folder of Parquet or JSON data whose content changes in single, all-or-nothing steps."""
+    """A folder of Parquet data whose content changes in single, all-or-nothing steps."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._file_format = file_format
         self._data = join_path(path, "data")
         self._own_folders: dict[str, OwnFolder] = {}
         self._own_versions: deque[Version] = deque()
@@ -58,7 +55,7 @@ class VersionedTable:
         while self._log_file(bound - 1).exists():
             bound *= 2
         count = bisect_left(range(bound - 1), True, key=lambda number: not self._log_file(number).exists())
-        return Version(**json.loads(self._log_file(count - 1).read_text())) if count else None
+        return self._version(count - 1) if count else None
 
     @property
     def folders(self) -> list[str]:
@@ -82,9 +79,9 @@ class VersionedTable:
         """The rows of the current version, or of some of its folders."""
         if self.current is None:
             raise MissingTableError(self.path)
-        reader = self.spark.read.format(self.current.file_format).schema(StructType.fromJson(self.current.schema))
+        reader = self.spark.read.schema(StructType.fromJson(self.current.schema))
         chosen = self.folders if folders is None else folders
-        return reader.load([self.folder_path(folder) for folder in chosen])
+        return reader.parquet(*map(self.folder_path, chosen))
 
     def folder_path(self, folder: str) -> str:
         """The full path of a data folder."""
@@ -93,21 +90,24 @@ class VersionedTable:
     def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new data folder that no reader sees yet, and return its name."""
         folder = OwnFolder(self.spark, self._data, "part")
-        options = _WRITE_OPTIONS.get(self._file_format, {})
-        df.write.format(self._file_format).options(**options).partitionBy(*partition_by).save(folder.path)
+        df.write.partitionBy(*partition_by).parquet(folder.path)
         self._own_folders[folder.name] = folder
         return folder.name
 
-    def stage_each(self, df: DataFrame, number: Column) -> dict[int, str]:
-        """Stage many loads or editions in one pass: a data folder for each non-null ``number``, in ascending order."""
-        folder = self.stage(df.withColumn(STAGED_NUMBER, number).where(number.isNotNull()), [STAGED_NUMBER])
+    def stage_each(self, df: DataFrame, number: Column, keys: Sequence[str] = ()) -> dict[int, str]:
+        """Stage many loads or editions in one pass: a data folder for each non-null ``number``, in ascending order.
+
+        Each is stored in the order of ``keys``, if there are any.
+        """
+        rows = df.withColumn(STAGED_NUMBER, number).where(number.isNotNull())
+        folder = self.stage(in_key_order(rows, keys, [STAGED_NUMBER]) if keys else rows, [STAGED_NUMBER])
         names = [name for name in Location(self.spark, self.folder_path(folder)).names() if "=" in name]
         return dict(sorted((int(name.partition("=")[2]), join_path(folder, name)) for name in names))
 
     def commit(self, folders: Sequence[str], schema: StructType, **progress: int) -> None:
         """Make ``folders`` the table's content and record ``progress``, both in one step."""
         number, before = (self.current.number + 1, self.current.progress) if self.current else (0, {})
-        version = Version(number, list(folders), self._file_format, schema.jsonValue(), {**before, **progress})
+        version = Version(number, list(folders), schema.jsonValue(), {**before, **progress})
         self._log_file(number).create_text(json.dumps(asdict(version)))
         self.current = version
         self._own_versions.append(version)
@@ -118,6 +118,20 @@ class VersionedTable:
         """Make ``df`` the table's content. It may be computed from the table itself."""
         self.commit([self.stage(df)], df.schema, **progress)
 
+    def superseded(self) -> list[str]:
+        """The paths of the data folders that none of the last ``KEPT_VERSIONS`` uses, whichever run wrote them.
+
+        A writer removes only what it wrote itself. These may be cleared away while no writer is running.
+        """
+        count = self.current.number + 1 if self.current else 0
+        recent = map(self._version, range(max(0, count - KEPT_VERSIONS), count))
+        in_use = {folder.partition("/")[0] for version in recent for folder in version.folders}
+        return sorted(self.folder_path(name) for name in Location(self.spark, self._data).names() if name not in in_use)
+
+    def _version(self, number: int) -> Version:
+        stored = json.loads(self._log_file(number).read_text())
+        return Version(**{field.name: stored[field.name] for field in fields(Version)})
+
     def _log_file(self, number: int) -> Location:
         return Location(self.spark, join_path(self.path, "_versions", str(number)))
 

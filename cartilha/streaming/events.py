@@ -15,12 +15,15 @@ from cartilha.plans.register import CODE, first_rows
 from cartilha.plans.students import SCORE, STUDENT_KEY, is_on_scale, is_present
 from cartilha.scratch import materialize, scratch_folder
 from cartilha.sinks.parquet import replace_partition
+from cartilha.sinks.upsert import UpsertTable
 from cartilha.sources.parquet import read_table
 from cartilha.sources.tables import EVENTS, MUNICIPALITIES
+from cartilha.storage import join_path
 from cartilha.streaming.documents import with_ingestion_stamp
 from cartilha.streaming.replay import BATCH, backfill, for_each_batch
 
 ACCEPTED = "accepted"
+SEEN_EVENTS = "_seen"
 
 
 def validate_events(events: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -36,14 +39,11 @@ def validate_events(events: DataFrame, municipalities: DataFrame) -> DataFrame:
 
 
 def first_deliveries(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The earliest delivery of each event in ``batch`` that has none in ``earlier``.
+    """The earliest delivery of each event in ``batch`` whose number is not in ``earlier``.
 
-    Only the event numbers of history are read, and only from files whose range overlaps the batch's. They are
-    narrowed to the batch's own events before they are subtracted, so a batch of ordinary size shuffles no history.
+    These are narrowed to the batch's own events before they are subtracted, so a batch of ordinary size shuffles none.
     """
-    lowest, highest = batch.select(F.min("id_evento"), F.max("id_evento")).first()
-    nearby = earlier.select("id_evento").where(F.col("id_evento").between(F.lit(lowest), F.lit(highest)))
-    repeats = lookup(nearby, batch.select("id_evento").distinct(), "id_evento", "left_semi").distinct()
+    repeats = lookup(earlier, batch.select("id_evento").distinct(), "id_evento", "left_semi").distinct()
     firsts = first_per_key(batch, ["id_evento"], ["id_entrega"])
     # Spark would move an anti join ahead of the aggregation, and so shuffle every copy of a much-repeated event.
     marked = firsts.join(repeats.withColumn("seen", F.lit(True)), "id_evento", "left")
@@ -55,19 +55,24 @@ def events_to_silver(
 ) -> DataStreamWriter:
     """Append every delivery to ``bronze``, and each event's first one to ``silver`` or, with its reason, ``rejected``.
 
-    Bronze itself is the record of what has been seen, so a repeat is recognised however late it comes and
-    the stream carries no state that grows.
+    The numbers of the events seen so far are kept inside bronze, in order, and a batch reads only the ranges around
+    its own. So a repeat is recognised however late it comes, and the stream carries no state that grows.
     """
+    seen = UpsertTable(events.sparkSession, join_path(bronze, SEEN_EVENTS), ["id_evento"], [BATCH])
 
     def route_batch(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
+        if seen.versions.has_applied(BATCH, number):
+            return
         replace_partition(batch, bronze, BATCH, number)
-        landed = read_table(spark, bronze, f"{EVENTS.schema}, {BATCH} bigint")
-        fresh = first_deliveries(landed.where(F.col(BATCH) == number).drop(BATCH), landed.where(F.col(BATCH) < number))
+        landed = spark.read.schema(batch.schema).parquet(join_path(bronze, f"{BATCH}={number}"))
+        earlier = seen.rows_around(landed) if seen.versions.exists() else landed.limit(0)
+        fresh = first_deliveries(landed, earlier.select("id_evento"))
         checked = materialize(with_ingestion_stamp(validate_events(fresh, municipalities)), "events")
         is_accepted = F.col("outcome") == ACCEPTED
         routes = [(checked.where(is_accepted), silver), (checked.where(~is_accepted), rejected)]
         run_together(spark, lambda route: replace_partition(*route, BATCH, number), routes)
+        seen.merge(checked.select("id_evento", F.lit(number).cast("long").alias(BATCH)), batch=number)
 
     return for_each_batch(events, route_batch, bronze)
 

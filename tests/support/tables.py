@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -62,6 +62,21 @@ def files_under(folder: Path) -> dict[str, bytes]:
     return {str(file): file.read_bytes() for file in folder.rglob("part-*") if file.is_file()}
 
 
+def spoil_files(folder: Path, is_unneeded: Callable[[set[tuple]], bool]) -> int:
+    """Deliberately destroy the data, but not the footer, of Parquet files chosen by their rows; return how many.
+
+    A job that still works afterwards has read none of them.
+    """
+    rows = {file: set(zip(*pq.read_table(file).to_pydict().values())) for file in folder.rglob("*.parquet")}
+    files = [file for file in rows if is_unneeded(rows[file])]
+    for file in files:
+        content = file.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+    return len(files)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}

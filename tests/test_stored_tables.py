@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartilha import scratch
+from cartilha.errors import NotATableError
 from cartilha.plans.history.live_gold import LiveGold, gold_incremental_refresh
 from cartilha.plans.history.loads import describe_loads, read_loads, store_loads
 from cartilha.plans.history.student_table import merge_corrections, open_student_table, results_from_loads
@@ -21,7 +22,7 @@ from cartilha.sinks.versioned import VersionedTable
 from cartilha.sources.parquet import read_table
 from cartilha.sources.tables import EVENTS, GOLD_EDITIONS, STUDENTS
 from tests.support.stops import stop_before_commit
-from tests.support.tables import assert_same_rows, database, files_under, frame
+from tests.support.tables import assert_same_rows, database, files_under, frame, settings, spoil_files
 
 
 def students(spark, *rows):
@@ -56,13 +57,26 @@ def test_a_writer_expires_only_the_data_that_it_wrote_itself(spark, tmp_path, mo
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
     VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
     from_earlier_run, table = set((tmp_path / "data").iterdir()), VersionedTable(spark, str(tmp_path))
+    assert table.superseded() == []
     for size in range(2, 6):
         table.replace(spark.range(size))
     assert len(set((tmp_path / "data").iterdir()) - from_earlier_run) == 2
+    assert VersionedTable(spark, str(tmp_path)).superseded() == list(map(str, from_earlier_run))
     assert all(folder.exists() for folder in from_earlier_run)
     assert table.read().count() == 5
 
 
+def test_a_small_batch_reads_neither_other_years_nor_distant_students(spark, tmp_path):
+    table = upsert.UpsertTable(spark, str(tmp_path), ["student", "year"], ["rank"])
+    history = spark.range(16_000).selectExpr("id DIV 2 AS student", "int(2024 + id % 2) AS year", "1 AS rank")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.merge(history)
+    distant = spoil_files(tmp_path, lambda rows: not {(5, 2025, 1), (7990, 2025, 1)} & rows)
+    table.merge(frame(spark, "student bigint, year int, rank int", [(5, 2025, 2), (7990, 2025, 0), (9000, 2025, 2)]))
+    assert distant >= 5
+    assert_same_rows(table.last_losers(), [(5, 2025, 1), (7990, 2025, 0)])
+
+
 def test_upserts_equal_a_dictionary_through_folding_and_expiry(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upsert, "MAX_FOLDERS", 3)
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
@@ -170,3 +184,26 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_rows_are_counted_as_they_are_written(spark, tmp_path):
     assert replace_table(spark.range(10).where(F.col("id") < 7), tmp_path.as_uri()).row_count == 7
+
+
+def test_approved_gold_without_a_year_is_served_even_after_a_yearly_edition(spark, tmp_path):
+    publish_editions(editions(spark, (2021, 1, 5)), str(tmp_path))
+    yearless = editions(spark, (0, 2, 7)).drop("ano")
+    assert publish_editions(yearless, str(tmp_path)) == [Verdict(0, [])]
+    assert_same_rows(read_table(spark, str(tmp_path)), yearless)
+
+
+def test_a_failed_rebuild_leaves_the_old_table_readable(spark, tmp_path):
+    replace_table(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="failed for the test"):
+        replace_table(spark.range(9).selectExpr("if(id < 8, id, raise_error('failed for the test')) id"), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 3
+
+
+@pytest.mark.parametrize("name", ["a.docx", "notes.txt", "zz"])
+def test_one_foreign_file_among_thousands_of_parts_stops_a_replacement(spark, tmp_path, name):
+    for file in [*(f"part-{number:05d}.parquet" for number in range(2000)), name]:
+        (tmp_path / file).touch()
+    with pytest.raises(NotATableError, match=name):
+        replace_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / name).exists()

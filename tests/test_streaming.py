@@ -23,7 +23,7 @@ from cartilha.streaming.replay import backfill, checkpoint_of, drain, event_stre
 from tests.support.odd_tables import START
 from tests.support.raw_files import csv_file
 from tests.support.stops import FolderStore, forget_last_batch, stop_before_commit
-from tests.support.tables import assert_same_rows, database, frame
+from tests.support.tables import assert_same_rows, database, frame, settings, spoil_files
 
 
 class Campaign:
@@ -70,6 +70,20 @@ def test_bronze_has_every_delivery_and_silver_each_accepted_event_once(spark, ca
     campaign.assert_gives(accepted.union(refused), events.stream_events_to_silver)
 
 
+def test_a_late_repeat_is_recognised_without_reading_the_events_in_between(spark, campaign):
+    def deliver(numbers):
+        rows = [(number, number, START, START, 1, 2026, None, 1, 1, 700.0) for number in numbers]
+        frame(spark, EVENTS.schema, rows).write.mode("append").parquet(campaign.inbox)
+        drain(events.events_to_silver(event_stream(spark, campaign.inbox), campaign.municipalities, *tables))
+
+    tables = campaign.table, campaign.other, str(campaign.root / "rejected")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        deliver(range(0, 80_000, 10))
+    assert spoil_files(Path(campaign.table), lambda rows: (10, 0) not in rows) >= 7
+    deliver([10, 80_000])
+    assert_same_rows(read_table(spark, tables[2]).where("batch = 1").select("id_evento"), [(80_000,)])
+
+
 def test_the_student_table_survives_restarts(spark, campaign):
     def table():
         return open_student_table(spark, campaign.table)
