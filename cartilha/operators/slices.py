@@ -5,16 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_DISTINCT_VALUES = 100_000
-
-
-def distinct_values(df: DataFrame, column: str) -> list:
-    """The non-null values of a column that numbers loads or editions, ascending; too many is an error."""
-    values = df.select(column).dropna().distinct().orderBy(column).limit(MAX_DISTINCT_VALUES + 1).collect()
-    if len(values) > MAX_DISTINCT_VALUES:
-        raise ValueError(f"{column} has over {MAX_DISTINCT_VALUES} values, too many to process one by one.")
-    return [value for (value,) in values]
-
 
 def ordered_slices(df: DataFrame, order: str, count: int) -> list[DataFrame]:
     """Up to ``count`` parts of similar size, each holding higher values of the non-null ``order`` than the last."""

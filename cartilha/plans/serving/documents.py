@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from cartilha.functions import all_not_null
 from cartilha.operators.dedup import first_per_key, nulls_last
 from cartilha.operators.layout import stack_tables, without_nan
-from cartilha.operators.slices import distinct_values
 from cartilha.scratch import scratch_folder
 from cartilha.sinks.documents import DocumentStore, read_documents, replace_documents
-from cartilha.sinks.versioned import VersionedTable
 from cartilha.sources.parquet import read_table
 from cartilha.sources.tables import GOLD_EDITIONS
+from cartilha.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -30,16 +29,18 @@ def export_gold(spark: SparkSession, gold: str, collection: str | DocumentStore)
     return written
 
 
-def merge_edition(collection: VersionedTable, edition: DataFrame) -> None:
-    """Give each municipality the document of the latest year in which it has appeared so far.
+def merge_editions(editions: DataFrame, collection: str) -> None:
+    """Give each municipality in a folder of JSON documents that of the latest year in which it has appeared so far.
 
-    Repeats within a year go to the smallest row, so neither the order of editions nor a repeated one matters.
+    Any number of editions take one aggregation, and the folder holds nothing but the current documents. Repeats
+    within a year go to the smallest row, so neither the order of editions nor a repeated one matters.
     """
-    rows = without_nan(edition.where(all_not_null("id_municipio", "ano")))
-    if collection.exists():
-        rows = stack_tables([collection.read(), rows])
+    spark = editions.sparkSession
+    rows = without_nan(editions.where(all_not_null("id_municipio", "ano")))
+    if Location(spark, collection).exists():
+        rows = stack_tables([rows, read_documents(spark, collection, rows.schema)])
     order = [-F.col("ano").cast("long"), *nulls_last(*rows.drop("id_municipio", "ano").columns)]
-    collection.replace(first_per_key(rows, ["id_municipio"], order))
+    replace_documents(first_per_key(rows, ["id_municipio"], order), collection)
 
 
 def document_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +51,7 @@ def document_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the archived editions one by one into a collection, and return each municipality's current document."""
-    editions = GOLD_EDITIONS.read(spark, data_dir)
-    collection = VersionedTable(spark, scratch_folder(spark, "collection"), "json")
-    for year in distinct_values(editions, "ano"):
-        merge_edition(collection, editions.where(F.col("ano") == year))
-    return collection.read() if collection.exists() else editions.limit(0)
+    """Merge the archived editions into a collection, and return each municipality's current document."""
+    collection = scratch_folder(spark, "collection")
+    merge_editions(GOLD_EDITIONS.read(spark, data_dir), collection)
+    return read_documents(spark, collection, GOLD_EDITIONS.schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import islice
 from typing import Protocol
 
@@ -13,10 +13,11 @@ from pyspark.sql.types import StructType
 
 from cartilha.operators.layout import without_nan
 from cartilha.scratch import scratch_folder, scratch_scope
+from cartilha.shipping import send_library
 from cartilha.sinks.parquet import ensure_replaceable, replace_table
 
 DOCUMENT_ID = "_id"
-DOCUMENTS_PER_CALL = 1000
+DOCUMENTS_PER_BATCH = 1000
 
 # Every document has every field; a missing value is an explicit null.
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -28,8 +29,8 @@ class DocumentStore(Protocol):
     def clear(self) -> None:
         """Remove every document."""
 
-    def put(self, documents: Mapping[str, dict]) -> None:
-        """Store documents by id, replacing any that has the same id. A retried task repeats its calls."""
+    def put(self, batches: Iterable[Mapping[str, dict]]) -> None:
+        """Store all of one task's documents by id, replacing any with the same id. A retried task repeats its call."""
 
 
 def replace_documents(df: DataFrame, collection: str | DocumentStore) -> int:
@@ -58,9 +59,9 @@ def put_documents(df: DataFrame, store: DocumentStore) -> None:
     """Send the rows to the store from all tasks at once, under the ids in the ``DOCUMENT_ID`` column."""
 
     def send(rows: Iterator[Row]) -> None:
-        while chunk := list(islice(rows, DOCUMENTS_PER_CALL)):
-            store.put({document_id: json.loads(text) for document_id, text in chunk})
+        store.put(iter(lambda: {key: json.loads(text) for key, text in islice(rows, DOCUMENTS_PER_BATCH)}, {}))
 
+    send_library(df.sparkSession)
     fields = [name for name in df.columns if name != DOCUMENT_ID]
     df.select(DOCUMENT_ID, F.to_json(F.struct(*fields), JSON_OPTIONS)).foreachPartition(send)
 

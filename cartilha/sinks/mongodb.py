@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from types import ModuleType
 
@@ -20,12 +20,13 @@ class MongoCollection:
         with _pymongo().MongoClient(self.uri) as client:
             client[self.database][self.collection].delete_many({})
 
-    def put(self, documents: Mapping[str, dict]) -> None:
-        """Store documents by id in one bulk request."""
+    def put(self, batches: Iterable[Mapping[str, dict]]) -> None:
+        """Store documents by id over one connection, in one bulk request per batch."""
         pymongo = _pymongo()
-        writes = [pymongo.ReplaceOne({"_id": key}, document, upsert=True) for key, document in documents.items()]
         with pymongo.MongoClient(self.uri) as client:
-            client[self.database][self.collection].bulk_write(writes, ordered=False)
+            for batch in batches:
+                writes = [pymongo.ReplaceOne({"_id": key}, document, upsert=True) for key, document in batch.items()]
+                client[self.database][self.collection].bulk_write(writes, ordered=False)
 
 
 def _pymongo() -> ModuleType:

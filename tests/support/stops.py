@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
@@ -50,9 +50,10 @@ class FolderStore:
         for file in self.folder.glob("*.json"):
             file.unlink()
 
-    def put(self, documents: Mapping[str, dict]) -> None:
-        for key, document in documents.items():
-            (self.folder / f"{key}.json").write_text(json.dumps(document))
+    def put(self, batches: Iterable[Mapping[str, dict]]) -> None:
+        for batch in batches:
+            for key, document in batch.items():
+                (self.folder / f"{key}.json").write_text(json.dumps(document))
 
     def documents(self) -> list[dict]:
         return [json.loads(file.read_text()) for file in self.folder.glob("*.json")]

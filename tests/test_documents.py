@@ -8,9 +8,8 @@ from unittest.mock import MagicMock
 import pytest
 
 from cartilha.errors import MissingTableError
-from cartilha.plans.serving.documents import export_gold, merge_edition
+from cartilha.plans.serving.documents import export_gold, merge_editions
 from cartilha.sinks.mongodb import MongoCollection
-from cartilha.sinks.versioned import VersionedTable
 from cartilha.sources.tables import GOLD_EDITIONS
 from tests.support.stops import FolderStore
 from tests.support.tables import assert_same_rows, files_under, frame
@@ -37,7 +36,7 @@ def test_exporting_twice_leaves_one_flat_utf8_document_per_row(spark, gold, tmp_
 
 def test_a_store_is_cleared_and_refilled(spark, gold, tmp_path):
     store = FolderStore(tmp_path)
-    store.put({"stale": {"id_municipio": 99}})
+    store.put([{"stale": {"id_municipio": 99}}])
     assert [export_gold(spark, str(gold), store) for _ in range(2)] == [3, 3]
     assert_same_rows([document.values() for document in store.documents()], DOCUMENTS)
 
@@ -59,18 +58,21 @@ def test_an_old_or_repeated_edition_does_not_displace_a_newer_document(spark, tm
     older = [(1, "Antigo", "JA", 5, 700.0, "a", 2020), (2, "Só Antes", "OR", 1, 750.0, "b", 2020)]
     newer = [(1, None, "JA", 1, 1.0, "c", 2021), (1, "Novo", None, None, None, None, 2021)]
     for edition in (newer, older, newer):
-        merge_edition(VersionedTable(spark, str(tmp_path), "json"), frame(spark, GOLD_EDITIONS.schema, edition))
-    assert_same_rows(VersionedTable(spark, str(tmp_path)).read(), [newer[1], older[1]])
+        merge_editions(frame(spark, GOLD_EDITIONS.schema, edition), str(tmp_path))
+    lines = [line for file in tmp_path.rglob("*.json") for line in file.read_text(encoding="utf-8").splitlines()]
+    assert_same_rows([json.loads(line).values() for line in lines], [newer[1], older[1]])
+    assert spark.read.json(str(tmp_path)).count() == 2
 
 
-def test_mongodb_gets_upserts_by_id(monkeypatch):
+def test_mongodb_gets_upserts_by_id_over_one_connection_per_task(monkeypatch):
     # A stand-in for the client library, and a made-up address.
     pymongo = MagicMock()
     monkeypatch.setitem(sys.modules, "pymongo", pymongo)
     store = MongoCollection("mongodb://example.invalid", "analytics", "municipios")
     store.clear()
-    store.put({"a": {"ano": 2025}})
+    store.put([{"a": {"ano": 2025}}, {"b": {"ano": 2026}}])
     collection = pymongo.MongoClient.return_value.__enter__.return_value["analytics"]["municipios"]
     collection.delete_many.assert_called_once_with({})
-    pymongo.ReplaceOne.assert_called_once_with({"_id": "a"}, {"ano": 2025}, upsert=True)
-    collection.bulk_write.assert_called_once_with([pymongo.ReplaceOne.return_value], ordered=False)
+    pymongo.ReplaceOne.assert_any_call({"_id": "a"}, {"ano": 2025}, upsert=True)
+    collection.bulk_write.assert_called_with([pymongo.ReplaceOne.return_value], ordered=False)
+    assert (pymongo.MongoClient.call_count, collection.bulk_write.call_count) == (2, 2)
