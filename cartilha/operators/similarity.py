@@ -5,8 +5,8 @@ choice of two pieces everything outside them survives unchanged in the misspelt
 most one character per edit. Both sides hash that surviving text for every choice, an equi-join on the
 hash finds the candidates, and the true distance is computed for those alone.
 
-The number of hashes per name is fixed, whatever the name's length, and each covers three quarters of
-the name, so names that merely share a common word do not meet.
+Each hash covers three quarters of a name. Where many names share even that, they can differ only in the two pieces
+left out, so such a crowded bucket is divided again, in the same way, by the text of those pieces.
 """
 
 from __future__ import annotations
@@ -17,9 +17,16 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.concurrency import run_together
+from cartilha.operators.layout import stack_tables
+from cartilha.scratch import materialize
+
 MAX_EDITS = 2
 SEGMENTS = 8
 
+# A bucket with more known names than this is divided again.
+CROWDED = 64
+
 # How an edit changes the length of its piece: by a deletion, a substitution or nothing, an insertion.
 _GROWTH = (-1, 0, 1)
 
@@ -32,24 +39,56 @@ def within_two_edits(
     Returns the ``same`` columns, both names and ``distance``: the fewest insertions, deletions and
     substitutions of one character that turn one name into the other.
     """
-    probes = _signatures(typed, typed_name, same, _GROWTH)
-    index = _signatures(known, known_name, same, growth=(0,))
-    # Spark's size estimate misses that each name becomes many rows, so it must not be left to pick a broadcast.
+
+    def numbered(names: DataFrame) -> DataFrame:
+        return materialize(names.dropna().distinct().withColumn("_id", F.monotonically_increasing_id()), "names")
+
+    def texts(names: DataFrame, name: str) -> DataFrame:
+        return names.select("_id", F.xxhash64(F.lit(0), *same), name).toDF("id", "bucket", "text")
+
+    sides = [typed.select(*same, typed_name), known.select(*same, known_name)]
+    typed, known = run_together(typed.sparkSession, numbered, sides)
     return (
-        probes.join(index.hint("merge"), ["signature", *same])
+        candidate_pairs(texts(typed, typed_name), texts(known, known_name))
+        .distinct()
+        .join(typed.withColumnRenamed("_id", "typed_id").hint("merge"), "typed_id")
+        .join(known.withColumnRenamed("_id", "known_id").hint("merge"), ["known_id", *same])
         .select(*same, typed_name, known_name, F.levenshtein(typed_name, known_name, MAX_EDITS).alias("distance"))
         .where(F.col("distance") >= 0)
-        .distinct()
     )
 
 
-def _signatures(df: DataFrame, name: str, same: Sequence[str], growth: Sequence[int]) -> DataFrame:
-    """One hash per distinct name, choice of two damaged pieces, and change in the length of each."""
+def candidate_pairs(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """``typed_id`` and ``known_id``, with repeats, of at least all texts within two edits that share a bucket.
+
+    Both tables have an ``id``, a ``bucket`` and a ``text``. Only ids and hashes are shuffled.
+    """
+    spread = typed.repartition(int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    probes, index = _signatures(spread, _GROWTH), _signatures(known, growth=(0,))
+    sizes = index.groupBy("bucket").agg(F.count("*").alias("names"), F.max(F.length("text")).alias("length"))
+    crowded = sizes.where((F.col("names") > CROWDED) & (F.col("length") > MAX_EDITS)).select("bucket")
+    crowded = materialize(crowded, "buckets")
+
+    def pairs_with(names: DataFrame) -> DataFrame:
+        # Spark's size estimate misses that each name becomes many rows, so it must not be left to pick a broadcast.
+        known_ids = names.select("bucket", F.col("id").alias("known_id")).hint("merge")
+        return probes.select("bucket", F.col("id").alias("typed_id")).join(known_ids, "bucket").drop("bucket")
+
+    if crowded.isEmpty():
+        return pairs_with(index)
+    rests = [materialize(side.join(crowded, "bucket", "left_semi"), "rests") for side in (probes, index)]
+    return stack_tables([pairs_with(index.join(crowded, "bucket", "left_anti")), candidate_pairs(*rests)])
+
+
+def _signatures(texts: DataFrame, growth: Sequence[int]) -> DataFrame:
+    """For each choice of two damaged pieces and of their change in length: the new ``bucket``, and their ``text``."""
     choices = [
         f"named_struct('first', {first}, 'second', {second}, 'first_growth', {a}, 'second_growth', {b})"
         for (first, second), a, b in product(combinations(range(SEGMENTS), 2), growth, growth)
+        # Two neighbouring pieces are one stretch, of which only the whole change in length matters.
+        if second > first + 1 or a == b or b == 0
     ]
-    text, first, second = F.col(name), F.col("first"), F.col("second")
+    text, first, second = F.col("text"), F.col("first"), F.col("second")
     middle_shift = F.col("first_growth")
     tail_shift = middle_shift + F.col("second_growth")
     known_length = F.col("length") - tail_shift
@@ -57,13 +96,20 @@ def _signatures(df: DataFrame, name: str, same: Sequence[str], growth: Sequence[
     def start_of(piece: Column) -> Column:
         return (piece * known_length / SEGMENTS).cast("int")
 
-    head = F.left(text, start_of(first))
-    middle = F.substr(text, start_of(first + 1) + middle_shift + 1, start_of(second) - start_of(first + 1))
-    tail = F.substr(text, start_of(second + 1) + tail_shift + 1)
+    def between(start: Column, end: Column) -> Column:
+        return F.substr(text, start + 1, end - start)
+
+    first_start, first_end = start_of(first), start_of(first + 1) + middle_shift
+    second_start, second_end = start_of(second) + middle_shift, start_of(second + 1) + tail_shift
+    surviving = F.left(text, first_start), between(first_end, second_start), F.substr(text, second_end + 1)
     return (
-        df.select(*same, name)
-        .distinct()
-        .withColumn("length", F.length(text))
+        texts.withColumn("length", F.length(text))
         .select("*", F.inline(F.expr(f"array({', '.join(choices)})")))
-        .select(*same, name, F.xxhash64(known_length, first, second, head, middle, tail).alias("signature"))
+        .select(
+            "id",
+            F.xxhash64("bucket", known_length, first, second, *surviving).alias("bucket"),
+            F.when(second == first + 1, between(first_start, second_end))
+            .otherwise(F.concat(between(first_start, first_end), between(second_start, second_end)))
+            .alias("text"),
+        )
     )

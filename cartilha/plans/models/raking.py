@@ -6,7 +6,8 @@ that weighted children equal enrolment in every municipality, network and locati
 Once the few network and location factors are known, each municipality's factor follows from its own cells.
 So only those few are solved for, by Newton's method: in each pass tasks reduce their municipalities to one
 small matrix per year, Spark adds the matrices up, and the step is taken from the sum. This needs a handful of
-passes where adjusting one margin at a time needs dozens.
+passes where adjusting one margin at a time needs dozens. That slower way needs no matrix, and takes over when the
+table has so many years and codes that the matrix would not be small.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions import all_not_null
+from cartilha.operators.joins import lookup
 from cartilha.plans.students import MUNICIPALITY_YEAR, is_scored
 from cartilha.scratch import materialize
 from cartilha.sources.tables import STUDENTS
@@ -28,10 +30,10 @@ MARGINS = ("tp_dependencia", "tp_localizacao")
 
 # The solution is accepted once a step changes no weight by more than this share; the error left is far smaller.
 TOLERANCE = 1e-4
-MAX_PASSES = 200
+MAX_PASSES = 10_000
 
 # A kind is a combination of year, network and location. Real data has eight a year.
-MAX_KINDS = 4096
+KINDS_IN_A_MATRIX = 512
 
 _KIND = ["ano", *MARGINS]
 
@@ -60,6 +62,8 @@ def rake(cells: DataFrame) -> DataFrame:
     """Add each cell's ``weight``."""
     cells = materialize(cells, "cells")
     kinds = _find_kinds(cells)
+    if kinds is None:
+        return _adjust_margins_in_turn(cells)
     if not kinds.values:
         return cells.withColumn("weight", F.lit(1.0))
     position = F.array_position(F.lit([list(kind) for kind in kinds.values]), F.array(*_KIND))
@@ -76,10 +80,29 @@ def attendance_raking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rake(attendance_cells(STUDENTS.read(spark, data_dir)))
 
 
-def _find_kinds(cells: DataFrame) -> _Kinds:
-    rows = cells.groupBy(*_KIND).sum("enrolled").orderBy(*_KIND).limit(MAX_KINDS + 1).collect()
-    if len(rows) > MAX_KINDS:
-        raise ValueError(f"Over {MAX_KINDS} combinations of {', '.join(_KIND)}: these columns should hold few codes.")
+def _adjust_margins_in_turn(cells: DataFrame) -> DataFrame:
+    """Scale the weights to each margin in turn until they settle. Nothing but the size of a step leaves the tasks."""
+    weighted, last_step = cells.withColumn("weight", F.lit(1.0)), 0.0
+    for _ in range(MAX_PASSES):
+        weighted = weighted.withColumn("before", F.col("weight"))
+        for margin in ("co_municipio", *MARGINS):
+            shortfall = F.sum("enrolled") / F.sum(F.col("weight") * F.col("scored"))
+            scaled = lookup(weighted, weighted.groupBy("ano", margin).agg(shortfall.alias("factor")), ["ano", margin])
+            weighted = scaled.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+            weighted = materialize(weighted, "weights")
+        (step,) = weighted.select(F.max(F.abs(F.log(F.col("weight") / F.col("before"))))).first()
+        # Steps shrink by a steady ratio, so all further ones add up to step² / (last step - step).
+        if step < TOLERANCE / 100 and step * step <= TOLERANCE / 100 * max(last_step - step, 1e-12):
+            return weighted.select(*cells.columns, "weight")
+        last_step = step
+    raise ArithmeticError(f"The weights did not settle in {MAX_PASSES} passes.")
+
+
+def _find_kinds(cells: DataFrame) -> _Kinds | None:
+    """None if there are too many for a matrix."""
+    rows = cells.groupBy(*_KIND).sum("enrolled").orderBy(*_KIND).limit(KINDS_IN_A_MATRIX + 1).collect()
+    if len(rows) > KINDS_IN_A_MATRIX:
+        return None
     values = [tuple(row[:-1]) for row in rows]
     factors = [{(year, margin, level) for margin, level in zip(MARGINS, levels)} for year, *levels in values]
     all_factors = sorted(set().union(*factors))

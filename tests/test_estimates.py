@@ -3,6 +3,8 @@
 import math
 from collections import defaultdict
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -115,6 +117,13 @@ def test_raking_settles_on_degenerate_cells(spark, cells):
     assert_raked(rake(frame(spark, CELLS, cells)).toPandas())
 
 
+def test_raking_settles_on_thousands_of_combinations_of_year_network_and_location(spark):
+    random = np.random.default_rng(1)
+    places = product(range(25), range(4), range(100), range(2))
+    cells = [(*place, 20, int(random.integers(12, 21))) for place in places]
+    assert_raked(rake(frame(spark, CELLS, cells)).toPandas())
+
+
 def assert_good_clusters(profiles: pd.DataFrame):
     profiles = profiles.sort_values(["mean_score", "id_municipio"])
     varying = [name for name in FEATURES if profiles[name].nunique() > 1]

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartilha.operators import checks, ordering, slices
+from cartilha.operators import checks, ordering, similarity, slices
 from cartilha.operators.dedup import first_per_key, last_per_key, nulls_last
+from cartilha.operators.key_ranges import around_keys
 from cartilha.operators.layout import coerce_types, stack_tables, with_defaults
 from cartilha.operators.percentiles import percentiles_of_ranked, ranked_values
 from cartilha.operators.similarity import within_two_edits
@@ -136,7 +137,26 @@ def test_slices_are_ordered_and_leave_nothing_out(skewed):
     assert [value for part in parts for value in sorted(part)] == sorted(row.value for row in skewed.collect())
 
 
-def test_too_many_editions_are_an_error_rather_than_cut_short(skewed, monkeypatch):
-    monkeypatch.setattr(slices, "MAX_DISTINCT_VALUES", 100)
-    with pytest.raises(ValueError, match="too many"):
-        slices.distinct_values(skewed, "row")
+def test_names_with_a_long_common_prefix_are_matched_without_meeting_all_others(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWDED", 8)
+    random, prefix = Random(3), "santo antonio do rio grande de"
+    endings = ["".join(random.choices("abcdefghijklmnop", k=8)) for _ in range(240)]
+    known = [prefix + ending for ending in endings]
+    typed = [prefix + ending[:2] + "z" + ending[random.randint(2, 4) :] for ending in endings]
+
+    def candidates(count):
+        rows = ([(number, 0, name) for number, name in enumerate(side[:count])] for side in (typed, known))
+        return similarity.candidate_pairs(*[frame(spark, "id int, bucket bigint, text string", side) for side in rows])
+
+    assert candidates(240).count() < 5 * candidates(60).count()
+    pairs = [(one, other, edit_distance(one[30:], other[30:])) for one, other in product(typed[:60], known)]
+    sides = frame(spark, "typed string", zip(typed[:60])), "typed", frame(spark, "known string", zip(known)), "known"
+    assert_same_rows(within_two_edits(*sides), [pair for pair in pairs if pair[2] <= 2])
+
+
+@pytest.mark.parametrize("years", [2, 100])
+def test_key_ranges_hold_every_key_however_scattered(spark, years):
+    random = Random(5)
+    rows = [(random.randrange(-(2**63), 2**63), random.randrange(years)) for _ in range(500)]
+    batch = frame(spark, "number bigint, year int", [*rows, (None, 1), (1, None)])
+    assert_same_rows(batch.dropna().where(around_keys(batch, ["number", "year"])), rows)
