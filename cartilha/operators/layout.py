@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import nan_to_null
 from cartilha.functions.parsing import parse_decimal, parse_local_decimal, parse_whole_number
+from cartilha.functions.text import BLANKS
 
 
 def without_nan(df: DataFrame) -> DataFrame:
@@ -44,5 +45,5 @@ def _coerce(value: Column, data_type: str, decimal_comma: bool) -> Column:
     if data_type == "string":
         return text
     if data_type == "double":
-        return (parse_local_decimal if decimal_comma else parse_decimal)(F.trim(text))
-    return parse_whole_number(F.trim(text), data_type)
+        return (parse_local_decimal if decimal_comma else parse_decimal)(F.btrim(text, F.lit(BLANKS)))
+    return parse_whole_number(F.btrim(text, F.lit(BLANKS)), data_type)

@@ -1,61 +1,119 @@
-"""Converting a raw folder into bronze Parquet tables."""
+"""Converting a raw folder into bronze Parquet tables.
+
+A source is the folder ``<raw>/<source>`` or the single file ``<raw>/<source>.<format>``. Its table is partitioned by
+load, and each row keeps its file, line and load stamp. Every file is judged by its own bytes: a bad one adds nothing
+and stops nothing. The outcome for each file is stored beside the tables (see ``ledger``).
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.concurrency import run_together
-from cartilha.functions.numbers import total
-from cartilha.operators.dedup import last_per_key
-from cartilha.operators.layout import stack_tables, with_defaults
+from cartilha.functions import named
+from cartilha.operators.joins import lookup
+from cartilha.operators.layout import stack_tables
 from cartilha.plans.ingestion.archive import unpack_raw_folder
+from cartilha.plans.ingestion.ledger import FILE_VERSION, LOADED, SKIPPED, FileLedger, load_columns
+from cartilha.plans.students import LOAD
 from cartilha.scratch import materialize, scratch_folder
-from cartilha.sinks.parquet import replace_table
-from cartilha.sources.delimited import delimited_header, read_delimited
-from cartilha.sources.inference import with_inferred_types
-from cartilha.sources.inventory import data_bytes, list_files
-from cartilha.sources.raw import CSV_SOURCES, EMPTY, RAW_SOURCES, UNREADABLE, RawSource
-from cartilha.sources.workbooks import read_workbooks, workbook_header
+from cartilha.sinks.parquet import replace_partition, replace_table
+from cartilha.sources.delimited import read_delimited
+from cartilha.sources.inventory import data_bytes
+from cartilha.sources.raw import (
+    ADDED_COLUMNS,
+    CSV_SOURCES,
+    RAW_SOURCES,
+    RawFiles,
+    RawSource,
+    column_name,
+    find_files,
+    heading_of,
+)
+from cartilha.sources.workbooks import read_workbooks
 from cartilha.storage import Location, join_path
 
-LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
-
-_READERS = {"csv": (read_delimited, delimited_header), "xlsx": (read_workbooks, workbook_header)}
+_READERS = {"csv": read_delimited, "xlsx": read_workbooks}
 
 
 def ingest(
-    spark: SparkSession, raw: str, bronze: str, sources: Sequence[RawSource] = RAW_SOURCES, own_headers: bool = False
+    spark: SparkSession, raw: str, bronze: str, sources: Sequence[RawSource] = RAW_SOURCES, lossless: bool = True
 ) -> DataFrame:
     """Replace each source's bronze table with the records of its sound files, and report on every file.
 
-    A source is the folder ``<raw>/<source>`` or the single file ``<raw>/<source>.<format>``. Columns whose values
-    are all numbers are stored as numbers and mixed ones as text; each row keeps its file and line. A bad file
-    adds nothing and stops nothing, and a source without files keeps the table it had. With ``own_headers``,
-    files are held to the header of their source's largest file instead of the declared one.
-
-    The report has ``fonte``, ``caminho``, ``status``, ``row_count`` (as stored), ``size_bytes`` and ``problem``.
+    Columns get their declared types. A column with a value that does not fit stays text or, unless ``lossless``, gets
+    null there. For files with further columns, pass ``source.requiring(...)``. A file that has not changed keeps its
+    load number and stamp, and the others form a new load. A source without files keeps the table it had.
     """
-    listed = materialize(_list_sources(spark, raw, sources), "listing")
-    largest_files = dict(last_per_key(listed, ["fonte"], ["size_bytes"]).select("fonte", "path").collect())
+    found = find_files(spark, raw, sources)
 
     def convert(source: RawSource) -> DataFrame:
-        """Write the source's table; return its files' verdicts and their stored rows."""
-        if source.name not in largest_files:
-            return spark.range(0, 1, 1, 1).select(F.lit(source.name).alias("fonte"))
-        largest = largest_files[source.name]
-        read, read_header = _READERS[source.file_format]
-        if own_headers:
-            source = source.with_header(read_header(spark, join_path(raw, largest)) or source.header)
-        delivery = read(spark, join_path(raw, largest.partition("/")[0]), source)
-        records = with_inferred_types(delivery.records, delivery.patterns, source.columns)
-        stored = replace_table(records, bronze_path(bronze, source))
-        facts = [delivery.files.withColumn("was_read", F.lit(True)), stored.rows.groupBy("caminho").count()]
-        return stack_tables(facts).withColumn("fonte", F.lit(source.name))
-
-    return _report(stack_tables([listed, *run_together(spark, convert, sources)]))
+        if not found[source.name].count:
+            return _skipped(spark, source)
+        ledger, table = FileLedger(spark, bronze, source), bronze_path(bronze, source)
+        delivery = _READERS[source.file_format](found[source.name], source, lossless)
+        number = ledger.last_load() + 1
+        load = load_columns(number)
+        files, records = delivery.files.withColumns(load), delivery.records.withColumns(load)
+        if number > 1:
+            earlier = ledger.entries().select(*FILE_VERSION, *load)
+            kept_or_new = {name: F.coalesce(name, value) for name, value in load.items()}
+            files = materialize(delivery.files.join(earlier, FILE_VERSION, "left").withColumns(kept_or_new), "files")
+            records = lookup(delivery.records, files.select("caminho", *load), "caminho")
+        if not replace_table(records, table, [LOAD]).row_count:
+            # A partitioned table without rows has no file to tell its columns.
+            replace_partition(records, table, LOAD, number)
+        replace_table(files, ledger.path, [LOAD])
+        return ledger.report()
+
+    return stack_tables(run_together(spark, convert, sources))
+
+
+def load_new_files(spark: SparkSession, raw: str, bronze: str, source: RawSource) -> int | None:
+    """Add the source's files that bronze has not had yet as its next load, and return that load's number, if any.
+
+    Earlier loads are never rewritten. A refused file is tried again once it has changed. The ledger is written last,
+    so after a stop the unfinished load is simply made again.
+    """
+    ledger, table = FileLedger(spark, bronze, source), bronze_path(bronze, source)
+    entries = ledger.entries()
+    listing = find_files(spark, raw, [source])[source.name].listing.join(entries, FILE_VERSION, "left_anti")
+    listing = listing.join(entries.where(F.isnull("problem")), "caminho", "left_anti")
+    files = RawFiles.measured(raw, materialize(listing, "listing"))
+    if not files.count:
+        return None
+    number = ledger.last_load() + 1
+    if number > 1:
+        # A column that an earlier load kept as text has to be text in all of them.
+        stored = dict(spark.read.parquet(table).dtypes)
+        schema = {name: stored.get(column_name(name), kind) for name, kind in source.schema.items()}
+        source = replace(source, schema=schema)
+    delivery, load = _READERS[source.file_format](files, source), load_columns(number)
+    replace_partition(delivery.records.withColumns(load), table, LOAD, number)
+    replace_partition(delivery.files.withColumns(load), ledger.path, LOAD, number)
+    return number
+
+
+def column_coverage(records: DataFrame, report: DataFrame) -> DataFrame:
+    """Per loaded file of a report and column of its bronze table: the file's rows, and how many have a value there.
+
+    A file that was not loaded has one row, without a ``column_name``.
+    """
+    names = [name for name in records.columns if name not in ADDED_COLUMNS]
+    counts = F.array(*[F.count(named(name)) for name in names])
+    stored = records.groupBy("caminho").agg(F.count("*").alias("row_count"), counts.alias("counts"))
+    headings = F.when(F.col("status") == LOADED, F.lit(list(map(heading_of, names))))
+    return (
+        report.select("caminho", "status")
+        .join(stored, "caminho", "left")
+        .select("*", F.posexplode_outer(headings).alias("index", "column_name"))
+        .select("caminho", "column_name", "status", "row_count", F.get("counts", "index").alias("filled"))
+        .fillna(0)
+    )
 
 
 def bronze_path(bronze: str, source: RawSource) -> str:
@@ -86,34 +144,12 @@ def storage_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _list_sources(spark: SparkSession, raw: str, sources: Sequence[RawSource]) -> DataFrame:
-    """Every file of the sources, with its ``path`` in the raw folder and its ``caminho`` in its source."""
-    entries = [name for source in sources for name in (source.name, f"{source.name}.{source.file_format}")]
-    return list_files(spark, raw, only=entries).select(
-        F.regexp_extract("caminho", r"\A[^/.]*", 0).alias("fonte"),
-        F.col("caminho").alias("path"),
-        F.regexp_replace("caminho", r"\A[^/]*/", "").alias("caminho"),
-        "size_bytes",
-    )
-
-
-def _report(facts: DataFrame) -> DataFrame:
-    """Gather what is known of each file. Readers never see one that is empty or compressed; the listing does."""
-    unknown = {"was_read": F.lit(False), "problem": F.lit(None).cast("string"), "count": F.lit(0)}
-    problem = (
-        F.when(F.col("caminho").isNull(), "no files")
-        .when(F.max("was_read"), F.max("problem"))
-        .when(F.max("size_bytes") == 0, EMPTY)
-        .otherwise(UNREADABLE)
-    )
-    status = F.when(F.col("caminho").isNull(), SKIPPED).when(problem.isNull(), LOADED).otherwise(FAILED)
-    return (
-        with_defaults(facts, unknown)
-        .groupBy("fonte", "caminho")
-        .agg(
-            status.alias("status"),
-            total("count").alias("row_count"),
-            F.max("size_bytes").alias("size_bytes"),
-            problem.alias("problem"),
-        )
+def _skipped(spark: SparkSession, source: RawSource) -> DataFrame:
+    return spark.range(0, 1, 1, 1).select(
+        F.lit(source.name).alias("fonte"),
+        F.lit(None).cast("string").alias("caminho"),
+        F.lit(SKIPPED).alias("status"),
+        F.lit(0).cast("long").alias("row_count"),
+        F.lit(None).cast("long").alias("size_bytes"),
+        F.lit("no files").alias("problem"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import lookup
-from cartilha.scratch import materialize, scratch_folder
+from cartilha.scratch import scratch_folder
 from cartilha.sources.inventory import list_files
 from cartilha.sources.landing import unpack_files
 from cartilha.sources.tables import RAW_ARCHIVE
@@ -14,8 +14,7 @@ from cartilha.sources.tables import RAW_ARCHIVE
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` with its size, and the total of its ``<layer>/<table>`` folder."""
-    # Listed once, so that the totals agree with the files even while the lake changes.
-    files = materialize(list_files(spark, root), "listing").withColumn("folder", F.substring_index("caminho", "/", 2))
+    files = list_files(spark, root).withColumn("folder", F.substring_index("caminho", "/", 2))
     folders = files.groupBy("folder").agg(F.sum("size_bytes").alias("folder_bytes"))
     size_kb = (F.col("size_bytes") / 1024).alias("size_kb")
     return lookup(files, folders, "folder").select("caminho", "folder", "size_bytes", size_kb, "folder_bytes")

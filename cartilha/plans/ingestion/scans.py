@@ -2,38 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.concurrency import run_together
 from cartilha.operators.layout import stack_tables
 from cartilha.plans.ingestion.archive import unpack_raw_folder
-from cartilha.sources.delimited import read_delimited, with_declared_types
-from cartilha.sources.inference import type_census
-from cartilha.sources.raw import CSV_SOURCES, MUNICIPAL_TARGET_FILES, STUDENT_FILES, RawSource
-from cartilha.sources.workbooks import read_typed_workbooks
-from cartilha.storage import join_path
+from cartilha.sources.delimited import read_delimited
+from cartilha.sources.inference import KIND_COUNTS, type_census
+from cartilha.sources.raw import CSV_SOURCES, MUNICIPAL_TARGET_FILES, STUDENT_FILES, RawFiles, RawSource, find_files
+from cartilha.sources.workbooks import read_workbooks
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every sound student CSV file, typed by the declared schema, each with its file."""
-    folder = join_path(unpack_raw_folder(spark, data_dir, [STUDENT_FILES]), STUDENT_FILES.name)
-    delivery = read_delimited(spark, folder, STUDENT_FILES, count_kinds=False)
-    return with_declared_types(delivery.records, STUDENT_FILES).drop("linha")
+    (files,) = _archived_files(spark, data_dir, [STUDENT_FILES]).values()
+    return read_delimited(files, STUDENT_FILES).records.drop("linha")
 
 
 def excel_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipal targets in every sound workbook, keeping text such as ``> 80`` found among the numbers."""
-    folder = join_path(unpack_raw_folder(spark, data_dir, [MUNICIPAL_TARGET_FILES]), MUNICIPAL_TARGET_FILES.name)
-    return read_typed_workbooks(spark, folder, MUNICIPAL_TARGET_FILES)
+    (files,) = _archived_files(spark, data_dir, [MUNICIPAL_TARGET_FILES]).values()
+    records = read_workbooks(files, MUNICIPAL_TARGET_FILES).records
+    return records.withColumn("linha", F.col("linha").cast("int")).withColumnRenamed("linha", "sheet_row")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each raw CSV column really holds, and so which columns are mixed and must stay text in bronze."""
-    raw = unpack_raw_folder(spark, data_dir, CSV_SOURCES)
+    files = _archived_files(spark, data_dir, CSV_SOURCES)
 
     def census(source: RawSource) -> DataFrame:
-        patterns = read_delimited(spark, join_path(raw, source.name), source).patterns
-        return type_census(patterns, source.header).select(F.lit(source.name).alias("fonte"), "*")
+        counts = type_census(read_delimited(files[source.name], source, lossless=True).kinds)
+        heading = F.upper("column_name").alias("column_name")
+        return counts.select(F.lit(source.name).alias("fonte"), heading, *KIND_COUNTS, "inferred_type")
 
     return stack_tables(run_together(spark, census, CSV_SOURCES))
+
+
+def _archived_files(spark: SparkSession, data_dir: str, sources: Sequence[RawSource]) -> dict[str, RawFiles]:
+    return find_files(spark, unpack_raw_folder(spark, data_dir, sources), sources)

@@ -7,6 +7,7 @@ the later layers, and simply running again after a stop neither loses nor double
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,40 +22,51 @@ from cartilha.plans.ingestion.archive import unpack_raw_folder
 from cartilha.plans.ingestion.bronze import bronze_path, ingest
 from cartilha.plans.medallion.gold import build_official_gold, computed_gold
 from cartilha.plans.medallion.silver import BRONZE_STAMP, build_silver, integrate
+from cartilha.plans.medallion.student_fact import build_student_fact, literacy_with_next_target
+from cartilha.plans.students import LOAD
 from cartilha.scratch import scratch_folder
 from cartilha.sinks.documents import read_documents, replace_documents
-from cartilha.sinks.parquet import StoredTable, replace_table
+from cartilha.sinks.parquet import StoredTable, replace_partition, replace_table
 from cartilha.sources.inventory import data_bytes, list_files
-from cartilha.sources.raw import MUNICIPALITY_FILES, STUDENT_FILES
-from cartilha.sources.tables import MUNICIPALITIES, STUDENTS
+from cartilha.sources.raw import CSV_SOURCES, MUNICIPAL_TARGET_FILES, MUNICIPALITY_FILES, STUDENT_FILES, RawSource
+from cartilha.sources.tables import MUNICIPAL_TARGETS, MUNICIPALITIES, STUDENTS
 from cartilha.storage import Location, join_path
 
 log = logging.getLogger(__name__)
 
 # Where each table lies under a lake root.
-BRONZE_MUNICIPALITIES = "bronze/municipios"
-BRONZE_STUDENTS = "bronze/alunos"
+BRONZE = "bronze"
+BRONZE_MUNICIPALITIES = f"{BRONZE}/{MUNICIPALITIES.lake_name}"
+BRONZE_STUDENTS = f"{BRONZE}/{STUDENTS.lake_name}"
 SILVER = "silver/dados_integrados"
+STUDENT_FACT = "silver/fato_alunos"
 GOLD = "gold/indicador_alfabetizacao"
+LITERACY_GOLD = "gold/alfabetizacao_e_metas"
 SERVING = "serving/municipios"
 
-_CHAIN_SOURCES = (STUDENT_FILES, MUNICIPALITY_FILES)
+_SERVING_SOURCES = (STUDENT_FILES, MUNICIPALITY_FILES)
+_INDICATOR_SOURCES = (*CSV_SOURCES, MUNICIPAL_TARGET_FILES)
 
 
 @dataclass(frozen=True)
 class MedallionRun:
-    """What a run stored: one row per table with its counts and size, and one per file with its size."""
+    """What a run stored under ``root``: one row per table, with its counts and size."""
 
+    root: str
     tables: DataFrame
-    files: DataFrame
+
+    @property
+    def files(self) -> DataFrame:
+        """One row per stored file, with its size."""
+        return list_files(self.tables.sparkSession, self.root).select("caminho", "size_bytes")
 
 
 @dataclass(frozen=True)
-class ServingRun:
-    """What the whole chain did: the outcome for each raw file, and the documents now being served."""
+class RawRun:
+    """What a chain from raw files did: the outcome for each file, and its last stage's output as read back."""
 
     raw_files: DataFrame
-    documents: DataFrame
+    result: DataFrame
 
 
 def run_medallion(
@@ -72,25 +84,33 @@ def run_medallion(
     silver = integrate(stored[BRONZE_STUDENTS].rows, stored[BRONZE_MUNICIPALITIES].rows)
     stored[SILVER] = replace_table(silver, join_path(root, SILVER))
     stored[GOLD] = replace_table(computed_gold(stored[SILVER].rows), join_path(root, GOLD))
-    return MedallionRun(stack_tables(_measure(*item) for item in stored.items()), list_files(spark, root))
+    return MedallionRun(root, stack_tables(_measure(*item) for item in stored.items()))
 
 
-def run_raw_to_serving(spark: SparkSession, raw: str, root: str, own_headers: bool = False) -> ServingRun:
+def run_raw_to_serving(spark: SparkSession, raw: str, root: str, own_headers: bool = False) -> RawRun:
     """Take the student and municipality files of a raw folder through to official gold and its documents.
 
     A source folder that is still empty counts as a table without rows; a source that is missing fails the run.
+    With ``own_headers``, files may have further columns, in any order.
     """
-    bronze, serving = join_path(root, "bronze"), join_path(root, SERVING)
-    raw_files = ingest(spark, raw, bronze, _CHAIN_SOURCES, own_headers)
-    for source in _CHAIN_SOURCES:
-        table = bronze_path(bronze, source)
-        if Location(spark, join_path(raw, source.name)).exists() and not Location(spark, table).exists():
-            columns = [F.lit(None).cast(kind).alias(name) for name, kind in source.types.items()]
-            replace_table(spark.range(0).select(*columns), table)
+    bronze, serving = join_path(root, BRONZE), join_path(root, SERVING)
+    raw_files = _ingest_typed(spark, raw, bronze, _SERVING_SOURCES, own_headers)
     silver = build_silver(spark, bronze, join_path(root, SILVER))
     gold = build_official_gold(spark, silver.path, join_path(root, GOLD))
     log.info("Serving %d documents from %s", replace_documents(gold.rows, serving), serving)
-    return ServingRun(raw_files, read_documents(spark, serving, gold.rows.schema))
+    return RawRun(raw_files, read_documents(spark, serving, gold.rows.schema))
+
+
+def run_raw_to_indicators(spark: SparkSession, raw: str, root: str, own_headers: bool = False) -> RawRun:
+    """Take student, municipality, state and target files through bronze and the student fact to literacy per child.
+
+    Sources and ``own_headers`` are treated as in ``run_raw_to_serving``. Every report can read the stored bronze.
+    """
+    bronze = join_path(root, BRONZE)
+    raw_files = _ingest_typed(spark, raw, bronze, _INDICATOR_SOURCES, own_headers)
+    fact = build_student_fact(spark, bronze, join_path(root, STUDENT_FACT))
+    gold = literacy_with_next_target(fact.rows, MUNICIPAL_TARGETS.read(spark, bronze))
+    return RawRun(raw_files, replace_table(gold, join_path(root, LITERACY_GOLD)).rows)
 
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +121,27 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_serving_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch chain, from raw CSV files to serving documents, and return those documents."""
-    raw = unpack_raw_folder(spark, data_dir, _CHAIN_SOURCES)
-    return run_raw_to_serving(spark, raw, scratch_folder(spark, "lake")).documents
+    raw = unpack_raw_folder(spark, data_dir, _SERVING_SOURCES)
+    return run_raw_to_serving(spark, raw, scratch_folder(spark, "lake")).result
+
+
+def raw_to_indicators_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw files to the share of literate children per municipality and year, beside its next target."""
+    raw = unpack_raw_folder(spark, data_dir, _INDICATOR_SOURCES)
+    return run_raw_to_indicators(spark, raw, scratch_folder(spark, "lake")).result
+
+
+def _ingest_typed(
+    spark: SparkSession, raw: str, bronze: str, sources: Sequence[RawSource], own_headers: bool
+) -> DataFrame:
+    accepted = [source.requiring() if own_headers else source for source in sources]
+    report = ingest(spark, raw, bronze, accepted, lossless=False)
+    for source in sources:
+        table = bronze_path(bronze, source)
+        if Location(spark, join_path(raw, source.name)).exists() and not Location(spark, table).exists():
+            columns = [F.lit(None).cast(kind).alias(name) for name, kind in source.types.items()]
+            replace_partition(spark.range(0).select(*columns), table, LOAD, 1)
+    return report
 
 
 def _measure(name: str, table: StoredTable) -> DataFrame:

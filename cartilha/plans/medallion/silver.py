@@ -6,10 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartilha.functions import named
 from cartilha.functions.formats import run_time
 from cartilha.operators.joins import lookup
 from cartilha.plans.register import CODE
-from cartilha.plans.students import score_summary
+from cartilha.plans.students import LOAD, LOAD_STAMP, score_summary
 from cartilha.scratch import scratch_folder
 from cartilha.sinks.parquet import StoredTable, replace_table
 from cartilha.sources.tables import MUNICIPALITIES, STUDENTS
@@ -23,7 +24,7 @@ def read_bronze(spark: SparkSession, bronze: str) -> tuple[DataFrame, DataFrame]
 
     Schools write scores with a decimal point or a decimal comma, and both count.
     """
-    return STUDENTS.read_as_stored(spark, bronze, decimal_comma=True), MUNICIPALITIES.read_as_stored(spark, bronze)
+    return STUDENTS.read_as_stored(spark, bronze), MUNICIPALITIES.read_as_stored(spark, bronze)
 
 
 def integrate(students: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -31,9 +32,9 @@ def integrate(students: DataFrame, municipalities: DataFrame) -> DataFrame:
 
     Both are null for a municipality without present students. Students with an unknown code appear nowhere.
     """
-    register = municipalities.drop(BRONZE_STAMP)
+    register = municipalities.drop(BRONZE_STAMP, LOAD, LOAD_STAMP)
     joined = lookup(register, score_summary(students, [CODE]), CODE)
-    return joined.select(*register.columns, "proficiencia_media_alunos", "qtd_alunos_avaliados")
+    return joined.select(*map(named, register.columns), "proficiencia_media_alunos", "qtd_alunos_avaliados")
 
 
 def build_silver(spark: SparkSession, bronze: str, silver: str, as_of: datetime | None = None) -> StoredTable:

@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartilha.operators.joins import lookup
 from cartilha.plans.cleaning.records import latest_per_student
 from cartilha.plans.indicators.targets import highest_targets
 from cartilha.plans.register import CODE, first_rows, with_region
-from cartilha.plans.students import SCORE, is_literate, is_on_scale, municipality_id, present
+from cartilha.plans.students import (
+    SCORE,
+    is_literate,
+    is_on_scale,
+    literacy_counts,
+    literacy_rate,
+    municipality_id,
+    present,
+)
 from cartilha.scratch import scratch_folder
 from cartilha.sinks.parquet import StoredTable, replace_table
 from cartilha.sources.tables import MUNICIPAL_TARGETS, MUNICIPALITIES, STATES, STUDENTS
@@ -37,6 +46,20 @@ def student_fact(students: DataFrame, municipalities: DataFrame, states: DataFra
     )
 
 
+def literacy_with_next_target(fact: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per municipality and year of the fact table: its literacy, and its first target from that year on."""
+    place = ["id_municipio", "ano", "nome_municipio", "sigla_uf", "no_regiao"]
+    results = fact.groupBy(*place).agg(*literacy_counts(), F.avg(SCORE).alias("mean_score"))
+    by_year = F.sort_array(F.collect_list(F.struct(F.col("ano").alias("target_year"), "meta"))).alias("targets")
+    schedules = highest_targets(targets, "id_municipio").dropna().groupBy("id_municipio").agg(by_year)
+    upcoming = F.get(F.filter("targets", lambda target: target["target_year"] >= F.col("ano")), 0)
+    return (
+        results.join(schedules, "id_municipio", "left")
+        .withColumn("upcoming", upcoming)
+        .select(*place, "scored", "literate", literacy_rate().alias("literacy_rate"), "mean_score", "upcoming.*")
+    )
+
+
 def build_student_fact(spark: SparkSession, bronze: str, silver: str) -> StoredTable:
     """Replace the table at ``silver``, partitioned by year."""
     tables = [table.read(spark, bronze) for table in (STUDENTS, MUNICIPALITIES, STATES, MUNICIPAL_TARGETS)]

@@ -13,7 +13,9 @@ from cartilha.operators.checks import Limits, check_limits
 from cartilha.operators.layout import stack_tables, without_nan
 from cartilha.plans.students import LOAD, LOAD_STAMP, SCORE
 from cartilha.rules import HIGHEST_SCORE, LOWEST_SCORE
+from cartilha.sources.parquet import read_table
 from cartilha.sources.tables import GOLD_EDITIONS, MUNICIPAL_TARGETS, MUNICIPALITIES, STUDENTS, TABLES
+from cartilha.storage import Location
 
 LIMITS = {
     STUDENTS: (Limits(SCORE, LOWEST_SCORE, HIGHEST_SCORE), Limits("in_presenca_lp", 0, 1, allow_missing=False)),
@@ -53,12 +55,20 @@ def profile_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of every table in the data folder, and whether it is empty: the first thing to look at after a load."""
-    counts = stack_tables(
-        table.read(spark, data_dir).select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
-        for table in TABLES
-    )
-    return counts.withColumn("is_empty", F.col("row_count") == 0)
+    """The rows of every table in the data folder, and which usual ones are missing: the first look after a load."""
+    folder = Location(spark, data_dir)
+    stored = [name for name in folder.names() if name.endswith(".parquet")]
+    paths = {name.removesuffix(".parquet"): folder.child(name).path for name in stored}
+    paths |= {table.name: table.locate(spark, data_dir) for table in TABLES}
+
+    def count(name: str) -> DataFrame:
+        if not Location(spark, paths[name]).exists():
+            return spark.range(0, 1, 1, 1).select(F.lit(name), F.lit(None).cast("long"))
+        # Rows are counted from the files' footers, for which no column has to be known.
+        return read_table(spark, paths[name], "unread int").select(F.lit(name), F.count("*"))
+
+    counts = stack_tables(count(name).toDF("table_name", "row_count") for name in paths)
+    return counts.withColumns({"is_empty": F.col("row_count") == 0, "is_missing": F.isnull("row_count")})
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ CODE = "co_municipio"
 _SOURCE_ORDERS = (("src_order",), ("caminho", "linha"))
 
 
-def first_rows(municipalities: DataFrame, *columns: str) -> DataFrame:
+def first_rows(places: DataFrame, *columns: str, code: str = CODE) -> DataFrame:
     """The code and ``columns`` of each code's first row; null codes form one group."""
-    narrow = municipalities.select(CODE, *columns, F.struct(*_source_order(municipalities)).alias("_order"))
-    return first_per_key(narrow, [CODE], ["_order"]).drop("_order")
+    narrow = places.select(code, *columns, F.struct(*_source_order(places)).alias("_order"))
+    return first_per_key(narrow, [code], ["_order"]).drop("_order")
 
 
 def with_state(df: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -37,13 +37,13 @@ def with_is_known(df: DataFrame, municipalities: DataFrame) -> DataFrame:
 
 
 def with_region(df: DataFrame, states: DataFrame) -> DataFrame:
-    """Add the ``no_regiao`` of exactly the row's ``sigla_uf``; null if there is no such state."""
-    return lookup(df, states.select(F.col("sg_uf").alias("sigla_uf"), "no_regiao"), "sigla_uf")
+    """Add the ``no_regiao`` from the first row of exactly the row's ``sigla_uf``; null if there is no such state."""
+    return lookup(df, first_rows(states, "no_regiao", code="sg_uf").withColumnRenamed("sg_uf", "sigla_uf"), "sigla_uf")
 
 
-def _source_order(municipalities: DataFrame) -> list[Column | str]:
+def _source_order(places: DataFrame) -> list[Column | str]:
     """The table's own order if it records one; otherwise its values decide, so that reruns agree."""
     for columns in _SOURCE_ORDERS:
-        if set(columns) <= set(municipalities.columns):
+        if set(columns) <= set(places.columns):
             return list(columns)
-    return nulls_last(*municipalities.columns)
+    return nulls_last(*places.columns)

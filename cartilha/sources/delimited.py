@@ -1,183 +1,156 @@
-"""Reading Latin-1, semicolon-separated files, taking or refusing each file as a whole.
+"""Reading Latin-1, semicolon-separated files, taking or refusing each file as a whole and by its own bytes alone.
 
-Spark's CSV reader decides line by line, and cannot tell a short line from one with a surplus empty field.
-So the files are read as lines, which still divides a large file among tasks, and split in the JVM. A first
-scan reduces them to a small table of verdicts; a second joins that table to turn lines into records.
+Spark's CSV reader decides line by line, cannot tell a short line from one with a surplus empty field, and passes
+over or unpacks files because of their names. So the listed files are divided into blocks, which tasks split with
+Arrow. A first pass only counts, and leaves a small table of verdicts; a second turns sound blocks into records.
 """
 
 from __future__ import annotations
 
-import csv
-from functools import reduce
-from operator import and_
+import re
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from cartilha.functions.parsing import parse_decimal, parse_integer
-from cartilha.functions.text import marker_to_null
-from cartilha.operators.joins import broadcast_if_small
 from cartilha.scratch import materialize
-from cartilha.session import session_with
-from cartilha.sources.files import name_under
-from cartilha.sources.inference import kind_pattern
-from cartilha.sources.parquet import stream_reader
-from cartilha.sources.raw import SURPLUS_FIELDS, UNREADABLE, WRONG_HEADER, RawDelivery, RawSource
+from cartilha.sources.inference import KINDS_TYPE, count_kinds, with_declared_types, with_lossless_types
+from cartilha.sources.raw import (
+    EMPTY,
+    FILE_SCHEMA,
+    SURPLUS_FIELDS,
+    RawDelivery,
+    RawFiles,
+    RawSource,
+    column_name,
+    stored_columns,
+    without_markers,
+)
 
 ENCODING = "ISO-8859-1"
 SEPARATOR = ";"
 
-# What opening a file costs, as bytes parsed in the same time. Spark's default of 4 MB would make thousands of small
-# files look like so much work that a large one among them is left undivided.
-OPEN_COST_BYTES = 16 * 1024
+# A block is the lines that start within so many bytes of a file.
+BLOCK_BYTES = 4 << 20
+_READ_AHEAD_BYTES = 64 << 10
 
 # A field may open with a quoted part, in which separators are text and a quote is written twice.
-_QUOTED = '"((?:[^"]++|"")*+)"?'
-_FIELD = f"{SEPARATOR}((?:{_QUOTED})?+[^{SEPARATOR}]*+)"
+_FIELD = re.compile(f'{SEPARATOR}(?:"([^"]*(?:""[^"]*)*)"?)?([^{SEPARATOR}]*)')
 
-# Spark would try to unpack files with these endings, and a damaged one would stop the job. They are not plain CSV.
-_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_BLOCK_SCHEMA = (
+    f"{FILE_SCHEMA}, start long, end long, lines long, row_count long, most_fields int, "
+    f"columns array<string>, problem string, kinds {KINDS_TYPE}"
+)
 
 
-def read_delimited(spark: SparkSession, root: str, source: RawSource, count_kinds: bool = True) -> RawDelivery:
-    """Read one file, or every file under a folder. ``count_kinds`` is needed only to infer types."""
-    return parse_lines(spark, load_lines(spark, root), root, source, count_kinds)
+def read_delimited(files: RawFiles, source: RawSource, lossless: bool = False) -> RawDelivery:
+    """Read the files with the source's declared types or, if ``lossless``, leaving mixed columns as text.
 
-
-def delimited_header(spark: SparkSession, file: str) -> list[str]:
-    """The fields of a file's first line; none if it is empty."""
-    first = load_lines(spark, file).where(F.col("block") == 0).first()
-    return next(csv.reader([first.line.decode(ENCODING)], delimiter=SEPARATOR)) if first else []
-
-
-def load_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The undecoded lines of the files under ``root``, with the file block of each."""
-    return _lines(_with_fixed_splits(spark).read, root)
-
-
-def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """``load_lines`` for files as they land. A micro-batch always holds whole files."""
-    return _lines(stream_reader(_with_fixed_splits(spark), files_per_batch), root)
-
-
-def parse_lines(spark: SparkSession, lines: DataFrame, root: str, source: RawSource, count_kinds: bool) -> RawDelivery:
-    """Turn the lines of whole files, from ``load_lines`` or ``stream_lines``, into records and verdicts.
-
-    A file is sound if it starts with the source's header and no line has more fields than that. Every
-    non-empty line after the header is then a record; absent fields and missing-value markers are null.
+    A file is sound if the source accepts its header and no line has more fields than that. Every non-empty line
+    after the header is then a record; absent fields and missing-value markers are null.
     """
-    fields = _split_lines(lines, source)
-    pattern = kind_pattern(source.columns) if count_kinds else F.lit("")
-    summary = materialize(_summarize(fields.withColumn("pattern", pattern), root, source), "summary", spark)
-    sound, opens_file = F.col("problem").isNull(), F.col("opens_block") & (F.col("block") == 0)
-    blocks = summary.where(sound & F.col("opens_block")).select("file", "block", "caminho", "id_to_line")
-    records = (
-        broadcast_if_small(blocks)
-        .join(fields.where(F.col("field_count") > 0), ["file", "block"])
-        .select("caminho", (F.col("line_id") + F.col("id_to_line")).alias("linha"), *source.columns)
-        .where(F.col("linha") > 1)
-    )
-    patterns = summary.where(sound).select("pattern", (F.col("filled_lines") - opens_file.cast("int")).alias("count"))
-    files = summary.where(opens_file).select("caminho", "size_bytes", "problem")
-    return RawDelivery(records, files, patterns if count_kinds else None)
-
-
-def with_declared_types(records: DataFrame, source: RawSource) -> DataFrame:
-    """Give text records the source's declared types; a value that is not of its column's type becomes null."""
-    return records.withColumns(
+    blocks = materialize(_judge_blocks(files, source, lossless), "blocks")
+    sound = blocks.where(F.isnull("problem"))
+    columns = stored_columns(source, sound)
+
+    def parse(block: dict, file: pa.NativeFile) -> Iterator[dict]:
+        numbers, records = _records(_read_lines(file, block), block)
+        if len(records) != block["row_count"]:
+            raise OSError(f"{block['caminho']} changed while it was being read")
+        texts = dict(zip(block["columns"], _split(records, len(block["columns"]))))
+        origin = {"caminho": pa.repeat(block["caminho"], len(records)), "linha": block["lines_before"] + numbers + 1}
+        yield origin | {name: texts.get(name, pa.nulls(len(records), pa.string())) for name in columns}
+
+    texts = ", ".join(f"`{name.replace('`', '``')}` string" for name in columns)
+    records = files.read(sound.drop("kinds"), parse, f"caminho string, linha long, {texts}")
+    verdicts = blocks.where(F.col("start") == 0).withColumn("row_count", F.col("file_rows"))
+    if not lossless:
+        return RawDelivery.of(with_declared_types(records, source.types), verdicts)
+    kinds = sound.select(F.inline("kinds"))
+    return RawDelivery.of(with_lossless_types(records, kinds, source.types), verdicts, kinds)
+
+
+def _judge_blocks(files: RawFiles, source: RawSource, with_kinds: bool) -> DataFrame:
+    """One row per block, with the lines before it and the ``columns``, ``problem`` and ``file_rows`` of its file."""
+
+    def measure(block: dict, file: pa.NativeFile) -> Iterator[dict]:
+        lines = _read_lines(file, block)
+        _, records = _records(lines, block)
+        most_fields = _most_fields(records)
+        block |= {"lines": len(lines), "row_count": len(records), "most_fields": most_fields}
+        header = _fields((lines if block["start"] == 0 else _first_line(file))[0].as_py()) if len(lines) else None
+        problem = EMPTY if header is None else source.header_problem(header)
+        if block["start"] == 0:
+            block |= {"problem": problem, "columns": None if problem else list(map(column_name, header))}
+        if with_kinds and not problem and most_fields <= len(header):
+            block["kinds"] = list(map(count_kinds, map(column_name, header), _split(records, len(header))))
+        yield {name: [value] for name, value in block.items()}
+
+    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    blocks = files.listing.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(BLOCK_BYTES))))
+    measured = files.read(blocks.withColumn("end", F.col("start") + BLOCK_BYTES), measure, _BLOCK_SCHEMA)
+    file = Window.partitionBy("path")
+    has_surplus = F.max("most_fields").over(file) > F.max(F.array_size("columns")).over(file)
+    return measured.withColumns(
         {
-            name: parse_decimal(name) if kind == "double" else parse_integer(name, kind)
-            for name, kind in source.types.items()
-            if kind != "string"
+            "lines_before": F.sum("lines").over(file.orderBy("start")) - F.col("lines"),
+            "file_rows": F.sum("row_count").over(file),
+            "columns": F.max("columns").over(file),
+            "problem": F.coalesce(F.max("problem").over(file), F.when(has_surplus, SURPLUS_FIELDS)),
         }
     )
 
 
-def _with_fixed_splits(spark: SparkSession) -> SparkSession:
-    """A session that fixes how files are divided among tasks.
-
-    Both scans therefore meet the lines in the same tasks and order, even if executors come or go in between.
-    """
-    tasks = str(spark.sparkContext.defaultParallelism)
-    settings = {
-        "spark.sql.files.minPartitionNum": tasks,
-        "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
-        # Left alone, a stream starts one task per new file merely to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-    }
-    return session_with(spark, settings)
-
-
-def _lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    lines = reader.text(root, lineSep="\n", recursiveFileLookup=True)
-    return lines.where(~F.col("_metadata.file_name").rlike(_COMPRESSED)).select(
-        F.col("value").cast("binary").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("_metadata.file_block_start").alias("block"),
-    )
-
-
-def _split_lines(lines: DataFrame, source: RawSource) -> DataFrame:
-    text = F.col("text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), text), F.lit(_FIELD), 1)
-    spells_header = [F.col(column) == name for column, name in zip(source.columns, source.header)]
-    return (
-        lines.withColumn("text", F.decode("line", ENCODING))
-        .withColumn("text", without_return)
-        .withColumn("fields", F.when(text.contains('"'), quote_aware).otherwise(F.split(text, SEPARATOR)))
-        .select(
-            "file",
-            "size_bytes",
-            "block",
-            # Consecutive within a block, because one task reads the block from start to end.
-            F.monotonically_increasing_id().alias("line_id"),
-            (F.octet_length("line") + 1).alias("line_bytes"),
-            F.when(text == "", 0).otherwise(F.size("fields")).alias("field_count"),
-            *[_unquote(F.get("fields", index)).alias(name) for index, name in enumerate(source.columns)],
-        )
-        .withColumn("is_header", reduce(and_, spells_header))
-        .withColumns({name: marker_to_null(name) for name in source.columns})
-    )
-
-
-def _unquote(field: Column) -> Column:
-    bare = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), bare).otherwise(field)
-
-
-def _summarize(fields: DataFrame, root: str, source: RawSource) -> DataFrame:
-    """One row per file block and pattern, with the problem of its file.
-
-    The row that ``opens_block`` also has ``id_to_line``, which turns the block's line ids into line numbers.
-    """
-    groups = fields.groupBy("file", "size_bytes", "block", "pattern").agg(
-        F.count("*").alias("lines"),
-        F.count_if(F.col("field_count") > 0).alias("filled_lines"),
-        F.min("line_id").alias("first_id"),
-        F.min(F.when(F.col("is_header"), F.col("line_id"))).alias("first_header_id"),
-        F.sum("line_bytes").alias("bytes_read"),
-        F.max("field_count").alias("most_fields"),
-    )
-    file = Window.partitionBy("file")
-    in_order = file.orderBy("block", "first_id")
-    lines_before = F.sum("lines").over(in_order) - F.col("lines")
-    opens_with_header = F.first(F.col("first_id").eqNullSafe(F.col("first_header_id"))).over(in_order)
-    # Every byte must be accounted for; only the last line end may be absent. This refuses a file
-    # that starts with a UTF-8 byte-order mark, which the line reader would silently skip.
-    fully_read = (F.sum("bytes_read").over(file) - F.col("size_bytes")).between(0, 1)
-    problem = (
-        F.when(~fully_read, UNREADABLE)
-        .when(~opens_with_header, WRONG_HEADER)
-        .when(F.max("most_fields").over(file) > len(source.header), SURPLUS_FIELDS)
-    )
-    return groups.withColumns(
-        {
-            "caminho": name_under(fields.sparkSession, root, F.col("file")),
-            "opens_block": ~F.lag("block").over(in_order).eqNullSafe(F.col("block")),
-            "id_to_line": lines_before + 1 - F.col("first_id"),
-            "problem": problem,
-        }
-    )
+def _first_line(file: pa.NativeFile) -> pa.Array:
+    return _read_lines(file, {"start": 0, "end": 1, "size_bytes": file.size()})
+
+
+def _read_lines(file: pa.NativeFile, block: dict) -> pa.Array:
+    """The decoded lines that start in the block, without their line ends. What was appended after listing is unseen."""
+    size = block["size_bytes"]
+    start, end = max(block["start"] - 1, 0), min(block["end"], size)
+    chunks = [file.read_at(end - start, start)]
+    if block["start"]:
+        chunks = [chunks[0].partition(b"\n")[2]]
+    if not chunks[0]:
+        return pa.array([], pa.string())
+    while chunks[-1] and not chunks[-1].endswith(b"\n") and end < size:
+        rest_of_line, line_end, _ = file.read_at(min(_READ_AHEAD_BYTES, size - end), end).partition(b"\n")
+        chunks.append(rest_of_line + line_end)
+        end += _READ_AHEAD_BYTES
+    content = (b"".join(chunks).removesuffix(b"\n") + b"\n").replace(b"\r\n", b"\n")
+    return pc.split_pattern(pa.array([content.decode(ENCODING)]), "\n").flatten()[:-1]
+
+
+def _records(lines: pa.Array, block: dict) -> tuple[np.ndarray, pa.Array]:
+    """The non-empty lines other than the header, and their indices among the block's lines."""
+    numbers = np.flatnonzero(pc.binary_length(lines).to_numpy())
+    numbers = numbers[numbers > 0] if block["start"] == 0 else numbers
+    return numbers, lines.take(numbers)
+
+
+def _fields(line: str) -> list[str]:
+    return [quoted.replace('""', '"') + rest for quoted, rest in _FIELD.findall(SEPARATOR + line)]
+
+
+def _most_fields(records: pa.Array) -> int:
+    has_quote = pc.match_substring(records, '"')
+    separators = pc.max(pc.count_substring(records, SEPARATOR).filter(pc.invert(has_quote))).as_py() or 0
+    return max([separators + 1, *(len(_fields(line)) for line in records.filter(has_quote).to_pylist())])
+
+
+def _split(records: pa.Array, width: int) -> Sequence[pa.Array]:
+    """The first ``width`` fields of the lines, as columns. Only lines with a quote are looked at one by one."""
+    fields = pc.split_pattern(records, SEPARATOR)
+    quoted = np.flatnonzero(pc.match_substring(records, '"').to_numpy(zero_copy_only=False))
+    rows = np.arange(len(records))
+    if len(quoted):
+        rows[quoted] = len(records) + np.arange(len(quoted))
+        fields = pa.concat_arrays([fields, pa.array(map(_fields, records.take(quoted).to_pylist()), fields.type)])
+    offsets = fields.offsets.to_numpy()
+    starts, ends = offsets[rows], offsets[rows + 1]
+    places = (pa.array(starts + index, mask=starts + index >= ends) for index in range(width))
+    return [without_markers(fields.values.take(place)) for place in places]

@@ -9,9 +9,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.shipping import send_library
 from cartilha.storage import Location
 
-_SCHEME_AND_HOST = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
+# A folder that holds this file was filled from an archive, and its files lie under their ``stored_name``.
+ESCAPED_NAMES = "_escaped_names"
 
 # What cannot stand in a stored name: a colon, an empty segment, or the leading "_" or "." that hides a file.
 _UNSAFE = re.compile(r"[%:]|(?<![^/])[_./]|/\Z")
@@ -19,29 +21,21 @@ _ESCAPES = {"/": "%2F", ":": "%3A", "_": "%5F", ".": "%2E", "%": "%25"}
 
 
 def stored_name(path: str) -> str:
-    """The relative path under which a delivered file is stored: visible to Spark and never outside its root."""
+    """The relative path under which an archived file is stored: visible to Spark and never outside its root."""
     return _UNSAFE.sub(lambda unsafe: _ESCAPES[unsafe.group()], path)
 
 
-def delivered_name(path: Column) -> Column:
-    """Undo ``stored_name``."""
-    for character, escape in _ESCAPES.items():
-        path = F.replace(path, F.lit(escape), F.lit(character))
+def delivered_name(spark: SparkSession, root: str, path: Column) -> Column:
+    """The name of the file at ``path`` under ``root``: that very path, unless the folder came from an archive."""
+    if Location(spark, root).child(ESCAPED_NAMES).exists():
+        for character, escape in _ESCAPES.items():
+            path = F.replace(path, F.lit(escape), F.lit(character))
     return path
 
 
-def name_under(spark: SparkSession, root: str, file_uri: Column) -> Column:
-    """A file's delivered name, given the URI that Spark reports for it and the folder or file that was read."""
-    location = Location(spark, root)
-    folder = re.sub(_SCHEME_AND_HOST, "", location.qualified()).rstrip("/")
-    if location.is_file():
-        folder = folder.rpartition("/")[0]
-    path = F.regexp_replace(file_uri, _SCHEME_AND_HOST, "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return delivered_name(F.substr(decoded, F.lit(len(folder) + 2)))
-
-
 def task_filesystem(spark: SparkSession, root: str) -> tuple[FileSystem, str]:
-    """An Arrow file system that Python tasks can use in place of Hadoop's, and the path of ``root`` on it."""
+    """Prepare Python tasks for work on files: an Arrow file system for them, and the path of ``root`` on it."""
+    send_library(spark)
     uri = re.sub(r"\As3[an]:", "s3:", Location(spark, root).qualified())
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
+    filesystem, path = FileSystem.from_uri(quote(uri, safe=":/@"))
+    return filesystem, path.rstrip("/")

@@ -1,52 +1,90 @@
-"""Inferring column types from every value, never from a sample.
+"""Choosing column types from every value, never from a sample.
 
-Each record is reduced to a short pattern with one letter per column. Few patterns occur, so a reader can
-count them in a pass that it makes anyway.
+A reader counts the kinds of each column's values in a pass that it makes anyway, and Spark adds the counts up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.numbers import total
-from cartilha.functions.parsing import DECIMAL, parse_integer
+from cartilha.functions import named
+from cartilha.functions.parsing import parse_decimal, parse_integer
 
-_KINDS = {"m": "missing", "i": "integer", "d": "decimal", "t": "text"}
+# Every value is of the first of these kinds that fits. Integers are also counted as wide (beyond 32 bits) and as
+# padded (with a leading zero).
+KIND_COUNTS = ("missing_count", "integer_count", "decimal_count", "text_count")
+_COUNTS = (*KIND_COUNTS, "wide_count", "padded_count")
+KINDS_TYPE = f"array<struct<column_name: string, {', '.join(f'{name}: bigint' for name in _COUNTS)}>>"
 
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-def kind_pattern(columns: Sequence[str]) -> Column:
-    """For each text column, the letter of the first kind that fits: missing, 64-bit integer, decimal or text."""
 
-    def letter(text: Column) -> Column:
-        is_integer = parse_integer(text).isNotNull()
-        return F.when(text.isNull(), "m").when(is_integer, "i").when(text.rlike(DECIMAL), "d").otherwise("t")
+def count_kinds(column_name: str, texts: pa.Array) -> dict:
+    """One element of ``KINDS_TYPE``, for values in which null means missing."""
+    values = texts.drop_null()
+    # Most numbers are a few plain digits, which no pattern has to look at.
+    is_plain = pc.and_(pc.ascii_is_decimal(values), pc.less(pc.binary_length(values), 10))
+    plain, others = values.filter(is_plain), values.filter(pc.invert(is_plain))
+    numbers = others.filter(pc.match_substring_regex(others, _DECIMAL))
+    whole = numbers.filter(pc.invert(pc.match_substring(numbers, ".")))
+    whole = whole.filter(pc.match_substring_regex(whole, _INTEGER))
+    integers = pa.concat_arrays([plain, whole.filter(_fits(whole, 64))])
+    return {
+        "column_name": column_name,
+        "missing_count": texts.null_count,
+        "integer_count": len(integers),
+        "decimal_count": len(plain) + len(numbers) - len(integers),
+        "text_count": len(others) - len(numbers),
+        "wide_count": len(integers) - len(plain) - _fits(whole, 32).true_count,
+        "padded_count": pc.and_(pc.starts_with(integers, "0"), pc.greater(pc.binary_length(integers), 1)).true_count,
+    }
 
-    return F.concat(*[letter(F.col(name)) for name in columns])
 
-
-def type_census(patterns: DataFrame, names: Sequence[str]) -> DataFrame:
-    """From each ``pattern`` and its ``count``: per column, the values of each kind and the ``inferred_type``.
+def type_census(kinds: DataFrame) -> DataFrame:
+    """Per ``column_name``, its values of each kind and the ``inferred_type``; no row for a column without records.
 
     One piece of text makes a column ``string``; integers alone make it ``bigint``; otherwise it is ``double``.
-    Without records there are no rows.
     """
-    letter = F.substr("pattern", F.col("index") + 1, F.lit(1))
-    counts = [total(F.when(letter == code, F.col("count"))).alias(f"{kind}_count") for code, kind in _KINDS.items()]
     only_integers = (F.col("integer_count") > 0) & (F.col("decimal_count") == 0)
     inferred = F.when(F.col("text_count") > 0, "string").when(only_integers, "bigint").otherwise("double")
-    return (
-        patterns.where(F.col("count") > 0)
-        .select("pattern", "count", F.posexplode(F.lit(list(names))).alias("index", "column_name"))
-        .groupBy("column_name")
-        .agg(*counts)
-        .withColumn("inferred_type", inferred)
+    sums = kinds.groupBy("column_name").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    return sums.where(F.greatest(*KIND_COUNTS) > 0).withColumn("inferred_type", inferred)
+
+
+def with_declared_types(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give text columns their declared types; a value that is not of its column's type becomes null."""
+    numeric = {name: kind for name, kind in types.items() if kind != "string" and name in records.columns}
+    return records.withColumns(
+        {name: parse_decimal(name) if kind == "double" else parse_integer(name, kind) for name, kind in numeric.items()}
     )
 
 
-def with_inferred_types(records: DataFrame, patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Make the all-numeric columns numbers and leave mixed ones as text, so that no value is lost."""
-    census = type_census(patterns, columns).collect()
-    return records.withColumns({row.column_name: F.col(row.column_name).cast(row.inferred_type) for row in census})
+def with_lossless_types(records: DataFrame, kinds: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """Give each text column its declared type, or else the inferred one, if every value fits it; else leave it text.
+
+    So declared text stays text even when it is all digits, and no large integer ever passes through a double.
+    """
+    types = {name: declared.get(name, "string") for name in records.columns if name in declared}
+    for column in type_census(kinds).collect():
+        wanted = declared.get(column.column_name, "string" if column.padded_count else column.inferred_type)
+        misfits = {
+            "int": column.text_count + column.decimal_count + column.wide_count,
+            "bigint": column.text_count + column.decimal_count,
+            "double": column.text_count + column.wide_count,
+        }
+        types[column.column_name] = "string" if misfits.get(wanted) else wanted
+    return records.withColumns({name: named(name).cast(kind) for name, kind in types.items()})
+
+
+def _fits(integers: pa.Array, bits: int) -> pa.Array:
+    """Whether each text of digits, with an optional sign, is a signed integer of that many bits."""
+    limit = str(2 ** (bits - 1))
+    digits = pc.ascii_lpad(pc.ascii_ltrim(integers, "+-0"), len(limit), "0")
+    within = pc.if_else(pc.starts_with(integers, "-"), pc.less_equal(digits, limit), pc.less(digits, limit))
+    return pc.and_(pc.equal(pc.binary_length(digits), len(limit)), within)

@@ -1,77 +1,81 @@
 """Listing the files of a lake as a table.
 
-Spark's own file sources leave out empty files and gather the whole listing on one machine, so the
-folders are walked by tasks instead: the top levels one at a time, to spread their subfolders over
-the cluster, and everything below them in full.
+Spark's own file sources leave out empty and hidden files and gather the whole listing on one machine, so the folders
+are walked by tasks instead. A task goes deeper only for a few folders; any more are shared out again among all tasks,
+until none is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+import re
+from collections import deque
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import total
-from cartilha.sources.files import delivered_name, task_filesystem
+from cartilha.operators.layout import stack_tables
+from cartilha.scratch import materialize
+from cartilha.sources.files import ESCAPED_NAMES, delivered_name, task_filesystem
 from cartilha.storage import Location
 
-# How many levels of subfolders are shared out among tasks: the layers of a lake, and their tables.
-SPREAD_LEVELS = 2
+# The folders that a task opens beyond those it was given.
+FURTHER_FOLDERS = 64
 
-_ENTRY_SCHEMA = "path string, size_bytes bigint"
+# What Hadoop, Spark and this library keep beside the data.
+BOOKKEEPING = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_(common_)?metadata|_(started|committed)_.*|\..*\.crc|\.spark-staging-.*"
+    rf"|.*\._COPYING_|_checkpoint|_versions|_compaction|_compacted|\.draft-.*|{ESCAPED_NAMES}",
+    re.DOTALL,
+)
 
-Batches = Iterator[pa.RecordBatch]
+# An entry without a size is a folder that is still to be opened.
+_ENTRIES = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified_ns": pa.int64()})
+_ENTRY_SCHEMA = "path string, size_bytes bigint, modified_ns bigint"
 
 
 def list_files(spark: SparkSession, root: str, only: Collection[str] | None = None) -> DataFrame:
-    """``caminho`` (relative to ``root``) and ``size_bytes`` of every file at any depth, empty ones included.
+    """Every file under ``root`` at any depth, empty and hidden ones included, but for the ``BOOKKEEPING``.
 
-    ``only`` limits the listing to those entries of ``root``. Names that start with ``_`` or ``.`` are the
-    storage's own bookkeeping and are left out, as in Spark.
+    The listing is made at once and stored. It has ``path`` (relative to ``root``), ``caminho`` (the name that the
+    file was delivered under), ``size_bytes`` and ``modified_ns``. ``only`` limits it to those entries of ``root``.
     """
     if not Location(spark, root).exists():
         raise FileNotFoundError(root)
-    filesystem, path = task_filesystem(spark, root)
-    relative = F.substr("path", F.lit(len(path.rstrip("/")) + 2))
+    filesystem, base = task_filesystem(spark, root)
+    further = FURTHER_FOLDERS
 
-    def open_folders(entries: DataFrame, to_the_bottom: bool) -> DataFrame:
-        return entries.mapInArrow(_folder_opener(filesystem, to_the_bottom), _ENTRY_SCHEMA)
-
-    # An entry without a size is a folder that is still to be opened.
-    top = spark.range(0, 1, 1, 1).select(F.lit(path).alias("path"), F.lit(None).cast("long").alias("size_bytes"))
-    entries = open_folders(top, to_the_bottom=False)
-    if only is not None:
-        entries = entries.where(relative.isin(list(only)))
-    for level in range(1, SPREAD_LEVELS + 1):
-        spread = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-        entries = open_folders(spread, to_the_bottom=level == SPREAD_LEVELS)
-    return entries.select(delivered_name(relative).alias("caminho"), "size_bytes")
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folders = deque(batch["path"].to_pylist())
+            allowance = len(folders) + further
+            while folders and allowance:
+                folder, files, allowance = folders.popleft(), [], allowance - 1
+                for entry in filesystem.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True)):
+                    name = entry.base_name
+                    if BOOKKEEPING.fullmatch(name) or not (folder or only is None or name in only):
+                        continue
+                    if entry.type == FileType.Directory:
+                        folders.append(f"{folder}{name}/")
+                    elif entry.is_file:
+                        files.append({"path": folder + name, "size_bytes": entry.size, "modified_ns": entry.mtime_ns})
+                yield pa.RecordBatch.from_pylist(files, _ENTRIES)
+            yield pa.RecordBatch.from_pylist([{"path": folder} for folder in folders], _ENTRIES)
+
+    unopened, levels = spark.range(0, 1, 1, 1).select(F.lit("").alias("path")), []
+    while True:
+        levels.append(materialize(unopened.mapInArrow(open_folders, _ENTRY_SCHEMA), "listing"))
+        unopened = levels[-1].where(F.isnull("size_bytes")).select("path")
+        if unopened.isEmpty():
+            files = stack_tables(levels).where(F.isnotnull("size_bytes"))
+            return files.select(delivered_name(spark, root, F.col("path")).alias("caminho"), "*")
+        unopened = unopened.repartition(spark.sparkContext.defaultParallelism, "path")
 
 
 def data_bytes(spark: SparkSession, table: str) -> Column:
     """The total size of a stored table's data files, as a subquery. No file is opened."""
     data_files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table)
     return data_files.select(total("length")).scalar()
-
-
-def _folder_opener(filesystem: FileSystem, to_the_bottom: bool) -> Callable[[Batches], Batches]:
-    """A task that passes files through and replaces each folder by its content."""
-
-    def open_folders(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch.drop_null()
-            folders = batch.filter(batch["size_bytes"].is_null())["path"].to_pylist()
-            while folders:
-                listing = filesystem.get_file_info(FileSelector(folders.pop(), allow_not_found=True))
-                entries = [entry for entry in listing if not entry.base_name.startswith(("_", "."))]
-                if to_the_bottom:
-                    folders += [entry.path for entry in entries if entry.type == FileType.Directory]
-                    entries = [entry for entry in entries if entry.is_file]
-                paths = pa.array([entry.path for entry in entries], batch["path"].type)
-                sizes = pa.array([entry.size for entry in entries], pa.int64())
-                yield pa.record_batch([paths, sizes], schema=batch.schema)
-
-    return open_folders

@@ -5,22 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions import as_column
-from cartilha.sources import files
-from cartilha.sources.files import stored_name, task_filesystem
-
-# Tasks get the naming rule with their code, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(files)
+from cartilha.sources.files import ESCAPED_NAMES, stored_name, task_filesystem
 
 
 def unpack_files(archive: DataFrame, root: str, path: Column | str = "caminho") -> None:
     """Write each row's ``conteudo`` to ``path`` under ``root``, in parallel. A retried task writes the same files."""
     filesystem, folder = task_filesystem(archive.sparkSession, root)
     filesystem.create_dir(folder)
+    filesystem.open_output_stream(f"{folder}/{ESCAPED_NAMES}").close()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,19 +1,39 @@
-"""The five sources that arrive as raw files, and what reading one gives."""
+"""The five sources that arrive as raw files, how their files are found, and what reading them gives."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cartilha.functions.numbers import total
+from cartilha.functions.text import MISSING_MARKERS
+from cartilha.sources.files import task_filesystem
+from cartilha.sources.inventory import list_files
 
 # Why a file is refused.
 EMPTY = "empty"
 UNREADABLE = "unreadable"
 WRONG_HEADER = "wrong header"
+LACKING_COLUMNS = "required columns are missing"
+UNCLEAR_COLUMNS = "a column name is empty or repeated"
 SURPLUS_FIELDS = "more fields than the header"
 
+FILE_SCHEMA = "path string, caminho string, size_bytes long, modified_ns long"
+
+# The columns that bronze adds to a file's own.
+ADDED_COLUMNS = ("caminho", "linha", "nu_carga", "bronze_ts")
+
+# A file weighs its size and what opening it costs. Tasks get between the other two weights, if there are enough cores.
+_OPEN_COST_BYTES, _LEAST_TASK_BYTES, _MOST_TASK_BYTES = 64 << 10, 2 << 20, 128 << 20
+
 
 @dataclass(frozen=True)
 class RawSource:
@@ -22,40 +42,124 @@ class RawSource:
     name: str
     file_format: str
     schema: dict[str, str]
+    required: Collection[str] | None = None
 
     @property
     def header(self) -> list[str]:
         """The column names as the files spell them."""
         return list(self.schema)
 
-    @property
-    def columns(self) -> list[str]:
-        """The column names as tables spell them: their words in lower case, joined by underscores."""
-        return ["_".join(re.findall(r"\w+", name.lower())) or "unnamed" for name in self.schema]
-
     @property
     def types(self) -> dict[str, str]:
-        """The declared type of each of ``columns``."""
-        return dict(zip(self.columns, self.schema.values()))
+        """The declared type of each column, under the name that tables give it."""
+        return {column_name(name): kind for name, kind in self.schema.items()}
+
+    def requiring(self, columns: Collection[str] | None = None) -> RawSource:
+        """This source for files with any header that holds these columns, by default all, in any order and case."""
+        return replace(self, required=self.header if columns is None else list(columns))
 
-    def with_header(self, header: Sequence[str]) -> RawSource:
-        """This source for files that have another header. New columns are declared as text."""
-        return replace(self, schema={name: self.schema.get(name, "string") for name in header})
+    def header_problem(self, header: Sequence[str]) -> str | None:
+        """Why a file that starts with this header is refused, if it is."""
+        if self.required is None:
+            return None if list(header) == self.header else WRONG_HEADER
+        names = set(map(column_name, header))
+        if not names.issuperset(map(column_name, self.required)):
+            return LACKING_COLUMNS
+        return UNCLEAR_COLUMNS if "" in names or len(names) < len(header) else None
+
+
+@dataclass(frozen=True)
+class RawFiles:
+    """Files under ``root``: their ``listing``, with the columns of ``FILE_SCHEMA``, their number and their bytes."""
+
+    root: str
+    listing: DataFrame
+    count: int
+    size_bytes: int
+
+    @classmethod
+    def measured(cls, root: str, listing: DataFrame) -> RawFiles:
+        """The files of a listing whose totals are not known yet."""
+        return cls(root, listing, *listing.agg(F.count("*"), total("size_bytes")).first())
+
+    def read(self, parts: DataFrame, reader: Callable[[dict, pa.NativeFile], Iterator[dict]], schema: str) -> DataFrame:
+        """Share out ``parts`` of these files among tasks, which call ``reader`` with each row and its open file.
+
+        The reader yields batches as columns by name; a column of ``schema`` that it leaves out is null.
+        """
+        spark = parts.sparkSession
+        filesystem, base = task_filesystem(spark, self.root)
+        fields = to_arrow_schema(StructType.fromDDL(schema))
+
+        def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (row for batch in batches for row in batch.to_pylist()):
+                with filesystem.open_input_file(f"{base}/{part['path']}") as file:
+                    for columns in reader(part, file):
+                        nulls = pa.nulls(len(columns["caminho"]))
+                        yield pa.record_batch([columns.get(name, nulls) for name in fields.names], schema=fields)
+
+        weight = self.size_bytes + self.count * _OPEN_COST_BYTES
+        busy_cores = min(spark.sparkContext.defaultParallelism, weight // _LEAST_TASK_BYTES)
+        tasks = max(1, busy_cores, math.ceil(weight / _MOST_TASK_BYTES))
+        return parts.repartition(tasks).mapInArrow(read_parts, schema)
 
 
 @dataclass(frozen=True)
 class RawDelivery:
     """The outcome of reading a source's files.
 
-    ``records`` has ``caminho`` and ``linha`` (the file and the line or sheet row in it) and the source's columns
-    as text, from sound files only. ``files`` has the ``caminho``, ``size_bytes`` and ``problem`` of each
-    non-empty file; the problem is null for a sound one. ``patterns`` counts the records by the kinds of their
-    values, for ``inference``.
+    ``records`` has ``caminho`` and ``linha`` (the file and the line or sheet row in it) and the files' columns, from
+    sound files only. ``files`` has every file's ``caminho``, ``size_bytes``, ``modified_ns``, ``problem`` (null for a
+    sound one) and ``row_count``. ``kinds`` counts the values by kind, for ``inference``, if that was asked for.
     """
 
     records: DataFrame
     files: DataFrame
-    patterns: DataFrame | None
+    kinds: DataFrame | None
+
+    @classmethod
+    def of(cls, records: DataFrame, verdicts: DataFrame, kinds: DataFrame | None = None) -> RawDelivery:
+        """From a reader's own table of one verdict per file."""
+        row_count = F.when(F.isnull("problem"), F.col("row_count")).otherwise(0).alias("row_count")
+        return cls(records, verdicts.select("caminho", "size_bytes", "modified_ns", "problem", row_count), kinds)
+
+
+def find_files(spark: SparkSession, raw: str, sources: Sequence[RawSource]) -> dict[str, RawFiles]:
+    """Each source's files, by its name: those in the folder ``<raw>/<source>``, and ``<raw>/<source>.<format>``."""
+    entries = [name for source in sources for name in (source.name, f"{source.name}.{source.file_format}")]
+    listing = list_files(spark, raw, only=entries).withColumns(
+        {"fonte": F.regexp_extract("path", r"\A[^/.]*", 0), "caminho": F.regexp_replace("caminho", r"\A[^/]*/", "")}
+    )
+    totals = {name: sums for name, *sums in listing.groupBy("fonte").agg(F.count("*"), F.sum("size_bytes")).collect()}
+    return {
+        name: RawFiles(raw, listing.where(F.col("fonte") == name).drop("fonte"), *totals.get(name, (0, 0)))
+        for name in (source.name for source in sources)
+    }
+
+
+def column_name(heading: str) -> str:
+    """A heading as tables spell it: in lower case, and with one more underscore if it is like an added column."""
+    name = heading.upper().lower()
+    return f"_{name}" if name.lstrip("_") in ADDED_COLUMNS else name
+
+
+def heading_of(name: str) -> str:
+    """Undo ``column_name``, in upper case."""
+    return (name[1:] if name.lstrip("_") in ADDED_COLUMNS else name).upper()
+
+
+def stored_columns(source: RawSource, sound_files: DataFrame) -> list[str]:
+    """The columns of a source's table: the declared ones, or all ``columns`` of the files that have their own."""
+    if source.required is None:
+        return list(source.types)
+    found = {name for (name,) in sound_files.select(F.explode("columns")).distinct().collect()}
+    found.update(map(column_name, source.required))
+    return [*(name for name in source.types if name in found), *sorted(found - source.types.keys())]
+
+
+def without_markers(texts: pa.Array) -> pa.Array:
+    """Null where the text is exactly a missing-value marker."""
+    return pc.if_else(pc.is_in(texts, pa.array(MISSING_MARKERS)), pa.scalar(None, pa.string()), texts)
 
 
 STUDENT_FILES = RawSource(

@@ -5,18 +5,26 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartilha.operators.layout import coerce_types
 from cartilha.sources.parquet import read_table
-from cartilha.storage import join_path
+from cartilha.storage import Location, join_path
 
 
 @dataclass(frozen=True)
 class Table:
-    """A named table with a flat schema, written as ``column type, column type``."""
+    """A named table with a flat schema, written as ``column type, column type``.
+
+    ``lake_name`` is what the table is called in the bronze layer of a medallion run. With ``decimal_comma``, a number
+    that is stored as text may be written like ``743,5``. In an ``ordered`` table, earlier rows speak for later ones.
+    """
 
     name: str
     schema: str
+    lake_name: str | None = None
+    decimal_comma: bool = False
+    ordered: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -27,31 +35,51 @@ class Table:
         """Where the table lies in a data folder."""
         return join_path(folder, f"{self.name}.parquet")
 
+    def locate(self, spark: SparkSession, folder: str) -> str:
+        """``path``, unless the folder holds the table under its lake name only."""
+        if self.lake_name and not Location(spark, self.path(folder)).exists():
+            if (in_lake := Location(spark, join_path(folder, self.lake_name))).exists():
+                return in_lake.path
+        return self.path(folder)
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Read the table, which is stored with exactly this schema."""
-        return read_table(spark, self.path(folder), self.schema)
+        """Read the table with this schema, whichever job stored it; a column that it lacks is null.
+
+        An ordered table made from raw files has no ``src_order``, and keeps each row's file and line instead.
+        """
+        stored = self.read_as_stored(spark, folder)
+        lacking = {name: kind for name, kind in self.types.items() if name not in (*stored.columns, "src_order")}
+        filled = stored.withColumns({name: F.lit(None).cast(kind) for name, kind in lacking.items()})
+        wanted = [*self.types, *(("caminho", "linha") if self.ordered else ())]
+        return filled.select(*[name for name in wanted if name in filled.columns])
 
-    def read_as_stored(self, spark: SparkSession, folder: str, decimal_comma: bool = False) -> DataFrame:
+    def read_as_stored(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read whichever columns are stored, in lower case, converting the known ones to their types.
 
-        Bronze made from raw files needs this, as it keeps a column as text when any value in it is not a number.
+        A column that already has its type is not touched, so filters on it still reach the scan.
         """
-        stored = read_table(spark, self.path(folder))
-        return coerce_types(stored.toDF(*[name.lower() for name in stored.columns]), self.types, decimal_comma)
+        stored = read_table(spark, self.locate(spark, folder))
+        return coerce_types(stored.toDF(*[name.lower() for name in stored.columns]), self.types, self.decimal_comma)
 
 
 STUDENTS = Table(
     "ts_aluno",
     "id_aluno bigint, ano int, co_municipio bigint, id_escola bigint, tp_dependencia int, tp_localizacao int, "
     "in_presenca_lp int, vl_proficiencia_lp double, nu_carga int, bronze_ts string",
+    lake_name="alunos",
+    decimal_comma=True,
 )
 MUNICIPALITIES = Table(
     "ts_municipio",
     "src_order bigint, co_municipio bigint, no_municipio string, sg_uf string, vl_media_lp double, "
     "pc_aluno_alfabetizado double",
+    lake_name="municipios",
+    ordered=True,
 )
 STATES = Table(
-    "ts_estado", "sg_uf string, no_uf string, no_regiao string, vl_media_lp double, pc_aluno_alfabetizado double"
+    "ts_estado",
+    "sg_uf string, no_uf string, no_regiao string, vl_media_lp double, pc_aluno_alfabetizado double",
+    ordered=True,
 )
 MUNICIPAL_TARGETS = Table(
     "metas_municipios", "id_municipio bigint, ano int, meta double, nome_municipio string, sigla_uf string"

@@ -1,4 +1,4 @@
-"""Reading the first sheet of every workbook in a folder, taking or refusing each workbook as a whole.
+"""Reading the first sheet of workbooks, taking or refusing each workbook as a whole and by its own bytes alone.
 
 Workbooks are spread over tasks. One task decodes a whole workbook, which is safe because the format
 itself limits a sheet to about a million rows.
@@ -6,120 +6,109 @@ itself limits a sheet to about a million rows.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartilha.functions.parsing import parse_decimal, parse_digits, parse_whole_number
-from cartilha.functions.text import marker_to_null
+from cartilha.functions.text import MISSING_MARKERS
 from cartilha.scratch import materialize
 from cartilha.sources import xlsx
-from cartilha.sources.files import name_under
-from cartilha.sources.inference import kind_pattern
-from cartilha.sources.raw import SURPLUS_FIELDS, UNREADABLE, WRONG_HEADER, RawDelivery, RawSource
-
-# Tasks get the decoder with their code, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(xlsx)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cartilha.sources.inference import KINDS_TYPE, count_kinds, with_lossless_types
+from cartilha.sources.raw import (
+    EMPTY,
+    FILE_SCHEMA,
+    SURPLUS_FIELDS,
+    UNREADABLE,
+    RawDelivery,
+    RawFiles,
+    RawSource,
+    column_name,
+    stored_columns,
+)
 
 _ROWS_PER_BATCH = 10_000
 
-# ``numeric`` lists the positions of a row's numeric cells.
-_ROW_SCHEMA = "caminho string, size_bytes long, problem string, sheet_row int, cells array<string>, numeric array<int>"
-
+# Decoding a workbook takes about as long as splitting a text file of this many times its size.
+_DECODING_COST = 20
 
-def read_workbooks(spark: SparkSession, root: str, source: RawSource) -> RawDelivery:
-    """Read one workbook, or every workbook under a folder, as text records and verdicts."""
-    rows = materialize(_sheet_rows(spark, root, source), "sheets")
-    row_number = F.col("sheet_row")
-    records = rows.where(row_number > 1).select("caminho", row_number.cast("long").alias("linha"), *source.columns)
-    files = rows.where(row_number == 1).select("caminho", "size_bytes", "problem")
-    return RawDelivery(records, files, records.groupBy(kind_pattern(source.columns).alias("pattern")).count())
+# A workbook gives a row 1 with its verdict and, if it is sound, its records; ``numeric`` lists their numeric cells.
+_ROW_SCHEMA = (
+    f"{FILE_SCHEMA}, problem string, row_count long, kinds {KINDS_TYPE}, "
+    "linha long, columns array<string>, cells array<string>, numeric array<int>"
+)
 
 
-def read_typed_workbooks(spark: SparkSession, root: str, source: RawSource) -> DataFrame:
-    """The records of the sound workbooks with ``caminho``, ``sheet_row`` and the source's declared types.
+def read_workbooks(files: RawFiles, source: RawSource, lossless: bool = False) -> RawDelivery:
+    """Read the workbooks with the source's declared types or, if ``lossless``, leaving mixed columns as text.
 
-    An integer column takes whole numbers and text made of digits. A decimal column takes numeric cells only;
-    text found there is kept beside it in ``<column>_text``.
+    A declared integer column takes whole numbers and text made of digits. A declared decimal column takes numeric
+    cells only; text found there is kept beside it in ``<column>_text``.
     """
-    columns = []
-    for index, (name, kind) in enumerate(source.types.items()):
-        text, is_number = F.col(name), F.array_contains("numeric", index)
-        if kind == "string":
-            columns.append(text)
-        elif kind == "double":
-            columns.append(F.when(is_number, parse_decimal(text)).alias(name))
-            columns.append(F.when(~is_number, text).alias(f"{name}_text"))
-        else:
-            whole = F.when(is_number, parse_whole_number(text, kind)).otherwise(parse_digits(text, kind))
-            columns.append(whole.alias(name))
-    return _sheet_rows(spark, root, source).where(F.col("sheet_row") > 1).select("caminho", "sheet_row", *columns)
-
-
-def workbook_header(spark: SparkSession, file: str) -> list[str]:
-    """The cells of a workbook's first row; none if it cannot be read."""
-
-    @F.udf("array<string>", useArrow=False)
-    def first_row(content: bytes) -> list[str]:
-        try:
-            return [cell.text for _, cells in islice(xlsx.first_sheet(content), 1) for cell in cells.values()]
-        except xlsx.DECODING_ERRORS:
-            return []
-
-    found = spark.read.format("binaryFile").load(file).select(first_row("content")).first()
-    return found[0] if found else []
-
-
-def _sheet_rows(spark: SparkSession, root: str, source: RawSource) -> DataFrame:
-    """An empty row 1 for every workbook, which carries its verdict, and the records of the sound ones as text."""
-    header = source.header
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["caminho"].to_pylist(), batch["content"]):
-                yield from _decode_workbook(name, content.as_py(), header)
-
-    books = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-    named = books.select(name_under(spark, root, F.col("_metadata.file_path")).alias("caminho"), "content")
-    texts = {name: marker_to_null(F.get("cells", index)) for index, name in enumerate(source.columns)}
-    return named.mapInArrow(decode, _ROW_SCHEMA).withColumns(texts).drop("cells")
-
-
-def _decode_workbook(name: str, content: bytes, header: list[str]) -> list[pa.RecordBatch]:
-    """Records are held back, in compact Arrow form, until the whole sheet is known to be sound."""
-
-    def as_batch(rows: list[xlsx.SheetRow], problem: str | None = None) -> pa.RecordBatch:
-        texts = [[cells[index].text if index in cells else None for index in range(len(header))] for _, cells in rows]
-        numeric = [[index for index, cell in cells.items() if cell.is_number] for _, cells in rows]
-        columns = {
-            "caminho": pa.repeat(name, len(rows)),
-            "size_bytes": pa.repeat(len(content), len(rows)),
-            "problem": pa.repeat(pa.scalar(problem, pa.string()), len(rows)),
-            "sheet_row": pa.array([number for number, _ in rows], pa.int32()),
-            "cells": pa.array(texts, pa.list_(pa.string())),
-            "numeric": pa.array(numeric, pa.list_(pa.int32())),
-        }
-        return pa.record_batch(columns)
-
-    def verdict(problem: str | None) -> list[pa.RecordBatch]:
-        return [as_batch([(1, {})], problem)]
 
+    def decode(book: dict, file: pa.NativeFile) -> Iterator[dict]:
+        verdict, batches = _decode(file.read(), source, lossless)
+        yield {name: [value] for name, value in (book | verdict | {"linha": 1}).items()}
+        for batch in batches:
+            count = len(batch["linha"])
+            yield batch | {"caminho": [book["caminho"]] * count, "columns": pa.repeat(verdict["columns"], count)}
+
+    weighted = replace(files, size_bytes=files.size_bytes * _DECODING_COST)
+    rows = materialize(weighted.read(files.listing, decode, _ROW_SCHEMA), "sheets")
+    verdicts = rows.where(F.col("linha") == 1)
+    types = {} if lossless else source.types
+    cells = [cell for name in stored_columns(source, verdicts) for cell in _typed(name, types.get(name, "string"))]
+    records = rows.where(F.col("linha") > 1).select("caminho", "linha", *cells)
+    if not lossless:
+        return RawDelivery.of(records, verdicts)
+    kinds = verdicts.select(F.inline("kinds"))
+    return RawDelivery.of(with_lossless_types(records, kinds, source.types), verdicts, kinds)
+
+
+def _typed(name: str, kind: str) -> list[Column]:
+    index = (F.array_position("columns", name) - 1).cast("int")
+    text, is_number = F.get("cells", index), F.array_contains("numeric", index)
+    if kind == "string":
+        return [text.alias(name)]
+    if kind == "double":
+        return [F.when(is_number, parse_decimal(text)).alias(name), F.when(~is_number, text).alias(f"{name}_text")]
+    return [F.when(is_number, parse_whole_number(text, kind)).otherwise(parse_digits(text, kind)).alias(name)]
+
+
+def _decode(content: bytes, source: RawSource, with_kinds: bool) -> tuple[dict, list[dict]]:
+    """A workbook's verdict and its records, which are held in compact Arrow form until all are known to be sound."""
+    if not content:
+        return {"problem": EMPTY}, []
+    batches, kinds = [], []
     try:
         rows = xlsx.first_sheet(content)
-        number, cells = next(rows, (0, {}))
-        if number != 1 or {index: cell.text for index, cell in cells.items()} != dict(enumerate(header)):
-            return verdict(WRONG_HEADER)
-        batches = verdict(None)
+        number, headings = next(rows, (0, {}))
+        header = [headings[index].text if index in headings else "" for index in range(max(headings, default=0) + 1)]
+        if problem := source.header_problem(header if number == 1 else [""]):
+            return {"problem": problem}, []
+        columns = list(map(column_name, header))
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            if any(max(cells) >= len(header) for _, cells in chunk):
-                return verdict(SURPLUS_FIELDS)
-            batches.append(as_batch(chunk))
-        return batches
+            if any(max(cells) >= len(columns) for _, cells in chunk):
+                return {"problem": SURPLUS_FIELDS}, []
+            texts = [[_text(cells.get(index)) for index in range(len(columns))] for _, cells in chunk]
+            numeric = [[index for index, cell in cells.items() if cell.is_number] for _, cells in chunk]
+            batches.append(
+                {
+                    "linha": pa.array([number for number, _ in chunk]),
+                    "cells": pa.array(texts, pa.list_(pa.string())),
+                    "numeric": pa.array(numeric, pa.list_(pa.int32())),
+                }
+            )
+            if with_kinds:
+                kinds += [count_kinds(name, pa.array(cells, pa.string())) for name, cells in zip(columns, zip(*texts))]
     except xlsx.DECODING_ERRORS:
-        return verdict(UNREADABLE)
+        return {"problem": UNREADABLE}, []
+    return {"columns": columns, "row_count": sum(len(batch["linha"]) for batch in batches), "kinds": kinds}, batches
+
+
+def _text(cell: xlsx.Cell | None) -> str | None:
+    return None if cell is None or cell.text in MISSING_MARKERS else cell.text

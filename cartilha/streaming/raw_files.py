@@ -8,15 +8,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartilha.operators.slices import ordered_slices
 from cartilha.plans.students import is_present
-from cartilha.scratch import scratch_folder
+from cartilha.scratch import materialize, scratch_folder
+from cartilha.session import session_with
 from cartilha.sinks.parquet import replace_partition
-from cartilha.sources.delimited import parse_lines, stream_lines, with_declared_types
+from cartilha.sources.delimited import read_delimited
+from cartilha.sources.files import delivered_name
 from cartilha.sources.landing import unpack_files
-from cartilha.sources.parquet import read_table
-from cartilha.sources.raw import STUDENT_FILES, RawSource
+from cartilha.sources.parquet import read_table, stream_reader
+from cartilha.sources.raw import STUDENT_FILES, RawFiles, RawSource
 from cartilha.sources.tables import RAW_ARCHIVE
+from cartilha.storage import Location
 from cartilha.streaming.replay import BACKFILL_BATCHES, BATCH, drain, for_each_batch
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def files_to_bronze(
     spark: SparkSession,
@@ -28,17 +34,32 @@ def files_to_bronze(
 ) -> DataStreamWriter:
     """Watch ``folder`` and append the records of each new, sound file to the table at ``bronze``, exactly once.
 
-    A micro-batch holds whole files, so they are checked just as in batch. An unsound file adds nothing and
-    never stops the stream; it is listed with its problem in the table at ``refused``, if one is given.
+    The stream carries only the names of new files, which are then checked and read just as in batch. An unsound file
+    adds nothing and never stops the stream; it is listed with its problem in the table at ``refused``, if one is given.
+    As in any Spark stream, an empty file, or one whose name starts with ``_`` or ``.``, counts as not landed yet;
+    ``plans.ingestion.bronze.load_new_files`` takes those too.
     """
+    root = Location(spark, folder).qualified().rstrip("/")
 
-    def ingest_batch(lines: DataFrame, number: int) -> None:
-        delivery = parse_lines(spark, lines, folder, source, count_kinds=False)
-        replace_partition(with_declared_types(delivery.records, source), bronze, BATCH, number)
+    def ingest_batch(landed: DataFrame, number: int) -> None:
+        path = F.substr("path", F.lit(len(root) + 2))
+        listing = landed.select(
+            path.alias("path"),
+            delivered_name(spark, root, path).alias("caminho"),
+            F.col("length").alias("size_bytes"),
+            (F.unix_micros("modificationTime") * 1000).alias("modified_ns"),
+        )
+        delivery = read_delimited(RawFiles.measured(root, materialize(listing, "listing", spark)), source)
+        replace_partition(delivery.records, bronze, BATCH, number)
         if refused:
-            replace_partition(delivery.files.where(F.col("problem").isNotNull()), refused, BATCH, number)
+            unsound = delivery.files.where(F.isnotnull("problem")).select("caminho", "size_bytes", "problem")
+            replace_partition(unsound, refused, BATCH, number)
 
-    return for_each_batch(stream_lines(spark, folder, files_per_batch), ingest_batch, bronze)
+    # Left alone, a stream starts one task per new file merely to look up its size.
+    listing_tasks = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    reader = stream_reader(session_with(spark, listing_tasks), files_per_batch).format("binaryFile")
+    names = reader.schema(_BINARY_FILE_SCHEMA).load(folder, recursiveFileLookup=True).drop("content")
+    return for_each_batch(names, ingest_batch, bronze)
 
 
 def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

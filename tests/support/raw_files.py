@@ -8,6 +8,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 from xml.dom import minidom
 from xml.sax.saxutils import escape
 
@@ -90,6 +91,18 @@ def sound_files(data_dir: str, source: RawSource) -> dict[str, dict[int, list]]:
     }
 
 
+def records_of(data_dir: str, source: RawSource) -> list[tuple]:
+    """The records of the sound files in order, each led by its file's name."""
+    return [(name, *record) for name, records in sound_files(data_dir, source).items() for record in records.values()]
+
+
+def write_files(root: Path, files: Mapping[str, bytes]) -> str:
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    return str(root)
+
+
 def integer(text: str | None, bits: int = 64) -> int | None:
     fits = text is not None and re.fullmatch("[+-]?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
     return int(text) if fits else None

@@ -1,34 +1,37 @@
 """Raw CSV files and workbooks, against Python's own CSV and XML readers."""
 
+import gzip
 import re
 from collections import Counter
-from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartilha.errors import MissingTableError
-from cartilha.plans.ingestion.bronze import bronze_ingest, bronze_path, ingest, storage_savings
+from cartilha.plans.ingestion.bronze import bronze_ingest, bronze_path, column_coverage, ingest, storage_savings
+from cartilha.plans.ingestion.lake import inventory
 from cartilha.plans.ingestion.scans import csv_scan, csv_type_inference, excel_scan
 from cartilha.plans.medallion.gold import gold_computed
 from cartilha.plans.medallion.runs import SERVING, raw_to_serving_run, run_raw_to_serving
 from cartilha.rules import PUBLISHED_STATUS
-from cartilha.sources import raw, xlsx
-from cartilha.sources.delimited import read_delimited
+from cartilha.sources import delimited, raw, xlsx
+from cartilha.sources.inventory import FURTHER_FOLDERS, list_files
 from cartilha.sources.raw import MUNICIPAL_TARGET_FILES, MUNICIPALITY_FILES, STATE_TARGET_FILES, STUDENT_FILES
 from cartilha.streaming.raw_files import stream_csv_to_bronze
-from tests.support.raw_files import archived_files, csv_file, decimal, integer, sound_files, workbook, workbook_from_xml
-from tests.support.tables import assert_same_rows, settings
-
-
-def records_of(data_dir, source):
-    return [(name, *record) for name, records in sound_files(data_dir, source).items() for record in records.values()]
-
-
-def write_files(root: Path, files: dict[str, bytes]) -> str:
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content)
-    return str(root)
+from tests.support.raw_files import (
+    archived_files,
+    csv_file,
+    decimal,
+    integer,
+    records_of,
+    sound_files,
+    workbook,
+    workbook_from_xml,
+    write_files,
+)
+from tests.support.tables import assert_same_rows
+
+LOAD_COLUMNS = ("bronze_ts", "nu_carga")
 
 
 def test_csv_scan_reads_every_record_of_the_sound_files(spark, data_dir):
@@ -141,8 +144,9 @@ def test_bronze_keeps_mixed_columns_as_text_and_a_rerun_leaves_the_same_tables(s
     folder, bronze = write_files(tmp_path / "raw área", files), str(tmp_path / "bronze")
     sources = [STUDENT_FILES, MUNICIPALITY_FILES, STATE_TARGET_FILES]
     ingest(spark, folder, bronze, sources)
+    first_run = spark.read.parquet(bronze_path(bronze, MUNICIPALITY_FILES)).collect()
     assert_same_rows(
-        ingest(spark, f"file://{folder}/", bronze, sources).drop("size_bytes"),
+        ingest(spark, f"file://{folder}/", bronze, sources).drop("size_bytes", *LOAD_COLUMNS),
         [
             ("TS_ALUNO", None, "skipped", 0, "no files"),
             ("TS_MUNICIPIO", "good.csv", "loaded", 2, None),
@@ -151,46 +155,88 @@ def test_bronze_keeps_mixed_columns_as_text_and_a_rerun_leaves_the_same_tables(s
             ("metas_ufs", "metas_ufs.xlsx", "loaded", 2, None),
         ],
     )
+    assert_same_rows(spark.read.parquet(bronze_path(bronze, MUNICIPALITY_FILES)), first_run)
     assert_same_rows(
-        spark.read.parquet(bronze_path(bronze, MUNICIPALITY_FILES)),
+        [row[: -len(LOAD_COLUMNS)] for row in first_run],
         [("good.csv", 2, 1, "São Bento", None, "743,5", 50.0), ("good.csv", 4, 2, "Ipu", "JA", "750.5", 51.5)],
     )
     assert_same_rows(
-        spark.read.parquet(bronze_path(bronze, STATE_TARGET_FILES)).drop("caminho"),
+        spark.read.parquet(bronze_path(bronze, STATE_TARGET_FILES)).drop("caminho", *LOAD_COLUMNS),
         [(2, "JA", 2031, "> 80"), (3, "OR", 2031, "70.5")],
     )
 
 
-def test_files_with_other_columns_can_bring_their_own_header(spark, tmp_path):
+def test_files_with_their_own_headers_are_each_judged_alone_and_lose_no_column(spark, tmp_path):
+    # The error page and the muddled files are made up for the test.
     files = {
-        "TS_ALUNO/a.csv": b'NU_ANO;"ID.ALUNO"\r\n2025;1\r\n2025;x\r\n',
-        "TS_ALUNO/other.csv": b"NU_ANO\n2025\n",
-        "metas_ufs.xlsx": workbook({1: ["Sigla da UF", "Meta 2030 (%)"], 2: ["JA", 80.5]}),
+        "TS_ALUNO/a.csv": b'NU_ANO;"ID_ALUNO";LINHA;CEP\r\n2025;1;x;01\r\n2025;x;NA;02\r\n',
+        "TS_ALUNO/b.csv": b"id_aluno;Nota.`Final`\n7;1.5\n",
+        "TS_ALUNO/page.csv": b"<html>" + b"Service unavailable " * 1000,
+        "TS_ALUNO/twice.csv": b"ID_ALUNO;x;X\n1;2;3\n",
+        "TS_ALUNO/unnamed.csv": b"ID_ALUNO;\n1;2\n",
+        "TS_ALUNO/wide.csv": b"ID_ALUNO;LOST\n1;2;\n",
+        "metas_ufs.xlsx": workbook({1: ["Meta 2030 (%)", "SIGLA_UF"], 2: [80.5, "JA"]}),
     }
-    bronze, sources = str(tmp_path / "bronze"), [STUDENT_FILES, STATE_TARGET_FILES]
-    report = ingest(spark, write_files(tmp_path / "raw", files), bronze, sources, own_headers=True)
-    assert_same_rows(report.select("caminho", "row_count"), [("a.csv", 2), ("other.csv", 0), ("metas_ufs.xlsx", 1)])
-    assert [spark.read.parquet(bronze_path(bronze, source)).dtypes[2:] for source in sources] == [
-        [("nu_ano", "bigint"), ("id_aluno", "string")],
-        [("sigla_da_uf", "string"), ("meta_2030", "double")],
-    ]
+    bronze = str(tmp_path / "bronze")
+    sources = [STUDENT_FILES.requiring(["ID_ALUNO"]), STATE_TARGET_FILES.requiring(["sigla_uf"])]
+    report = ingest(spark, write_files(tmp_path / "raw", files), bronze, sources)
+    problems = {
+        "page.csv": raw.LACKING_COLUMNS,
+        "twice.csv": raw.UNCLEAR_COLUMNS,
+        "unnamed.csv": raw.UNCLEAR_COLUMNS,
+        "wide.csv": raw.SURPLUS_FIELDS,
+    }
+    assert dict(report.where("status = 'failed'").select("caminho", "problem").collect()) == problems
+    students, targets = (spark.read.parquet(bronze_path(bronze, source)).drop(*LOAD_COLUMNS) for source in sources)
+    assert students.columns[2:] == ["id_aluno", "_linha", "cep", "nota.`final`", "nu_ano"]
+    assert_same_rows(
+        students.drop("caminho"),
+        [(2, "1", "x", "01", None, 2025), (3, "x", None, "02", None, 2025), (2, "7", None, None, 1.5, None)],
+    )
+    assert targets.dtypes[2:] == [("sigla_uf", "string"), ("meta 2030 (%)", "double")]
+    coverage = column_coverage(students, report.where("fonte = 'TS_ALUNO'"))
+    assert_same_rows(
+        coverage.where("column_name = 'LINHA' OR caminho = 'page.csv'"),
+        [("a.csv", "LINHA", "loaded", 2, 1), ("b.csv", "LINHA", "loaded", 1, 0), ("page.csv", None, "failed", 0, 0)],
+    )
+
 
+def test_a_file_is_judged_by_its_content_and_not_by_its_name(spark, tmp_path):
+    sound = csv_file(STUDENT_FILES, "1;2026;7;1;1;750;")
+    names = ["b.csv.gz", "_late.csv", ".hidden/100%25.csv"]
+    files = {f"TS_ALUNO/{name}": sound for name in names} | {"TS_ALUNO/packed.csv": gzip.compress(sound)}
+    report = ingest(spark, write_files(tmp_path / "raw", files), str(tmp_path / "bronze"), [STUDENT_FILES])
+    expected = [*[(name, "loaded", 1) for name in names], ("packed.csv", "failed", 0)]
+    assert_same_rows(report.select("caminho", "status", "row_count"), expected)
 
-def test_a_file_divided_among_tasks_is_numbered_and_checked_as_a_whole(spark, tmp_path):
-    lines = [f"{number};2026;1;1;1;700;não" for number in range(2, 1500)]
+
+@pytest.mark.parametrize("block_bytes", [1, 37, 500])
+def test_a_file_divided_among_tasks_is_numbered_and_checked_as_a_whole(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(delimited, "BLOCK_BYTES", block_bytes)
+    numbers = range(2, 5 + block_bytes)
+    lines = [f'{number};2026;1;1;1;700;"não;"""' for number in numbers]
     files = {
-        "sound.csv": csv_file(STUDENT_FILES, *lines, line_end="\r\n"),
-        "bad_at_the_end.csv": csv_file(STUDENT_FILES, *lines, "1;2;3;4;5;6;7;8"),
+        "TS_ALUNO/sound.csv": csv_file(STUDENT_FILES, *lines, line_end="\r\n")[:-2],
+        "TS_ALUNO/bad_at_the_end.csv": csv_file(STUDENT_FILES, *lines, "1;2;3;4;5;6;7;8"),
     }
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        delivery = read_delimited(spark, write_files(tmp_path, files), STUDENT_FILES)
-    # The records are read only now, under other settings and with another file in the folder.
-    write_files(tmp_path, {"later.csv": files["sound.csv"] * 2})
-    expected = [("sound.csv", number, str(number), "não") for number in range(2, 1500)]
+    (found,) = raw.find_files(spark, write_files(tmp_path, files), [STUDENT_FILES]).values()
+    delivery = delimited.read_delimited(found, STUDENT_FILES, lossless=True)
+    # The records are read only now, with another file in the folder.
+    write_files(tmp_path, {"TS_ALUNO/later.csv": files["TS_ALUNO/sound.csv"]})
+    expected = [("sound.csv", number, number, 'não;"') for number in numbers]
     assert_same_rows(delivery.records.select("caminho", "linha", "id_aluno", "tx_observacao"), expected)
     assert delivery.files.count() == 2
 
 
+def test_a_table_of_many_partitions_is_listed_by_many_tasks_under_paths_that_exist(spark, tmp_path):
+    files = {f"gold/table/time=10%3A{number}/part-0.parquet": b"ab" for number in range(1000)} | {"notes": b""}
+    root = write_files(tmp_path, files | {"gold/table/_SUCCESS": b""})
+    by_task = list_files(spark, root).groupBy(F.input_file_name()).count().collect()
+    assert max(count for _, count in by_task) <= 1.5 * 1000 / spark.sparkContext.defaultParallelism + FURTHER_FOLDERS
+    expected = [(path, "gold/table", 2, 2 / 1024, 2000) for path in files if path != "notes"]
+    assert_same_rows(inventory(spark, root), [*expected, ("notes", "notes", 0, 0.0, 0)])
+
+
 def test_sheet_decoding_handles_formatted_text_formulas_and_missing_addresses():
     content = workbook_from_xml(
         '<row><c t="s"><v>0</v></c><c s="3"/><c t="b"><v>1</v></c></row>'
