@@ -9,7 +9,6 @@ from cartilha.operators.layout import coerce_types, with_defaults, without_nan
 from cartilha.operators.ordering import with_rank
 from cartilha.scratch import materialize
 from cartilha.sources.fallback import FallbackRead, read_first_usable
-from cartilha.sources.parquet import read_table
 from cartilha.sources.tables import EXTERNAL_INDICATORS, GOLD_EDITIONS
 
 NOT_GIVEN = "Não informado"
@@ -21,15 +20,11 @@ _NUMBER_COLUMNS = ("taxa_alfabetizacao", "proficiencia_media", "qtd_alunos_avali
 def find_gold(spark: SparkSession, yearly: str, remote: str, local: str, allow_empty: bool = False) -> FallbackRead:
     """Read yearly gold if it is there, otherwise the remote lake's gold, otherwise the local copy.
 
+    Yearly gold that is there but unreadable makes all unusable, as the others would silently show a single year.
     When none is usable this raises ``MissingTableError``, or gives an empty table if ``allow_empty`` is set.
     """
     locations = {"yearly": yearly, "remote": remote, "local": local}
-    return read_first_usable(spark, locations, GOLD_EDITIONS.schema if allow_empty else None)
-
-
-def load_gold(spark: SparkSession, gold: str) -> DataFrame:
-    """The table stored at ``gold``, conformed."""
-    return conform(read_table(spark, gold))
+    return read_first_usable(spark, locations, GOLD_EDITIONS.schema if allow_empty else None, binding=["yearly"])
 
 
 def conform(indicators: DataFrame) -> DataFrame:

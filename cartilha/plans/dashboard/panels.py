@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +13,13 @@ from cartilha.functions.numbers import percentage, total
 from cartilha.operators.dedup import nulls_last
 from cartilha.operators.layout import without_nan
 from cartilha.operators.ordering import top_rows, with_position
-from cartilha.plans.dashboard.loading import conform, load_gold
-from cartilha.plans.dashboard.selectors import DEFAULT_VIEW, SELECTOR_COLUMNS, Selection
+from cartilha.plans.dashboard.loading import conform
+from cartilha.plans.dashboard.selectors import DEFAULT_VIEW, SELECTOR_COLUMNS, Selection, selector_options
 from cartilha.plans.medallion.gold import gold_official
 from cartilha.sources.tables import GOLD_EDITIONS
 
+log = logging.getLogger(__name__)
+
 RATE = "taxa_alfabetizacao"
 TOP_COUNT = 15
 PREVIEW_COUNT = 5
@@ -73,19 +77,16 @@ def preview(table: DataFrame, count: int = PREVIEW_COUNT) -> DataFrame:
     return top_rows(without_nan(table), nulls_last(*table.columns), count)
 
 
-def open_dashboard(spark: SparkSession, gold: str, selection: Selection = DEFAULT_VIEW) -> dict[str, DataFrame]:
-    """Every panel that the table stored at ``gold`` has the columns for, by name."""
-    return all_panels(load_gold(spark, gold), selection)
-
-
 def all_panels(gold: DataFrame, selection: Selection = DEFAULT_VIEW) -> dict[str, DataFrame]:
-    """Every panel that conformed ``gold`` has the columns for, by name."""
+    """The selectors' ``options``, which no selection narrows, and every panel that conformed ``gold`` can fill."""
     panels = {"headline": headline, "statuses": status_shares}
-    if RATE in gold.columns:
-        panels["states"] = state_ranking
-    if "proficiencia_media" in gold.columns:
-        panels["municipalities"] = best_municipalities
-    return {name: panel(gold, selection) for name, panel in panels.items()}
+    charts = (("states", state_ranking, RATE), ("municipalities", best_municipalities, "proficiencia_media"))
+    for name, chart, column in charts:
+        if column in gold.columns:
+            panels[name] = chart
+        else:
+            log.warning("The chart of %s is left out, as this gold has no %s", name, column)
+    return {"options": selector_options(gold)} | {name: panel(gold, selection) for name, panel in panels.items()}
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -26,10 +26,11 @@ class FallbackRead:
 
 
 def read_first_usable(
-    spark: SparkSession, locations: Mapping[str, str], empty_schema: str | None = None
+    spark: SparkSession, locations: Mapping[str, str], empty_schema: str | None = None, binding: Collection[str] = ()
 ) -> FallbackRead:
     """Try the named URIs in order and take the first whose table can be read to the end.
 
+    A ``binding`` location that exists is never passed over: if it is unreadable, no location is usable.
     With no usable location this raises ``MissingTableError``, or gives an empty table if ``empty_schema`` is set.
     """
     passed_over = {}
@@ -43,7 +44,9 @@ def read_first_usable(
             passed_over[name] = "missing"
         except (PySparkException, Py4JJavaError) as error:
             passed_over[name] = f"unreadable: {_first_line(error)}"
-        log.warning("Passed over %s at %s: %s", name, uri, passed_over[name])
+        log.warning("Cannot use %s at %s: %s", name, uri, passed_over[name])
+        if name in binding and passed_over[name] != "missing":
+            break
     if empty_schema is None:
         raise MissingTableError(", ".join(f"{locations[name]} ({why})" for name, why in passed_over.items()))
     return FallbackRead(spark.createDataFrame([], empty_schema).limit(0), None, passed_over)

@@ -4,7 +4,8 @@ import pytest
 
 from cartilha.errors import MissingTableError
 from cartilha.plans.dashboard.loading import conform, find_gold
-from cartilha.plans.dashboard.panels import headline, open_dashboard, state_ranking, status_shares
+from cartilha.plans.dashboard.page import as_page, open_dashboard
+from cartilha.plans.dashboard.panels import headline, state_ranking, status_shares
 from cartilha.plans.dashboard.selectors import Selection, selector_options
 from cartilha.sources.tables import GOLD_EDITIONS
 from tests.support.tables import assert_same_rows, frame
@@ -62,7 +63,8 @@ def test_a_published_rate_and_existing_nulls_are_left_alone(spark):
 def test_a_table_without_figures_still_opens(spark, tmp_path):
     frame(spark, "municipio string", [("Alfa",), ("Alfa",), (None,)]).write.parquet(str(tmp_path / "gold"))
     panels = open_dashboard(spark, str(tmp_path / "gold"))
-    assert list(panels) == ["headline", "statuses"]
+    assert list(panels) == ["options", "headline", "statuses"]
+    assert panels["options"].where("filter_name = 'ano'").isEmpty()
     assert_same_rows(panels["headline"], [(None, 3, 0, 0.0, "0", "0.0%")])
 
 
@@ -88,3 +90,42 @@ def test_without_any_gold_the_caller_chooses_between_an_error_and_no_rows(spark,
     found = find_gold(spark, *nowhere, allow_empty=True)
     assert found.source is None
     assert_same_rows(headline(conform(found.rows)), [(None, 0, 0, None, "0", None)])
+
+
+def test_unreadable_yearly_gold_is_reported_and_never_passed_over(spark, tmp_path):
+    yearly, sound = tmp_path / "yearly.parquet", str(tmp_path / "sound")
+    # Deliberately damaged for the test.
+    yearly.write_text("not Parquet")
+    spark.range(2).write.parquet(sound)
+    with pytest.raises(MissingTableError, match="unreadable"):
+        find_gold(spark, str(yearly), sound, sound)
+    found = find_gold(spark, str(yearly), sound, sound, allow_empty=True)
+    assert (found.source, list(found.passed_over), found.rows.count()) == (None, ["yearly"], 0)
+
+
+def test_the_page_offers_every_option_while_its_panels_follow_the_selection(spark, tmp_path):
+    frame(spark, GOLD_EDITIONS.schema, ROWS).write.parquet(path := str(tmp_path / "gold"))
+    selectors = {"ano": ["2025", "999"], "sigla_uf": ["JA", "OR"], "status_alfabetizacao": ["alto", "baixo"]}
+    options = [(name, at, value, None) for name, values in selectors.items() for at, value in enumerate(values, 1)]
+
+    def kpis(*values):
+        return list(zip(["kpis"] * 3, (1, 2, 3), ("municipalities", "assessed", "mean_rate"), values))
+
+    def page(state):
+        return as_page(spark, open_dashboard(spark, path, Selection(states=[state])))
+
+    charts = [("states", 1, "JA", 74.2), ("statuses", 1, "baixo", 1.0), ("top", 1, "Alfa", 742.5)]
+    assert_same_rows(page("JA"), [*options, *kpis(1.0, 1e6, 74.2), *charts])
+    assert_same_rows(page("ZZ"), [*options, *kpis(0.0, 0.0, None)])
+
+
+@pytest.mark.parametrize("state", ["missing", "unreadable", "no rows"])
+def test_without_gold_the_page_is_the_empty_state(spark, tmp_path, caplog, state):
+    path = tmp_path / "gold"
+    if state == "unreadable":
+        # Deliberately damaged for the test.
+        path.write_text("not Parquet")
+    elif state == "no rows":
+        frame(spark, GOLD_EDITIONS.schema, []).write.parquet(str(path))
+    assert_same_rows(as_page(spark, open_dashboard(spark, str(path))), [("empty", 1, None, None)])
+    assert "no gold to show" in caplog.text
