@@ -1,7 +1,8 @@
 """The command line: one subcommand per job. Every location is a path or a Hadoop-compatible URI.
 
 The exit status is 0 on success, 1 when a quality gate refuses the data, and 2 when an input is missing
-or an output location holds something else.
+or an output location holds something else. A command that shows the first rows of a result stores all of
+them as Parquet if it is given ``--output``.
 """
 
 from __future__ import annotations
@@ -15,27 +16,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartilha.operators.checks import Check, holds
-from cartilha.plans.dashboard.loading import conform
-from cartilha.plans.dashboard.panels import all_panels, preview
+from cartilha.plans.dashboard.page import as_page, open_dashboard
+from cartilha.plans.dashboard.panels import preview
 from cartilha.plans.dashboard.selectors import Selection
 from cartilha.plans.history.live_gold import LiveGold
+from cartilha.plans.history.raw_loads import refresh_from_raw
 from cartilha.plans.history.student_table import open_student_table
-from cartilha.plans.ingestion.bronze import LOADED, ingest
+from cartilha.plans.ingestion.bronze import ingest
 from cartilha.plans.ingestion.lake import inventory
+from cartilha.plans.ingestion.ledger import LOADED
 from cartilha.plans.medallion.gold import GOLD_VARIANTS
-from cartilha.plans.medallion.runs import run_medallion, run_raw_to_serving
+from cartilha.plans.medallion.runs import run_medallion, run_raw_to_indicators, run_raw_to_serving
 from cartilha.plans.medallion.silver import build_silver, read_bronze
 from cartilha.plans.quality.gate import check_gold, gold_checks
 from cartilha.plans.quality.publish import publish_editions
-from cartilha.plans.serving.documents import export_gold
+from cartilha.plans.serving.documents import export_gold, merge_editions
 from cartilha.reports import all_reports
 from cartilha.session import build_session
+from cartilha.sinks.compaction import FILE_BYTES, compact_table
 from cartilha.sinks.documents import DocumentStore
 from cartilha.sinks.mongodb import MongoCollection
 from cartilha.sinks.parquet import replace_table
 from cartilha.sinks.versioned import VersionedTable
-from cartilha.sources.fallback import read_first_usable
 from cartilha.sources.parquet import read_table
+from cartilha.sources.raw import RAW_SOURCES
 from cartilha.sources.tables import MUNICIPALITIES, STUDENTS
 from cartilha.streaming.alerts import events_to_alerts
 from cartilha.streaming.documents import gold_to_documents
@@ -90,17 +94,34 @@ def _parser() -> ArgumentParser:
     report = command("report", _report)
     report.add_argument("name", choices=sorted(all_reports()), metavar="name")
     report.add_argument("data_dir")
-    report.add_argument("--output", help="store the result as Parquet here instead of showing its first rows")
 
-    loaders = [command("ingest", _ingest, "raw", "bronze"), command("raw-to-serving", _raw_to_serving, "raw", "root")]
+    ingestion = command("ingest", _ingest, "raw", "bronze")
+    ingestion.add_argument(
+        "--require",
+        nargs="+",
+        action="append",
+        default=[],
+        metavar=("SOURCE", "COLUMN"),
+        help="take this source's files under any header that has these columns",
+    )
+    loaders = [
+        ingestion,
+        command("raw-to-serving", _raw_to_serving, "raw", "root"),
+        command("raw-to-indicators", _raw_to_indicators, "raw", "root"),
+    ]
+    load = command("load", _load, "raw", "root")
     command("silver", _silver, "bronze", "silver")
     gold = command("gold", _gold, "source", "gold")
-    command("medallion", _medallion, "source", "root")
+    medallion = command("medallion", _medallion, "source", "root")
     command("refresh", _refresh, "bronze", "students", "gold")
     gates = [command("check", _check, "gold"), command("publish", _publish, "gold", "served")]
     export = command("export", _export, "gold", "collection")
-    command("inventory", _inventory, "root")
+    command("upsert", _upsert, "gold", "collection")
+    listing = command("inventory", _inventory, "root")
     command("preview", _preview, "table")
+    command("superseded", _superseded, "table")
+    compact = command("compact", _compact, "table")
+    compact.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="the wanted file size; default: 128 MiB")
 
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("gold", nargs="+", help="gold locations; the first usable one is read")
@@ -118,7 +139,9 @@ def _parser() -> ArgumentParser:
     stream("stream-alerts", _stream_alerts, "inbox", "alerts")
 
     for subparser in loaders:
-        subparser.add_argument("--own-headers", action="store_true", help="take each source's header from its files")
+        subparser.add_argument("--own-headers", action="store_true", help="accept further columns, in any order")
+    for subparser in (report, *loaders, load, medallion, listing, compact, dashboard):
+        subparser.add_argument("--output", help="store the whole result as Parquet here instead of showing it")
     for subparser in (gold, *gates):
         subparser.add_argument("--variant", choices=GOLD_VARIANTS, default="computed")
     for subparser in gates:
@@ -130,16 +153,17 @@ def _parser() -> ArgumentParser:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report over a data folder."""
-    result = all_reports()[args.name](spark, args.data_dir)
-    if args.output:
-        replace_table(result, args.output)
-    else:
-        _show(result)
+    _deliver(all_reports()[args.name](spark, args.data_dir), args)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Convert a raw folder to bronze tables."""
-    _show_files(ingest(spark, args.raw, args.bronze, own_headers=args.own_headers))
+    sources = {source.name: source.requiring() if args.own_headers else source for source in RAW_SOURCES}
+    for name, *columns in args.require:
+        if name not in sources:
+            raise FileNotFoundError(f"There is no source {name}; the sources are {', '.join(sources)}.")
+        sources[name] = sources[name].requiring(columns or None)
+    _deliver_files(ingest(spark, args.raw, args.bronze, list(sources.values())), args)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
@@ -156,18 +180,27 @@ def _medallion(spark: SparkSession, args: Namespace) -> None:
     """Store bronze, silver and gold under a lake root, from a folder of student and municipality tables."""
     run = run_medallion(*read_bronze(spark, args.source), args.root)
     _show(run.tables)
-    _show(run.files)
+    _deliver(run.files, args)
 
 
 def _raw_to_serving(spark: SparkSession, args: Namespace) -> None:
     """Take a raw folder through bronze, silver and official gold to serving documents."""
-    _show_files(run_raw_to_serving(spark, args.raw, args.root, args.own_headers).raw_files)
+    _deliver_files(run_raw_to_serving(spark, args.raw, args.root, args.own_headers).raw_files, args)
+
+
+def _raw_to_indicators(spark: SparkSession, args: Namespace) -> None:
+    """Take a raw folder through bronze and the student fact to literacy per child, beside the targets."""
+    _deliver_files(run_raw_to_indicators(spark, args.raw, args.root, args.own_headers).raw_files, args)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Add a raw folder's new student files to bronze as a numbered load, and bring gold up to date."""
+    _deliver_files(refresh_from_raw(spark, args.raw, args.root).raw_files, args)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply bronze's new loads to the student table and to the yearly gold kept from it."""
-    loads = STUDENTS.read_as_stored(spark, args.bronze, decimal_comma=True)
-    LiveGold(spark, args.students, args.gold).apply_loads(loads)
+    LiveGold(spark, args.students, args.gold).apply_loads(STUDENTS.read(spark, args.bronze))
 
 
 def _check(spark: SparkSession, args: Namespace) -> int:
@@ -190,9 +223,25 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     export_gold(spark, args.gold, _collection(args))
 
 
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge yearly gold into a folder that holds each municipality's latest document."""
+    merge_editions(read_table(spark, args.gold), args.collection)
+
+
 def _inventory(spark: SparkSession, args: Namespace) -> None:
-    """Show the largest files under a lake root."""
-    _show(inventory(spark, args.root).orderBy(F.desc("size_bytes")))
+    """List the files under a lake root, largest first."""
+    _deliver(inventory(spark, args.root).orderBy(F.desc("size_bytes")), args)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the data folders of a versioned table that no recent version uses. Nothing is removed."""
+    for path in VersionedTable(spark, args.table).superseded():
+        print(path)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files in every partition of a table but the latest."""
+    _deliver(compact_table(spark, args.table, args.file_bytes).orderBy(F.desc("folder")), args)
 
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
@@ -201,11 +250,16 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Show the dashboard's panels."""
-    gold = conform(read_first_usable(spark, {uri: uri for uri in args.gold}).rows)
-    for name, panel in all_panels(gold, Selection(args.year, args.states, args.statuses)).items():
+    """Show the selectors' options and every panel of the dashboard."""
+    panels = open_dashboard(spark, args.gold, Selection(args.year, args.states, args.statuses))
+    if args.output:
+        replace_table(as_page(spark, panels), args.output)
+        return
+    if not panels:
+        print("There is nothing to show yet. Build gold first.")
+    for name, panel in panels.items():
         print(name)
-        _show(panel)
+        panel.show(panel.count(), truncate=False)
 
 
 def _stream_documents(spark: SparkSession, args: Namespace) -> None:
@@ -255,7 +309,7 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _register(spark: SparkSession, args: Namespace) -> DataFrame:
-    return MUNICIPALITIES.read_as_stored(spark, args.bronze)
+    return MUNICIPALITIES.read(spark, args.bronze)
 
 
 def _checks(args: Namespace) -> list[Check]:
@@ -274,9 +328,16 @@ def _run_stream(job: DataStreamWriter, args: Namespace) -> None:
         drain(job)
 
 
-def _show_files(report: DataFrame) -> None:
+def _deliver_files(report: DataFrame, args: Namespace) -> None:
     _show(report.groupBy("fonte", "status").agg(F.count("caminho").alias("files"), F.sum("row_count").alias("rows")))
-    _show(report.where(F.col("status") != LOADED))
+    _deliver(report if args.output else report.where(F.col("status") != LOADED), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        replace_table(result, args.output)
+    else:
+        _show(result)
 
 
 def _show(df: DataFrame) -> None:

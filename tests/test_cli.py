@@ -45,6 +45,8 @@ def test_raw_files_reach_the_dashboard_step_by_step(run, tmp_path):
     "line",
     [
         "report yearly_trend DATA --output @out",
+        "inventory DATA --output @out",
+        "dashboard DATA/indicador_historico.parquet --output @out",
         "refresh DATA @students @out",
         "stream-silver INBOX DATA @deliveries @out @rejected",
         "stream-students INBOX @students --gold @out",
@@ -58,6 +60,20 @@ def test_a_job_writes_its_table(spark, run, tmp_path, line):
     assert not read_table(spark, str(tmp_path / "out")).isEmpty()
 
 
+def test_the_report_of_files_is_stored_in_full(spark, run, tmp_path):
+    (tmp_path / "raw/TS_ALUNO").mkdir(parents=True)
+    for number in range(60):
+        (tmp_path / f"raw/TS_ALUNO/{number}.csv").write_text("ano;id_aluno\n2026;1\n" if number else "ano\n")
+    run("ingest @raw @bronze --require TS_ALUNO ID_ALUNO --output @report")
+    statuses = read_table(spark, str(tmp_path / "report")).groupBy("status").count()
+    assert dict(statuses.collect()) == {"loaded": 59, "failed": 1, "skipped": 4}
+
+
+def test_the_dashboard_offers_its_options_and_has_an_empty_state(run):
+    assert "option_value" in run("dashboard DATA/indicador_historico.parquet")
+    assert "nothing to show" in run("dashboard @missing")
+
+
 def test_a_missing_input_gives_its_own_exit_status(run):
     run("silver @nothing @silver", status=BAD_LOCATION)
 
