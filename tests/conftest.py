@@ -29,14 +29,23 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+class Folders(dict):
+    """Data folders by name. Only a test that asks for the sample needs ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        pytest.skip(f"TEST_DATA_DIR is not set, so there is no {name} folder")
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The data folders that reports are tried on: the sample tables, small awkward ones, and ones without rows."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")),
-        "odd": write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables()),
-        "empty": write_data_folder(tmp_path_factory.mktemp("empty"), {}),
-    }
+    found = Folders(
+        odd=write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables()),
+        empty=write_data_folder(tmp_path_factory.mktemp("empty"), {}),
+    )
+    if "TEST_DATA_DIR" in os.environ:
+        found["sample"] = str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return found
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])

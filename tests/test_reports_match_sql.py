@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cartilha.reports import all_reports, sql_of
+from tests.support.schemas import checked
 from tests.support.tables import assert_same_rows, database
 
 REPORTS = {name: report for name, report in all_reports().items() if sql_of(report)}
@@ -22,11 +23,11 @@ def results(request, spark, folders):
     """The selected reports, run several at a time, as one alone would leave most cores idle."""
 
     def run(name, folder):
-        result = REPORTS[name](spark, folder).drop(*OPEN_COLUMNS.get(name, []))
+        result = checked(REPORTS[name], spark, folder).drop(*OPEN_COLUMNS.get(name, []))
         return result.columns, result.collect()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    cases = [(params["name"], folders[params["data_dir"]]) for params in selected]
+    cases = [(params["name"], folders[params["data_dir"]]) for params in selected if params["data_dir"] in folders]
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -38,3 +39,9 @@ def test_report_matches_its_sql(results, name, data_dir):
     expected = database(data_dir).execute(sql_of(REPORTS[name]))
     assert columns == [column[0] for column in expected.description]
     assert_same_rows(rows, expected.fetchall())
+
+
+def test_reports_without_sql_keep_their_columns_too(spark, folders):
+    others = [report for name, report in all_reports().items() if name not in REPORTS]
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda report: checked(report, spark, folders["empty"]), others))
