@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -66,15 +67,20 @@ def utf8_values(texts: pa.Array) -> Iterator[bytes]:
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` into the shared folder, and free the disk that its shuffles took as soon as it is there.
+    """Compute ``df`` into the shared folder, and free the disk that its shuffles took as soon as it is there."""
+    with freeing_shuffles(df.sparkSession):
+        return materialize(df, label)
+
 
-    Spark would keep those files until they are garbage-collected, so the steps of a long job would add up.
-    The session setting that asks for this is put back afterwards.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, for as long as the block lasts.
+
+    It would keep them until they are garbage-collected, so the steps of a long job would add up on disk.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return materialize(df, label)
+        yield
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
