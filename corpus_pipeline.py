@@ -16,8 +16,9 @@ from cartilha.llm.quality import keep_passing
 from cartilha.llm.queries import WORD_TOKENIZER
 from cartilha.llm.secret_scan import redact_secrets
 from cartilha.llm.simhash import drop_near_duplicates
-from cartilha.llm.tasks import stored
+from cartilha.llm.tasks import freeing_shuffles
 from cartilha.llm.tokenizing import tokenizer_path
+from cartilha.scratch import scratch_folder, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table of a data folder; no rows in, no rows out."""
+    """Apply the stages to the ``documents`` table of a data folder; no rows in, no rows out.
+
+    A stage's working tables and shuffle files are cleared once its own output is stored.
+    """
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        output = scratch_folder(spark, name)
+        with scratch_scope(spark), freeing_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
 
 
