@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import re
-import struct
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 
@@ -21,13 +20,10 @@ from pyspark.sql import functions as F
 from cartilha.llm.bpe_trie import Merges
 from cartilha.llm.corpus import ids_and_texts
 from cartilha.llm.tasks import Batches, map_batches, slices, text_slices, utf8_values
-from cartilha.llm.tokenizing import Encoder, steps_of
+from cartilha.llm.tokenizing import BYTE_ALPHABET, Encoder, steps_of, token_bytes
 from cartilha.llm.vectors import as_lists, offsets_of
 
-# The byte-level alphabet: visible Latin-1 characters stand for their own byte, the other bytes count on from U+0100.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_HIDDEN = sorted(set(range(0x100)) - set(_VISIBLE))
-_BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {chr(0x100 + index): byte for index, byte in enumerate(_HIDDEN)}
+_BYTE_OF = {character: byte for byte, character in enumerate(BYTE_ALPHABET)}
 
 _SEGMENTS_PER_TRIE = 30_000
 _TOKENS_AT_ONCE = 1 << 19
@@ -104,14 +100,16 @@ class BpeCodec(Encoder):
             ids_of = self._merges.encode_words({part for parts in split for part in parts if isinstance(part, str)})
             ids_of.update({token: [token] for token in self._added.values()})
             for parts in split:
-                ids = [token for part in parts for token in ids_of[part]]
-                yield struct.pack(f"<{len(ids)}I", *ids)
+                yield token_bytes([token for part in parts for token in ids_of[part]])
 
     def _split(self, segments: Sequence[str]) -> Iterator[list[str | int]]:
         """Each segment as its words, in the byte-level alphabet, and the ids of the added tokens among them."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         normalize = normalizer.normalize_str if normalizer is not None else str
         for segment in segments:
+            if word := self._plain_word(segment):
+                yield [word]
+                continue
             parts: list[str | int] = []
             for text in self._added_pattern.split(segment):
                 if text in self._added:
@@ -124,7 +122,7 @@ class BpeCodec(Encoder):
     def _merges(self) -> Merges:
         model = json.loads(self._definition)["model"]
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        return Merges(model["vocab"], merges, "".join(_BYTE_OF), model.get("end_of_word_suffix") or "")
+        return Merges(model["vocab"], merges, BYTE_ALPHABET, model.get("end_of_word_suffix") or "")
 
     @cached_property
     def _spellings(self) -> pa.BinaryArray:

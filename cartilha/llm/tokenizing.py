@@ -1,13 +1,17 @@
 """Turning whole batches of texts into token ids, encoding each distinct *segment* only once.
 
-A segment is a word with the white space before it. The usual byte-level tokenizers never join characters across
-the end of a word, so a text's ids are those of its segments in a row, and most segments have been seen before.
+A segment is a word with the white space before it, or the punctuation after it. The usual byte-level tokenizers
+never join characters across the end of a word, so a text's ids are those of its segments in a row, and most segments
+have been seen before.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+import string
+import struct
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
@@ -32,17 +36,30 @@ _REMEMBERED_BYTES = 48
 _SEGMENTS_PER_CALL = 512
 
 # The normalizing and splitting steps under which segments are known to be independent.
+_LOWERCASE = {"type": "Lowercase"}
 _SPACE_FOLDING = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_LOCAL_NORMALIZERS = ({"type": "NFC"}, {"type": "NFD"}, {"type": "Lowercase"}, _SPACE_FOLDING)
+_LOCAL_NORMALIZERS = ({"type": "NFC"}, _LOWERCASE, _SPACE_FOLDING)
 _WORD_SPLIT = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
     "behavior": "Removed",
     "invert": True,
 }
+_BRACKETED_NAME = re.compile(r"[<\[][\w|/]+[>\]]", re.ASCII)
 
+# The byte-level alphabet: visible Latin-1 characters stand for their own byte, the other bytes count on from U+0100.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN = sorted(set(range(0x100)) - set(_VISIBLE))
+BYTE_ALPHABET = "".join(chr(byte if byte in _VISIBLE else 0x100 + _HIDDEN.index(byte)) for byte in range(0x100))
+
+# Latin-1 letters, which every version of Unicode normalizes, lower-cases and classifies alike.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+_BYTES = np.arange(0x100)
+_IS_ASCII_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_MAY_START_SEGMENT = np.isin(_BYTES, list(b' \n.,;:!?)"#$%&*')).tobytes()
 # The second-to-last UTF-8 byte of every white-space character outside ASCII.
-_IN_WIDE_SPACE = np.isin(np.arange(256), (0xC2, 0x80, 0x81, 0x9A, 0xA0))
+_IN_WIDE_SPACE = np.isin(_BYTES, (0xC2, 0x80, 0x81, 0x9A, 0xA0))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -55,6 +72,11 @@ def with_end_token(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[n
     return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
 
+def token_bytes(ids: Sequence[int]) -> bytes:
+    """The ids as ``TOKEN`` values."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def steps_of(component: Mapping | None) -> list[Mapping]:
     """The steps of a tokenizer's normalizer or pre-tokenizer, which may be none, one or a sequence."""
     if component is None:
@@ -66,8 +88,11 @@ class Encoder(ABC):
     """Encodes texts by the definition in a tokenizer file, without special tokens, truncation or padding."""
 
     def __init__(self, definition: str):
+        parsed = json.loads(definition)
         self._definition = definition
-        self._segments_are_independent = _segments_are_independent(json.loads(definition))
+        self._segments_are_independent = _segments_are_independent(parsed)
+        self._lowers_case = _LOWERCASE in steps_of(parsed["normalizer"])
+        self._space = "" if _WORD_SPLIT in steps_of(parsed["pre_tokenizer"]) else BYTE_ALPHABET[ord(" ")]
         self._remembered: dict[bytes, bytes] = {}
 
     @classmethod
@@ -93,6 +118,14 @@ class Encoder(ABC):
     def _encode_segments(self, segments: Sequence[str]) -> Iterator[bytes]:
         """The ids of each segment, as ``TOKEN`` bytes."""
 
+    def _plain_word(self, segment: str) -> str | None:
+        """The one byte-level word that a segment of plain letters is split into; None for any other segment."""
+        if not (self._segments_are_independent and _PLAIN_WORD.fullmatch(segment)):
+            return None
+        letters = segment.lstrip().lower() if self._lowers_case else segment.lstrip()
+        word = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_ALPHABET)
+        return self._space + word if segment[0] == " " else word
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -120,6 +153,13 @@ class LibraryEncoder(Encoder):
     """Leaves the encoding to the ``tokenizers`` library, and so takes any tokenizer file."""
 
     def _encode_segments(self, segments: Sequence[str]) -> Iterator[bytes]:
+        """Plain words go straight to the model, as normalizing and splitting them would take most of the time."""
+        words, tokenize = list(map(self._plain_word, segments)), self._tokenizer.model.tokenize
+        others = self._encode_in_full([segment for segment, word in zip(segments, words) if word is None])
+        for word in words:
+            yield next(others) if word is None else token_bytes([token.id for token in tokenize(word)])
+
+    def _encode_in_full(self, segments: Sequence[str]) -> Iterator[bytes]:
         step = _SEGMENTS_PER_CALL if self._segments_are_independent else 1
         for start in range(0, len(segments), step):
             some = segments[start : start + step]
@@ -129,12 +169,14 @@ class LibraryEncoder(Encoder):
 
 
 def _segment_starts(content: np.ndarray) -> np.ndarray:
-    """Mark each space or line feed that follows a character which is certainly not white space."""
-    ends_word = (content > 0x20) & (content < 0x7F)
-    beyond_ascii = np.flatnonzero(content >= 0x80)
-    ends_word[beyond_ascii] = ~_IN_WIDE_SPACE[content[beyond_ascii - 1]]
+    """Mark each space or line feed after what is certainly not white space, and common punctuation after a letter."""
+    places = np.flatnonzero(np.frombuffer(content[2:].tobytes().translate(_MAY_START_SEGMENT), bool)) + 2
+    last, before_last = content[places - 1], content[places - 2]
+    after_visible = np.where(last < 0x80, (last > 0x20) & (last < 0x7F), ~_IN_WIDE_SPACE.take(before_last))
+    # The characters that begin with byte C3 are letters, but for the signs of multiplication and division.
+    after_letter = _IS_ASCII_LETTER.take(last) | ((before_last == 0xC3) & (last != 0x97) & (last != 0xB7))
     starts = np.zeros(len(content) + 1, bool)
-    starts[1:-1] = ((content[1:] == 0x20) | (content[1:] == 0x0A)) & ends_word[:-1]
+    starts[places] = np.where(content[places] <= 0x20, after_visible, after_letter)
     return starts
 
 
@@ -145,7 +187,7 @@ def _segments_are_independent(definition: Mapping) -> bool:
         return False
     splits_words = splitting[:-1] == ([] if splitting[-1].get("use_regex", True) else [_WORD_SPLIT])
     reaches_across = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].split() != [token["content"]]
+        token["lstrip"] or token["rstrip"] or token["single_word"] or not _BRACKETED_NAME.fullmatch(token["content"])
         for token in definition["added_tokens"]
     )
     normalizes_locally = all(step in _LOCAL_NORMALIZERS for step in steps_of(definition["normalizer"]))

@@ -31,7 +31,7 @@ from tests.llm.support import (
 BOTH = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 ENCODERS = pytest.mark.parametrize("kind", [bpe.BpeCodec, LibraryEncoder])
 
-TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u205f\u3000\u0301", *"aAsé1.İΣ😀"]
+TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u205f\u3000\u0301", *"aAséÀßÿ×÷1.!İΣ😀"]
 TRICKY += ["'s", "'ll", "<|endoftext|>", "<|", "  "]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=14).map("".join)
 
@@ -62,6 +62,13 @@ def test_runs_of_one_character_and_the_vocabulary_itself(name):
     assert encode_all(encoder(bpe.BpeCodec, name), texts) == [library_ids(name, text) for text in texts]
 
 
+@BOTH
+@ENCODERS
+def test_every_latin_character_at_the_end_of_a_word(kind, name):
+    texts = [f"a{chr(code)}. B{chr(code)}  {chr(code)}#\nc{chr(code)}'s" for code in range(0x180)]
+    assert encode_all(encoder(kind, name), texts) == [library_ids(name, text) for text in texts]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_trie_equals_applying_random_merges_in_order(seed):
     random, tokens, merges = Random(seed), ["a", "b"], []
