@@ -45,5 +45,5 @@ def _coerce(value: Column, data_type: str, decimal_comma: bool) -> Column:
     if data_type == "string":
         return text
     if data_type == "double":
-        return (parse_local_decimal if decimal_comma else parse_decimal)(F.btrim(text, F.lit(BLANKS)))
-    return parse_whole_number(F.btrim(text, F.lit(BLANKS)), data_type)
+        return parse_local_decimal(F.btrim(text, F.lit(BLANKS))) if decimal_comma else parse_decimal(F.trim(text))
+    return parse_whole_number(F.trim(text), data_type)

@@ -26,7 +26,8 @@ def results(request, spark, folders):
         result = checked(REPORTS[name], spark, folder).drop(*OPEN_COLUMNS.get(name, []))
         return result.columns, result.collect()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in own_tests if "results" in item.fixturenames]
     cases = [(params["name"], folders[params["data_dir"]]) for params in selected if params["data_dir"] in folders]
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases}
