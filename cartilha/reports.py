@@ -6,7 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,5 +32,5 @@ def all_reports() -> dict[str, Report]:
 
 def sql_of(report: Report) -> str | None:
     """The DuckDB SQL beside a report's code that states its result over the same tables, if SQL can."""
-    file = resources.files(inspect.getmodule(report).__package__) / f"{report.__name__}.sql"
+    file = Path(inspect.getfile(report)).with_name(f"{report.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
