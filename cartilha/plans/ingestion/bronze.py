@@ -64,10 +64,8 @@ def ingest(
             kept_or_new = {name: F.coalesce(name, value) for name, value in load.items()}
             files = materialize(delivery.files.join(earlier, FILE_VERSION, "left").withColumns(kept_or_new), "files")
             records = lookup(delivery.records, files.select("caminho", *load), "caminho")
-        if not replace_table(records, table, [LOAD]).row_count:
-            # A partitioned table without rows has no file to tell its columns.
-            replace_partition(records, table, LOAD, number)
-        replace_table(files, ledger.path, [LOAD])
+        _replace_loads(records, table, number)
+        _replace_loads(files, ledger.path, number)
         return ledger.report()
 
     return stack_tables(run_together(spark, convert, sources))
@@ -144,6 +142,13 @@ def storage_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _replace_loads(rows: DataFrame, table: str, last_load: int) -> None:
+    """Make ``rows`` the whole table. Even one without rows gets a file, which tells its columns."""
+    is_first = last_load == 1 and not Location(rows.sparkSession, table).exists()
+    if is_first or not replace_table(rows, table, [LOAD]).row_count:
+        replace_partition(rows, table, LOAD, last_load)
+
+
 def _skipped(spark: SparkSession, source: RawSource) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(
         F.lit(source.name).alias("fonte"),

@@ -61,8 +61,9 @@ def read_delimited(files: RawFiles, source: RawSource, lossless: bool = False) -
         if len(records) != block["row_count"]:
             raise OSError(f"{block['caminho']} changed while it was being read")
         texts = dict(zip(block["columns"], _split(records, len(block["columns"]))))
-        origin = {"caminho": pa.repeat(block["caminho"], len(records)), "linha": block["lines_before"] + numbers + 1}
-        yield origin | {name: texts.get(name, pa.nulls(len(records), pa.string())) for name in columns}
+        name = pa.scalar(block["caminho"], pa.string())
+        origin = {"caminho": pa.repeat(name, len(records)), "linha": block["lines_before"] + numbers + 1}
+        yield origin | texts
 
     texts = ", ".join(f"`{name.replace('`', '``')}` string" for name in columns)
     records = files.read(sound.drop("kinds"), parse, f"caminho string, linha long, {texts}")

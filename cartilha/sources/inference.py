@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,7 +22,6 @@ KIND_COUNTS = ("missing_count", "integer_count", "decimal_count", "text_count")
 _COUNTS = (*KIND_COUNTS, "wide_count", "padded_count")
 KINDS_TYPE = f"array<struct<column_name: string, {', '.join(f'{name}: bigint' for name in _COUNTS)}>>"
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
@@ -29,21 +29,20 @@ def count_kinds(column_name: str, texts: pa.Array) -> dict:
     """One element of ``KINDS_TYPE``, for values in which null means missing."""
     values = texts.drop_null()
     # Most numbers are a few plain digits, which no pattern has to look at.
-    is_plain = pc.and_(pc.ascii_is_decimal(values), pc.less(pc.binary_length(values), 10))
+    is_plain = pc.and_(pc.ascii_is_decimal(values), pa.array(_lengths(values) < 10))
     plain, others = values.filter(is_plain), values.filter(pc.invert(is_plain))
-    numbers = others.filter(pc.match_substring_regex(others, _DECIMAL))
-    whole = numbers.filter(pc.invert(pc.match_substring(numbers, ".")))
-    whole = whole.filter(pc.match_substring_regex(whole, _INTEGER))
-    integers = pa.concat_arrays([plain, whole.filter(_fits(whole, 64))])
-    return {
-        "column_name": column_name,
-        "missing_count": texts.null_count,
-        "integer_count": len(integers),
-        "decimal_count": len(plain) + len(numbers) - len(integers),
-        "text_count": len(others) - len(numbers),
-        "wide_count": len(integers) - len(plain) - _fits(whole, 32).true_count,
-        "padded_count": pc.and_(pc.starts_with(integers, "0"), pc.greater(pc.binary_length(integers), 1)).true_count,
-    }
+    counts = dict.fromkeys(_COUNTS, 0) | {"missing_count": texts.null_count, "integer_count": len(plain)}
+    counts["padded_count"] = _count_padded(plain)
+    if len(others):
+        numbers = others.filter(pc.match_substring_regex(others, _DECIMAL))
+        whole = numbers.filter(pc.ascii_is_decimal(pc.ascii_ltrim(numbers, "+-")))
+        integers = whole.filter(_fits(whole, 64))
+        counts["integer_count"] += len(integers)
+        counts["decimal_count"] = len(numbers) - len(integers)
+        counts["text_count"] = len(others) - len(numbers)
+        counts["wide_count"] = _fits(integers, 32).false_count
+        counts["padded_count"] += _count_padded(integers)
+    return {"column_name": column_name, **counts}
 
 
 def type_census(kinds: DataFrame) -> DataFrame:
@@ -82,9 +81,17 @@ def with_lossless_types(records: DataFrame, kinds: DataFrame, declared: Mapping[
     return records.withColumns({name: named(name).cast(kind) for name, kind in types.items()})
 
 
+def _lengths(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).to_numpy()
+
+
+def _count_padded(integers: pa.Array) -> int:
+    return int(np.count_nonzero(_lengths(integers.filter(pc.starts_with(integers, "0"))) > 1))
+
+
 def _fits(integers: pa.Array, bits: int) -> pa.Array:
     """Whether each text of digits, with an optional sign, is a signed integer of that many bits."""
-    limit = str(2 ** (bits - 1))
-    digits = pc.ascii_lpad(pc.ascii_ltrim(integers, "+-0"), len(limit), "0")
+    width, limit = len(str(2 ** (bits - 1))), pa.scalar(str(2 ** (bits - 1)), pa.string())
+    digits = pc.ascii_lpad(pc.ascii_ltrim(integers, "+-0"), width, "0")
     within = pc.if_else(pc.starts_with(integers, "-"), pc.less_equal(digits, limit), pc.less(digits, limit))
-    return pc.and_(pc.equal(pc.binary_length(digits), len(limit)), within)
+    return pc.and_(pa.array(_lengths(digits) == width), within)

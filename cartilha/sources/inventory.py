@@ -13,7 +13,7 @@ from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import total
@@ -67,12 +67,13 @@ def list_files(spark: SparkSession, root: str, only: Collection[str] | None = No
 
     unopened, levels = spark.range(0, 1, 1, 1).select(F.lit("").alias("path")), []
     while True:
-        levels.append(materialize(unopened.mapInArrow(open_folders, _ENTRY_SCHEMA), "listing"))
-        unopened = levels[-1].where(F.isnull("size_bytes")).select("path")
-        if unopened.isEmpty():
-            files = stack_tables(levels).where(F.isnotnull("size_bytes"))
+        seen, is_folder = Observation(), F.isnull("size_bytes")
+        entries = unopened.mapInArrow(open_folders, _ENTRY_SCHEMA).observe(seen, F.count_if(is_folder).alias("folders"))
+        levels.append(materialize(entries, "listing"))
+        if not seen.get["folders"]:
+            files = stack_tables(levels).where(~is_folder)
             return files.select(delivered_name(spark, root, F.col("path")).alias("caminho"), "*")
-        unopened = unopened.repartition(spark.sparkContext.defaultParallelism, "path")
+        unopened = levels[-1].where(is_folder).select("path").repartition(spark.sparkContext.defaultParallelism, "path")
 
 
 def data_bytes(spark: SparkSession, table: str) -> Column:

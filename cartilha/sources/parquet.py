@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -13,8 +15,11 @@ from cartilha.storage import Location, join_path
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a Parquet file, a Parquet folder, or the current version of a versioned table."""
-    if not Location(spark, path).exists():
+    location = Location(spark, path)
+    if not location.exists():
         raise MissingTableError(path)
+    if version := location.file_version():
+        return spark.read.schema(schema or _schema_of_file(spark, path, version)).parquet(path)
     versioned = VersionedTable(spark, path)
     if versioned.exists():
         return versioned.read()
@@ -45,6 +50,12 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStrea
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
 
 
+@lru_cache(maxsize=64)
+def _schema_of_file(spark: SparkSession, path: str, version: str) -> StructType:
+    """Spark starts a job to read a footer, so each version of a file is asked only once."""
+    return spark.read.parquet(path).schema
+
+
 def _one_of(names: list[str]) -> str:
     """A file stream takes one folder or one pattern, so anything else has to be spelt as a pattern."""
     return "{" + ",".join(names) + "}"

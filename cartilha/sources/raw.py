@@ -159,7 +159,8 @@ def stored_columns(source: RawSource, sound_files: DataFrame) -> list[str]:
 
 def without_markers(texts: pa.Array) -> pa.Array:
     """Null where the text is exactly a missing-value marker."""
-    return pc.if_else(pc.is_in(texts, pa.array(MISSING_MARKERS)), pa.scalar(None, pa.string()), texts)
+    is_marker = pc.is_in(texts, pa.array(MISSING_MARKERS, pa.string()))
+    return pc.if_else(is_marker, pa.scalar(None, pa.string()), texts) if is_marker.true_count else texts
 
 
 STUDENT_FILES = RawSource(

@@ -48,6 +48,8 @@ class Table:
         An ordered table made from raw files has no ``src_order``, and keeps each row's file and line instead.
         """
         stored = self.read_as_stored(spark, folder)
+        if stored.columns == list(self.types):
+            return stored
         lacking = {name: kind for name, kind in self.types.items() if name not in (*stored.columns, "src_order")}
         filled = stored.withColumns({name: F.lit(None).cast(kind) for name, kind in lacking.items()})
         wanted = [*self.types, *(("caminho", "linha") if self.ordered else ())]
@@ -59,6 +61,8 @@ class Table:
         A column that already has its type is not touched, so filters on it still reach the scan.
         """
         stored = read_table(spark, self.locate(spark, folder))
+        if dict(stored.dtypes) == self.types:
+            return stored
         return coerce_types(stored.toDF(*[name.lower() for name in stored.columns]), self.types, self.decimal_comma)
 
 

@@ -38,6 +38,11 @@ class Location:
         """Whether this is a single file rather than a folder."""
         return self._fs.isFile(self._path)
 
+    def file_version(self) -> str | None:
+        """A text that changes whenever this file does; None for a folder, whose content can change unnoticed."""
+        status = self._fs.getFileStatus(self._path)
+        return f"{self.qualified()} {status.getLen()} {status.getModificationTime()}" if status.isFile() else None
+
     def size(self) -> int:
         """Bytes stored here, at any depth."""
         return self._fs.getContentSummary(self._path).getLength()
