@@ -53,6 +53,7 @@ ALLOW_LIST = (
 )
 
 _SHORTEST_KEY = 20
+_WINDOWS_AT_ONCE = 256
 # Sums of count * log2(count) are kept in these units, as integers, so that they do not drift along a long run.
 _UNITS_PER_BIT = 1 << 32
 
@@ -117,12 +118,11 @@ def secret_spans(
     return F.transform(ordered, lambda found: span(found["start"], found["end"], kind=F.lit(kinds)[found["order"]]))
 
 
-def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
+def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` characters of a run of the alphabet.
 
     A window's entropy is ``log2(window) - weight / window``, where the weight sums ``count * log2(count)`` over its
     characters. As the window slides, one count rises and one falls, and the weight is corrected for just these two.
-    Counting stops at the first window that has ``enough``, so a long random blob costs little.
     """
     weights = [round(count * math.log2(count or 1) * _UNITS_PER_BIT) for count in range(window + 2)]
     gain_from = F.array(*[F.lit(higher - lower).cast("long") for lower, higher in zip(weights, weights[1:])])
@@ -130,9 +130,6 @@ def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float =
     def state(counts: Column, weight: Column, lightest: Column) -> Column:
         return F.struct(counts.alias("counts"), weight.alias("weight"), lightest.alias("lightest"))
 
-    def bits(weight: Column) -> Column:
-        return math.log2(window) - weight / (window * _UNITS_PER_BIT)
-
     def slide(before: Column, step: Column) -> Column:
         counts, enters, leaves = before["counts"], step["enters"], step["leaves"]
 
@@ -143,26 +140,31 @@ def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float =
         weight = before["weight"] + F.get(gain_from, F.get(counts, enters)) - lost
         # A character leaves only once the window is full, and only full windows count.
         lightest = F.least(before["lightest"], F.when(leaves.isNotNull(), before["weight"]))
-        unchanged = (enters == leaves) | (bits(before["lightest"]) >= enough)
-        return F.when(unchanged, before).otherwise(state(F.transform(counts, recounted), weight, lightest))
+        return F.when(enters == leaves, before).otherwise(state(F.transform(counts, recounted), weight, lightest))
 
     def steps(symbols: Column) -> Column:
         return F.transform(
             symbols, lambda symbol, at: F.struct(symbol.alias("enters"), F.get(symbols, at - window).alias("leaves"))
         )
 
+    def entropy(last: Column) -> Column:
+        return math.log2(window) - F.least(last["lightest"], last["weight"]) / (window * _UNITS_PER_BIT)
+
     all_symbols = F.transform(F.split(candidate, ""), lambda character: F.position(character, F.lit(alphabet)) - 1)
     empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0).cast("long"), F.lit(None).cast("long"))
-    all_steps = let(all_symbols, steps)
-    return F.aggregate(all_steps, empty, slide, lambda last: bits(F.least(last["lightest"], last["weight"])))
+    return F.aggregate(let(all_symbols, steps), empty, slide, entropy)
 
 
 def _random_runs(within: Column, character_class: CharacterClass, allow_list: Sequence[str]) -> Column:
     alphabet, window, min_bits = character_class.alphabet, character_class.window, character_class.min_bits
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
+    # Overlapping stretches hold every window once. They bound the memory for a long run, and the first hit ends it.
+    stretch = f"(?=(.{{{window},{window + _WINDOWS_AT_ONCE - 1}}})).{{1,{_WINDOWS_AT_ONCE}}}"
 
     def is_secret(run: Column) -> Column:
-        return ~run["value"].rlike(allowed) & (peak_entropy(run["value"], alphabet, window, min_bits) >= min_bits)
+        stretches = F.regexp_extract_all(run["value"], F.lit(stretch), 1)
+        is_random = F.exists(stretches, lambda some: peak_entropy(some, alphabet, window) >= min_bits)
+        return ~run["value"].rlike(allowed) & is_random
 
     return F.filter(find_all(within["value"], _run_of(alphabet, window), within["start"]), is_secret)
 
