@@ -10,15 +10,16 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.tasks import Batches, map_batches
+from cartilha.operators.layout import stack_tables
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -31,7 +32,7 @@ PART_CHARS = 1 << 20
 _EVENT_TYPES = {
     "conv_id": "long",
     "turn": "long",
-    "message_id": "long",
+    "message_id": "string",
     "seq": "long",
     "kind": "string",
     "role": "string",
@@ -40,19 +41,24 @@ _EVENT_TYPES = {
     "edit_end": "long",
 }
 _OPTIONAL = ("message_id", "edit_start", "edit_end")
-_TRANSCRIPTS = "conv_id long, section long, part int, text string, loss_spans array<struct<start: int, end: int>>"
+_TRANSCRIPTS = (
+    "conv_id long, section long, part int, whole boolean, text string, loss_spans array<struct<start: int, end: int>>"
+)
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 _TURN = re.compile(f"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}", re.DOTALL)
 _ROWS_AT_ONCE = 2048
 
+# Section 0 holds no negative turn, so a row with this one can tell it that its conversation has other sections.
+_MARKER_TURN = -1
+
 
 class Event(NamedTuple):
     """One row of a sorted log."""
 
     conv_id: int | None
     turn: int | None
-    message_id: int | None
+    message_id: str | None
     seq: int | None
     kind: str | None
     role: str | None
@@ -65,19 +71,20 @@ class Event(NamedTuple):
 def as_events(conversations: DataFrame) -> DataFrame:
     """The log of a table of finished messages (``conv_id``, ``turn``, ``role``, ``text``): one ``start`` per row.
 
-    Every row is a message of its own, repeated rows too. Rows of one turn are ordered by role and then text.
+    Every row is a message of its own, repeated rows too. Rows of one turn are ordered by role, by how their text
+    begins, and then by its hash.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = conversations.select("conv_id", "turn", role, text)
-    number = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
-    return rows.withColumns({"message_id": number, "seq": F.lit(0), "kind": F.lit(START)})
+    identity = F.col("role"), F.left("text", F.lit(32)), F.xxhash64("text"), F.monotonically_increasing_id()
+    return rows.withColumns({"message_id": F.concat_ws("\0", *identity), "seq": F.lit(0), "kind": F.lit(START)})
 
 
 def format_conversations(events: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
-    """Render each conversation's final messages: ``conv_id``, ``section``, ``part``, ``text``, ``loss_spans``.
+    """Render each conversation's final messages as a transcript ``text`` with its ``loss_spans``.
 
-    A message is a ``conv_id``, a ``turn`` and optionally a ``message_id``, and messages are rendered in that order,
-    nulls last. Its events apply in the order of ``seq``, by their ``kind``:
+    A message is a ``conv_id``, a ``turn`` and optionally a textual ``message_id``; messages are rendered in that
+    order, nulls last. Its events apply in the order of ``seq``, by their ``kind``:
 
     - ``start`` opens it with a ``role`` and any first ``text``;
     - ``delta`` appends streamed ``text``;
@@ -89,26 +96,30 @@ def format_conversations(events: DataFrame, trained_roles: Sequence[str] = ("ass
     event delivered again, and only the first in column order applies; those without a ``seq`` all apply, last. A
     null role or text is empty, and a null ``conv_id`` is one conversation. One without messages has an empty text.
 
-    Nearly every transcript is one row. A very long one is its rows in order of ``section`` (null last) and ``part``;
-    no turn is ever cut. ``loss_spans`` are the code points of the row's text that ``trained_roles`` said.
+    Nearly every ``conv_id`` has one row, marked ``whole``. A very long one is its rows in order of ``section`` (null
+    last) and ``part``; no turn is cut. ``loss_spans`` are the code points of the row that ``trained_roles`` said.
     """
     given = {name.lower() for name in events.columns}
     columns = [
         (F.lit(None) if name in _OPTIONAL and name not in given else F.col(name)).cast(kind).alias(name)
         for name, kind in _EVENT_TYPES.items()
     ]
+    log = events.select(*columns).withColumn("section", F.floor(F.col("turn") / SECTION_TURNS))
+    divided = log.where(~F.col("section").eqNullSafe(0)).select("conv_id").distinct()
     log = (
-        events.select(*columns)
-        .withColumn("section", F.floor(F.col("turn") / SECTION_TURNS))
+        stack_tables([log, divided.withColumns({"section": F.lit(0), "turn": F.lit(_MARKER_TURN)})])
         .repartition("conv_id", "section")
-        .sortWithinPartitions(*map(F.asc_nulls_last, _EVENT_TYPES))
+        .sortWithinPartitions(*map(F.asc_nulls_last, ["conv_id", "section", *list(_EVENT_TYPES)[1:]]))
     )
 
     def transcripts(batches: Batches) -> Iterator[tuple]:
-        for section, section_log in groupby(map(Event._make, _rows(batches)), attrgetter("conv_id", "section")):
-            messages = (fold(history) for _, history in groupby(section_log, attrgetter("turn", "message_id")))
-            for number, part in enumerate(_render(filter(None, messages), trained_roles)):
-                yield *section, number, *part
+        for (conv_id, section), rest in groupby(map(Event._make, _rows(batches)), attrgetter("conv_id", "section")):
+            first = next(rest)
+            only_section = section == 0 and first.turn != _MARKER_TURN
+            histories = groupby(chain([first], rest), attrgetter("turn", "message_id"))
+            messages = filter(None, (fold(history) for _, history in histories))
+            for number, (is_last, *part) in enumerate(_render(messages, trained_roles)):
+                yield conv_id, section, number, only_section and is_last and number == 0, *part
 
     return map_batches(log, lambda batches: _columns(transcripts(batches)), _TRANSCRIPTS)
 
@@ -118,16 +129,17 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` of role, line feed, text and line feed of every turn;
     ``loss_chars`` and ``loss_sha256`` of all the unescaped text under the loss mask; and ``formatted_chars``.
-    A digest has to see a conversation in order, so its parts stream through one task, one at a time.
+    A digest has to see a conversation in order, so the parts of a divided one stream through one task.
     """
-    parts = transcripts.select("conv_id", "section", "part", "text", "loss_spans").repartition("conv_id")
-    parts = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part").drop("section", "part")
+    rows = transcripts.select("conv_id", "section", "part", "whole", "text", "loss_spans")
+    divided = rows.where(~F.col("whole")).repartition("conv_id")
+    in_order = rows.where("whole"), divided.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
 
     def digests(batches: Batches) -> Iterator[tuple]:
-        for conv_id, rows in groupby(_rows(batches), itemgetter(0)):
+        for conv_id, parts in groupby(_rows(batches), itemgetter(0)):
             turns, loss = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = formatted_chars = 0
-            for _, transcript, loss_spans in rows:
+            for *_, transcript, loss_spans in parts:
                 formatted_chars += len(transcript)
                 for role, text in parse(transcript):
                     n_turns += 1
@@ -138,7 +150,7 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
                     loss.update(text.encode())
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    return map_batches(parts, lambda batches: _columns(digests(batches)), _DIGESTS)
+    return stack_tables(map_batches(some, lambda batches: _columns(digests(batches)), _DIGESTS) for some in in_order)
 
 
 def fold(history: Iterable[Event]) -> tuple[str, str] | None:
@@ -176,11 +188,12 @@ def parse(transcript: str) -> Iterator[tuple[str, str]]:
     return ((unquote(turn[1]), unescape(turn[2])) for turn in _TURN.finditer(transcript))
 
 
-def _render(messages: Iterable[tuple[str, str]], trained_roles: Sequence[str]) -> Iterator[tuple[str, list]]:
+def _render(messages: Iterable[tuple[str, str]], trained_roles: Sequence[str]) -> Iterator[tuple[bool, str, list]]:
+    """For each part of a transcript: whether it is the last, its text and its loss spans."""
     pieces, loss_spans, length = [], [], 0
     for role, text in messages:
         if length >= PART_CHARS:
-            yield "".join(pieces), loss_spans
+            yield False, "".join(pieces), loss_spans
             pieces, loss_spans, length = [], [], 0
         header, body = f"{TURN_START}{quote(role)}\n", escape(text)
         start = length + len(header)
@@ -188,7 +201,7 @@ def _render(messages: Iterable[tuple[str, str]], trained_roles: Sequence[str]) -
             loss_spans.append((start, start + len(body)))
         pieces += header, body, TURN_END
         length = start + len(body) + len(TURN_END)
-    yield "".join(pieces), loss_spans
+    yield True, "".join(pieces), loss_spans
 
 
 def _rows(batches: Batches) -> Iterator[tuple]:

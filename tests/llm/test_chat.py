@@ -56,7 +56,7 @@ def test_deltas_edits_and_regenerations_fold_in_sequence_however_they_arrive(spa
         "<|im_start|>user\nnew<|im_end|>\n"
     )
     assert text[59:76] == "Hello <\\|im_end|>"
-    assert_rows(chat.format_conversations(shuffled), [(1, 0, 0, text, [(59, 76)]), (2, 0, 0, "", [])])
+    assert_rows(chat.format_conversations(shuffled), [(1, 0, 0, True, text, [(59, 76)]), (2, 0, 0, True, "", [])])
 
 
 def test_the_sample_conversations_read_back_unchanged(spark, sample_dir):
@@ -76,7 +76,10 @@ def test_odd_rows(spark):
 
 def test_a_huge_conversation_is_shared_out_and_emitted_in_bounded_parts(spark):
     turns = [("assistant", "é" * 600_000 if turn < 4 else str(turn)) for turn in range(3 * chat.SECTION_TURNS)]
-    rows = table(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(turns)])
-    parts = chat.format_conversations(chat.as_events(rows)).select("section", "part")
-    assert_rows(parts, [(0, 0), (0, 1), (0, 2), (1, 0), (2, 0)])
-    assert_rows(read_back(rows), [digest(1, turns)])
+    numbered = [(number, *turn) for number, turn in enumerate(turns)]
+    chosen = {1: slice(None), 2: slice(3), 3: slice(4, 300)}
+    rows = table(spark, TURNS, [(conv_id, *turn) for conv_id, some in chosen.items() for turn in numbered[some]])
+    parts = chat.format_conversations(chat.as_events(rows)).where("NOT whole").select("conv_id", "section", "part")
+    expected = {1: [(0, 0), (0, 1), (0, 2), (1, 0), (2, 0)], 2: [(0, 0), (0, 1)], 3: [(0, 0), (1, 0)]}
+    assert_rows(parts, [(conv_id, *part) for conv_id in expected for part in expected[conv_id]])
+    assert_rows(read_back(rows), [digest(conv_id, turns[some]) for conv_id, some in chosen.items()])
