@@ -20,6 +20,9 @@ MAX_RANGES = 64
 _BUCKET_BITS = (12, 20, 32, 63)
 _MAX_BUCKETS = 20_000
 
+# A narrower gap cannot hold a Parquet page, so leaving it out would skip nothing.
+_LEAST_GAP = 4096
+
 
 def in_key_order(rows: DataFrame, keys: Sequence[str], within: Sequence[Column | str] = ()) -> DataFrame:
     """The rows arranged for storing, by ``within`` and then by key. The number is the first of ``keys``."""
@@ -41,7 +44,8 @@ def around_keys(batch: DataFrame, keys: Sequence[str]) -> Column:
     if not buckets:
         return F.lit(False)
     gaps = [(left[0] != right[0], right[1] - left[2], at) for at, (left, right) in enumerate(pairwise(buckets), 1)]
-    cuts = sorted(at for *_, at in sorted(gaps, reverse=True)[: MAX_RANGES - 1])
+    widest = sorted(gaps, reverse=True)[: MAX_RANGES - 1]
+    cuts = sorted(at for new_scope, width, at in widest if new_scope or width > _LEAST_GAP)
     ranges = []
     for first, after_last in pairwise([0, *cuts, len(buckets)]):
         (values, low, _), (_, _, high) = buckets[first], buckets[after_last - 1]
