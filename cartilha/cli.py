@@ -45,7 +45,7 @@ from cartilha.streaming.alerts import events_to_alerts
 from cartilha.streaming.documents import gold_to_documents
 from cartilha.streaming.events import events_to_silver
 from cartilha.streaming.indicators import events_to_hourly_progress, events_to_yearly_gold
-from cartilha.streaming.raw_files import files_to_bronze
+from cartilha.streaming.raw_files import files_to_bronze, report_unseen_files
 from cartilha.streaming.replay import drain, event_stream, sized_for_state
 from cartilha.streaming.students import events_to_live_gold, events_to_students
 
@@ -268,7 +268,11 @@ def _stream_documents(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream_files(spark: SparkSession, args: Namespace) -> None:
-    """Append raw student files to a bronze table as they land."""
+    """Append raw student files to a bronze table as they land, first naming those that a stream cannot see."""
+    unseen = report_unseen_files(spark, args.folder, args.refused)
+    if count := unseen.count():
+        log.warning("The stream passes over %d empty or hidden files; --refused stores the whole list", count)
+        _show(unseen)
     job = files_to_bronze(spark, args.folder, args.table, refused=args.refused, files_per_batch=args.files_per_batch)
     _run_stream(job, args)
 

@@ -13,13 +13,22 @@ from cartilha.session import session_with
 from cartilha.sinks.parquet import replace_partition
 from cartilha.sources.delimited import read_delimited
 from cartilha.sources.files import delivered_name
+from cartilha.sources.inventory import list_files
 from cartilha.sources.landing import unpack_files
 from cartilha.sources.parquet import read_table, stream_reader
-from cartilha.sources.raw import STUDENT_FILES, RawFiles, RawSource
+from cartilha.sources.raw import EMPTY, STUDENT_FILES, RawFiles, RawSource
 from cartilha.sources.tables import RAW_ARCHIVE
 from cartilha.storage import Location
 from cartilha.streaming.replay import BACKFILL_BATCHES, BATCH, drain, for_each_batch
 
+HIDDEN_NAME = "hidden name"
+
+# The batch under which the table of refused files lists those that no batch has seen.
+NO_BATCH = -1
+
+# Spark hides a file or folder whose name starts with ".", or with "_" unless it holds a "=".
+_HIDDEN_PATH = r"(\A|/)(\.|_[^/=]*(/|\z))"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -36,8 +45,7 @@ def files_to_bronze(
 
     The stream carries only the names of new files, which are then checked and read just as in batch. An unsound file
     adds nothing and never stops the stream; it is listed with its problem in the table at ``refused``, if one is given.
-    As in any Spark stream, an empty file, or one whose name starts with ``_`` or ``.``, counts as not landed yet;
-    ``plans.ingestion.bronze.load_new_files`` takes those too.
+    Like any Spark stream, it passes over empty files and hidden names, which ``report_unseen_files`` lists.
     """
     root = Location(spark, folder).qualified().rstrip("/")
 
@@ -62,6 +70,20 @@ def files_to_bronze(
     return for_each_batch(names, ingest_batch, bronze)
 
 
+def report_unseen_files(spark: SparkSession, folder: str, refused: str | None = None) -> DataFrame:
+    """The files now in ``folder`` that a stream passes over, with their ``problem``; also stored in ``refused``.
+
+    A hidden name often marks an upload in progress, and the stream takes the file once it is renamed, so each report
+    replaces the last. ``plans.ingestion.bronze.load_new_files`` loads such files under the names that they have.
+    """
+    problem = F.when(F.col("path").rlike(_HIDDEN_PATH), HIDDEN_NAME).when(F.col("size_bytes") == 0, EMPTY)
+    unseen = list_files(spark, folder).where(problem.isNotNull())
+    unseen = unseen.select("caminho", "size_bytes", problem.alias("problem"))
+    if refused:
+        replace_partition(unseen, refused, BATCH, NO_BATCH)
+    return unseen
+
+
 def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived student files into bronze in order of arrival; count its rows per file and municipality."""
     archive = RAW_ARCHIVE.read(spark, data_dir).where(F.col("fonte") == STUDENT_FILES.name)

@@ -41,6 +41,26 @@ def test_raw_files_reach_the_dashboard_step_by_step(run, tmp_path):
     assert "collection/part-" in listing and "streamed/part-" in listing
 
 
+def test_every_streamed_file_is_either_loaded_or_reported(run, spark, tmp_path):
+    visible, hidden = ["a_b.csv", "_day=1/a.csv"], ["_late.csv", ".part.csv", "_held/a.csv", "sub/_b.csv"]
+    for name in visible + hidden:
+        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / name).write_bytes(csv_file(STUDENT_FILES, "1;2026;7;1;1;750;"))
+    (tmp_path / "raw/empty.csv").touch()
+    (tmp_path / "raw/_SUCCESS").touch()
+
+    def files_in(table):
+        return sorted(row.caminho for row in read_table(spark, str(tmp_path / table)).collect())
+
+    assert "_late.csv" in run("stream-files @raw @bronze --refused @refused")
+    assert (files_in("bronze"), files_in("refused")) == (sorted(visible), sorted([*hidden, "empty.csv"]))
+
+    (tmp_path / "raw/_late.csv").rename(tmp_path / "raw/late.csv")
+    run("stream-files @raw @bronze --refused @refused")
+    assert files_in("bronze") == sorted([*visible, "late.csv"])
+    assert files_in("refused") == sorted([*hidden[1:], "empty.csv"])
+
+
 @pytest.mark.parametrize(
     "line",
     [
