@@ -3,6 +3,7 @@
 Only documents longer than a sequence are cut. The pieces are dealt by hash into shards of equal size, so no source
 or group of copies makes a slow task, and each shard streams through a packer with a fixed number of open bins.
 A shard arrives in waves of descending length: the long pieces open bins, and the short ones then fill them up.
+The packer sees only lengths; its layout is joined back to the stored pieces, so their tokens never enter it.
 """
 
 from __future__ import annotations
@@ -14,18 +15,20 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cartilha.llm.corpus import ids_and_texts, unkeyed
 from cartilha.llm.tasks import Batches, map_batches, stored, text_slices
 from cartilha.llm.tokenizing import LibraryEncoder, with_end_token
 from cartilha.llm.vectors import as_binaries, offsets_of, ranges
+from cartilha.operators.joins import lookup
 
 CAPACITY = 2048
 OPEN_BINS = 1024
 
 # A shard leaves less than one sequence in several thousand unfilled at its end.
 SHARD_PIECES = 16_384
+# A task sorts and packs no more shards than this, however few shuffle partitions the session has.
+TASK_SHARDS = 4
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -55,18 +58,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, open_bins: int = OP
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``. All its columns travel along, so drop ``tokens`` first if
     only the layout is wanted; columns named like the two new ones are replaced. Repeated rows are each placed. A
     length that is null, negative or above ``capacity`` fits nowhere and gets nulls. The layout depends on the
-    rows alone, not on their order or partitioning, apart from which of equal pieces goes where.
+    rows alone, not on their order or partitioning, apart from which of equal pieces goes where. The exception is a
+    piece repeated often enough to double a shard: that shard is then spread over all by the order of its rows.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be at least 1")
     draw, length = F.xxhash64("doc_id", "piece", "length"), F.col("length").cast("long")
-    rows = stored(pieces.select(F.struct("*").alias("row"), length, draw.alias("draw")), "pieces")
+    number = F.monotonically_increasing_id().alias("number")
+    rows = stored(pieces.select(F.struct("*").alias("row"), length, draw.alias("draw"), number), "pieces")
     count = rows.count()
     shards = max(1, math.ceil(count / SHARD_PIECES))
     waves = max(1, math.ceil(count / shards / (2 * open_bins)))
+    tasks = max(min(shards, pieces.sparkSession.sparkContext.defaultParallelism), math.ceil(shards / TASK_SHARDS))
     arrivals = (
-        rows.withColumn("shard", F.pmod("draw", F.lit(shards)))
-        .repartition("shard")
+        _dealt(rows, shards)
+        .select("number", "length", "draw", "shard")
+        .repartitionById(tasks, F.pmod("shard", F.lit(tasks)).cast("int"))
         .sortWithinPartitions("shard", F.pmod(F.xxhash64("draw"), F.lit(waves)), F.desc("length"), "draw")
     )
 
@@ -80,10 +87,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, open_bins: int = OP
                 if size is not None and 0 <= size <= capacity:
                     number, offsets[row] = bins.place(size)
                     sequence_ids[row] = number * shards + shard
-            yield batch["row"], sequence_ids, offsets
+            yield batch["number"], sequence_ids, offsets
 
-    schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return unkeyed(map_batches(arrivals, pack, schema), {name: F.col(name) for name in ("sequence_id", "offset")})
+    layout = stored(map_batches(arrivals, pack, "number long, sequence_id long, offset long"), "layout")
+    placed = rows.join(layout.hint("merge"), "number")
+    return unkeyed(placed, {name: F.col(name) for name in ("sequence_id", "offset")})
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -129,3 +137,14 @@ class OpenBins:
             self._free_spaces ^= 1 << free
         self._open -= 1
         return number, free
+
+
+def _dealt(rows: DataFrame, shards: int) -> DataFrame:
+    """Each stored piece with its ``shard``. Equal pieces draw alike, so those of a crowded shard draw again."""
+    shard = F.pmod("draw", F.lit(shards))
+    rows = rows.withColumn("shard", shard)
+    crowded = rows.groupBy("shard").count().where(F.col("count") > 2 * SHARD_PIECES)
+    if crowded.isEmpty():
+        return rows
+    draw = F.when(F.isnull("count"), F.col("draw")).otherwise(F.xxhash64("number"))
+    return lookup(rows, crowded, "shard").withColumn("draw", draw).withColumn("shard", shard)

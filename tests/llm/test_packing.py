@@ -2,8 +2,9 @@
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given
@@ -76,6 +77,20 @@ def test_many_shards_and_waves_pack_tightly_and_alike_for_any_partitioning(spark
     assert_rows(packing.pack_pieces(table(spark, PIECES, rows[::-1], 5), open_bins=128), placed)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_no_task_grows_with_the_table_or_with_a_piece_that_is_a_third_of_it(spark, monkeypatch, hot_id):
+    monkeypatch.setattr(packing, "SHARD_PIECES", 100)
+    rows = [(doc_id, 0, 1 + doc_id % 2048) for doc_id in range(4000)] + [(hot_id, 0, 1500)] * 2000
+    monkeypatch.setattr(packing, "map_batches", packer := Mock(wraps=packing.map_batches))
+    placed = packing.pack_pieces(table(spark, PIECES, rows)).collect()
+    assert_rows([row[:3] for row in placed], rows)
+    count_gapless_sequences(placed)
+    arrivals = packer.call_args.args[0]
+    assert {kind for _, kind in arrivals.dtypes} == {"bigint"}
+    task_sizes = Counter(arrivals.select(F.spark_partition_id()).collect())
+    assert max(task_sizes.values()) < 1.25 * packing.TASK_SHARDS * packing.SHARD_PIECES
+
+
 def test_pieces_that_fit_nowhere_are_kept_without_a_place(spark):
     pieces = table(spark, PIECES, [(None, None, 5), (1, 0, None), (2, 0, 2049), (3, 0, -1)])
     placed = packing.pack_pieces(pieces.withColumns({"offset": F.lit("stale"), "shard": F.lit("own")}))
