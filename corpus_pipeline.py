@@ -2,10 +2,14 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns that they were given. Stages hand over through Parquet, so a lost executor never repeats an earlier one.
+
+As a script, it keeps the stages in a folder of the caller's choice and carries on after the last finished one.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,12 @@ from cartilha.llm.simhash import drop_near_duplicates
 from cartilha.llm.tasks import freeing_shuffles
 from cartilha.llm.tokenizing import tokenizer_path
 from cartilha.scratch import scratch_folder, scratch_scope
+from cartilha.session import build_session
+from cartilha.sinks.versioned import VersionedTable
+from cartilha.storage import Location, join_path
+
+# The file in an output folder that says which table its stages were made from.
+_SOURCE = "_source"
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,19 +72,53 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table of a data folder; no rows in, no rows out.
+    """Apply the stages to the ``documents`` table of a data folder, in working space; no rows in, no rows out."""
+    return run_into(spark, sf_dir, scratch_folder(spark, "pipeline"))
 
-    A stage's working tables and shuffle files are cleared once its own output is stored.
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply the stages, keep each as the table ``<output>/<stage>``, and return the last.
+
+    A stage is committed only when it is whole, and a committed one is not run again, so an application that was
+    stopped loses one stage at most. A stage's working tables and shuffle files are cleared once it is committed.
+    A folder that holds anything else, or was begun from documents of another location or size, is refused.
     """
     docs = read_corpus_table(spark, sf_dir)
+    _claim(Location(spark, output), Location(spark, join_path(sf_dir, "documents.parquet")))
     for name, stage in STAGES:
-        output = scratch_folder(spark, name)
-        with scratch_scope(spark), freeing_shuffles(spark):
-            stage(spark, docs, sf_dir).write.parquet(output)
-        docs = spark.read.parquet(output)
+        table = VersionedTable(spark, join_path(output, name))
+        if not table.exists():
+            with scratch_scope(spark), freeing_shuffles(spark):
+                table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = ArgumentParser(description="Clean and pack a corpus. Run it again to carry on after a stop.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder, or that of an earlier run on the same documents")
+    args = parser.parse_args()
+    spark = build_session()
+    run_into(spark, args.data_dir, args.output)
+    for name, _ in STAGES:
+        print(f"{name:20}{VersionedTable(spark, join_path(args.output, name)).read().count():>16,} rows")
+
+
+def _claim(output: Location, documents: Location) -> None:
+    """Tie a new output folder to these documents, or make sure that a used one is tied to them."""
+    record, source = output.child(_SOURCE), f"{documents.qualified()} ({documents.size()} bytes)"
+    if next(output.names(), None) is None:
+        record.create_text(source)
+    elif not record.exists() or record.read_text() != source:
+        raise FileExistsError(f"{output.path} was not made from {source}; name a new folder")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Keep ``n_chars``, if the table has it, true to a text that has changed."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()

@@ -2,9 +2,12 @@
 
 import zlib
 
+import pytest
+
 import corpus_pipeline
 from cartilha.llm.queries import WORD_TOKENIZER
 from cartilha.llm.tasks import stored
+from cartilha.sources.parquet import read_table
 from tests.llm.support import ODD_DOCUMENTS, assert_rows, documents, library_ids, prose, token_bytes
 
 
@@ -43,3 +46,30 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
 def test_an_empty_table_packs_into_nothing(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
+
+
+def test_a_stopped_run_carries_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    data_dir, output, text = str(tmp_path), str(tmp_path / "stages"), prose(16, 40)
+    documents(spark, [(1, f"{text} token=hunter22"), (2, "short")]).write.parquet(f"{data_dir}/documents.parquet")
+
+    def stopping(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 0, 'stopped while writing') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", corpus_pipeline.filter_by_quality), ("second", stopping)])
+    with pytest.raises(Exception, match="stopped while writing"):
+        corpus_pipeline.run_into(spark, data_dir, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stopping), ("second", corpus_pipeline.redact)])
+    for result in (corpus_pipeline.run_into(spark, data_dir, output), read_table(spark, f"{output}/second")):
+        assert_rows(result.select("doc_id", "text"), [(1, f"{text} [SECRET]")])
+
+
+def test_a_folder_from_other_documents_is_refused(spark, tmp_path, monkeypatch):
+    data_dir, output = str(tmp_path), str(tmp_path / "stages")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    documents(spark, [(1, "one")]).write.parquet(f"{data_dir}/documents.parquet")
+    corpus_pipeline.run_into(spark, data_dir, output)
+    documents(spark, [(2, "two")]).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    for taken in (output, data_dir):
+        with pytest.raises(FileExistsError):
+            corpus_pipeline.run_into(spark, data_dir, taken)
