@@ -6,6 +6,9 @@ shuffled at all. Beyond that size both are shuffled, and adaptive execution spli
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -17,6 +20,10 @@ from cartilha.scratch import materialize
 # The most that is broadcast on a measured size. Spark's own threshold is lower because it works on estimates.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# In a Bloom filter, each key sets a few bits of one 64-bit word. With these, about one other key in 200 passes it.
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 5
+
 _WORD_BYTES = 8
 _OF_ANY_SIZE = (StringType, BinaryType, ArrayType, MapType, StructType)
 
@@ -37,9 +44,38 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """
     if _spark_threshold(stored) < 0 or _is_plainly_small(stored):
         return stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is plainly small, or its rows measure at most ``MAX_BROADCAST_BYTES``."""
+    if _is_plainly_small(stored):
+        return True
     row_bytes = sum((_bytes_of(named(field.name), field.dataType) for field in stored.schema), F.lit(_WORD_BYTES))
     (size,) = stored.agg(total(row_bytes)).first()
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
+    return size <= MAX_BROADCAST_BYTES
+
+
+def possible_matches(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All of ``rows`` that share their keys with a stored table, and a few others, found without shuffling them.
+
+    The keys must have the same types on both sides. Only a Bloom filter of the table's keys is broadcast, and it never
+    exceeds ``MAX_BROADCAST_BYTES``: with more keys than that can tell apart, more of the other rows pass.
+    A session that has switched broadcasting off is obeyed, and gets all rows.
+    """
+    if _spark_threshold(rows) < 0:
+        return rows
+    words = 1 + min(stored.count() // _KEYS_PER_WORD, MAX_BROADCAST_BYTES // (4 * _WORD_BYTES))
+    word, draw = F.pmod(F.xxhash64(*keys), F.lit(words)), F.hash(*keys)
+    places = [F.shiftright(draw, 6 * index).bitwiseAND(63) for index in range(_BITS_PER_KEY)]
+    bits = reduce(lambda left, right: left.bitwiseOR(right), map(_bit_at, places))
+    bloom = stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def _bit_at(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

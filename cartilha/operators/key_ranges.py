@@ -32,8 +32,17 @@ def in_key_order(rows: DataFrame, keys: Sequence[str], within: Sequence[Column |
 
 def around_keys(batch: DataFrame, keys: Sequence[str]) -> Column:
     """A condition that holds for all the batch's non-null keys, and not in the widest gaps between them."""
+    return _in_ranges(batch, keys, _BUCKET_BITS)
+
+
+def spanning_keys(table: DataFrame, keys: Sequence[str]) -> Column:
+    """``around_keys`` without the search for gaps: one pass over a table of any size, shuffling only its extremes."""
+    return _in_ranges(table, keys, _BUCKET_BITS[-1:])
+
+
+def _in_ranges(batch: DataFrame, keys: Sequence[str], bucket_bits: Sequence[int]) -> Column:
     number, *scope = keys
-    for bits in _BUCKET_BITS:
+    for bits in bucket_bits:
         spans = batch.dropna(subset=list(keys)).groupBy(*scope, F.shiftright(F.col(number).cast("long"), bits))
         found = spans.agg(F.min(number), F.max(number)).limit(_MAX_BUCKETS + 1).collect()
         if len(found) <= _MAX_BUCKETS:

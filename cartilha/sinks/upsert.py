@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartilha.operators.dedup import last_per_key
-from cartilha.operators.joins import broadcast_if_small
-from cartilha.operators.key_ranges import around_keys, in_key_order
+from cartilha.operators.joins import broadcast_if_small, fits_broadcast, possible_matches
+from cartilha.operators.key_ranges import around_keys, in_key_order, spanning_keys
 from cartilha.sinks.versioned import VersionedTable
 from cartilha.storage import Location
 
@@ -70,9 +70,17 @@ class UpsertTable:
 
         The table now equals the table before, plus ``last_batch``, minus these.
         """
+        batch, earlier = self.last_batch(), self.versions.folders[:-1]
+        if fits_broadcast(batch):
+            stored = self.rows_around(batch, earlier)
+        else:
+            # Scattered keys would bring the whole table into the shuffle, so each side first sheds what cannot match.
+            stored = self.versions.read(earlier).where(spanning_keys(batch, self.keys))
+            batch = batch.where(spanning_keys(stored, self.keys))
+            stored = possible_matches(stored, batch, self.keys)
         return (
-            self._packed(self.rows_around(self.last_batch(), self.versions.folders[:-1]), "stored")
-            .join(self._packed(broadcast_if_small(self.last_batch()), "merged"), self.keys)
+            self._packed(stored, "stored")
+            .join(self._packed(broadcast_if_small(batch), "merged"), self.keys)
             .groupBy(*self.keys)
             .agg(F.max(F.least("stored", "merged")).alias("row"))
             .select(*self.keys, "row.*")

@@ -1,5 +1,6 @@
 """Tables that change: what survives a stop, a retry and a refused edition."""
 
+import re
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartilha import scratch
 from cartilha.errors import NotATableError
+from cartilha.operators import joins
 from cartilha.plans.history.live_gold import LiveGold, gold_incremental_refresh
 from cartilha.plans.history.loads import describe_loads, read_loads, store_loads
 from cartilha.plans.history.student_table import merge_corrections, open_student_table, results_from_loads
@@ -77,6 +79,31 @@ def test_a_small_batch_reads_neither_other_years_nor_distant_students(spark, tmp
     assert_same_rows(table.last_losers(), [(5, 2025, 1), (7990, 2025, 0)])
 
 
+def test_a_batch_too_large_to_broadcast_shuffles_few_rows_beyond_its_corrections(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    table = upsert.UpsertTable(spark, str(tmp_path), ["student", "year"], ["rank"])
+    table.merge(spark.range(50_000).selectExpr("id AS student", "2024 AS year", "1 AS rank"))
+    corrections = spark.range(0, 50_000, 100).selectExpr("id AS student", "2024 AS year", "int(id % 3) AS rank")
+    table.merge(corrections.union(spark.range(20_000).selectExpr("id", "2025", "2")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        losers = table.last_losers()
+        assert_same_rows(losers, [(student, 2024, min(1, student % 3)) for student in range(0, 50_000, 100)])
+        losers.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 5000
+
+
+@pytest.mark.parametrize(("most_bytes", "threshold"), [(0, "1"), (2000, "1"), (2000, "-1")])
+def test_no_replaced_row_is_missed_however_little_may_be_broadcast(spark, tmp_path, monkeypatch, most_bytes, threshold):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", most_bytes)
+    table, random = upsert.UpsertTable(spark, str(tmp_path), ["key"], ["rank"]), Random(5)
+    keys = [-(2**63), 2**63 - 1, *(random.randrange(-(2**63), 2**63) for _ in range(900))]
+    table.merge(frame(spark, "key bigint, rank int", [(key, 1) for key in keys[:600]]))
+    table.merge(frame(spark, "key bigint, rank int", [(key, 2) for key in keys[:200] + keys[600:]]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_same_rows(table.last_losers(), [(key, 1) for key in keys[:200]])
+
+
 def test_upserts_equal_a_dictionary_through_folding_and_expiry(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upsert, "MAX_FOLDERS", 3)
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
