@@ -1,12 +1,13 @@
 """Keeping one whole row per key.
 
-Both operators are aggregations, so each task reduces its own copies of a key to one row before
-the shuffle and a key with very many copies costs no more than any other. Rows that tie on ``order``
+``first_per_key`` and ``last_per_key`` are aggregations, so each task reduces its own copies of a key to one row
+before the shuffle and a key with very many copies costs no more than any other. Rows that tie on ``order``
 are told apart by their other columns, so the result never depends on row order.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from cartilha.functions import as_column
 
 Order = Sequence[Column | str]
 
+# The narrow rows that a task is given to hold in memory at once.
+ROWS_PER_TASK = 500_000
+
 
 def nulls_last(*columns: str) -> list[Column | str]:
     """Ordering terms that compare the columns in turn, ascending, with nulls last."""
@@ -35,6 +39,17 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Order, *extras: Colu
     return _one_per_key(df, keys, F.max, order, extras)
 
 
+def distinct_in_ranges(df: DataFrame) -> DataFrame:
+    """``distinct`` for narrow rows that seldom repeat, with about ``ROWS_PER_TASK`` in a task however many there are.
+
+    A plain ``distinct`` holds a whole file split or shuffle partition in memory, and both are sized by compressed
+    bytes. Here each task takes a range of rows in column order, so a small group of the leading columns stays
+    together and a large one is divided. All copies of a row go to one task, which holds only one of them.
+    """
+    tasks = max(2, df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / ROWS_PER_TASK))
+    return df.repartitionByRange(tasks, *df.columns).distinct()
+
+
 def _one_per_key(
     df: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column], order: Order, extras: Sequence[Column]
 ) -> DataFrame:

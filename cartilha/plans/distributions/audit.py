@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.operators.dedup import distinct_in_ranges
 from cartilha.operators.ordering import top_rows
 from cartilha.plans.students import MUNICIPALITY_YEAR, municipality_id, present
 from cartilha.sources.tables import STUDENTS
@@ -19,7 +20,7 @@ def sample_students(students: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0)
     whatever the row order or repeats. ``weight`` is the number of students that each drawn one stands for.
     """
     stratum = list(MUNICIPALITY_YEAR)
-    members = present(students, [*stratum, "id_aluno"]).select(*stratum, "id_aluno").distinct()
+    members = distinct_in_ranges(present(students, [*stratum, "id_aluno"]).select(*stratum, "id_aluno"))
     drawn = top_rows(members, [F.xxhash64(F.lit(seed), *members.columns), "id_aluno"], size, by=stratum)
     populations = members.groupBy(*stratum).agg(F.count("*").alias("population"))
     return drawn.join(populations, stratum).select(

@@ -10,7 +10,7 @@ from cartilha.operators.similarity import within_two_edits
 from cartilha.plans.cleaning.records import dedup_records
 from cartilha.plans.cleaning.text_records import clean_and_type
 from cartilha.plans.dashboard.panels import top_municipalities
-from cartilha.plans.distributions.audit import audit_sample
+from cartilha.plans.distributions.audit import audit_sample, sample_students
 from cartilha.plans.indicators.places import schools_for_intervention
 from cartilha.plans.medallion.gold import computed_gold
 from cartilha.plans.medallion.silver import integrate, read_bronze
@@ -52,6 +52,19 @@ def test_each_task_keeps_only_its_own_best_rows_per_group(spark, folders, plan_o
     assert "row_number(), 20, Partial" in plan_of(report(spark, folders["sample"]))
 
 
+def test_a_large_stratum_is_divided_by_its_rows_before_any_task_holds_its_students(spark, plan_of):
+    columns = ("10L AS co_municipio", "2025 AS ano", "id % 1100000 AS id_aluno", "1 AS in_presenca_lp")
+    students = spark.range(1_200_000, numPartitions=1).selectExpr(*columns)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        sample = sample_students(students)
+        plan, drawn = plan_of(sample), sorted(sample.collect())
+    assert re.search(r"\) (Exchange|HashAggregate)", plan)[1] == "Exchange"
+    assert int(re.search(r"id_aluno.*, (\d+)\), REPARTITION_BY_NUM", plan)[1]) >= 3
+    members = spark.range(1_100_000).selectExpr(*columns[:3])
+    expected = members.orderBy(F.xxhash64(F.lit(0), *members.columns)).take(20)
+    assert drawn == [(2025, 10, draw, row.id_aluno, 1_100_000, 55_000) for draw, row in enumerate(expected, 1)]
+
+
 def test_cleaning_text_needs_neither_python_nor_a_shuffle(spark, folders, plan_of):
     assert not re.search("EvalPython|Exchange", plan_of(clean_and_type(spark, folders["sample"])))
 
