gold_incremental_refresh: find resent students once, not per load

Symptom: Every load rescanned the stored students to find the few rows it replaces, so reads grew with loads times table size.
Evidence: On 6.0 million students in nine loads it read 56.7 million rows, in 65 scans and 100 stages, and broadcast up to 61 MB.
Fix: With more than two loads pending, pick out the rows of repeated keys once and run each load's search on those alone. Loads are still committed and carried into gold one by one.
Effect: at 1 GB of input CPU 1444 -> 983 s, shuffle 3.23 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 2.10 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4942 -> 3553 s, shuffle 21.50 -> 20.73 GB, spill 0.00 -> 0.00 GB, read 32.14 -> 12.77 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1316 -> 918 s, shuffle 3.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 2.21 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -7,6 +7,7 @@ and the results they replaced are taken back, so the other students are never re
 from __future__ import annotations
 
 import math
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.numbers import exact_part, is_finite, outsized_part, total
 from cartilha.plans.history.student_table import open_student_table, results_from_loads
 from cartilha.plans.students import LOAD, SCORE, gold_result, municipality_id, present
-from cartilha.scratch import scratch_folder
+from cartilha.scratch import scratch_folder, scratch_scope
 from cartilha.sinks.versioned import VersionedTable
 from cartilha.sources.tables import STUDENTS
 
@@ -22,6 +23,9 @@ _GROUP = ("id_municipio", "ano")
 _COUNTS = ("qtd_alunos_avaliados", "from_stream")
 _TOTALS = "_totals"
 
+# Picking out the resent students takes two passes, so with up to this many loads it is cheaper to search once for each.
+_FEW_LOADS = 2
+
 
 class LiveGold:
     """A student table and the gold table kept from it. Both can be reopened after a stop at any point."""
@@ -44,14 +48,19 @@ class LiveGold:
     def apply_loads(self, bronze: DataFrame) -> None:
         """Apply bronze's loads one by one in ascending order, starting from the first unfinished one.
 
-        Bronze is read once, to stage all pending loads; each is then committed and carried into gold in turn.
+        Bronze is read once, to stage all pending loads, and the students that they resend are picked out for all of
+        them together. Each load is then committed and carried into gold in turn.
         """
         self._catch_up()
         done = self.students.versions.progress("load")
         pending = results_from_loads(bronze if done is None else bronze.where(F.col(LOAD) > done), per_load=True)
-        for load, folder in self.students.versions.stage_each(pending, F.col(LOAD), self.students.keys).items():
-            self.students.merge_staged(folder, pending.schema, load=load)
-            self._catch_up()
+        staged = self.students.versions.stage_each(pending, F.col(LOAD), self.students.keys)
+        with scratch_scope(self.gold.spark):
+            few = len(staged) <= _FEW_LOADS
+            all_losers = repeat(None) if few else self.students.staged_losers(staged, pending.schema, F.col(LOAD))
+            for (load, folder), losers in zip(staged.items(), all_losers):
+                self.students.merge_staged(folder, pending.schema, load=load)
+                self._catch_up(losers)
         if not self.gold.exists():
             # Bronze was empty: leave empty tables rather than none.
             self.students.merge(pending)
@@ -70,13 +79,17 @@ class LiveGold:
         """
         return self.gold.read().drop(_TOTALS, *([] if with_mean else ["mean_score"]))
 
-    def _catch_up(self) -> None:
-        """Gold records the version of the student table it reflects. One merge behind, it is adjusted; else rebuilt."""
+    def _catch_up(self, losers: DataFrame | None = None) -> None:
+        """Gold records the version of the student table it reflects. One merge behind, it is adjusted; else rebuilt.
+
+        ``losers`` are those of the last merge, if they are already known.
+        """
         version = self.students.versions.current
         if version is None or self.gold.has_applied("students", version.number):
             return
         if self.gold.progress("students") == version.number - 1:
-            changes = _signed(self.students.last_batch(), 1).unionByName(_signed(self.students.last_losers(), -1))
+            losers = self.students.last_losers() if losers is None else losers
+            changes = _signed(self.students.last_batch(), 1).unionByName(_signed(losers, -1))
             terms = self._terms_of(changes).unionByName(self.gold.read().select(*_GROUP, f"{_TOTALS}.*"))
         else:
             terms = self._terms_of(_signed(self.students.read(), 1))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartilha.operators.dedup import last_per_key
 from cartilha.operators.joins import broadcast_if_small, fits_broadcast, possible_matches
 from cartilha.operators.key_ranges import around_keys, in_key_order, spanning_keys
+from cartilha.scratch import materialize, scratch_folder
 from cartilha.sinks.versioned import VersionedTable
 from cartilha.storage import Location
 
@@ -86,6 +87,30 @@ class UpsertTable:
             .select(*self.keys, "row.*")
         )
 
+    def staged_losers(self, staged: Mapping[int, str], schema: StructType, number: Column) -> Iterator[DataFrame]:
+        """What ``last_losers`` will give after each of the batches that ``stage_each`` staged by ``number``, in turn.
+
+        Only a key that occurs more than once can lose a row. The rows of such keys are picked out once, and the merges
+        are played through on a working table of just those, so this table is not searched again for every batch.
+        Take the first item before merging any of the batches, and use each item before taking the next.
+        """
+        spark = self.versions.spark
+        working = UpsertTable(spark, scratch_folder(spark, "contested"), self.keys, self.precedence)
+        offered = spark.read.schema(schema).parquet(*map(self.versions.folder_path, staged.values()))
+        keys = offered.select(*self.keys)
+        if self.versions.exists():
+            stored = self.rows_around(offered)
+            stored = possible_matches(stored, offered.where(spanning_keys(stored, self.keys)), self.keys)
+            working.merge_staged(working.versions.stage(last_per_key(stored, self.keys, self.precedence)), schema)
+            keys = keys.union(working.read().select(*self.keys))
+        contested = possible_matches(offered, materialize(_repeats(keys), "repeats"), self.keys)
+        folders = working.versions.stage_each(contested, number)
+        for batch in staged:
+            if batch in folders:
+                working.merge_staged(folders[batch], schema)
+            has_rivals = batch in folders and len(working.versions.folders) > 1
+            yield working.last_losers() if has_rivals else offered.limit(0)
+
     def _packed(self, rows: DataFrame, name: str) -> DataFrame:
         """The keys, and all else as one struct that compares by precedence."""
         values = [column for column in rows.columns if column not in (*self.keys, *self.precedence)]
@@ -109,3 +134,11 @@ class UpsertTable:
         while start < len(folders) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
         return [*folders[:start], self.versions.stage(in_key_order(self._settle(folders[start:]), self.keys))]
+
+
+def _repeats(keys: DataFrame) -> DataFrame:
+    """Every copy of the keys that occur more than once. A key has at most one copy per batch, so none is hot."""
+    # Keys compress so well that adaptive execution would otherwise gather far too many of them in one task.
+    dealt = keys.repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys.columns)
+    copies = F.count("*").over(Window.partitionBy(*keys.columns))
+    return dealt.withColumn("_copies", copies).where(F.col("_copies") > 1).drop("_copies")

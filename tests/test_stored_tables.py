@@ -1,6 +1,8 @@
 """Tables that change: what survives a stop, a retry and a refused edition."""
 
+import math
 import re
+from datetime import datetime
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -13,7 +15,12 @@ from cartilha.errors import NotATableError
 from cartilha.operators import joins
 from cartilha.plans.history.live_gold import LiveGold, gold_incremental_refresh
 from cartilha.plans.history.loads import describe_loads, read_loads, store_loads
-from cartilha.plans.history.student_table import merge_corrections, open_student_table, results_from_loads
+from cartilha.plans.history.student_table import (
+    merge_corrections,
+    open_student_table,
+    results_from_events,
+    results_from_loads,
+)
 from cartilha.plans.history.years import replace_year
 from cartilha.plans.quality.publish import Verdict, publish_editions
 from cartilha.reports import sql_of
@@ -157,6 +164,46 @@ def test_a_refresh_resumes_from_the_first_unfinished_load(spark, folders, tmp_pa
     assert len(resumed.students.versions.folders) == 3
 
 
+@pytest.mark.parametrize("stored_before", [False, True])
+def test_pending_loads_do_not_each_read_the_stored_students_again(spark, tmp_path, monkeypatch, stored_before):
+    live = LiveGold(spark, str(tmp_path / "students"), str(tmp_path / "gold"))
+    first = [(0, student, 2025, 10, 1, 700.0) for student in range(500)]
+    moves = [(load, student, 2025, 20, 1, 800.0) for load in (1, 2, 3) for student in range(load, 500, 50)]
+    if stored_before:
+        live.apply_loads(students(spark, *first))
+
+    def replace_then_spoil_first_load(*args, **progress):
+        monkeypatch.undo()
+        live.gold.replace(*args, **progress)
+        versions = live.students.versions
+        assert spoil_files(Path(versions.folder_path(versions.folders[0])), lambda rows: True)
+
+    monkeypatch.setattr(live.gold, "replace", replace_then_spoil_first_load)
+    live.apply_loads(students(spark, *first, *moves))
+    assert_same_rows(live.read().select("id_municipio", "qtd_alunos_avaliados"), [(10, 470), (20, 30)])
+
+
+@pytest.mark.parametrize("with_events", [False, True])
+def test_loads_applied_together_leave_the_same_gold_after_each_as_one_by_one(spark, tmp_path, monkeypatch, with_events):
+    monkeypatch.setattr(upsert, "MAX_FOLDERS", 3)
+    random = Random(7)
+    choices = [None, *range(12)], [None, 2024, 2025], [None, 10, 20], [None, 0, 1, 1], [None, math.nan, 700.5, 800.0]
+    rows = [(load, *map(random.choice, choices)) for load in (1, 2, 4, 5) for _ in range(25)]
+    bronze = students(spark, *rows, *rows[::5], (3, 99, 2025, 30, 1, 750.0))
+    moment = datetime(2025, 10, 1)
+    events = frame(spark, EVENTS.schema, [(key, key, moment, moment, key, 2025, 40, 1, 1, 760.0) for key in range(4)])
+    together, singly = (LiveGold(spark, f"{tmp_path}/{name}/students", f"{tmp_path}/{name}/gold") for name in "ab")
+    if with_events:
+        for live in (together, singly):
+            live.apply(results_from_events(events), "batch", 0)
+    together.apply_loads(bronze)
+    for load in range(1, 6):
+        singly.apply_loads(bronze.where(F.col("nu_carga") == load))
+        then = together.gold._version(singly.gold.current.number)
+        assert_same_rows(together.gold.read(then.folders).drop("_totals"), singly.read(with_mean=True))
+    assert_same_rows(together.students.read(), singly.students.read())
+
+
 def test_a_load_delivered_again_replaces_only_itself(spark, tmp_path):
     first = students(spark, (1, 1, 2025, 10, 1, 700.0), (1, 1, 2025, 10, 1, 700.0), (1, None, 2025, 10, 1, None))
     second = students(spark, (2, 1, 2025, 10, 0, None), (2, 1, 2024, 10, 1, 750.0))
