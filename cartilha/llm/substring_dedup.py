Substring dedup (op10): keep unique windows out of the shuffle

Symptom: Removing repeated passages shuffled 7.9 times the size of its input.
Evidence: On 0.51 GB of documents, 3,184 of 4,025 MB were 119 million window hashes, about four in five of them for windows that occur once.
Fix: First count one anchor phrase per run of windows. Equal windows have equal anchors, so only windows with a repeated anchor go on to the same Rabin-Karp count. Nothing is broadcast.
Effect: at 0.6 GB of input CPU 770 -> 562 s, shuffle 4.24 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 2.21 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 5432 -> 3289 s, shuffle 51.00 -> 25.80 GB, spill 0.00 -> 0.00 GB, read 18.20 -> 22.07 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 0.6 GB of input CPU 374 -> 392 s, shuffle 1.25 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.71 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 134 -> 68 MB.

@@ -1,8 +1,12 @@
 """Removing passages that occur more than once in a corpus, by Rabin-Karp hashes of word windows.
 
 Every window of a fixed number of words gets a rolling hash, Spark counts the hashes, and each document's repeated
-windows merge into maximal intervals. Only hashes and places are counted; the texts are shuffled once, to be cut.
-A hash has 128 bits, so that even among 10**14 windows a false match is less likely than one in 10**10.
+windows merge into maximal intervals. A hash has 128 bits, so that even among 10**14 windows a false match is less
+likely than one in 10**10.
+
+Windows that provably occur only once are kept out of that shuffle. A window's *anchor* is the phrase in it, of half its
+length, with the lowest hash (a minimizer). Equal windows have equal anchors, so a window whose anchor occurs once is
+unique. Neighbouring windows mostly share their anchor, so there are far fewer anchors to count than windows.
 """
 
 from __future__ import annotations
@@ -19,8 +23,9 @@ from xxhash import xxh3_128_digest
 
 from cartilha.llm.corpus import SPACE, WORD, document_key, keyed, text_or_empty, unkeyed
 from cartilha.llm.spans import gaps_between, let, merged, span
-from cartilha.llm.tasks import Batches, map_batches, stored, text_slices
+from cartilha.llm.tasks import Batches, freeing_shuffles, map_batches, stored, text_slices
 from cartilha.llm.vectors import mix, offsets_of, ranges
+from cartilha.scratch import scratch_folder
 
 WINDOW_WORDS = 35
 PASSES = 2
@@ -28,6 +33,7 @@ PASSES = 2
 # The odd multipliers of the two polynomial hashes, which are taken modulo 2**64.
 _BASES = (0x9E3779B185EBCA83, 0xC2B2AE3D27D4EB4D)
 _WINDOWS = "high long, low long, start int, known_run int, id long, tag long"
+_ANCHORS = "anchor long, start int, windows int, known boolean, id long, tag long"
 
 
 def drop_repeated_passages(
@@ -42,14 +48,15 @@ def drop_repeated_passages(
     Every row comes back with all its columns, and with the maximal removed intervals ``(start, end)``, in words, in
     the column ``report``, which replaces any column of that name.
 
-    The hashes are counted in ``passes`` shares, one after the other. Each pass reads the texts again and takes
-    that share of the shuffle space, which is about 27 bytes per word in all. The result is the same.
+    The rows are stored once in working space. The hashes are counted in ``passes`` shares, one after the other. Each
+    pass reads the texts that have a repeated anchor again and takes that share of the shuffle space, which is about
+    27 bytes per window with such an anchor. The result is the same.
     """
     if window_words < 1 or passes < 1:
         raise ValueError("window_words and passes must be at least 1")
-    # Sorted, so that a retried task forms the same batches and emits the very same rows.
-    texts = docs.select(document_key().alias("key"), text_or_empty().alias("text")).select("key.*", "text")
-    texts = texts.sortWithinPartitions("id", "tag")
+    screened = _with_candidates(docs, window_words)
+    suspects, cleared = screened.where("is_suspect"), screened.where(~F.col("is_suspect"))
+    texts = _in_fixed_order(suspects.select("key.*", F.col("row.text").alias("text"), "candidates"))
     shares = [stored(_repeated_intervals(texts, window_words, share, passes), "intervals") for share in range(passes)]
     all_intervals = merged(F.flatten(F.collect_list("intervals"))).alias("intervals")
     found = stored(reduce(DataFrame.union, shares).groupBy("key").agg(all_intervals), "intervals")
@@ -65,7 +72,7 @@ def drop_repeated_passages(
     changes = {"text": F.when(intervals.isNull(), text).otherwise(let(spaced_words, kept_text))}
     if report:
         changes[report] = F.coalesce(intervals, F.array())
-    return unkeyed(keyed(docs).join(found, "key", "left"), changes)
+    return unkeyed(suspects.join(found, "key", "left").unionByName(cleared, allowMissingColumns=True), changes)
 
 
 def rolling_hashes(values: np.ndarray, starts: np.ndarray, width: int, base: int) -> np.ndarray:
@@ -79,17 +86,87 @@ def rolling_hashes(values: np.ndarray, starts: np.ndarray, width: int, base: int
     return (prefix_sums[starts + width] - prefix_sums[starts]) * inverse_powers[starts]
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Sorted, so that a retried task forms the same batches and emits the very same rows."""
+    return texts.sortWithinPartitions("id", "tag")
+
+
+def _with_candidates(docs: DataFrame, width: int) -> DataFrame:
+    """The ``keyed`` documents with their ``candidates``: the spans in which a window with a repeated anchor starts.
+
+    They are stored apart by ``is_suspect``, which says whether they have any, so that later steps read only those.
+    """
+    texts = docs.select(document_key().alias("key"), text_or_empty().alias("text")).select("key.*", "text")
+    anchors = map_batches(_in_fixed_order(texts), partial(_anchors, width=width), _ANCHORS)
+    counted = anchors.withColumn("copies", F.count("*").over(Window.partitionBy("anchor")))
+    repeated = counted.where((F.col("copies") > 1) | F.col("known"))
+    candidates = stored(_spans_by_document(repeated, F.col("start") + F.col("windows"), "candidates"), "candidates")
+    # The spans are far smaller than their texts. With a hash join a task sorts the texts only once, to write them.
+    joined = keyed(docs).join(candidates.hint("shuffle_hash"), "key", "left")
+    marked = joined.withColumn("is_suspect", F.isnotnull("candidates"))
+    spark = docs.sparkSession
+    path = scratch_folder(spark, "documents")
+    with freeing_shuffles(spark):
+        marked.write.partitionBy("is_suspect").parquet(path)
+    return spark.read.schema(marked.schema).parquet(path)
+
+
 def _repeated_intervals(texts: DataFrame, width: int, share: int, passes: int) -> DataFrame:
     """Per document ``key``, the ``intervals`` covered by the repeated windows of one share of the hashes."""
     windows = map_batches(texts, partial(_windows, width=width, share=share, passes=passes), _WINDOWS)
     counted = windows.withColumn("copies", F.count("*").over(Window.partitionBy("high", "low")))
     repeated = counted.where((F.col("copies") > 1) | (F.col("known_run") > 0))
     end = F.col("start") + F.greatest("known_run", F.lit(1)) + (width - 1)
+    return _spans_by_document(repeated, end, "intervals")
+
+
+def _spans_by_document(rows: DataFrame, end: Column, name: str) -> DataFrame:
+    """Per document ``key``, the union of its rows' spans from ``start`` to ``end``, in the column ``name``."""
     # Both bounds travel in one long, which is much cheaper to gather than a struct.
     bounds = F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + end)
     spans = F.transform(bounds, lambda both: span(F.shiftright(both, 32).cast("int"), (both % 2**32).cast("int")))
-    by_document = repeated.groupBy("id", "tag").agg(merged(spans).alias("intervals"))
-    return by_document.select(F.struct("id", "tag").alias("key"), "intervals")
+    by_document = rows.groupBy("id", "tag").agg(merged(spans).alias(name))
+    return by_document.select(F.struct("id", "tag").alias("key"), name)
+
+
+def _anchors(batches: Batches, width: int) -> Iterator[Sequence]:
+    """The anchors to count, each with the run of so many ``windows`` from ``start`` that chose it.
+
+    An anchor that repeats within the batch is marked ``known`` and counted once, so that no frequent phrase floods
+    a task. Its further copies leave under made-up hashes, consecutive ones as a single run.
+    A false match of an anchor's 64 bits only sends a few more windows to be counted.
+    """
+    phrase_words = (width + 1) // 2
+    for batch in text_slices(batches):
+        word_hashes, first_words, counts = _hash_words(batch["text"], width)
+        documents, positions = np.repeat(np.arange(len(batch)), counts), ranges(first_words, counts)
+        if not len(positions):
+            continue
+        phrase_starts = np.arange(len(word_hashes[0]) - phrase_words + 1)
+        phrases = rolling_hashes(word_hashes[0], phrase_starts, phrase_words, _BASES[0]).view(np.int64)
+        # Runs go by the anchor's place and not its hash, or a text that repeats itself would give only one row.
+        chosen = _first_lowest(phrases, width - phrase_words + 1)[positions]
+        heads = np.flatnonzero(np.diff(chosen, prepend=-1))
+        anchors, owners = phrases[chosen[heads]], documents[heads]
+        starts = positions[heads] - first_words[owners]
+        ids, tags = batch["id"].to_numpy()[owners], batch["tag"].to_numpy()[owners]
+
+        _, firsts, which, copies = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
+        counted = firsts[which] == np.arange(len(anchors))
+        hashes = np.where(counted, anchors, mix(tags + heads).view(np.int64))
+        rows = np.flatnonzero(counted | np.roll(counted, 1) | (starts == 0))
+        runs = np.diff(heads[rows], append=len(chosen))
+        yield hashes[rows], starts[rows], runs, copies[which[rows]] > 1, ids[rows], tags[rows]
+
+
+def _first_lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """For every run of ``width`` values, the index of its first lowest one, found by doubling the runs."""
+    places, covered = np.arange(len(values)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        places = np.where(values[step:] < values[:-step], places[step:], places[:-step])
+        values, covered = np.minimum(values[step:], values[:-step]), covered + step
+    return places
 
 
 def _windows(batches: Batches, width: int, share: int, passes: int) -> Iterator[Sequence]:
@@ -99,7 +176,7 @@ def _windows(batches: Batches, width: int, share: int, passes: int) -> Iterator[
     under a made-up hash that spreads them evenly, and one of them is still counted for the sake of other batches.
     """
     for batch in text_slices(batches):
-        documents, starts, high, low = _hash_windows(batch["text"], width)
+        documents, starts, high, low = _hash_windows(batch["text"], batch["candidates"], width)
         ids, tags = batch["id"].to_numpy(), batch["tag"].to_numpy()
 
         order = np.argsort(high)
@@ -113,14 +190,26 @@ def _windows(batches: Batches, width: int, share: int, passes: int) -> Iterator[
         known = np.zeros(len(starts), bool)
         known[order[ties]] = known[order[ties + 1]] = True
         known = np.flatnonzero(known)
-        heads = np.flatnonzero((np.diff(known, prepend=-2) > 1) | (starts[known] == 0))
+        follows = (np.diff(documents[known], prepend=-1) == 0) & (np.diff(starts[known], prepend=0) == 1)
+        heads = np.flatnonzero(~follows)
         rows, runs = known[heads], np.diff(heads, append=len(known))
         salt = mix(tags[documents[rows]] + rows).view(np.int64)
         yield salt, salt, starts[rows], runs, ids[documents[rows]], tags[documents[rows]]
 
 
-def _hash_windows(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:
-    """For every window of the texts: its text's index, its first word's index there, and its two hashes."""
+def _hash_windows(texts: pa.Array, candidates: pa.Array, width: int) -> tuple[np.ndarray, ...]:
+    """For every candidate window of the texts: its text's index, its first word's index there, and its two hashes."""
+    word_hashes, first_words, _ = _hash_words(texts, width)
+    begins, ends = (bound.to_numpy().astype(np.int64) for bound in candidates.flatten().flatten())
+    owners = np.repeat(np.arange(len(texts)), candidates.value_lengths().to_numpy())
+    documents, starts = np.repeat(owners, ends - begins), ranges(begins, ends - begins)
+    positions = first_words[documents] + starts
+    high, low = (rolling_hashes(half, positions, width, base) for half, base in zip(word_hashes, _BASES))
+    return documents, starts, high.view(np.int64), low.view(np.int64)
+
+
+def _hash_words(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:
+    """Two hashes of every word of the texts, and for each text the index of its first word and its window count."""
     trimmed = pc.ascii_trim_whitespace(texts)
     words = pc.ascii_split_whitespace(trimmed)
     lengths = words.value_lengths().to_numpy()
@@ -129,6 +218,4 @@ def _hash_windows(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:
     coded = words.flatten().dictionary_encode()
     digests = b"".join(map(xxh3_128_digest, coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)))
     word_hashes, indices = np.frombuffer(digests, "<u8").reshape(-1, 2).T, coded.indices.to_numpy()
-    positions = ranges(offsets_of(lengths)[:-1], counts)
-    high, low = (rolling_hashes(half.take(indices), positions, width, base) for half, base in zip(word_hashes, _BASES))
-    return np.repeat(np.arange(len(texts)), counts), ranges(0, counts), high.view(np.int64), low.view(np.int64)
+    return word_hashes.take(indices, axis=1), offsets_of(lengths)[:-1], counts

@@ -8,10 +8,13 @@ import duckdb
 import numpy as np
 import pytest
 
+from cartilha.llm import substring_dedup
 from cartilha.llm.queries import repeated_passages
 from cartilha.llm.substring_dedup import drop_repeated_passages, rolling_hashes
+from cartilha.llm.tasks import map_batches
 from cartilha.reports import sql_of
-from tests.llm.support import CLASHING, ODD_DOCUMENTS, assert_rows, documents, words_of
+from tests.llm.support import CLASHING, ODD_DOCUMENTS, assert_rows, documents, prose, words_of
+from tests.support.tables import settings
 
 
 def plain_dedup(rows, width):
@@ -47,6 +50,36 @@ def test_odd_rows_and_chance_repeats_within_and_across_tasks(spark, width, passe
     assert_rows([(row.doc_id, words_of(row.text), row.removed_words) for row in result], plain_dedup(rows, width))
 
 
+@pytest.mark.parametrize("width", [2, 35])
+def test_repeats_are_found_at_any_offset_and_when_they_overlap_themselves(spark, width):
+    def numbered(label, count):
+        return [f"{label}.{number}" for number in range(count)]
+
+    texts = [(numbered(f"loop{period}", period) * 99)[: width + period] for period in (1, 2, 5, 17, 18, 19)]
+    for offset in range(width + 1):
+        for length in (width - 1, width):
+            shared = numbered(f"shared{offset}-{length}", length)
+            texts += [numbered(f"before{len(texts)}", offset) + shared, shared + numbered(f"after{len(texts)}", offset)]
+    rows = [*enumerate(map(" ".join, texts)), *ODD_DOCUMENTS]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        result = drop_repeated_passages(documents(spark, rows), width).collect()
+    assert_rows([(row.doc_id, words_of(row.text), row.removed_words) for row in result], plain_dedup(rows, width))
+
+
+def test_unique_and_monotonous_texts_send_far_fewer_rows_than_words_to_be_counted(spark, monkeypatch):
+    emitted = []
+
+    def recording(*args):
+        emitted.append(map_batches(*args))
+        return emitted[-1]
+
+    monkeypatch.setattr(substring_dedup, "map_batches", recording)
+    rows = [(doc_id, prose(doc_id, 1000)) for doc_id in range(20)] + [(20, prose(0, 50)), (21, "la " * 5000)]
+    result = drop_repeated_passages(documents(spark, rows)).where("size(removed_words) > 0")
+    assert_rows(result.select("doc_id", "removed_words"), [(0, [(0, 50)]), (20, [(0, 50)]), (21, [(0, 5000)])])
+    assert 0 < sum(hashes.count() for hashes in emitted) < 4000
+
+
 def test_the_rest_of_a_text_and_of_its_row_is_untouched(spark):
     cases = [
         (1, " keep\tthis\n\none two\nthree  and this\n", " keep\tthis\n\nand this\n", [(2, 5)]),
